@@ -19,6 +19,7 @@ from tallyhouse.epidemic import (
 from tallyhouse.operators.merges import in_arrival_order, merge_batches
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import publish, read_table, read_tables
+from tallyhouse.sources.text_files import load_csv
 
 
 def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +126,8 @@ def case_revision_upsert(spark: SparkSession, folder: str, output: str | None =
     """Merge the case reports into the stored table of current figures, and return that table."""
     arrivals = in_arrival_order(read_table(spark, folder, "cases"), "reportedat", batches)
     return merge_batches(Store(spark, output), ingest.merge_reports, arrivals).read(ingest.CURRENT_CASES)
+
+
+def load_case_csv(spark: SparkSession, export: str, output: str | None = None, **options) -> DataFrame:
+    """Store the case reports of a folder of CSV files, setting mistyped rows aside, and tally both per location."""
+    return ingest.load_tally(load_csv(spark, export, "cases", output, **options))

@@ -10,6 +10,7 @@ from tallyhouse.operators.merges import in_arrival_order
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.shards import ensure_shards, read_shard_family, read_shards
 from tallyhouse.sources.tables import publish, read_table
+from tallyhouse.sources.text_files import load_json_lines
 from tallyhouse.web import (
     affinity,
     anomalies,
@@ -201,3 +202,8 @@ def scan_shard_range(
         F.count_distinct("fullvisitorid").alias("visitor_cnt"),
         F.sum("totals.pageviews").alias("pageviews"),
     )
+
+
+def load_session_json(spark: SparkSession, export: str, output: str | None = None) -> DataFrame:
+    """Store the sessions of a folder of JSON line files, setting broken lines aside, and tally both per month."""
+    return ingest.load_tally(load_json_lines(spark, export, "sessions", output))
