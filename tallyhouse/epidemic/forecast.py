@@ -9,7 +9,7 @@ from tallyhouse.epidemic.reports import without_rollups
 from tallyhouse.epidemic.series import current_days
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import clamp
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 _CASE_WEEKS = 4
 _DEATH_WEEKS = 2
@@ -26,11 +26,11 @@ def weekly_death_forecast(cases: DataFrame, train_before: str = "2021-04-05") ->
     """
     cutoff = F.lit(train_before).cast("date")
     training = F.date_add("week_start", 7) <= cutoff
-    weeks, measured = materialize_and_measure(_weeks_with_changes(cases), training=F.count_if(training))
+    weeks = materialize(_weeks_with_changes(cases))
 
     last_week = F.greatest("previous_deaths", F.lit(0))
     change = F.lit(0.0)
-    if measured["training"] >= _MIN_TRAINING_WEEKS:
+    if weeks.where(training).count() >= _MIN_TRAINING_WEEKS:
         examples = weeks.where(training).select(
             array_to_vector("changes").alias("features"),
             _log_change(F.col("actual_deaths"), F.col("previous_deaths")).alias("label"),

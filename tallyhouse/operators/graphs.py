@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import splittable_join, with_group_size
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 
 def hops_from(members: DataFrame, origin: object) -> DataFrame:
@@ -21,8 +21,8 @@ def hops_from(members: DataFrame, origin: object) -> DataFrame:
         neighbours = splittable_join(members, groups, "group", "left_semi").select("item").distinct()
         # Links run both ways, so a neighbour that was reached before lies in one of the last two levels.
         recent = reduce(DataFrame.union, levels[-2:])
-        level, measured = materialize_and_measure(neighbours.join(recent, "item", "left_anti"), items=F.count("*"))
-        if not measured["items"]:
+        level = materialize(neighbours.join(recent, "item", "left_anti"))
+        if level.isEmpty():
             return reduce(DataFrame.union, (rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(levels)))
         levels.append(level)
 
@@ -73,16 +73,17 @@ def shared_group_pagerank(
     """
     members = materialize(with_group_size(members, "group", "size").where(F.col("size") > 1))
     items = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("groups"))
-    items, totals = materialize_and_measure(items, items=F.count("*"), strength=F.sum("strength"))
-    if not totals["items"]:
+    items = materialize(items)
+    count, total_strength = items.agg(F.count("*"), F.sum("strength")).first()
+    if not count:
         return items.select("item", "strength", F.lit(0.0).alias("score"))
 
     strength, residual, direction = F.col("strength"), F.col("residual"), F.col("direction")
-    restart = (1 - damping) / totals["items"]
+    restart = (1 - damping) / count
     state = items.withColumns(
         {
-            "flow": F.lit(1 / totals["strength"]),
-            "residual": restart - (1 - damping) * strength / totals["strength"],
+            "flow": F.lit(1 / total_strength),
+            "residual": restart - (1 - damping) * strength / total_strength,
             "direction": F.lit(0.0),
         }
     )
@@ -92,10 +93,8 @@ def shared_group_pagerank(
         if worst <= tolerance * restart:
             return state.select("item", "strength", (F.col("flow") * strength).alias("score"))
         state = state.withColumn("direction", residual / strength + norm / previous_norm * direction)
-        state, measured = materialize_and_measure(
-            _with_response(state, members, damping), curvature=F.sum(direction * F.col("response"))
-        )
-        length = norm / measured["curvature"]
+        state = materialize(_with_response(state, members, damping))
+        length = norm / state.agg(F.sum(direction * F.col("response"))).first()[0]
         state = state.withColumns(
             {"flow": F.col("flow") + length * direction, "residual": residual - length * F.col("response")}
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 CORE_STATES = 1024
 
@@ -62,8 +62,8 @@ def _sum_of_powers(identity: DataFrame, matrix: DataFrame) -> DataFrame:
     """``I + M + M² + ...``, doubling the number of terms with each step."""
     total, power = identity, matrix
     while True:
-        power, measured = materialize_and_measure(power.where(F.col("value") > _NEGLIGIBLE), entries=F.count("*"))
-        if not measured["entries"]:
+        power = materialize(power.where(F.col("value") > _NEGLIGIBLE))
+        if power.isEmpty():
             return total
         total = materialize(_plus(total, _times(total, power)))
         power = _times(power, power)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import splittable_join, with_group_size
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.running import position, with_running
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 WIDE_GROUP = 256
 
@@ -29,10 +29,9 @@ def frequent_pairs(members: DataFrame, min_shared: int, min_jaccard: float = 0.0
     groups while pairs are formed, and they are looked up afterwards only for the pairs that turned up elsewhere.
     """
     frequent = with_group_size(members, "item", "item_cnt").where(F.col("item_cnt") >= min_shared)
-    sized = with_group_size(frequent, "group", "size").where(F.col("size") > 1)
-    members, measured = materialize_and_measure(sized, widest=F.max("size"))
+    members = materialize(with_group_size(frequent, "group", "size").where(F.col("size") > 1))
 
-    if (measured["widest"] or 0) <= wide:
+    if _widest(members) <= wide:
         pairs = _count_pairs(members, min_jaccard, wide)
     else:
         in_wide = members.where(F.col("size") > wide)
@@ -53,6 +52,10 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), mirror)), "shared")
 
 
+def _widest(members: DataFrame) -> int:
+    return members.agg(F.max("size")).first()[0] or 0
+
+
 def _partners(items: DataFrame, others: DataFrame, wide: int) -> DataFrame:
     """Join ``item`` to ``other`` within groups, in tiles of about ``wide`` items that separate tasks can take."""
     tiles = F.ceil(F.col("size") / wide)
@@ -97,8 +100,8 @@ def top_partners(members: DataFrame, k: int, wide: int = WIDE_GROUP) -> DataFram
     these are summed and ranked once per combination. An anchor's leaders are then either partners from its ordinary
     groups or at the head of that shared ranking.
     """
-    members, measured = materialize_and_measure(with_group_size(members, "group", "size"), widest=F.max("size"))
-    widest = measured["widest"] or 0
+    members = materialize(with_group_size(materialize(members), "group", "size").where(F.col("size") > 1))
+    widest = _widest(members)
     if widest <= wide:
         pairs = _weigh_partners(members, wide)
     else:

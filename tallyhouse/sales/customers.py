@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import days_apart, month_start, months_apart
 from tallyhouse.functions.numbers import as_double, ratio
 from tallyhouse.operators.running import first, following, position, previous, running_sum, with_running
 from tallyhouse.sales.statuses import SHIPPED
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 
 def shipped_orders(order_header: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def customer_activity(order_header: DataFrame) -> tuple[DataFrame, int]:
 
     Recency counts back from the latest order of anyone. The rows are stored, since every use reads them repeatedly.
     """
-    totals = (
+    totals = materialize(
         shipped_orders(order_header)
         .groupBy("customerid")
         .agg(
@@ -78,9 +78,9 @@ def customer_activity(order_header: DataFrame) -> tuple[DataFrame, int]:
             F.zeroifnull(F.sum("subtotal")).alias("spend"),
         )
     )
-    totals, overall = materialize_and_measure(totals, latest=F.max(F.unix_date("last_order")), customers=F.count("*"))
-    recency = (F.lit(overall["latest"]) - F.unix_date("last_order")).cast("long")
-    return totals.select("customerid", recency.alias("recency_days"), "order_cnt", "spend"), overall["customers"]
+    latest, count = totals.agg(F.max("last_order"), F.count("*")).first()
+    recency = days_apart(F.lit(latest), "last_order")
+    return totals.select("customerid", recency.alias("recency_days"), "order_cnt", "spend"), count
 
 
 def customer_rfm_scores(order_header: DataFrame, levels: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import from_micros, sum_micros
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.markov import CORE_STATES, expected_visits
 from tallyhouse.operators.running import following, running_sum, with_running
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.web.sessions import DIRECT_SOURCE, SESSION_KEY, has_transaction, session_revenue
 
 _WON = "won"
@@ -126,13 +126,10 @@ def source_removal_effect(sessions: DataFrame, core_size: int = CORE_STATES) ->
     entries that a walk from the source itself expects.
     """
     count, target = F.col("count"), F.col("col")
-    moves, ends = materialize_and_measure(
-        journey_moves(sessions),
-        won=F.sum(F.when(target == _WON, count)),
-        journeys=F.sum(F.when(target.isin(_WON, _LOST), count)),
-    )
-    journeys = ends["journeys"] or 1
-    base_chance = (ends["won"] or 0) / journeys
+    moves = materialize(journey_moves(sessions))
+    won, lost = moves.agg(*(F.zeroifnull(F.sum(F.when(target == end, count))) for end in (_WON, _LOST))).first()
+    journeys = max(won + lost, 1)
+    base_chance = won / journeys
 
     # Staying at a source changes where a walk ends in no way, so those moves are left out of the chain.
     onwards = target != F.col("row")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import clamp
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.web.sessions import SESSION_KEY, has_transaction
 
 _FEATURES = ["source", "medium", "device", "visit", "day_part", "history"]
@@ -24,20 +24,18 @@ def purchase_propensity(sessions: DataFrame, train_before: str = "20170601") ->
     """
     training = F.col("date") < train_before
     described = materialize(_with_features(sessions, training))
-    cells, totals = materialize_and_measure(
-        described.where(training).groupBy(*_FEATURES, F.col("bought").cast("double").alias("label")).count(),
-        sessions=F.zeroifnull(F.sum("count")),
-        bought=F.zeroifnull(F.sum(F.col("label") * F.col("count"))),
-    )
+    label = F.col("bought").cast("int").alias("label")
+    cells = materialize(described.where(training).groupBy(*_FEATURES, label).count())
+    seen, bought = (total or 0 for total in cells.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first())
     scored = described.where(~training)
-    if 0 < totals["bought"] < totals["sessions"]:
+    if 0 < bought < seen:
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**14)
         # The penalty amounts to a normal prior with deviation 0.5 on each weight.
-        learner = LogisticRegression(weightCol="count", regParam=4 / totals["sessions"], standardization=False, tol=1e-4)
+        learner = LogisticRegression(weightCol="count", regParam=4 / seen, standardization=False, tol=1e-4)
         scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(scored))
         chance = vector_to_array("probability")[1]
     else:
-        chance = F.lit((totals["bought"] + 1) / (totals["sessions"] + 2))
+        chance = F.lit((bought + 1) / (seen + 2))
     return scored.select(*SESSION_KEY, "bought", clamp(chance, _NEVER_CERTAIN, 1 - _NEVER_CERTAIN).alias("probability"))
 
 
