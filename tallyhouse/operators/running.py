@@ -33,12 +33,12 @@ class Measure:
 
 def running_sum(value: Column) -> Measure:
     """The sum up to and including this row; null until the first value."""
-    return _accumulate(value, F.sum, add_known)
-
-
-def running_max(value: Column) -> Measure:
-    """The greatest value up to and including this row; null until the first value."""
-    return _accumulate(value, F.max, F.greatest)
+    return Measure(
+        in_block=lambda rows: F.sum(value).over(_so_far(rows)),
+        summary=lambda place: F.sum(value),
+        carried=lambda summary, blocks: F.sum(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=add_known,
+    )
 
 
 def position() -> Measure:
@@ -116,15 +116,6 @@ def _inherited(blocks: DataFrame, place: Column, measures: dict[str, Measure]) -
     return summaries.select("_block", "_group", *carried)
 
 
-def _accumulate(value: Column, aggregate: Callable, combine: Callable) -> Measure:
-    return Measure(
-        in_block=lambda rows: aggregate(value).over(_so_far(rows)),
-        summary=lambda place: aggregate(value),
-        carried=lambda summary, blocks: aggregate(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1)),
-        combine=combine,
-    )
-
-
 def _neighbour(value: Column, shift: Callable, nearest: Callable) -> Measure:
     boxed = _box(value)
     return Measure(

@@ -15,7 +15,18 @@ from tallyhouse.sales import reports as sales
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.shards import ensure_shards, read_shards
 from tallyhouse.web import reports as web
-from tallyhouse.web.sessions import ACTION, PRODUCT_NAME, QUANTITY, REVENUE, SKU
+from tallyhouse.web.sessions import (
+    ACTION,
+    BOUNCES,
+    PAGEVIEWS,
+    PRODUCT_NAME,
+    QUANTITY,
+    REVENUE,
+    SKU,
+    SOURCE,
+    TRANSACTIONS,
+    VISITS,
+)
 
 _UNITS_SOLD = ["productid", "orderqty", "modifieddate"]
 _CATALOGUE = {"product": ["productid", "name", "productsubcategoryid"], "subcategory": ["productsubcategoryid", "name"]}
@@ -45,13 +56,13 @@ SALES_REPORTS = [
 WEB_REPORTS = [
     Report(analysis, {"sessions": ["date", *columns]})
     for analysis, columns in [
-        (web.monthly_traffic, ["totals.visits", "totals.pageviews", "totals.transactions"]),
-        (web.bounce_rate_by_source, ["trafficsource.source", "totals.visits", "totals.bounces"]),
-        (web.revenue_by_source_period, ["trafficsource.source", REVENUE]),
-        (web.pageviews_by_purchaser_type, ["fullvisitorid", "totals.pageviews", "totals.transactions", REVENUE]),
-        (web.transactions_per_purchaser, ["fullvisitorid", "totals.transactions", REVENUE]),
-        (web.revenue_per_visit, ["totals.visits", REVENUE]),
-        (web.also_purchased, ["fullvisitorid", "totals.transactions", PRODUCT_NAME, QUANTITY, REVENUE]),
+        (web.monthly_traffic, [VISITS, PAGEVIEWS, TRANSACTIONS]),
+        (web.bounce_rate_by_source, [SOURCE, VISITS, BOUNCES]),
+        (web.revenue_by_source_period, [SOURCE, REVENUE]),
+        (web.pageviews_by_purchaser_type, ["fullvisitorid", PAGEVIEWS, TRANSACTIONS, REVENUE]),
+        (web.transactions_per_purchaser, ["fullvisitorid", TRANSACTIONS, REVENUE]),
+        (web.revenue_per_visit, [VISITS, REVENUE]),
+        (web.also_purchased, ["fullvisitorid", TRANSACTIONS, PRODUCT_NAME, QUANTITY, REVENUE]),
         (web.product_funnel, [ACTION, SKU, REVENUE]),
     ]
 ]

@@ -7,8 +7,8 @@ from tallyhouse.functions.dates import from_compact
 from tallyhouse.functions.numbers import as_double, from_micros, ratio
 from tallyhouse.web.sessions import SESSION_KEY, session_revenue
 
-# Visits on one weekday at which a source's own weekly rhythm counts as much as a flat week.
-_VISITS_TO_TRUST_WEEKDAY = 100
+# Daily visits at which a source's own weekly rhythm counts as much as a flat week.
+_VISITS_TO_TRUST_WEEKDAY = 20
 
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
@@ -72,19 +72,20 @@ def _surprises(days: DataFrame, history_days: int) -> DataFrame:
         values = {"observed": observed, "expected": expected, "surprise": surprise}
         return F.struct(F.lit(name).alias("metric"), *(as_double(value).alias(key) for key, value in values.items()))
 
-    rhythm = (F.sum(F.when(F.col("level").isNotNull(), F.col("visits"))), F.sum("level"))
-    seen, flat = (F.zeroifnull(total.over(weekdays_before)) + _VISITS_TO_TRUST_WEEKDAY for total in rhythm)
+    rhythm = (F.col("visits") + _VISITS_TO_TRUST_WEEKDAY) / (F.col("level") + _VISITS_TO_TRUST_WEEKDAY)
+    # A median, with one flat week thrown in so that a source's first weeks can't set its rhythm alone.
+    weekday_factor = _median(F.array_append(F.collect_list(rhythm).over(weekdays_before), F.lit(1.0)))
     usual = days.withColumns(
         {
             "known_days": F.count("*").over(before),
-            "level": F.avg("visits").over(before),
-            "revenue_level": F.avg("revenue").over(before),
+            "level": _trimmed_mean(F.collect_list("visits").over(before)),
+            "revenue_level": _trimmed_mean(F.collect_list("revenue").over(before)),
             "past_visits": past("visits"),
             "usual_bounce": ratio(past("bounces"), past("visits")),
             # Revenue varies like a count of sales of this size. Including today keeps one large sale from alarming.
             "sale": ratio(past("revenue_squares") + F.col("revenue_squares"), past("revenue") + F.col("revenue")),
         }
-    ).withColumn("weekday_factor", seen / flat)
+    ).withColumn("weekday_factor", weekday_factor)
 
     visits, revenue, usual_bounce = F.col("visits"), F.col("revenue"), F.col("usual_bounce")
     due_visits, due_revenue = (F.col(level) * F.col("weekday_factor") for level in ("level", "revenue_level"))
@@ -97,3 +98,18 @@ def _surprises(days: DataFrame, history_days: int) -> DataFrame:
         metric("revenue", revenue, due_revenue, of_counts(ratio(revenue, "sale"), ratio(due_revenue, "sale"))),
     )
     return usual.select("source", "day", "known_days", F.inline(metrics))
+
+
+def _trimmed_mean(values: Column) -> Column:
+    """A list's mean without its highest and lowest tenth, so that one incident doesn't become the new normal."""
+    return _inner_mean(values, F.floor(F.size(values) / 10))
+
+
+def _median(values: Column) -> Column:
+    return _inner_mean(values, F.floor((F.size(values) - 1) / 2))
+
+
+def _inner_mean(values: Column, dropped_per_side: Column) -> Column:
+    kept = F.size(values) - 2 * dropped_per_side
+    inner = F.slice(F.sort_array(values), dropped_per_side + 1, kept)
+    return ratio(F.aggregate(inner, F.lit(0.0), lambda total, value: total + value), kept)

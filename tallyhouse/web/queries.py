@@ -1,4 +1,4 @@
-"""The web shop jobs, run over an input folder. Each reads only the hit fields that it needs.
+"""The web shop jobs, run over an input folder. Each reads only the nested fields that it needs.
 
 Further keywords go to the analysis. Jobs with an ``output`` store their result there, or in a fresh scratch folder.
 """
@@ -29,12 +29,16 @@ from tallyhouse.web.sessions import (
     HIT_TIME,
     HIT_TYPE,
     PAGE_PATH,
+    PAGEVIEWS,
     PRICE,
     PRODUCT_NAME,
     QUANTITY,
     REVENUE,
     SESSION_KEY,
     SKU,
+    SOURCE,
+    TRANSACTIONS,
+    VISITS,
     read_sessions,
 )
 
@@ -51,27 +55,29 @@ def bounce_rate_by_source(spark: SparkSession, folder: str, **options) -> DataFr
 
 def revenue_by_source_period(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Revenue per traffic source by month and by week."""
-    return reports.revenue_by_source_period(read_sessions(spark, folder, REVENUE), **options)
+    return reports.revenue_by_source_period(read_sessions(spark, folder, SOURCE, REVENUE), **options)
 
 
 def pageviews_by_purchaser_type(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Average pageviews of purchasers and non-purchasers per month."""
-    return reports.pageviews_by_purchaser_type(read_sessions(spark, folder, REVENUE), **options)
+    table = read_sessions(spark, folder, PAGEVIEWS, TRANSACTIONS, REVENUE)
+    return reports.pageviews_by_purchaser_type(table, **options)
 
 
 def transactions_per_purchaser(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Average transactions per purchasing visitor and month."""
-    return reports.transactions_per_purchaser(read_sessions(spark, folder, REVENUE), **options)
+    return reports.transactions_per_purchaser(read_sessions(spark, folder, TRANSACTIONS, REVENUE), **options)
 
 
 def revenue_per_visit(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Average revenue per purchasing visit and month."""
-    return reports.revenue_per_visit(read_sessions(spark, folder, REVENUE), **options)
+    return reports.revenue_per_visit(read_sessions(spark, folder, VISITS, REVENUE), **options)
 
 
 def also_purchased(spark: SparkSession, folder: str, **options) -> DataFrame:
     """What else the buyers of one product bought."""
-    return reports.also_purchased(read_sessions(spark, folder, PRODUCT_NAME, QUANTITY, REVENUE), **options)
+    table = read_sessions(spark, folder, TRANSACTIONS, PRODUCT_NAME, QUANTITY, REVENUE)
+    return reports.also_purchased(table, **options)
 
 
 def product_funnel(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -121,7 +127,7 @@ def source_removal_effect(spark: SparkSession, folder: str, **options) -> DataFr
 
 def also_purchased_all_products(spark: SparkSession, folder: str, **options) -> DataFrame:
     """For every product, the other products that its buyers bought most."""
-    table = read_sessions(spark, folder, PRODUCT_NAME, QUANTITY, REVENUE)
+    table = read_sessions(spark, folder, TRANSACTIONS, PRODUCT_NAME, QUANTITY, REVENUE)
     return affinity.also_purchased_all_products(table, **options)
 
 

@@ -1,4 +1,4 @@
-"""The nested session record: its codes, the paths of its hit fields, and ways to flatten it.
+"""The nested session record: its codes, the paths of its fields, and ways to flatten it.
 
 A *product row* is one element of ``hits[].product[]`` with its hit and session. It is *paid* if its revenue is not
 null, even when that revenue is 0.
@@ -22,7 +22,12 @@ PURCHASE = "6"
 PAGE_HIT = "PAGE"
 DIRECT_SOURCE = "(direct)"
 
-# Fields under ``hits``, for :func:`read_sessions`.
+# Nested fields, for :func:`read_sessions`.
+SOURCE = "trafficsource.source"
+VISITS = "totals.visits"
+PAGEVIEWS = "totals.pageviews"
+TRANSACTIONS = "totals.transactions"
+BOUNCES = "totals.bounces"
 HIT_TIME = "hits.time"
 HIT_TYPE = "hits.type"
 PAGE_PATH = "hits.page.pagepath"
@@ -34,10 +39,15 @@ REVENUE = "hits.product.productrevenue"
 PRICE = "hits.product.productprice"
 
 
-def read_sessions(spark: SparkSession, folder: str, *hit_fields: str) -> DataFrame:
-    """Read sessions with only the named fields under ``hits``, which holds nearly all of the table's bytes."""
-    others = [name for name in schema_of("sessions").names if name != "hits"]
-    return read_table(spark, folder, "sessions", [*others, *hit_fields])
+def read_sessions(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Read sessions, cutting each nested column that ``fields`` reach into down to those fields.
+
+    ``hits`` holds nearly all of the table's bytes and is left out unless asked for. Spark prunes the other columns
+    by itself, but it stops pruning inside any struct once lists are exploded twice.
+    """
+    narrowed = {"hits", *(field.partition(".")[0] for field in fields)}
+    others = [name for name in schema_of("sessions").names if name not in narrowed]
+    return read_table(spark, folder, "sessions", [*others, *fields])
 
 
 def dated(sessions: DataFrame, start: str, end: str) -> DataFrame:

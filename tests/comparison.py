@@ -1,5 +1,7 @@
 """Comparing a Spark result with expected rows or with the query's plain SQL."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Sequence
@@ -30,6 +32,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan; after an action on it, the plan that really ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False) -> None:
     """Assert that two bags of rows (or lists, if ``ordered``) are equal up to floating-point error."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
