@@ -16,7 +16,8 @@ from tallyhouse.epidemic import (
     vaccination,
     vaccine_effect,
 )
-from tallyhouse.operators.merges import in_arrival_order, merge_batches
+from tallyhouse.operators.merges import merge_batches
+from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import publish, read_table, read_tables
 from tallyhouse.sources.text_files import load_csv
@@ -124,7 +125,7 @@ def case_series_audit(spark: SparkSession, folder: str, output: str | None = Non
 
 def case_revision_upsert(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the case reports into the stored table of current figures, and return that table."""
-    arrivals = in_arrival_order(read_table(spark, folder, "cases"), "reportedat", batches)
+    arrivals = read_batches(spark, folder, "cases", "reportedat", batches)
     return merge_batches(Store(spark, output), ingest.merge_reports, arrivals).read(ingest.CURRENT_CASES)
 
 

@@ -85,10 +85,15 @@ def vaccination_progress(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     """
     cases = without_rollups(cases).select("continent", *DAY_KEY, "population")
     vaccinations = vaccinations.select(*DAY_KEY, "new_vaccinations")
+    case_reports = F.count("continent")
     days = (
         cases.unionByName(vaccinations, allowMissingColumns=True)
         .groupBy(*DAY_KEY)
-        .agg((F.nullifzero(F.count("continent")) * F.sum("new_vaccinations")).alias("doses"))
+        .agg(
+            (case_reports * F.sum("new_vaccinations")).alias("doses"),
+            ((case_reports > 0) & (case_reports < F.count("*"))).alias("paired"),
+        )
+        .where("paired")
     )
     so_far = F.sum("doses").over(Window.partitionBy("location").orderBy("date"))
     doses = splittable_join(vaccinations, days.select(*DAY_KEY, so_far.alias("people_vac")), DAY_KEY)

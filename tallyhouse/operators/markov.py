@@ -52,10 +52,14 @@ def _through_tail(moves: DataFrame, states: DataFrame, core: list[str], goal: st
     returning = materialize(_times(within_tail, moves.where(~from_core & to_core)))
     within_core = _invert(_plus(moves.where(from_core & to_core), _times(leaving, returning)), core)
 
-    reaching_core = materialize(_times(returning, within_core))
-    coming_back = _times(leaving, within_tail).toDF("col", "row", "back")
-    via_core = reaching_core.join(coming_back, ["row", "col"]).select("row", "row", F.col("value") * F.col("back"))
-    return within_core.union(within_tail).union(via_core).union(reaching_core.where(F.col("col") == goal))
+    # A path from a tail state enters the core at ``row``, leaves it at ``col`` and ends at the state or the goal.
+    to_itself = _times(leaving, within_tail).select("col", "col", "row", "value")
+    to_goal = tail.select("row", F.lit(goal), F.lit(goal), "value")
+    last_legs = to_itself.union(to_goal).toDF("start", "end", "col", "last")
+    outer_legs = returning.toDF("start", "row", "first").join(last_legs, "start")
+    paths = splittable_join(outer_legs, within_core, ["row", "col"])
+    via_core = paths.select("start", "end", F.col("first") * F.col("value") * F.col("last"))
+    return within_core.union(within_tail).union(via_core)
 
 
 def _sum_of_powers(identity: DataFrame, matrix: DataFrame) -> DataFrame:

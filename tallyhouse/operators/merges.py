@@ -1,12 +1,11 @@
 """Ways to merge a batch into a stored table. Each opens only the partitions that the batch falls in."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.versions import latest_version
 from tallyhouse.sources.store import Store, StoredTable
 
@@ -17,6 +16,9 @@ Merge = Callable[[Store, DataFrame], None]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -58,24 +60,10 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.dropDuplicates(key).join(repeats, key, "left_anti")
 
 
-def merge_batches(store: Store, merge: Merge, batches: Iterable[DataFrame]) -> Store:
-    """Apply batches in turn, each as one transaction."""
-    for batch in batches:
-        with store.transaction():
-            merge(store, batch)
+def merge_batches(store: Store, merge: Merge, batches: Mapping[str, DataFrame]) -> Store:
+    """Apply named batches in turn, each as one transaction, skipping those that the store has already merged."""
+    for name, batch in batches.items():
+        if not store.has_merged(name):
+            with store.transaction(name):
+                merge(store, batch)
     return store
-
-
-def in_arrival_order(rows: DataFrame, arrived: str, count: int) -> list[DataFrame]:
-    """Cut a table into up to ``count`` consecutive batches of similar size, by a timestamp that is never null.
-
-    This backfills an incremental job from its history. Every row lies in exactly one batch.
-    """
-    epoch = midnight("1970-01-01")
-    seconds = rows.select(F.timestamp_diff("SECOND", epoch, F.col(arrived)).alias("second"))
-    batches = []
-    for second in seconds.approxQuantile("second", [n / count for n in range(1, count)], 0.01) if count > 1 else []:
-        cut = epoch + F.make_dt_interval(mins=F.lit(int(second // 60)))
-        batches.append(rows.where(F.col(arrived) < cut))
-        rows = rows.where(F.col(arrived) >= cut)
-    return [*batches, rows]

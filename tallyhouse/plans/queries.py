@@ -33,7 +33,10 @@ _CATALOGUE = {"product": ["productid", "name", "productsubcategoryid"], "subcate
 _STOCK = {"product": ["productid", "name"], "work_order": ["productid", "stockedqty", "modifieddate"]}
 
 SALES_REPORTS = [
-    Report(sales.sales_by_subcategory_month, {"order_detail": [*_UNITS_SOLD, "salesorderid", "linetotal"], **_CATALOGUE}),
+    Report(
+        sales.sales_by_subcategory_month,
+        {"order_detail": [*_UNITS_SOLD, "salesorderid", "linetotal"], **_CATALOGUE},
+    ),
     Report(sales.top_yoy_growth, {"order_detail": _UNITS_SOLD, **_CATALOGUE}),
     Report(
         sales.top_territories_by_year,
@@ -50,7 +53,10 @@ SALES_REPORTS = [
     Report(sales.cohort_retention, {"order_header": ["customerid", "status", "modifieddate"]}),
     Report(sales.stock_mom_change, _STOCK),
     Report(sales.stock_to_sales_ratio, {"order_detail": _UNITS_SOLD, **_STOCK}),
-    Report(sales.pending_purchase_orders, {"purchase_order": ["purchaseorderid", "status", "totaldue", "modifieddate"]}),
+    Report(
+        sales.pending_purchase_orders,
+        {"purchase_order": ["purchaseorderid", "status", "totaldue", "modifieddate"]},
+    ),
 ]
 
 WEB_REPORTS = [

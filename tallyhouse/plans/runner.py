@@ -83,7 +83,8 @@ class ReportRun:
     def _claim_output(self, tables: Sequence[str]) -> None:
         """Record what the run is, so that a restart can't mix results of different inputs or parameters."""
         paths = [table_path(self.folder, table) for table in tables]
-        run = {"input_bytes": {path: files.size_in_bytes(self.spark, path) for path in paths}, "reports": self.arguments}
+        sizes = {path: files.size_in_bytes(self.spark, path) for path in paths}
+        run = {"input_bytes": sizes, "reports": self.arguments}
         record = f"{self.output}/_run.json"
         if not files.exists(self.spark, record):
             files.write_json(self.spark, record, run)

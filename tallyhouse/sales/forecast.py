@@ -20,8 +20,9 @@ def demand_forecast(order_detail: DataFrame, product: DataFrame, subcategory: Da
     month's share of its year. A small subcategory's own history is mostly noise, so it borrows the company's seasons
     and keeps its average share; a large one follows its own seasons and trend.
     """
+    lines = order_detail.where(F.col("modifieddate") < midnight(f"{year + 1}-01-01"))
     sold = materialize(
-        with_subcategory(order_detail.where(F.col("modifieddate") < midnight(f"{year + 1}-01-01")), product, subcategory)
+        with_subcategory(lines, product, subcategory)
         .where(F.col("productsubcategoryid").isNotNull())
         .withColumns({"years_on": F.year("modifieddate") - year, "month": month_number("modifieddate")})
         .groupBy("productsubcategoryid", "years_on", "month")

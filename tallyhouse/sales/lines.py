@@ -40,8 +40,8 @@ def under_offer_type(order_detail: DataFrame, special_offer: DataFrame, offer_ty
 
 def list_value() -> Column:
     """A line's value before discount, as an exact decimal."""
-    # With a bigint factor the discount would pass 38 digits, and Spark would drop two of its eight places.
-    return F.col("unitprice") * F.col("orderqty").cast("decimal(11,0)")
+    # Left at 38 digits, a further factor would make Spark drop two of the discount's eight decimal places.
+    return (F.col("unitprice") * F.col("orderqty")).cast("decimal(30,4)")
 
 
 def discount_amount() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double, ratio
 from tallyhouse.sales.lines import discount_amount
+from tallyhouse.sources.scratch import materialize
 
 
 def offer_days(special_offer: DataFrame, daily: DataFrame) -> DataFrame:
@@ -21,23 +22,23 @@ def offer_days(special_offer: DataFrame, daily: DataFrame) -> DataFrame:
 
 def offer_uptake(order_detail: DataFrame, special_offer: DataFrame) -> DataFrame:
     """For every offer: the share of lines that used it while it ran, its use outside its dates, and its cost."""
-    lines = order_detail.withColumn("day", F.to_date("modifieddate"))
-    daily = lines.groupBy("day").agg(F.count("*").alias("lines"))
+    stray = (F.col("day") < F.to_date("startdate")) | (F.col("day") > F.to_date("enddate"))
+    daily = materialize(
+        order_detail.withColumn("day", F.to_date("modifieddate"))
+        .join(special_offer, "specialofferid", "left")
+        .groupBy("day", "specialofferid")
+        .agg(F.count("*").alias("lines"), F.count_if(stray).alias("strays"), F.sum(discount_amount()).alias("cost"))
+    )
     exposure = (
-        offer_days(special_offer, lines)
-        .join(daily, "day")
+        offer_days(special_offer, daily)
+        .join(daily.select("day", "lines"), "day")
         .groupBy("specialofferid")
         .agg(F.sum("lines").alias("period_lines"))
     )
-    stray = F.count_if((F.col("day") < F.to_date("startdate")) | (F.col("day") > F.to_date("enddate")))
-    usage = (
-        lines.join(special_offer, "specialofferid")
-        .groupBy("specialofferid")
-        .agg(
-            (F.count("*") - stray).alias("used_lines"),
-            stray.alias("stray_lines"),
-            as_double(F.sum(discount_amount())).alias("total_cost"),
-        )
+    usage = daily.groupBy("specialofferid").agg(
+        F.sum(F.col("lines") - F.col("strays")).alias("used_lines"),
+        F.sum("strays").alias("stray_lines"),
+        as_double(F.sum("cost")).alias("total_cost"),
     )
     counts = ["period_lines", "used_lines", "stray_lines"]
     return (

@@ -5,7 +5,7 @@ Further keywords go to the analysis. Jobs with an ``output`` store their result
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.merges import in_arrival_order, merge_batches
+from tallyhouse.operators.merges import merge_batches
 from tallyhouse.sales import (
     audit,
     baskets,
@@ -22,6 +22,7 @@ from tallyhouse.sales import (
     trends,
     uplift,
 )
+from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import publish, read_table, read_tables
 
@@ -172,11 +173,11 @@ def sales_integrity_audit(spark: SparkSession, folder: str, output: str | None =
 
 def sales_summary_refresh(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the order lines into the stored monthly summary per product, and return the summary."""
-    arrivals = in_arrival_order(read_table(spark, folder, "order_detail"), "modifieddate", batches)
+    arrivals = read_batches(spark, folder, "order_detail", "modifieddate", batches)
     return summary.stored_summary(merge_batches(Store(spark, output), summary.merge_lines, arrivals))
 
 
 def purchase_order_history(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the purchase order revisions into the stored history, and return the history."""
-    arrivals = in_arrival_order(read_table(spark, folder, "purchase_order"), "modifieddate", batches)
+    arrivals = read_batches(spark, folder, "purchase_order", "modifieddate", batches)
     return purchasing.stored_history(merge_batches(Store(spark, output), purchasing.merge_revisions, arrivals))

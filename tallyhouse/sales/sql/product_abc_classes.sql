@@ -1,5 +1,8 @@
 WITH yearly AS (
-    SELECT year(modifieddate) AS year, productid, sum(linetotal) AS value FROM order_detail GROUP BY ALL HAVING value > 0
+    SELECT year(modifieddate) AS year, productid, sum(linetotal) AS value
+    FROM order_detail
+    GROUP BY ALL
+    HAVING value > 0
 ),
 ranked AS (
     SELECT
@@ -13,5 +16,9 @@ ranked AS (
 SELECT
     year, productid, value::DOUBLE AS sales_value, sales_rank,
     so_far::DOUBLE / total::DOUBLE AS cumulative_share,
-    CASE WHEN so_far - value < 0.8 * total THEN 'A' WHEN so_far - value < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+    CASE
+        WHEN so_far - value < 0.8 * total THEN 'A'
+        WHEN so_far - value < 0.95 * total THEN 'B'
+        ELSE 'C'
+    END AS abc_class
 FROM ranked

@@ -82,9 +82,8 @@ def product_abc_classes(order_detail: DataFrame, a_percent: int = 80, b_percent:
         .agg(F.sum("linetotal").alias("sales_value"))
         .where(value > 0)
     )
-    ranked = with_running(
-        yearly, ["year"], [-value, "productid"], sales_rank=position(), so_far=running_sum(value), total=group_sum(value)
-    )
+    measures = {"sales_rank": position(), "so_far": running_sum(value), "total": group_sum(value)}
+    ranked = with_running(yearly, ["year"], [-value, "productid"], **measures)
     before = (F.col("so_far") - value) * 100
     abc_class = (
         F.when(before < F.col("total") * a_percent, "A").when(before < F.col("total") * b_percent, "B").otherwise("C")

@@ -6,6 +6,8 @@ Nothing here deletes or overwrites: new content is written under a fresh name an
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,10 +44,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def staging_path(path: str) -> str:
-    """A fresh sibling of ``path`` whose leading underscore hides it from Spark's readers."""
+@contextmanager
+def creating(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden sibling of a free ``path`` to write to, and rename it to ``path`` if the block succeeds."""
+    if exists(spark, path):
+        raise FileExistsError(path)
     parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, f"_staging-{name}-{uuid.uuid4().hex}")
+    staged = posixpath.join(parent, f"_staging-{name}-{uuid.uuid4().hex}")
+    yield staged
+    move_into_place(spark, staged, path)
 
 
 def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
@@ -60,20 +67,13 @@ def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a small JSON document, so that readers see all of it or none."""
-    staged = staging_path(path)
-    system, location = _resolve(spark, staged)
-    stream = system.create(location, False)
-    try:
-        stream.write(json.dumps(document, indent=1, sort_keys=True).encode())
-    finally:
-        stream.close()
-    move_into_place(spark, staged, path)
+    with creating(spark, path) as staged:
+        system, location = _resolve(spark, staged)
+        with closing(system.create(location, False)) as stream:
+            stream.write(json.dumps(document, indent=1, sort_keys=True).encode())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import partition_columns, read_table, table_path
+from tallyhouse.sources.tables import partition_columns, read_folders, read_table, table_path
 
 _FOLDER_PREFIX = "date="
 
@@ -24,9 +24,8 @@ def _shard_writer(sessions: DataFrame) -> DataFrameWriter:
 
 def write_shards(sessions: DataFrame, path: str) -> None:
     """Lay sessions out as a new set of shards, keeping every row. The set appears only once it is complete."""
-    staged = files.staging_path(path)
-    _shard_writer(sessions).parquet(staged)
-    files.move_into_place(sessions.sparkSession, staged, path)
+    with files.creating(sessions.sparkSession, path) as staged:
+        _shard_writer(sessions).parquet(staged)
 
 
 def append_to_shards(sessions: DataFrame, path: str) -> None:
@@ -66,10 +65,7 @@ def read_shards(
     """Read the shards whose date is ``wanted`` (all by default) as one table under the declared schema."""
     schema = schema_of("sessions", None if columns is None else ["date", *columns])
     folders = [f"{path}/{_FOLDER_PREFIX}{date}" for date in filter(wanted, shard_dates(spark, path))]
-    reader = spark.read.schema(schema)
-    if folders:
-        reader = reader.option("basePath", path)
-    return reader.parquet(*folders).select(*schema.names)
+    return read_folders(spark, schema, folders, basePath=path).select(*schema.names)
 
 
 def read_shard_family(

@@ -7,18 +7,26 @@ which folders are current. Until that one rename, the batch has not happened. A
 
 import copy
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.tables import read_folders
 
 _PARTITION = "part"
 
+REMEMBERED_BATCHES = 1000
+"""How many of the latest batch names a store keeps."""
+
+MAX_FOLDERS_PER_PARTITION = 32
+"""A partition that has been appended to more often than this is compacted."""
+
 
 def id_bucket(column: str, run_length: int = 2**16, buckets: int = 256) -> str:
     """A ``partition_by`` that keeps runs of consecutive ids together, so a batch of recent ids touches few buckets."""
@@ -54,26 +62,24 @@ class Store:
         self.spark = spark
         self.path = (path or scratch_folder(spark, "store")).rstrip("/")
         self._in_transaction = False
-        self._manifest = {"version": 0, "stream_batch": -1, "tables": {}}
+        self._manifest = {"version": 0, "batches": [], "tables": {}}
         versions = [name for name in files.list_names(spark, f"{self.path}/_manifests") if name[0].isdigit()]
         if versions:
             self._manifest = files.read_json(spark, f"{self.path}/_manifests/{versions[-1]}")
 
-    @property
-    def stream_batch(self) -> int:
-        """The last streaming batch merged, or -1."""
-        return self._manifest["stream_batch"]
+    def has_merged(self, batch: str) -> bool:
+        """Whether a recent transaction had this name."""
+        return batch in self._manifest["batches"]
 
     @contextmanager
-    def transaction(self, stream_batch: int | None = None) -> Iterator[None]:
+    def transaction(self, batch: str) -> Iterator[None]:
         """Publish all changes made inside the block together, or none of them if it raises."""
         before = copy.deepcopy(self._manifest)
         self._in_transaction = True
         try:
             yield
             self._manifest["version"] += 1
-            if stream_batch is not None:
-                self._manifest["stream_batch"] = stream_batch
+            self._manifest["batches"] = [*self._manifest["batches"], batch][-REMEMBERED_BATCHES:]
             path = f"{self.path}/_manifests/{self._manifest['version']:012d}.json"
             files.write_json(self.spark, path, self._manifest)
         except BaseException:
@@ -94,29 +100,25 @@ class Store:
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored so that using them again repeats no work."""
-        if not self._in_transaction:
-            raise RuntimeError("a store changes only inside `with store.transaction():`")
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        typed = rows.to(self._read_folders(table, []).schema).withColumn(_PARTITION, table.partition)
-        typed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-
-        written = self._written(folder)
-        for name, partition_folder in written.items():
-            self._folders(table).setdefault(name, []).append(partition_folder)
+        current, written = self._folders(table), self._write(table, rows)
+        for name, folder in written.items():
+            current.setdefault(name, []).append(folder)
+        if crowded := [name for name in written if len(current[name]) > MAX_FOLDERS_PER_PARTITION]:
+            self.replace(table, crowded, self.read(table, crowded))
         return self._read_folders(table, written.values())
 
-    def replace(self, table: StoredTable, partitions: Iterable[str], rows: DataFrame) -> None:
-        """Make ``rows`` the new content of these partitions. Replacing a partition with itself compacts it."""
-        kept_from = {name: len(self._folders(table).get(name, [])) for name in partitions}
-        if not kept_from:
-            return
-        self.append(table, rows)
-        for name, start in kept_from.items():
-            if kept := self._folders(table).pop(name, [])[start:]:
-                self._folders(table)[name] = kept
+    def replace(self, table: StoredTable, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the new content of these partitions, in which all of the rows must fall."""
+        written = self._write(table, rows)
+        if others := written.keys() - partitions:
+            raise ValueError(f"rows for {table.name} fall in partitions that are not being replaced: {sorted(others)}")
+        current = self._folders(table)
+        for name in partitions:
+            current.pop(name, None)
+        current.update({name: [folder] for name, folder in written.items()})
 
     def superseded_folders(self, table: StoredTable) -> list[str]:
-        """Folders that this version no longer uses. They can be removed once older readers have finished."""
+        """Folders that this version no longer uses. Remove them only while no writer or older reader is active."""
         current = {folder for folders in self._folders(table).values() for folder in folders}
         writes = files.list_names(self.spark, f"{self.path}/{table.name}")
         stored = [folder for write in writes for folder in self._written(f"{table.name}/{write}").values()]
@@ -125,9 +127,18 @@ class Store:
     def _folders(self, table: StoredTable) -> dict[str, list[str]]:
         return self._manifest["tables"].setdefault(table.name, {})
 
+    def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
+        """Write rows under a fresh folder, and return the folder of each partition."""
+        if not self._in_transaction:
+            raise RuntimeError("a store changes only inside a transaction")
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        typed = rows.to(StructType.fromDDL(table.schema)).withColumn(_PARTITION, table.partition)
+        typed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        return self._written(folder)
+
     def _written(self, folder: str) -> dict[str, str]:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")}
 
     def _read_folders(self, table: StoredTable, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return read_folders(self.spark, table.schema, [f"{self.path}/{folder}" for folder in folders])

@@ -1,8 +1,9 @@
 """Parquet tables. An input folder holds each table as a file or folder called ``<table>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import leaves, schema_of
@@ -32,6 +33,13 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
+def read_folders(spark: SparkSession, schema: StructType | str, folders: Sequence[str], **options) -> DataFrame:
+    """Read some Parquet folders as one table. With no folders, Spark drops the table from the plans that use it."""
+    if not folders:
+        return spark.createDataFrame([], schema).where("false")
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
 def check_table(spark: SparkSession, folder: str, table: str, columns: Iterable[str] | None = None) -> None:
     """Raise :class:`SchemaError` unless the stored files hold these columns with their declared types.
 
@@ -65,9 +73,6 @@ def publish(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
-    if files.exists(spark, path):
-        raise FileExistsError(path)
-    staged = files.staging_path(path)
-    rows.write.parquet(staged)
-    files.move_into_place(spark, staged, path)
+    with files.creating(spark, path) as staged:
+        rows.write.parquet(staged)
     return spark.read.schema(rows.schema).parquet(path)

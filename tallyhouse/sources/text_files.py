@@ -67,9 +67,8 @@ def _store(parsed: DataFrame, output: str | None) -> Loaded:
     spark = parsed.sparkSession
     output = output or scratch_folder(spark, "load")
     routed = parsed.withColumn("outcome", F.when(F.col(RAW_TEXT).isNull(), "accepted").otherwise("rejected"))
-    staged = files.staging_path(output)
-    routed.write.partitionBy("outcome").parquet(staged)
-    files.move_into_place(spark, staged, output)
+    with files.creating(spark, output) as staged:
+        routed.write.partitionBy("outcome").parquet(staged)
 
     stored = spark.read.schema(routed.schema).parquet(output)
     return Loaded(

@@ -43,11 +43,12 @@ class StreamJob:
         """Start or resume. It polls ``every`` so often, like ``"5 minutes"``, or else stops once it has caught up."""
 
         def merge_batch(batch: DataFrame, number: int) -> None:
-            if number <= store.stream_batch:
+            name = f"micro-batch-{number}"
+            if store.has_merged(name):
                 # Stateful operators upstream save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with cached(batch), store.transaction(stream_batch=number):
+            with cached(batch), store.transaction(name):
                 self.merge(store, batch)
 
         streams = [_read_feed(store.spark, feeds[table], table, columns) for table, columns in self.inputs.items()]
@@ -69,7 +70,8 @@ class StreamJob:
 
 
 def _read_feed(spark: SparkSession, feed: Feed, table: str, columns: Sequence[str]) -> DataFrame:
-    reader = spark.readStream.schema(schema_of(table, columns))
+    # By default Spark ignores a new file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema_of(table, columns)).option("maxFileAge", "36500d")
     if feed.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
     return reader.parquet(feed.path)
@@ -82,9 +84,8 @@ def _feed_of(store: Store, folder: str, table: str, batches: int) -> Feed:
         copy = f"{store.path}/_feeds/{table}"
         if not files.exists(spark, copy):
             rows = read_table(spark, folder, table)
-            staged = files.staging_path(copy)
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(staged)
-            files.move_into_place(spark, staged, copy)
+            with files.creating(spark, copy) as staged:
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(staged)
         path = copy
     file_count = len(spark.read.schema(schema_of(table)).parquet(path).inputFiles())
     return Feed(path, max(1, math.ceil(file_count / batches)))

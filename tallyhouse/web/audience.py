@@ -114,11 +114,14 @@ def landing_page_stats(sessions: DataFrame) -> DataFrame:
 
     A session's views already lie in order in its own row, so pairing each with the next needs no window.
     """
-    page_hits = F.filter("hits", lambda hit: (hit["type"] == PAGE_HIT) & hit["page"]["pagepath"].isNotNull())
-    views = F.transform(
-        page_hits,
-        lambda hit: F.struct(F.substring_index(hit["page"]["pagepath"], "?", 1).alias("page"), hit["time"].alias("time")),
-    )
+
+    def is_view(hit: Column) -> Column:
+        return (hit["type"] == PAGE_HIT) & hit["page"]["pagepath"].isNotNull()
+
+    def as_view(hit: Column) -> Column:
+        return F.struct(F.substring_index(hit["page"]["pagepath"], "?", 1).alias("page"), hit["time"].alias("time"))
+
+    views = F.transform(F.filter("hits", is_view), as_view)
     distinct = sessions.select(*SESSION_KEY, "totals.bounces", views.alias("view")).distinct()
     steps = distinct.withColumn("next", F.slice("view", 2, F.array_size("view"))).select(
         "bounces", F.posexplode(F.arrays_zip("view", "next")).alias("index", "step")

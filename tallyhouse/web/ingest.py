@@ -1,10 +1,13 @@
 """Loading session exports, and the tallies that show what a load stored."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import compact_month, from_compact
 from tallyhouse.operators.merges import unseen
+from tallyhouse.sources import files
 from tallyhouse.sources.shards import append_to_shards, read_shards
 from tallyhouse.sources.text_files import Loaded
 from tallyhouse.web.sessions import SESSION_KEY, hit_count, session_products, session_revenue
@@ -12,6 +15,15 @@ from tallyhouse.web.sessions import SESSION_KEY, hit_count, session_products, se
 LATE_AFTER_DAYS = 2
 
 
+def load_exports(spark: SparkSession, exports: Mapping[str, DataFrame], shards: str) -> None:
+    """Load named exports in turn. Each leaves a receipt, which saves a restart from reading it again."""
+    for name, export in exports.items():
+        receipt = f"{shards}/_receipts/{name}.json"
+        if not files.exists(spark, receipt):
+            load_export(export, shards)
+            files.write_json(spark, receipt, {"export": name})
+
+
 def load_export(export: DataFrame, shards: str) -> None:
     """Add an export's new sessions to their daily shards. Sessions that are already stored are skipped.
 

@@ -6,10 +6,10 @@ Further keywords go to the analysis. Jobs with an ``output`` store their result
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merges import in_arrival_order
+from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.shards import ensure_shards, read_shard_family, read_shards
-from tallyhouse.sources.tables import publish, read_table
+from tallyhouse.sources.tables import publish
 from tallyhouse.sources.text_files import load_json_lines
 from tallyhouse.web import (
     affinity,
@@ -176,8 +176,7 @@ def approx_visitors_by_source(spark: SparkSession, folder: str, output: str | No
 def session_shard_load(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Load the sessions into daily shards in order of export, each once, and tally what the shards then hold."""
     shards = output or scratch_folder(spark, "shards")
-    for export in in_arrival_order(read_table(spark, folder, "sessions"), "exportedat", batches):
-        ingest.load_export(export, shards)
+    ingest.load_exports(spark, read_batches(spark, folder, "sessions", "exportedat", batches), shards)
     return ingest.shard_tally(read_shards(spark, shards, columns=["exportedat", REVENUE]))
 
 

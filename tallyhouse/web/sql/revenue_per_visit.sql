@@ -4,7 +4,9 @@ WITH product_rows AS (
 paid AS (
     SELECT * FROM product_rows WHERE item.productrevenue IS NOT NULL
 )
-SELECT date[:6] AS month, sum(item.productrevenue) / nullif(sum(totals.visits), 0) / 1e6 AS avg_revenue_by_user_per_visit
+SELECT
+    date[:6] AS month,
+    sum(item.productrevenue) / nullif(sum(totals.visits), 0) / 1e6 AS avg_revenue_by_user_per_visit
 FROM paid
 WHERE date BETWEEN '20170701' AND '20170731'
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH hit_rows AS (
-    SELECT fullvisitorid, visitstarttime, date, unnest(hits) AS hit, generate_subscripts(hits, 1) AS hit_no FROM sessions
+    SELECT fullvisitorid, visitstarttime, date, unnest(hits) AS hit, generate_subscripts(hits, 1) AS hit_no
+    FROM sessions
 )
 SELECT
     fullvisitorid, visitstarttime,

@@ -12,6 +12,7 @@ from tallyhouse.web.reports import BEST_SELLER
 
 ODD_TEXT = ["a", "A", "a ", "", "café", "café", "～", "\U0001f6b2", 'x, "y"\\', None]
 AMOUNTS = [Decimal(text) for text in ("0", "-4.5", "1.0001", "10", "19.99", "250.1234")] + [None]
+COUNTERS = ("visits", "pageviews", "transactions", "bounces")
 DAY = 86_400
 
 
@@ -149,7 +150,7 @@ def _sessions(chance: random.Random) -> list[dict]:
             "date": datetime.fromtimestamp(start - pick([0, 0, 3_600]), timezone.utc).strftime("%Y%m%d"),
             "trafficsource": usually({"source": pick(["(direct)"] * 6 + ["won", *ODD_TEXT]), "medium": pick(ODD_TEXT)}),
             "device": usually({"devicecategory": pick(ODD_TEXT)}),
-            "totals": usually({name: pick([None, 0, 1, 2]) for name in ("visits", "pageviews", "transactions", "bounces")}),
+            "totals": usually({name: pick([None, 0, 1, 2]) for name in COUNTERS}),
             "hits": usually([hit() for _ in range(chance.randint(0, 7))]),
             "exportedat": datetime(1970, 1, 1) + timedelta(seconds=start + pick([0, 1, 2, 40]) * DAY, microseconds=7),
         }
@@ -162,7 +163,8 @@ def _epidemic(chance: random.Random) -> dict[str, list[dict]]:
     places = ["Upper States", "Estates", "Côte d'Or, East", ' "Isle" ', "", "two\r\nlines\\", "World", "Flatland"]
 
     def reports(place: str) -> list[dict]:
-        days = [date(2021, 2, 10) + timedelta(day) for day in range(chance.randint(0, 9), 100) if chance.random() < 0.93]
+        span = range(chance.randint(0, 9), 100)
+        days = [date(2021, 2, 10) + timedelta(day) for day in span if chance.random() < 0.93]
         return [
             {"location": place, "date": day, "reportedat": datetime(2021, 6, 1) + timedelta(hours=hour, microseconds=1)}
             for day in days

@@ -3,6 +3,7 @@
 The awkward tables are in random order, so cutting them in two puts late rows, old revisions and copies in both parts.
 """
 
+import os
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tallyhouse.catalog import JOBS
 from tallyhouse.operators.merges import merge_batches
 from tallyhouse.sales import summary
 from tallyhouse.sources import files
+from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.shards import read_shards
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import epidemic, sales, web
@@ -79,15 +81,41 @@ def test_a_stop_at_the_commit_neither_loses_nor_doubles_a_batch(spark, rough, tm
     job.run_and_check()
 
 
+def test_a_restarted_backfill_merges_only_its_unfinished_batches(spark, rough, rough_folder, tmp_path):
+    merged = []
+
+    def backfill(stop_after):
+        def merge(store, batch):
+            if len(merged) == stop_after:
+                raise InterruptedError
+            merged.append(batch.count())
+
+        merge_batches(Store(spark, str(tmp_path)), merge, read_batches(spark, rough_folder, "cases", "reportedat", 4))
+
+    with pytest.raises(InterruptedError):
+        backfill(stop_after=2)
+    backfill(stop_after=None)
+    assert len(merged) == 4 and min(merged) > 0 and sum(merged) == len(rough["cases"])
+
+
+def test_a_stream_takes_a_late_file_however_old_it_looks(spark, rough, tmp_path):
+    job = Deliveries(spark, "stream_pending_purchases", rough, tmp_path)
+    job.deliver_half(0)
+    job.run_and_check()
+    job.deliver_half(1)
+    os.utime(max(job.folder.glob("purchase_order.parquet/*")), (86_400, 86_400))
+    job.run_and_check()
+
+
 def test_summary_leaves_months_without_new_lines_untouched(spark):
     def lines(*rows):
         columns = "salesorderdetailid salesorderid productid orderqty modifieddate"
-        return [table(spark, "order_detail", records("order_detail", columns, *rows))]
+        return table(spark, "order_detail", records("order_detail", columns, *rows))
 
     january, february = (1, 1, 7, 2, "2014-01-05"), (2, 2, 7, 3, "2014-02-05")
-    store = merge_batches(Store(spark), summary.merge_lines, lines(january, february))
+    store = merge_batches(Store(spark), summary.merge_lines, {"first": lines(january, february)})
     before = store.read(summary.SUMMARY, ["2014-01-01"]).inputFiles()
-    merge_batches(store, summary.merge_lines, lines(january, (3, 2, 7, 4, "2014-02-06")))
+    merge_batches(store, summary.merge_lines, {"second": lines(january, (3, 2, 7, 4, "2014-02-06"))})
 
     assert before and store.read(summary.SUMMARY, ["2014-01-01"]).inputFiles() == before
     assert_rows(summary.stored_summary(store).drop("month"), [(7, 1, 1, 2, None), (7, 2, 1, 7, None)])
@@ -116,12 +144,12 @@ def test_shard_load_ignores_task_output_left_by_a_killed_load(spark, tmp_path):
 
 def test_a_late_hit_joins_two_stored_visits(spark):
     def batch(*starts):
-        return [table(spark, "sessions", [session("a", "19700108", hit("0"), start=start) for start in starts])]
+        return table(spark, "sessions", [session("a", "19700108", hit("0"), start=start) for start in starts])
 
     week = 7 * 86_400
-    store = merge_batches(Store(spark), web.merge_visits, batch(week - 1_800, week + 1_800, week + 3_601))
+    store = merge_batches(Store(spark), web.merge_visits, {"early": batch(week - 1_800, week + 1_800, week + 3_601)})
     assert store.read(web.VISITS).count() == 3
-    merge_batches(store, web.merge_visits, batch(week))
+    merge_batches(store, web.merge_visits, {"late": batch(week)})
     visits = store.read(web.VISITS).selectExpr(f"start_ms DIV 1000 - {week}", f"end_ms DIV 1000 - {week}", "hit_cnt")
     assert_rows(visits, [(-1_800, 1_800, 3), (3_601, 3_601, 1)])
 
@@ -133,19 +161,19 @@ def test_orders_leave_the_backlog_when_they_stop_pending(spark):
 
     first = batch((1, 1, 10, 1, 5), (2, 5, 20, 1, 7), (3, 4, 20, 1, None))
     second = batch((1, 2, 10, 4, 5), (2, 6, 30, 1, 8), (3, 3, 20, 4, 1))
-    store = merge_batches(Store(spark), sales.merge_purchase_revisions, [first, second])
+    store = merge_batches(Store(spark), sales.merge_purchase_revisions, {"first": first, "second": second})
     assert_rows(sales.vendor_backlog(store), [(20, 1, None), (30, 1, 8.0)])
 
 
 def test_a_revised_day_corrects_later_totals_and_leaves_earlier_months(spark):
     def batch(*rows):
         columns = "location date new_vaccinations reportedat"
-        return [table(spark, "vaccinations", records("vaccinations", columns, *rows))]
+        return table(spark, "vaccinations", records("vaccinations", columns, *rows))
 
     reports = [("Isle", f"2021-0{month}-10", 10, "2021-04-01") for month in (1, 2, 3)]
-    store = merge_batches(Store(spark), epidemic.merge_vaccinations, batch(*reports))
+    store = merge_batches(Store(spark), epidemic.merge_vaccinations, {"first": batch(*reports)})
     before = set(store.read(epidemic.VACCINATION_TOTALS).inputFiles())
-    merge_batches(store, epidemic.merge_vaccinations, batch(("Isle", "2021-02-10", None, "2021-04-02")))
+    merge_batches(store, epidemic.merge_vaccinations, {"revision": batch(("Isle", "2021-02-10", None, "2021-04-02"))})
 
     totals = store.read(epidemic.VACCINATION_TOTALS)
     assert_rows(totals.selectExpr("month(date)", "people_vac"), [(1, 10), (2, 10), (3, 20)])

@@ -142,7 +142,8 @@ def test_demand_forecast_reports_true_units_and_ignores_its_own_year(spark, roug
         JOIN subcategory ON subcategory.productsubcategoryid = TRY_CAST(product.productsubcategoryid AS DOUBLE)
         CROSS JOIN range(1, 13) AS months (m) GROUP BY ALL HAVING min(year(modifieddate)) < 2014"""
     )
-    informed, blind = demand_forecast(lines, *lookups), demand_forecast(lines.where("year(modifieddate) < 2014"), *lookups)
+    informed = demand_forecast(lines, *lookups)
+    blind = demand_forecast(lines.where("year(modifieddate) < 2014"), *lookups)
     assert_rows(informed.drop("forecast_units"), units.fetchall())
     assert_rows(informed.drop("actual_units"), rows_of(blind.drop("actual_units")))
 

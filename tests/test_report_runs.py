@@ -67,7 +67,8 @@ def test_misspelled_parameters_fail_before_any_write(spark, rough_folder, tmp_pa
 
 def test_a_mistyped_nested_column_fails_before_any_write(spark, rough_folder, tmp_path):
     totals = F.col("totals").withField("bounces", F.lit("none")).dropFields("visits")
-    read_table(spark, rough_folder, "sessions").withColumn("totals", totals).write.parquet(f"{tmp_path}/sessions.parquet")
+    sessions = read_table(spark, rough_folder, "sessions")
+    sessions.withColumn("totals", totals).write.parquet(f"{tmp_path}/sessions.parquet")
     with pytest.raises(SchemaError, match="totals.visits is missing; totals.bounces is string"):
         queries.web_report_run(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

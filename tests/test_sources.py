@@ -42,8 +42,9 @@ def test_check_names_missing_and_mistyped_columns_only_if_needed(spark, tmp_path
 
 def test_publishing_never_replaces_a_table_or_leaves_half_of_one(spark, tmp_path):
     path = tmp_path / "result"
+    failing = spark.range(0, 8, numPartitions=4).selectExpr("if(id < 7, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        publish(spark.range(0, 8, numPartitions=4).selectExpr("if(id < 7, id, raise_error('stopped')) AS id"), str(path))
+        publish(failing, str(path))
     assert not path.exists()
     assert publish(spark.range(3), str(path)).count() == 3
     with pytest.raises(FileExistsError):
@@ -122,26 +123,43 @@ def test_broken_json_lines_are_set_aside_with_their_text(spark, tmp_path):
 
 def test_store_changes_show_all_at_once_or_not_at_all(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    with store.transaction():
+    with store.transaction("first"):
         store.append(NUMBERS, frame(spark, "n", [(1,), (11,), (21,)]))
         assert Store(spark, str(tmp_path)).read(NUMBERS).isEmpty()
     earlier = store.read(NUMBERS)
 
-    with pytest.raises(InterruptedError), store.transaction():
+    with pytest.raises(InterruptedError), store.transaction("failed"):
         store.replace(NUMBERS, ["2"], frame(spark, "n", [(22,)]))
         raise InterruptedError
-    with store.transaction():
+    with store.transaction("second"):
         store.replace(NUMBERS, ["0", "1"], frame(spark, "n", [(2,)]))
 
     assert_rows(Store(spark, str(tmp_path)).read(NUMBERS), [(2,), (21,)])
+    assert [store.has_merged(name) for name in ("first", "failed", "second")] == [True, False, True]
     assert_rows(earlier, [(1,), (11,), (21,)])
     assert sorted(Path(folder).name for folder in store.superseded_folders(NUMBERS)) == ["part=0", "part=1", "part=2"]
 
 
+def test_store_compacts_a_partition_that_is_often_appended_to(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    store = Store(spark)
+    with store.transaction("three appends"):
+        added = [store.append(NUMBERS, frame(spark, "n", [(n,)])) for n in range(3)]
+    assert len(store.read(NUMBERS).inputFiles()) == 1
+    assert_rows(store.read(NUMBERS), [(0,), (1,), (2,)])
+    assert_rows(added[-1], [(2,)])
+
+
+def test_store_refuses_rows_outside_the_replaced_partitions(spark):
+    store = Store(spark)
+    with pytest.raises(ValueError, match="not being replaced"), store.transaction("stray"):
+        store.replace(NUMBERS, ["0"], frame(spark, "n", [(1,), (11,)]))
+
+
 def test_store_refuses_a_writer_that_missed_a_change(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    with first.transaction():
+    with first.transaction("one"):
         first.append(NUMBERS, frame(spark, "n", [(1,)]))
-    with pytest.raises(FileExistsError), second.transaction():
+    with pytest.raises(FileExistsError), second.transaction("other"):
         second.append(NUMBERS, frame(spark, "n", [(2,)]))
     assert_rows(Store(spark, str(tmp_path)).read(NUMBERS), [(1,)])
