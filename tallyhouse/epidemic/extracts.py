@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.epidemic.reports import DAY_KEY, infected_percentage, without_rollups
 from tallyhouse.epidemic.series import by_day
 from tallyhouse.functions.numbers import percentage
-from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -53,7 +53,7 @@ def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def paired_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a case and a vaccination report for the same location and day, without roll-ups."""
     cases, vaccinations = read_tables(spark, folder, "cases", "vaccinations")
-    pairs = without_rollups(cases).join(vaccinations, DAY_KEY)
+    pairs = salted_join(without_rollups(cases), vaccinations, DAY_KEY)
     return pairs.select("continent", *DAY_KEY, "population", "new_vaccinations")
 
 
@@ -61,4 +61,4 @@ def running_doses(spark: SparkSession, folder: str) -> DataFrame:
     """Every vaccination report with its location's running total. Reports of one day share the total."""
     reports = read_table(spark, folder, "vaccinations").drop("reportedat")
     days = reports.groupBy(*DAY_KEY).agg(F.sum("new_vaccinations").alias("doses"))
-    return splittable_join(reports, days.select(*DAY_KEY, F.sum("doses").over(by_day()).alias("people_vac")), DAY_KEY)
+    return salted_join(reports, days.select(*DAY_KEY, F.sum("doses").over(by_day()).alias("people_vac")), DAY_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio, round_half_away
-from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordering import sort_spreading_ties
 
 DAY_KEY = ["location", "date"]
@@ -96,8 +96,8 @@ def vaccination_progress(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
         .where("paired")
     )
     so_far = F.sum("doses").over(Window.partitionBy("location").orderBy("date"))
-    doses = splittable_join(vaccinations, days.select(*DAY_KEY, so_far.alias("people_vac")), DAY_KEY)
-    return splittable_join(cases, doses, DAY_KEY).select(
+    doses = salted_join(vaccinations, days.select(*DAY_KEY, so_far.alias("people_vac")), DAY_KEY)
+    return salted_join(cases, doses, DAY_KEY).select(
         *cases.columns,
         "new_vaccinations",
         "people_vac",

@@ -1,27 +1,77 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
+Both give the result of ``left.join(right, on, how)`` for inner, left, semi and anti joins on keys of equal type.
+:func:`salted_join` is for rows read straight from a table, which are cheap to sample. :func:`splittable_join` is for
+derived rows, which it doesn't compute twice.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SAMPLED_SHARE = 0.02
+_MAX_HOT_KEYS = 100
 
-def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``left.join(right, on, how)``, shaped so that adaptive execution can always split a hot key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle and nothing downstream relies on the
-    join's partitioning. That rules out joining rows to their own per-key aggregate, or two joins in a row on one
-    key. The key's hash as a second join column changes no result, but matches no existing partitioning, so both
-    sides get a shuffle of their own. A side that Spark measures as small is still broadcast.
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a full-sized shuffle has."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join, spreading each hot key of ``left`` over as many tasks as its share of the rows calls for.
+
+    Adaptive execution judges skew by compressed bytes, so it underrates a key made of copies of one row. This counts
+    rows, in a sample that affects only the speed. It is skipped if either side is small enough to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if _fits_broadcast(right) or _fits_broadcast(left):
+        return left.join(right, keys, how)
+    hot = _lanes_of_hot_keys(left, keys)
+    if not hot:
+        return splittable_join(left, right, keys, how)
+
     key_hash = F.hash(*keys)
-    joined = left.withColumn("_key_hash", key_hash).join(
-        right.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    lanes_by_hash = F.create_map(*(F.lit(number) for entry in hot.items() for number in entry))
+    lanes = F.when(key_hash.isin(*hot), lanes_by_hash[key_hash]).otherwise(1)
+    # Unlike a random number, a row's input partition is the same when a lost task is run again.
+    left = left.withColumn("_salt", F.spark_partition_id() % lanes)
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _join_on_lane(left, right, keys, how, key_hash.cast("long") + F.col("_salt")).drop("_salt")
+
+
+def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join in a shape that lets adaptive execution split the partition of a hot key.
+
+    Spark does that only if both sides come straight from a shuffle and nothing downstream relies on the join's
+    partitioning. That rules out joining rows to their own per-key aggregate, or two joins in a row on one key. The
+    key's hash as a second join column changes no result, but matches no existing partitioning, so both sides get a
+    shuffle of their own. A side that Spark measures as small is still broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return _join_on_lane(left, right, keys, how, F.hash(*keys))
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's non-null key, without gathering them as a window would."""
     return splittable_join(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key)
+
+
+def _join_on_lane(left: DataFrame, right: DataFrame, keys: list[str], how: str, lane: Column) -> DataFrame:
+    return left.withColumn("_lane", lane).join(right.withColumn("_lane", lane), [*keys, "_lane"], how).drop("_lane")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark estimates from the files is within the session's broadcast threshold."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _lanes_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """By hash, the keys that have more than one task's share of the rows, and how many ways to split each."""
+    leaders = F.call_function("approx_top_k", F.hash(*keys), F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
+    sampled, leaders = rows.select(keys).sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), leaders).first()
+    per_task = sampled / shuffle_tasks(rows.sparkSession)
+    return {key_hash: math.ceil(4 * count / per_task) for key_hash, count in leaders if count > per_task}

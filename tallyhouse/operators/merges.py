@@ -56,7 +56,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     Narrowing the stored keys to the batch first means that a small batch causes no shuffle of stored rows.
     """
     key = list(key)
-    repeats = stored.select(key).join(rows.select(key), key, "left_semi")
+    repeats = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
     return rows.dropDuplicates(key).join(repeats, key, "left_anti")
 
 

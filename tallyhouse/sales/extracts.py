@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_start, year_label, year_number
 from tallyhouse.functions.numbers import as_double
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordering import sort_spreading_ties, top_ranks, top_rows
 from tallyhouse.sales import reports
 from tallyhouse.sales.lines import SEASONAL, discount_amount, subcategory_number, under_offer_type, with_subcategory
@@ -47,7 +48,7 @@ def order_periods(spark: SparkSession, folder: str) -> DataFrame:
 def lines_with_territory(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its order's territory, if it has one."""
     lines, orders = read_tables(spark, folder, "order_detail", "order_header")
-    joined = lines.join(orders, "salesorderid", "left")
+    joined = salted_join(lines, orders.select("salesorderid", "territoryid"), "salesorderid", "left")
     return joined.select("salesorderid", "salesorderdetailid", "orderqty", "territoryid")
 
 

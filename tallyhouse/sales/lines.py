@@ -1,13 +1,14 @@
 """Order lines and the lookups that describe them.
 
-The joins here are plain on purpose. Spark broadcasts a lookup that it measures as small; otherwise both sides come
-straight from a shuffle, where adaptive execution splits the partitions of a best-selling product.
+Products and orders grow with the business, so nothing forces them to be broadcast: Spark does that while they are
+small, and beyond that the lines of a best seller or a huge order are salted.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
+from tallyhouse.operators.joins import salted_join
 
 SEASONAL = "Seasonal Discount"
 
@@ -27,7 +28,7 @@ def with_subcategory(rows: DataFrame, product: DataFrame, subcategory: DataFrame
         subcategory_number("productsubcategoryid").alias("_subcategory"),
     )
     return (
-        rows.join(products, "productid", "left")
+        salted_join(rows, products, "productid", "left")
         .join(subcategory, F.col("_subcategory") == F.col("productsubcategoryid"), "left")
         .drop("_subcategory")
     )
@@ -59,7 +60,7 @@ def order_lines_enriched(
     """Every line with its order, product, subcategory and offer. A failed lookup gives nulls and keeps the line."""
     orders = order_header.select("salesorderid", "customerid", "territoryid", "status")
     return (
-        with_subcategory(order_detail.join(orders, "salesorderid", "left"), product, subcategory)
+        with_subcategory(salted_join(order_detail, orders, "salesorderid", "left"), product, subcategory)
         .join(special_offer, "specialofferid", "left")
         .select(
             "salesorderdetailid",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
-from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.joins import salted_join, splittable_join
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.pairs import both_directions, frequent_pairs
 from tallyhouse.operators.running import position, with_running
@@ -12,7 +12,8 @@ from tallyhouse.sources.scratch import materialize
 
 # Imagined baskets without the suggested product, which keep a rule seen in few baskets from looking certain.
 _DOUBT = 10
-_RANKS_PER_ROW = 4096
+_RUN_OF_RANKS = 4096
+_ORDER = ["customerid", "salesorderid"]
 
 
 def product_recommendations(
@@ -31,8 +32,8 @@ def product_recommendations(
     no suggesting, and neither do the customer's own purchases.
     """
     orders = order_header.where(F.col("customerid").isNotNull() & (F.col("orderdate") < midnight(train_before)))
-    lines = order_detail.where(F.col("orderqty") > 0).join(orders, "salesorderid")
-    purchases = materialize(lines.select("customerid", "salesorderid", "productid").distinct())
+    lines = salted_join(order_detail.where(F.col("orderqty") > 0), orders.select(_ORDER), "salesorderid")
+    purchases = materialize(lines.select(*_ORDER, "productid").distinct())
     owned = purchases.select("customerid", "productid").distinct()
 
     buyers = owned.groupBy("productid").count()
@@ -42,7 +43,7 @@ def product_recommendations(
 
     rules = _rules(purchases, min_baskets, min_confidence).join(candidates, "productid")
     by_rule = splittable_join(owned.withColumnRenamed("productid", "given"), rules, "given").drop("given")
-    by_popularity = _fallback_ranks(owned, k).join(candidates, "popularity")
+    by_popularity = _most_popular(owned, candidates, k)
     scored = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .groupBy("customerid", "productid")
@@ -60,10 +61,15 @@ def _rules(purchases: DataFrame, min_baskets: int, min_confidence: float) -> Dat
     return rules.select("item", "other", F.floor(confidence * 1_000_000)).toDF("given", "productid", "confidence")
 
 
-def _fallback_ranks(owned: DataFrame, k: int) -> DataFrame:
-    """Enough popularity ranks per customer to leave ``k``, even if all that the customer owns is among them."""
+def _most_popular(owned: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Enough of the most popular candidates per customer to leave ``k``, even if all they own is among them."""
     needed = owned.groupBy("customerid").agg((F.count("*") + k).alias("needed"))
     # Two levels, so that a very large account doesn't need one huge array.
-    runs = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RANKS_PER_ROW))))
-    last = F.least("needed", F.col("first") + _RANKS_PER_ROW - 1)
-    return runs.select("customerid", F.explode(F.sequence("first", last)).alias("popularity"))
+    runs = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RUN_OF_RANKS))))
+    last = F.least("needed", F.col("first") + _RUN_OF_RANKS - 1)
+    ranks = runs.select("customerid", F.explode(F.sequence("first", last)).alias("popularity"))
+
+    # Every customer needs the first ranks, so that bounded run is broadcast instead of shuffled on.
+    in_first_run = F.col("popularity") <= _RUN_OF_RANKS
+    head = ranks.join(F.broadcast(candidates.where(in_first_run)), "popularity")
+    return head.union(ranks.where(~in_first_run).join(candidates, "popularity"))

@@ -2,14 +2,14 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
 from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.sales.customers import customer_activity
 
-_MEASURES = ("recency_days", "order_cnt", "spend")
+_MEASURES = ("spend", "order_cnt", "recency_days")
 
 
 def customer_segments(order_header: DataFrame, segments: int = 5, restarts: int = 4, seed: int = 0) -> DataFrame:
@@ -18,29 +18,27 @@ def customer_segments(order_header: DataFrame, segments: int = 5, restarts: int
     K-means can settle in a poor optimum, so the tightest of several starts is kept. Segments are numbered from the
     lowest spend to the highest, which keeps their meaning from run to run. Negative spend counts as 0.
     """
-    customers, count = customer_activity(order_header)
+    customers, _ = customer_activity(order_header)
     customers = customers.withColumn("spend", as_double(F.greatest("spend", F.lit(0))))
-    if not count:
+    coordinates = _standardised(customers)
+    if not coordinates:
         return customers.withColumn("segment", F.lit(0).cast("long"))
-
-    points = _with_features(customers)
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
 
     def fit(start: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.01).fit(points)
 
     models = run_concurrently(points.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [tuple(reversed(centre)) for centre in best.clusterCenters()]
+    centres = [tuple(centre) for centre in best.clusterCenters()]
     labels = [sorted(centres).index(centre) for centre in centres]
     segment = F.get(F.lit(labels), "prediction").cast("long")
     return best.transform(points).select(*customers.columns, segment.alias("segment"))
 
 
-def _with_features(customers: DataFrame) -> DataFrame:
+def _standardised(customers: DataFrame) -> list[Column]:
+    """The logarithm of each measure in which customers differ, scaled to mean 0 and variance 1."""
     logs = [F.log1p(name) for name in _MEASURES]
-    spreads = [F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in logs]
-    scaled = [
-        (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, (mean, deviation) in zip(logs, customers.agg(*spreads).first())
-    ]
-    return customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    spreads = [F.struct(F.min(value) < F.max(value), F.avg(value), F.stddev_pop(value)) for value in logs]
+    measured = zip(logs, customers.agg(*spreads).first())
+    return [(value - mean) / deviation for value, (varies, mean, deviation) in measured if varies]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import compact_month, from_compact, year_month_label, year_week_label
 from tallyhouse.functions.numbers import from_micros, ratio
-from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.web import reports
 from tallyhouse.web.sessions import (
     ACTION,
@@ -81,7 +81,7 @@ def anchor_buyers(spark: SparkSession, folder: str, anchor: str = reports.BEST_S
 def anchor_buyer_purchases(spark: SparkSession, folder: str, anchor: str = reports.BEST_SELLER) -> DataFrame:
     """Every paid row of the visitors who bought ``anchor``."""
     paid = paid_rows(read_sessions(spark, folder, PRODUCT_NAME, QUANTITY, REVENUE)).select(*SESSION_KEY, "item.*")
-    return splittable_join(paid, anchor_buyers(spark, folder, anchor), "fullvisitorid", "left_semi")
+    return salted_join(paid, anchor_buyers(spark, folder, anchor), "fullvisitorid", "left_semi")
 
 
 def monthly_purchaser_sides(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,14 @@ def test_segments_are_close_to_the_best_of_many_starts(run, sample_folder):
     assert distances(labels)[np.arange(len(points)), labels].sum() <= 1.1 * min(map(settled_cost, range(20)))
 
 
+@pytest.mark.parametrize(("spends", "expected"), [([5], [0]), ([5, 5], [0, 0]), ([90, -3, None, 90], [1, 0, 0, 1])])
+def test_fewer_distinct_customers_than_segments(run, tmp_path, spends, expected):
+    orders = [(customer, 5, "2014-01-01", spend) for customer, spend in enumerate(spends)]
+    orders = records("order_header", "customerid status orderdate subtotal", *orders)
+    customers = run("customer_segments", write_folder(tmp_path, order_header=orders))
+    assert list(customers.sort_values("customerid").segment) == expected
+
+
 def test_recommendations_beat_popularity_on_later_orders(run, large_folder):
     database = connect(large_folder)
     database.register("suggested", run("product_recommendations", large_folder))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs, pairs, running
 from tallyhouse.operators.intervals import merge_spans
-from tallyhouse.operators.joins import with_group_size
+from tallyhouse.operators.joins import salted_join, with_group_size
 from tallyhouse.operators.ordering import sort_spreading_ties
 from tests.builders import frame
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -63,6 +63,17 @@ def test_joining_rows_to_their_own_aggregate_splits_a_hot_key(spark, configure):
     assert "skew=true" in plan_of(sized)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_nulls_without_changing_the_join(spark, how):
+    key = F.expr("CASE id % 5 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 1 END").alias("key")
+    rows = spark.range(0, 20_000, numPartitions=32).select(key)
+    lookup = frame(spark, "key name", [(1, "hot"), (1, "hot again"), (5, "cold"), (None, "null"), (7, "unused")])
+    salted = rows_of(salted_join(rows, lookup, "key", how).withColumn("task", F.spark_partition_id()))
+    assert_rows([row[:-1] for row in salted], rows_of(rows.join(lookup, "key", how)))
+    assert max(Counter(row[-1] for row in salted).values()) < 0.35 * len(salted)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_sort_spreads_a_large_tie_over_tasks(spark):
     rows = spark.range(0, 8_000, numPartitions=8).select(F.expr("if(id % 4 = 0, id, 1)").alias("key"))

@@ -40,6 +40,12 @@ def test_sessions_are_scanned_once_narrowly_and_by_date(plan, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,2017", text)
 
 
+def test_salting_keeps_the_scan_narrow(plan, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    text = plan("top_yoy_growth")
+    assert "_salt" in text and "ReadSchema: struct<productid:bigint,orderqty:bigint,modifieddate:timestamp_ntz>" in text
+
+
 @pytest.mark.parametrize("name", ["cohort_retention", "stock_mom_change", "pending_purchase_orders"])
 def test_year_filters_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: .*LessThan\(modifieddate,", plan(name))
