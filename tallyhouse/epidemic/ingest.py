@@ -18,7 +18,7 @@ CURRENT_CASES = StoredTable(
 
 def merge_reports(store: Store, cases: DataFrame) -> None:
     """Insert new days and replace revised ones whole. An older or repeated report changes nothing."""
-    keep_latest(store, CURRENT_CASES, cases, "reportedat")
+    keep_latest(store, CURRENT_CASES, cases, CURRENT_CASES.partitions_of(cases), "reportedat")
 
 
 def load_tally(loaded: Loaded) -> DataFrame:

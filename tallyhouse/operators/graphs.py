@@ -4,7 +4,7 @@ Where items are linked by sharing a group (an order, a visitor), the input is on
 ``item``. Walking from items to groups and back costs as much as those rows; the links are never spelled out.
 """
 
-from functools import reduce
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,18 @@ from tallyhouse.sources.scratch import materialize
 
 def hops_from(members: DataFrame, origin: object) -> DataFrame:
     """Every ``item`` that can be reached from ``origin`` through shared groups, with the fewest ``hops`` needed."""
-    levels = [members.where(F.col("item") == origin).select("item").distinct()]
-    while True:
-        groups = members.join(levels[-1], "item", "left_semi").select("group").distinct()
-        neighbours = splittable_join(members, groups, "group", "left_semi").select("item").distinct()
-        # Links run both ways, so a neighbour that was reached before lies in one of the last two levels.
-        recent = reduce(DataFrame.union, levels[-2:])
-        level = materialize(neighbours.join(recent, "item", "left_anti"))
+    spark, schema = members.sparkSession, members.select("item").schema
+    folder = scratch_folder(spark, "levels")
+    frontier, before = members.where(F.col("item") == origin).select("item").distinct(), members.select("item").limit(0)
+    for hops in itertools.count():
+        frontier.write.parquet(f"{folder}/hops={hops}")
+        level = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
         if level.isEmpty():
-            return reduce(DataFrame.union, (rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(levels)))
-        levels.append(level)
+            return spark.read.schema(schema).parquet(folder)
+        groups = members.join(level, "item", "left_semi").select("group").distinct()
+        neighbours = splittable_join(members, groups, "group", "left_semi").select("item").distinct()
+        # Links run both ways, so a neighbour that was reached earlier lies in one of the last two levels.
+        frontier, before = neighbours.join(level.union(before), "item", "left_anti"), level
 
 
 def connected_components(links: DataFrame) -> DataFrame:

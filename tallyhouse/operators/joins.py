@@ -20,6 +20,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark estimates from the files is within the session's broadcast threshold."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join, spreading each hot key of ``left`` over as many tasks as its share of the rows calls for.
 
@@ -27,7 +33,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     rows, in a sample that affects only the speed. It is skipped if either side is small enough to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(right) or _fits_broadcast(left):
+    if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, keys, how)
     hot = _lanes_of_hot_keys(left, keys)
     if not hot:
@@ -63,12 +69,6 @@ def _join_on_lane(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     return left.withColumn("_lane", lane).join(right.withColumn("_lane", lane), [*keys, "_lane"], how).drop("_lane")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark estimates from the files is within the session's broadcast threshold."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _lanes_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """By hash, the keys that have more than one task's share of the rows, and how many ways to split each."""
     leaders = F.call_function("approx_top_k", F.hash(*keys), F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))

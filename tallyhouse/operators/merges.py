@@ -1,11 +1,12 @@
-"""Ways to merge a batch into a stored table. Each opens only the partitions that the batch falls in."""
+"""Ways to merge a batch into a stored table. Each opens only the ``partitions`` that the batch falls in."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.versions import latest_version
 from tallyhouse.sources.store import Store, StoredTable
 
@@ -16,9 +17,6 @@ Merge = Callable[[Store, DataFrame], None]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows
@@ -26,38 +24,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def rewrite(store: Store, table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the partitions that ``rows`` fall in with ``combine`` of their stored rows and the new ones."""
-    with cached(rows):
-        touched = table.partitions_of(rows)
-        together = store.read(table, touched).unionByName(rows, allowMissingColumns=True)
-        store.replace(table, touched, combine(together))
-
-
-def keep_latest(store: Store, table: StoredTable, rows: DataFrame, version: str) -> None:
+def keep_latest(store: Store, table: StoredTable, rows: DataFrame, partitions: Collection[str], version: str) -> None:
     """Insert new keys and update those that come with a greater ``version``."""
-    rewrite(store, table, rows, lambda together: latest_version(together, table.key, version))
-
+    together = store.read(table, partitions).unionByName(rows)
+    store.replace(table, partitions, latest_version(together, table.key, version))
 
-def add_totals(store: Store, table: StoredTable, changes: DataFrame, keep: Column | None = None) -> None:
-    """Add ``changes`` to the stored value of every column outside the key, dropping rows that then fail ``keep``."""
 
-    def add(together: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in together.columns if name not in table.key]
-        totals = together.groupBy(*table.key).agg(*sums)
-        return totals if keep is None else totals.where(keep)
+def add_totals(
+    store: Store, table: StoredTable, changes: DataFrame, partitions: Collection[str], keep: Column | None = None
+) -> None:
+    """Add ``changes`` to the stored value of every column outside the key, dropping rows that then fail ``keep``.
 
-    rewrite(store, table, changes, add)
+    A key may have many changes, and a null or missing column changes nothing.
+    """
+    stored = store.read(table, partitions)
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
+    totals = stored.unionByName(changes, allowMissingColumns=True).groupBy(*table.key).agg(*sums)
+    store.replace(table, partitions, totals if keep is None else totals.where(keep))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet, once each.
-
-    Narrowing the stored keys to the batch first means that a small batch causes no shuffle of stored rows.
-    """
+    """The rows whose key is not stored yet, once each."""
     key = list(key)
-    repeats = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return rows.dropDuplicates(key).join(repeats, key, "left_anti")
+    known = stored.select(key)
+    if not fits_broadcast(known):
+        # Narrowed to the batch first, the stored keys are only scanned and not shuffled when the batch is small.
+        known = known.join(rows.select(key).distinct(), key, "left_semi")
+    return rows.dropDuplicates(key).join(known, key, "left_anti")
 
 
 def merge_batches(store: Store, merge: Merge, batches: Mapping[str, DataFrame]) -> Store:

@@ -7,14 +7,16 @@ items gives each row a bounded number of partners. Wider groups take a separate,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import splittable_join, with_group_size
+from tallyhouse.operators.joins import shuffle_tasks, splittable_join, with_group_size
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.running import position, with_running
 from tallyhouse.sources.scratch import materialize
 
 WIDE_GROUP = 256
 
-_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+# Sitting out fewer groups is always exact, and a fixed limit lets Spark cut each item's list before the shuffle.
+_MOST_SAT_OUT = 500
+
 _PAIR = ["item", "other", "item_cnt", "other_cnt"]
 
 
@@ -24,9 +26,9 @@ def frequent_pairs(members: DataFrame, min_shared: int, min_jaccard: float = 0.0
     With ``min_jaccard``, the shared groups must also be that fraction of the groups holding either item. The result
     has ``shared`` and the number of groups holding each item, ``item_cnt`` and ``other_cnt``.
 
-    Wide groups are handled by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). The smallest group that a
-    qualifying pair shares can't be among either item's ``min_shared - 1`` largest. So each item sits out those
-    groups while pairs are formed, and they are looked up afterwards only for the pairs that turned up elsewhere.
+    Wide groups are handled by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). If a pair must share n
+    groups, the smallest of them can't be among either item's n - 1 largest. So each item sits out those groups while
+    pairs are formed, and they are looked up afterwards only for the pairs that turned up elsewhere.
     """
     frequent = with_group_size(members, "item", "item_cnt").where(F.col("item_cnt") >= min_shared)
     members = materialize(with_group_size(frequent, "group", "size").where(F.col("size") > 1))
@@ -35,8 +37,9 @@ def frequent_pairs(members: DataFrame, min_shared: int, min_jaccard: float = 0.0
         pairs = _count_pairs(members, min_jaccard, wide)
     else:
         in_wide = members.where(F.col("size") > wide)
-        largest = top_rows(in_wide, [F.desc("size"), "group"], min_shared - 1, by=["item"])
-        sitting_out = materialize(largest.select("group", "item"))
+        largest = top_rows(in_wide, [F.desc("size"), "group"], _MOST_SAT_OUT, by=["item"])
+        too_few_alone = (F.col("rk") < min_shared) | (F.col("rk") / F.col("item_cnt") < min_jaccard)
+        sitting_out = materialize(largest.where(too_few_alone).select("group", "item"))
         playing = members.drop("size").join(sitting_out, ["group", "item"], "left_anti")
         found = materialize(_count_pairs(with_group_size(playing, "group", "size"), min_jaccard, wide))
         pairs = _add_skipped_groups(found, sitting_out, in_wide.select("group", "item"))
@@ -62,7 +65,7 @@ def _partners(items: DataFrame, others: DataFrame, wide: int) -> DataFrame:
     items = items.withColumn("tile", F.pmod(F.xxhash64("item"), tiles)).drop("size")
     others = others.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("size")
     # The join multiplies rows, so it must be spread out even when its input is small enough for one task.
-    tasks = max(items.sparkSession.sparkContext.defaultParallelism, int(items.sparkSession.conf.get(_SHUFFLE_TASKS)))
+    tasks = shuffle_tasks(items.sparkSession)
     return items.repartition(tasks, "group", "tile").join(others.repartition(tasks, "group", "tile"), ["group", "tile"])
 
 

@@ -28,14 +28,11 @@ def merge_lines(store: Store, order_detail: DataFrame) -> None:
     """Add the lines not counted before to the summary. Months without such lines are not rewritten."""
     lines = order_detail.withColumn("month", month_start("modifieddate"))
     counted = store.read(COUNTED_LINES, COUNTED_LINES.partitions_of(lines))
-    new_lines = store.append(COUNTED_LINES, unseen(lines, counted, COUNTED_LINES.key))
-
-    amounts = new_lines.groupBy(*SUMMARY.key).agg(
-        F.count("*").alias("line_cnt"), F.sum("orderqty").alias("units"), F.sum("linetotal").alias("sales_value")
-    )
-    new_orders = unseen(new_lines, counted, [*SUMMARY.key, "salesorderid"])
-    orders = new_orders.groupBy(*SUMMARY.key).agg(F.count("*").alias("order_cnt"))
-    add_totals(store, SUMMARY, amounts.unionByName(orders, allowMissingColumns=True))
+    new_lines, months = store.append(COUNTED_LINES, unseen(lines, counted, COUNTED_LINES.key))
+
+    amounts = new_lines.withColumns({"line_cnt": F.lit(1), "units": "orderqty", "sales_value": "linetotal"})
+    new_orders = unseen(new_lines, counted, [*SUMMARY.key, "salesorderid"]).withColumn("order_cnt", F.lit(1))
+    add_totals(store, SUMMARY, amounts.unionByName(new_orders, allowMissingColumns=True), months)
 
 
 def stored_summary(store: Store) -> DataFrame:

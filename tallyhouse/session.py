@@ -6,6 +6,8 @@ SETTINGS = {
     # Adaptive execution broadcasts by measured size and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a small cached batch keeps as many partitions as the largest shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a call site for every column expression takes longer than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

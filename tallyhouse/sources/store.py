@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,13 @@ class StoredTable:
         return sorted(name for (name,) in rows.select(self.partition).distinct().collect())
 
 
+class Appended(NamedTuple):
+    """What :meth:`Store.append` wrote."""
+
+    rows: DataFrame
+    partitions: list[str]
+
+
 class Store:
     """Tables under one folder (a fresh scratch folder by default) that change together."""
 
@@ -98,14 +106,14 @@ class Store:
         names = current if partitions is None else partitions
         return self._read_folders(table, [folder for name in names for folder in current.get(name, [])])
 
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+    def append(self, table: StoredTable, rows: DataFrame) -> Appended:
         """Add rows, and return them as stored so that using them again repeats no work."""
         current, written = self._folders(table), self._write(table, rows)
         for name, folder in written.items():
             current.setdefault(name, []).append(folder)
         if crowded := [name for name in written if len(current[name]) > MAX_FOLDERS_PER_PARTITION]:
             self.replace(table, crowded, self.read(table, crowded))
-        return self._read_folders(table, written.values())
+        return Appended(self._read_folders(table, written.values()), list(written))
 
     def replace(self, table: StoredTable, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the new content of these partitions, in which all of the rows must fall."""

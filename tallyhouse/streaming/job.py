@@ -64,7 +64,7 @@ class StreamJob:
     def catch_up(self, spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
         """Merge the files of an input folder that ``output`` hasn't seen yet, in up to ``batches`` micro-batches."""
         store = Store(spark, output)
-        feeds = {table: _feed_of(store, folder, table, batches) for table in self.inputs}
+        feeds = {table: _feed_of(store, folder, table, columns, batches) for table, columns in self.inputs.items()}
         self.start(feeds, store).awaitTermination()
         return self.result(store)
 
@@ -77,13 +77,13 @@ def _read_feed(spark: SparkSession, feed: Feed, table: str, columns: Sequence[st
     return reader.parquet(feed.path)
 
 
-def _feed_of(store: Store, folder: str, table: str, batches: int) -> Feed:
+def _feed_of(store: Store, folder: str, table: str, columns: Sequence[str], batches: int) -> Feed:
     """A table's own folder or, for a table in a single file, a copy in the store cut into consecutive files."""
     spark, path = store.spark, table_path(folder, table)
     if files.is_file(spark, path):
         copy = f"{store.path}/_feeds/{table}"
         if not files.exists(spark, copy):
-            rows = read_table(spark, folder, table)
+            rows = read_table(spark, folder, table, columns)
             with files.creating(spark, copy) as staged:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(staged)
         path = copy

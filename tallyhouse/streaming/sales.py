@@ -62,17 +62,13 @@ def subcategory_sales_job(product: DataFrame, subcategory: DataFrame, special_of
     """Units, sales value and discount cost per day and subcategory name. Repeated lines count again."""
 
     def merge(store: Store, lines: DataFrame) -> None:
-        daily = (
+        lines = lines.withColumn("day", F.to_date("modifieddate"))
+        changes = (
             with_subcategory(lines, product, subcategory)
             .join(special_offer, "specialofferid", "left")
-            .groupBy(F.to_date("modifieddate").alias("day"), "name")
-            .agg(
-                F.sum("orderqty").alias("qty_item"),
-                F.sum("linetotal").alias("total_sales"),
-                F.sum(discount_amount()).alias("total_cost"),
-            )
+            .withColumns({"qty_item": "orderqty", "total_sales": "linetotal", "total_cost": discount_amount()})
         )
-        add_totals(store, DAILY_SALES, daily)
+        add_totals(store, DAILY_SALES, changes, DAILY_SALES.partitions_of(lines))
 
     def result(store: Store) -> DataFrame:
         return store.read(DAILY_SALES).withColumns({name: as_double(name) for name in ("total_sales", "total_cost")})
@@ -115,23 +111,19 @@ def merge_purchase_revisions(store: Store, revisions: DataFrame) -> None:
     buckets = ORDER_STATES.partitions_of(revisions)
     orders = revisions.select("purchaseorderid").distinct()
 
-    def pending(sign: int) -> DataFrame:
-        states = store.read(ORDER_STATES, buckets).where(F.col("status") == PENDING)
-        return states.join(orders, "purchaseorderid", "left_semi").withColumn("sign", F.lit(sign))
-
-    before = pending(-1)
-    keep_latest(store, ORDER_STATES, revisions, "revisionnumber")
-    sign = F.col("sign")
-    changes = (
-        before.union(pending(+1))
-        .groupBy("vendorid")
-        .agg(
-            F.sum(sign).alias("order_cnt"),
-            F.sum(F.when(F.col("totaldue").isNotNull(), sign)).alias("priced_cnt"),
-            F.sum(sign * F.col("totaldue")).alias("value"),
+    def contribution(sign: int) -> DataFrame:
+        pending = store.read(ORDER_STATES, buckets).where(F.col("status") == PENDING)
+        return pending.join(orders, "purchaseorderid", "left_semi").select(
+            "vendorid",
+            F.lit(sign).alias("order_cnt"),
+            F.when(F.col("totaldue").isNotNull(), sign).alias("priced_cnt"),
+            (sign * F.col("totaldue")).alias("value"),
         )
-    )
-    add_totals(store, VENDOR_BACKLOG, changes, keep=F.col("order_cnt") > 0)
+
+    withdrawn = contribution(-1)
+    keep_latest(store, ORDER_STATES, revisions, buckets, "revisionnumber")
+    changes = withdrawn.union(contribution(+1))
+    add_totals(store, VENDOR_BACKLOG, changes, VENDOR_BACKLOG.partitions_of(changes), keep=F.col("order_cnt") > 0)
 
 
 def vendor_backlog(store: Store) -> DataFrame:

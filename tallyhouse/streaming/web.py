@@ -10,18 +10,16 @@ from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.merges import add_totals, cached, keep_latest, unseen
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.web.sessions import HIT_TIME, HIT_TYPE, PAGE_HIT, REVENUE, SESSION_KEY, paid_rows
+from tallyhouse.web.sessions import HIT_TIME, HIT_TYPE, PAGE_HIT, REVENUE, SESSION_KEY, SOURCE, paid_rows
 
 REVENUE_WINDOW_DAYS = 7
 VISIT_GAP_MS = 30 * 60 * 1000
 
-_COUNTERS = ("visits", "pageviews", "transactions", "bounces")
-
 SEEN_SESSIONS = StoredTable(
     name="seen_sessions",
     schema="fullvisitorid string, visitstarttime bigint, day date",
     key=tuple(SESSION_KEY),
-    partition_by="trunc(day, 'week')",
+    partition_by="trunc(day, 'month')",
 )
 
 DAILY_TRAFFIC = StoredTable(
@@ -29,7 +27,7 @@ DAILY_TRAFFIC = StoredTable(
     schema="day date, source string, session_cnt bigint, visits bigint, pageviews bigint, transactions bigint,"
     " bounces bigint",
     key=("day", "source"),
-    partition_by="trunc(day, 'month')",
+    partition_by=SEEN_SESSIONS.partition_by,
 )
 
 WINDOW_REVENUE = StoredTable(
@@ -57,15 +55,14 @@ def _new_sessions(store: Store, sessions: DataFrame) -> DataFrame:
 
 def merge_traffic(store: Store, sessions: DataFrame) -> None:
     """Add the counters of the sessions not seen before to their day and source."""
-    flat = _with_day(sessions).select(*SESSION_KEY, "day", "trafficsource.source", "totals.*")
+    flat = _with_day(sessions).select(*SESSION_KEY, "day", SOURCE, "totals.*")
     with cached(_new_sessions(store, flat)) as new:
-        store.append(SEEN_SESSIONS, new)
-        sums = [F.sum(name).alias(name) for name in _COUNTERS]
-        add_totals(store, DAILY_TRAFFIC, new.groupBy("day", "source").agg(F.count("*").alias("session_cnt"), *sums))
+        months = store.append(SEEN_SESSIONS, new).partitions
+        add_totals(store, DAILY_TRAFFIC, new.withColumn("session_cnt", F.lit(1)), months)
 
 
 DAILY_TRAFFIC_JOB = StreamJob(
-    inputs={"sessions": [*SESSION_KEY, "date", "trafficsource.source", "totals"]},
+    inputs={"sessions": [*SESSION_KEY, "date", SOURCE, "totals"]},
     merge=merge_traffic,
     result=lambda store: store.read(DAILY_TRAFFIC).withColumn("bounce_rate", percentage("bounces", "visits")),
 )
@@ -80,18 +77,18 @@ def sliding_revenue(sessions: DataFrame) -> DataFrame:
     return (
         paid_rows(sessions)
         .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(REVENUE_WINDOW_DAYS - 1))))
-        .groupBy(F.date_sub(day, "days_before").alias("window_start"), "trafficsource.source")
+        .groupBy(F.date_sub(day, "days_before").alias("window_start"), SOURCE)
         .agg(F.count("*").alias("paid_row_cnt"), from_micros(sum_micros("item.productrevenue")).alias("revenue"))
     )
 
 
 def merge_window_revenue(store: Store, updates: DataFrame) -> None:
     """Store the windows that changed. Their row count only ever grows, so it tells the newer version."""
-    keep_latest(store, WINDOW_REVENUE, updates, "paid_row_cnt")
+    keep_latest(store, WINDOW_REVENUE, updates, WINDOW_REVENUE.partitions_of(updates), "paid_row_cnt")
 
 
 WINDOW_REVENUE_JOB = StreamJob(
-    inputs={"sessions": ["date", "trafficsource.source", REVENUE]},
+    inputs={"sessions": ["date", SOURCE, REVENUE]},
     prepare=sliding_revenue,
     output_mode="update",
     merge=merge_window_revenue,

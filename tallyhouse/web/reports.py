@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import compact_month, from_compact, year_week_label
 from tallyhouse.functions.numbers import from_micros, percentage, ratio, round_half_away, sum_micros
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ordering import sort_spreading_ties
 from tallyhouse.web.sessions import (
     ADD_TO_CART,
@@ -114,15 +115,14 @@ def also_purchased(
     """Units of every other product that the buyers of ``anchor`` paid for, in any of their sessions in range."""
     sessions = dated(sessions, start, end)
     name = F.col("item.v2productname")
-    others = (
+    per_visitor = (
         paid_rows(sessions)
         .where(name != anchor)
         .groupBy("fullvisitorid", name.alias("other_purchased_products"))
         .agg(F.sum("item.productquantity").alias("quantity"))
-        .join(buyers_of(sessions, anchor), "fullvisitorid", "left_semi")
-        .groupBy("other_purchased_products")
-        .agg(F.sum("quantity").alias("quantity"))
     )
+    of_buyers = splittable_join(per_visitor, buyers_of(sessions, anchor), "fullvisitorid", "left_semi")
+    others = of_buyers.groupBy("other_purchased_products").agg(F.sum("quantity").alias("quantity"))
     return sort_spreading_ties(others, F.desc("quantity"))
 
 

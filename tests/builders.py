@@ -44,10 +44,12 @@ def write_folder(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: Sequence[dict]) -> None:
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder, so that a running stream never sees half of it."""
     directory = folder / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(name, rows), directory / f"{len(list(directory.iterdir())):04d}.parquet")
+    arriving = directory / "_arriving"
+    pq.write_table(to_arrow(name, rows), arriving)
+    arriving.rename(directory / f"{len(list(directory.iterdir())):04d}.parquet")
 
 
 def item(sku: str | None, revenue: int | None = None, quantity: int | None = None, price: int | None = None) -> dict:

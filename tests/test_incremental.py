@@ -18,6 +18,7 @@ from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.shards import read_shards
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import epidemic, sales, web
+from tallyhouse.streaming.job import Feed
 from tallyhouse.web.ingest import load_export
 from tests.builders import deliver, hit, records, session, table, write_folder
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -107,6 +108,22 @@ def test_a_stream_takes_a_late_file_however_old_it_looks(spark, rough, tmp_path)
     job.run_and_check()
 
 
+def test_a_running_stream_keeps_its_result_current(spark, rough, tmp_path):
+    deliver(tmp_path, "vaccinations", [])
+    job, output = epidemic.VACCINATION_TOTALS_JOB, str(tmp_path / "out")
+    query = job.start({"vaccinations": Feed(f"{tmp_path}/vaccinations.parquet")}, Store(spark, output), "1 second")
+    try:
+        for half in (0, 1):
+            deliver(tmp_path, "vaccinations", rough["vaccinations"][half::2])
+            # The first wait can end on a poll that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            stored = job.result(Store(spark, output))
+            assert assert_matches_sql(stored, JOBS["stream_vaccination_totals"], str(tmp_path))
+    finally:
+        query.stop()
+
+
 def test_summary_leaves_months_without_new_lines_untouched(spark):
     def lines(*rows):
         columns = "salesorderdetailid salesorderid productid orderqty modifieddate"

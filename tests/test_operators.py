@@ -136,6 +136,12 @@ def test_a_group_with_billions_of_pairs_is_never_expanded(spark):
     assert_rows(best.groupBy("other").count(), [(0, 99_996), (1, 3), (2, 1)])
 
 
+def test_a_required_share_lets_items_sit_out_more_wide_groups(spark):
+    wide = {group: {1, 2, 3, 4} for group in range(4)}
+    alone = {100 * item + n: {item} for item, count in [(1, 8), (2, 8), (3, 9), (4, 30)] for n in range(count)}
+    assert_rows(pairs.frequent_pairs(as_frame(spark, wide | alone), 2, min_jaccard=0.2, wide=2), [(1, 2, 12, 12, 4)])
+
+
 def test_components_of_long_scrambled_chains_and_a_dense_cluster(spark):
     nodes = random.Random(3).sample(range(-200, 200), 330)
     chains, cluster = [nodes[:200], sorted(nodes[200:320]), nodes[320:322]], nodes[322:]

@@ -147,7 +147,7 @@ def test_store_compacts_a_partition_that_is_often_appended_to(spark, monkeypatch
         added = [store.append(NUMBERS, frame(spark, "n", [(n,)])) for n in range(3)]
     assert len(store.read(NUMBERS).inputFiles()) == 1
     assert_rows(store.read(NUMBERS), [(0,), (1,), (2,)])
-    assert_rows(added[-1], [(2,)])
+    assert_rows(added[-1].rows, [(2,)])
 
 
 def test_store_refuses_rows_outside_the_replaced_partitions(spark):
