@@ -26,7 +26,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def keep_latest(store: Store, table: StoredTable, rows: DataFrame, partitions: Collection[str], version: str) -> None:
     """Insert new keys and update those that come with a greater ``version``."""
-    together = store.read(table, partitions).unionByName(rows)
+    stored = store.read(table, partitions)
+    together = stored.union(rows.select(stored.columns))
     store.replace(table, partitions, latest_version(together, table.key, version))
 
 

@@ -9,6 +9,7 @@ from tallyhouse.web.sessions import SESSION_KEY, session_revenue
 
 # Daily visits at which a source's own weekly rhythm counts as much as a flat week.
 _VISITS_TO_TRUST_WEEKDAY = 20
+_RHYTHM_WEEKS = 8
 
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
@@ -19,15 +20,15 @@ def traffic_anomaly_alerts(
 ) -> DataFrame:
     """One alert per source, day and ``metric`` that lies ``threshold`` standard deviations from what was expected.
 
-    The metrics are ``visits``, ``bounce_rate`` and ``revenue``. Expectations come only from the ``history_days``
-    before, so an alert can be raised on the day and never changes later. A day without sessions counts as zero, which
+    The metrics are ``visits``, ``bounce_rate`` and ``revenue``. Expectations come from the ``history_days`` before
+    and from earlier weeks' rhythm, so an alert can be raised on the day. A day without sessions counts as zero, which
     is how an outage shows. The ``score`` is positive for an excess. It allows for the chance variation of small
     counts and, where the source is noisier than that, for its usual scatter.
     """
     in_time = Window.partitionBy("source", "metric").orderBy("day").rowsBetween(-history_days, -1)
     scatter = F.percentile(F.abs("surprise"), 0.5).over(in_time) / _NORMAL_MEDIAN_DEVIATION
     return (
-        _surprises(_source_days(sessions), history_days)
+        _surprises(_with_normal(_source_days(sessions), history_days))
         .withColumn("score", F.col("surprise") / F.greatest(scatter, F.lit(1.0)))
         .where((F.col("known_days") >= min_history_days) & (F.abs("score") >= threshold))
         .select("source", "day", "metric", "observed", "expected", "score")
@@ -57,13 +58,38 @@ def _source_days(sessions: DataFrame) -> DataFrame:
     return every_day.select("source", F.col("each_day").alias("day"), *on_the_day)
 
 
-def _surprises(days: DataFrame, history_days: int) -> DataFrame:
-    """Per metric, the observed and expected value, and their distance on a scale where chance has variance 1."""
+def _with_normal(days: DataFrame, history_days: int) -> DataFrame:
+    """Add what the source's earlier days lead one to expect of each day."""
     before = Window.partitionBy("source").orderBy("day").rowsBetween(-history_days, -1)
-    weekdays_before = Window.partitionBy("source", F.weekday("day")).orderBy("day").rowsBetween(-8, -1)
+    same_weekday = Window.partitionBy("source", F.weekday("day")).orderBy("day").rowsBetween(-_RHYTHM_WEEKS, -1)
+
+    def with_today(name: str) -> Column:
+        return F.sum(name).over(before) + F.col(name)
+
+    history = {
+        "known_days": F.count("*").over(before),
+        "recent_visits": F.collect_list("visits").over(before),
+        "recent_revenue": F.collect_list("revenue").over(before),
+        "past_visits": F.sum("visits").over(before),
+        "past_bounces": F.sum("bounces").over(before),
+        # Revenue varies like a count of sales of this size. Including today keeps one large sale from alarming.
+        "sale": ratio(with_today("revenue_squares"), with_today("revenue")),
+    }
+    rhythm = (F.col("visits") + _VISITS_TO_TRUST_WEEKDAY) / (F.col("level") + _VISITS_TO_TRUST_WEEKDAY)
+    return (
+        days.withColumns(history)
+        .withColumn("level", _trimmed_mean(F.col("recent_visits")))
+        .withColumn("revenue_level", _trimmed_mean(F.col("recent_revenue")))
+        # One flat week is thrown in, so that a source's first weeks can't set its rhythm alone.
+        .withColumn("rhythms", F.array_append(F.collect_list(rhythm).over(same_weekday), F.lit(1.0)))
+        .withColumn("weekday_factor", _median(F.col("rhythms")))
+        .withColumn("due_visits", F.col("level") * F.col("weekday_factor"))
+        .withColumn("due_revenue", F.col("revenue_level") * F.col("weekday_factor"))
+    )
+
 
-    def past(name: str) -> Column:
-        return F.sum(name).over(before)
+def _surprises(days: DataFrame) -> DataFrame:
+    """Per metric, the observed and expected value, and their distance on a scale where chance has variance 1."""
 
     def of_counts(observed: Column, expected: Column) -> Column:
         return 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
@@ -72,24 +98,8 @@ def _surprises(days: DataFrame, history_days: int) -> DataFrame:
         values = {"observed": observed, "expected": expected, "surprise": surprise}
         return F.struct(F.lit(name).alias("metric"), *(as_double(value).alias(key) for key, value in values.items()))
 
-    rhythm = (F.col("visits") + _VISITS_TO_TRUST_WEEKDAY) / (F.col("level") + _VISITS_TO_TRUST_WEEKDAY)
-    # A median, with one flat week thrown in so that a source's first weeks can't set its rhythm alone.
-    weekday_factor = _median(F.array_append(F.collect_list(rhythm).over(weekdays_before), F.lit(1.0)))
-    usual = days.withColumns(
-        {
-            "known_days": F.count("*").over(before),
-            "level": _trimmed_mean(F.collect_list("visits").over(before)),
-            "revenue_level": _trimmed_mean(F.collect_list("revenue").over(before)),
-            "past_visits": past("visits"),
-            "usual_bounce": ratio(past("bounces"), past("visits")),
-            # Revenue varies like a count of sales of this size. Including today keeps one large sale from alarming.
-            "sale": ratio(past("revenue_squares") + F.col("revenue_squares"), past("revenue") + F.col("revenue")),
-        }
-    ).withColumn("weekday_factor", weekday_factor)
-
-    visits, revenue, usual_bounce = F.col("visits"), F.col("revenue"), F.col("usual_bounce")
-    due_visits, due_revenue = (F.col(level) * F.col("weekday_factor") for level in ("level", "revenue_level"))
-    bounce = ratio("bounces", visits)
+    visits, due_visits, revenue, due_revenue = map(F.col, ("visits", "due_visits", "revenue", "due_revenue"))
+    bounce, usual_bounce = ratio("bounces", visits), ratio("past_bounces", "past_visits")
     evidence = F.sqrt(ratio(as_double(visits) * F.col("past_visits"), visits + F.col("past_visits")))
     bounce_surprise = 2 * evidence * (F.asin(F.sqrt(bounce)) - F.asin(F.sqrt(usual_bounce)))
     metrics = F.array(
@@ -97,7 +107,7 @@ def _surprises(days: DataFrame, history_days: int) -> DataFrame:
         metric("bounce_rate", bounce * 100, usual_bounce * 100, bounce_surprise),
         metric("revenue", revenue, due_revenue, of_counts(ratio(revenue, "sale"), ratio(due_revenue, "sale"))),
     )
-    return usual.select("source", "day", "known_days", F.inline(metrics))
+    return days.select("source", "day", "known_days", F.inline(metrics))
 
 
 def _trimmed_mean(values: Column) -> Column:
