@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio, round_half_away
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import hot_keys, salted_join, splittable_join
 from tallyhouse.operators.ordering import sort_spreading_ties
 
 DAY_KEY = ["location", "date"]
@@ -80,26 +80,32 @@ def vaccination_progress(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     """Every pair of case and vaccination reports of one location and day, with the running total of doses.
 
     The total runs over these pairs, so days missing from either table add nothing and repeated reports multiply.
-    All pairs of a day share it. It is therefore worked out on one row per day and joined back, and no window has to
-    hold a location's reports.
+    All pairs of a day share it.
     """
     cases = without_rollups(cases).select("continent", *DAY_KEY, "population")
     vaccinations = vaccinations.select(*DAY_KEY, "new_vaccinations")
-    case_reports = F.count("continent")
+    hot = hot_keys(cases.select("location").union(vaccinations.select("location")), ["location"])
+    is_hot = F.hash("location").isin(*hot)
+
+    pairs = cases.where(~is_hot).join(vaccinations.where(~is_hot), DAY_KEY)
+    pairs = pairs.withColumn("people_vac", _total_so_far("new_vaccinations"))
+    if hot:
+        pairs = pairs.unionByName(_pairs_of_hot_locations(cases.where(is_hot), vaccinations.where(is_hot)))
+    share = ratio("people_vac", "population") * 100
+    return pairs.select(*cases.columns, "new_vaccinations", "people_vac", share.alias("people_vac_perc"))
+
+
+def _pairs_of_hot_locations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """For locations with too many reports for one window, the total is worked out per day and joined back."""
+    case_reports = F.nullifzero(F.count("continent"))
     days = (
         cases.unionByName(vaccinations, allowMissingColumns=True)
         .groupBy(*DAY_KEY)
-        .agg(
-            (case_reports * F.sum("new_vaccinations")).alias("doses"),
-            ((case_reports > 0) & (case_reports < F.count("*"))).alias("paired"),
-        )
-        .where("paired")
-    )
-    so_far = F.sum("doses").over(Window.partitionBy("location").orderBy("date"))
-    doses = salted_join(vaccinations, days.select(*DAY_KEY, so_far.alias("people_vac")), DAY_KEY)
-    return salted_join(cases, doses, DAY_KEY).select(
-        *cases.columns,
-        "new_vaccinations",
-        "people_vac",
-        (ratio("people_vac", "population") * 100).alias("people_vac_perc"),
+        .agg((case_reports * F.sum("new_vaccinations")).alias("doses"))
+        .select(*DAY_KEY, _total_so_far("doses").alias("people_vac"))
     )
+    return splittable_join(salted_join(cases, vaccinations, DAY_KEY), days, DAY_KEY)
+
+
+def _total_so_far(column: str) -> Column:
+    return F.sum(column).over(Window.partitionBy("location").orderBy("date"))

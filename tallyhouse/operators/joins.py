@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _SAMPLED_SHARE = 0.02
 _MAX_HOT_KEYS = 100
 
+# Lanes land on tasks by hash. Several small ones per task even out better than one each.
+_LANES_PER_TASK = 4
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a full-sized shuffle has."""
@@ -26,16 +29,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """By ``F.hash``, the keys that have more than one task's share of the rows, and how many ways to split each.
+
+    The shares are estimated, so they may decide how work is divided but never what it returns.
+    """
+    leaders = F.call_function("approx_top_k", F.hash(*keys), F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
+    sampled, leaders = rows.select(keys).sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), leaders).first()
+    per_task = sampled / shuffle_tasks(rows.sparkSession)
+    return {key_hash: math.ceil(_LANES_PER_TASK * count / per_task) for key_hash, count in leaders if count > per_task}
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join, spreading each hot key of ``left`` over as many tasks as its share of the rows calls for.
 
     Adaptive execution judges skew by compressed bytes, so it underrates a key made of copies of one row. This counts
-    rows, in a sample that affects only the speed. It is skipped if either side is small enough to broadcast.
+    rows instead. That is skipped if either side is small enough to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, keys, how)
-    hot = _lanes_of_hot_keys(left, keys)
+    hot = hot_keys(left, keys)
     if not hot:
         return splittable_join(left, right, keys, how)
 
@@ -67,11 +81,3 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def _join_on_lane(left: DataFrame, right: DataFrame, keys: list[str], how: str, lane: Column) -> DataFrame:
     return left.withColumn("_lane", lane).join(right.withColumn("_lane", lane), [*keys, "_lane"], how).drop("_lane")
-
-
-def _lanes_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """By hash, the keys that have more than one task's share of the rows, and how many ways to split each."""
-    leaders = F.call_function("approx_top_k", F.hash(*keys), F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
-    sampled, leaders = rows.select(keys).sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), leaders).first()
-    per_task = sampled / shuffle_tasks(rows.sparkSession)
-    return {key_hash: math.ceil(4 * count / per_task) for key_hash, count in leaders if count > per_task}

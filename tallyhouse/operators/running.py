@@ -88,8 +88,10 @@ def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
     ranged = rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
     blocks = materialize(ranged).withColumn("_group", group)
 
+    # Each block is one file. Hashing their numbers would give some tasks several blocks and others none.
+    spread = blocks.repartitionById(len(blocks.inputFiles()), F.col("_block"))
     in_block = Window.partitionBy("_block", *by).orderBy(*order)
-    own = blocks.withColumns({f"_own_{name}": measure.in_block(in_block) for name, measure in measures.items()})
+    own = spread.withColumns({f"_own_{name}": measure.in_block(in_block) for name, measure in measures.items()})
     # At most two rows per block, whatever the size of the data.
     inherited = F.broadcast(_inherited(blocks, F.struct(*order), measures))
     results = [

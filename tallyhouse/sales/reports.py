@@ -7,6 +7,7 @@ reported together. "Previous" always means the nearest earlier period that has d
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bitsets import count_ids, id_bits, id_block
 from tallyhouse.functions.dates import in_year, month_label, month_number, month_start, year_label, year_number
 from tallyhouse.functions.numbers import as_double, percentage, ratio, round_half_away
 from tallyhouse.operators.ordering import sort_spreading_ties, top_ranks
@@ -23,11 +24,13 @@ def sales_by_subcategory_month(order_detail: DataFrame, product: DataFrame, subc
     """
     return (
         with_subcategory(order_detail, product, subcategory)
-        .groupBy(month_start("modifieddate").alias("period"), "name")
+        .groupBy(month_start("modifieddate").alias("period"), "name", id_block("salesorderid"))
+        .agg(F.sum("orderqty").alias("units"), F.sum("linetotal").alias("value"), id_bits("salesorderid").alias("ids"))
+        .groupBy("period", "name")
         .agg(
-            F.sum("orderqty").alias("qty_item"),
-            as_double(F.sum("linetotal")).alias("total_sales"),
-            F.count_distinct("salesorderid").alias("order_cnt"),
+            F.sum("units").alias("qty_item"),
+            as_double(F.sum("value")).alias("total_sales"),
+            count_ids("ids").alias("order_cnt"),
         )
         .withColumn("period", month_label("period"))
         .orderBy(F.desc("period"), "name")

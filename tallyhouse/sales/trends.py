@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bitsets import count_ids, id_bits, id_block
 from tallyhouse.functions.dates import month_start, months_apart, year_number
 from tallyhouse.functions.numbers import as_double, ratio
 from tallyhouse.operators.running import group_sum, position, running_sum, with_running
@@ -58,15 +59,20 @@ def sales_hierarchy_rollup(order_detail: DataFrame, product: DataFrame, subcateg
     )
     return (
         with_subcategory(order_detail, product, subcategory)
-        .withColumn("year", year_number("modifieddate"))
-        .groupingSets([path[:depth] for depth in range(1, len(path) + 1)], *path)
+        .withColumns({"year": year_number("modifieddate"), "block": id_block("salesorderid")})
+        .groupingSets([["block", *path[:depth]] for depth in range(1, len(path) + 1)], "block", *path)
         .agg(
             level.alias("level"),
             F.sum("orderqty").alias("units"),
-            as_double(F.sum("linetotal")).alias("sales_value"),
-            F.count_distinct("salesorderid").alias("order_cnt"),
+            F.sum("linetotal").alias("value"),
+            id_bits("salesorderid").alias("ids"),
+        )
+        .groupBy("year", "level", *path[1:])
+        .agg(
+            F.sum("units").alias("units"),
+            as_double(F.sum("value")).alias("sales_value"),
+            count_ids("ids").alias("order_cnt"),
         )
-        .select("year", "level", *path[1:], "units", "sales_value", "order_cnt")
     )
 
 

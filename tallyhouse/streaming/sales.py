@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
-from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.merges import add_totals, cached, keep_latest, unseen
 from tallyhouse.sales.lines import discount_amount, with_subcategory
 from tallyhouse.sales.statuses import PENDING
@@ -91,11 +91,10 @@ def match_lines(store: Store, arrivals: DataFrame) -> None:
     store.append(HEADERS, unseen(headers, store.read(HEADERS, buckets), HEADERS.key))
 
     lines = arrivals.where(~F.col("is_header")).select(_LINE_COLUMNS).union(store.read(WAITING_LINES, buckets))
-    unmatched = unseen(lines, store.read(MATCHED_LINES, buckets), MATCHED_LINES.key)
     known = store.read(HEADERS, buckets).withColumn("found", F.lit(True))
-    with cached(splittable_join(unmatched, known, "salesorderid", "left")) as tried:
-        store.append(MATCHED_LINES, tried.where("found"))
-        store.replace(WAITING_LINES, buckets, tried.where(F.col("found").isNull()))
+    with cached(salted_join(lines, known, "salesorderid", "left")) as tried:
+        store.append(MATCHED_LINES, unseen(tried.where("found"), store.read(MATCHED_LINES, buckets), MATCHED_LINES.key))
+        store.replace(WAITING_LINES, buckets, tried.where(F.col("found").isNull()).select(_LINE_COLUMNS).distinct())
 
 
 LINE_MATCH_JOB = StreamJob(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import from_compact
+from tallyhouse.functions.numbers import add_known
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.tables import read_table
 
@@ -96,8 +97,14 @@ def session_products() -> Column:
 
 def session_revenue() -> Column:
     """A session's revenue in millionths; null if it has no paid row."""
-    amounts = F.array_compact(session_products()["productrevenue"])
-    return F.aggregate(amounts, F.lit(None).cast("long"), lambda total, amount: F.coalesce(total + amount, amount))
+
+    def add_item(total: Column, item: Column) -> Column:
+        return add_known(total, item["productrevenue"])
+
+    def add_hit(total: Column, hit: Column) -> Column:
+        return F.coalesce(F.aggregate(hit["product"], total, add_item), total)
+
+    return F.aggregate("hits", F.lit(None).cast("long"), add_hit)
 
 
 def session_product_rows(sessions: DataFrame) -> DataFrame:

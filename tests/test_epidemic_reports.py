@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.epidemic import reports
 from tests.builders import records, table
@@ -58,7 +59,10 @@ def test_global_totals_are_always_one_row(cases):
     assert_rows(reports.global_totals(cases.where("location = 'World'")), [(None, None, None)])
 
 
-def test_vaccination_total_runs_over_pairs_and_is_shared_within_a_day(spark, cases):
+@pytest.mark.parametrize("hot", [[], ["Upper States"]])
+def test_vaccination_total_runs_over_pairs_and_is_shared_within_a_day(spark, cases, monkeypatch, hot):
+    hashes = cases.where(F.col("location").isin(hot)).select(F.hash("location"), F.lit(4))
+    monkeypatch.setattr(reports, "hot_keys", lambda rows, keys: dict(hashes.collect()))
     doses = [("Upper States", FIRST, None), ("Upper States", SECOND, 100), ("Upper States", THIRD, None)]
     unpaired = [("Upper States", date(2020, 12, 31), 7), ("World", THIRD, 100), ("ESTATES", FIRST, 1)]
     vaccinations = records("vaccinations", "location date new_vaccinations", *doses, *unpaired)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates, numbers
+from tallyhouse.functions import bitsets, dates, numbers
 from tallyhouse.sales.lines import subcategory_number
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
@@ -21,6 +21,13 @@ def test_labels_match_strftime_on_every_day_of_thirty_years(spark):
     assert_rows(labels, expected, ordered=True)
 
 
+def test_bitsets_count_ids_at_the_edges_of_blocks_and_of_the_range(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    rows = frame(spark, "id", zip(ids * 2))
+    blocks = rows.groupBy(bitsets.id_block("id")).agg(bitsets.id_bits("id").alias("bits"))
+    assert rows_of(blocks.agg(bitsets.count_ids("bits"))) == [(len(ids),)]
+
+
 def test_rounding_goes_by_the_binary_value_and_away_from_zero(spark):
     values = frame(spark, "value", [(1.005,), (0.125,), (-0.125,), (None,)])
     assert rows_of(values.select(numbers.round_half_away(F.col("value"), 2))) == [(1.0,), (0.13,), (-0.13,), (None,)]
