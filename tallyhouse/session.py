@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, a small cached batch keeps as many partitions as the largest shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One micro-batch can generate more classes than the default keeps, so every batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression takes longer than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -30,7 +30,10 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 
 def id_bucket(column: str, run_length: int = 2**16, buckets: int = 256) -> str:
-    """A ``partition_by`` that keeps runs of consecutive ids together, so a batch of recent ids touches few buckets."""
+    """A ``partition_by`` that keeps runs of consecutive ids together, so a batch of recent ids touches few buckets.
+
+    It works best when ``run_length`` is at least the number of new ids in a usual batch.
+    """
     return f"pmod({column} DIV {run_length}, {buckets})"
 
 
@@ -75,6 +78,11 @@ class Store:
         if versions:
             self._manifest = files.read_json(spark, f"{self.path}/_manifests/{versions[-1]}")
 
+    @property
+    def version(self) -> int:
+        """The number of transactions so far."""
+        return self._manifest["version"]
+
     def has_merged(self, batch: str) -> bool:
         """Whether a recent transaction had this name."""
         return batch in self._manifest["batches"]
@@ -88,8 +96,7 @@ class Store:
             yield
             self._manifest["version"] += 1
             self._manifest["batches"] = [*self._manifest["batches"], batch][-REMEMBERED_BATCHES:]
-            path = f"{self.path}/_manifests/{self._manifest['version']:012d}.json"
-            files.write_json(self.spark, path, self._manifest)
+            files.write_json(self.spark, f"{self.path}/_manifests/{self.version:012d}.json", self._manifest)
         except BaseException:
             self._manifest = before
             raise
@@ -133,7 +140,10 @@ class Store:
         return [f"{self.path}/{folder}" for folder in stored if folder not in current]
 
     def _folders(self, table: StoredTable) -> dict[str, list[str]]:
-        return self._manifest["tables"].setdefault(table.name, {})
+        stored = self._manifest["tables"].setdefault(table.name, {"partition_by": table.partition_by, "folders": {}})
+        if stored["partition_by"] != table.partition_by:
+            raise ValueError(f"{table.name} is stored by {stored['partition_by']}; a new layout needs a new store")
+        return stored["folders"]
 
     def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
         """Write rows under a fresh folder, and return the folder of each partition."""

@@ -41,6 +41,9 @@ class StreamJob:
 
     def start(self, feeds: Mapping[str, Feed], store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume. It polls ``every`` so often, like ``"5 minutes"``, or else stops once it has caught up."""
+        checkpoint = f"{store.path}/_stream"
+        if store.version and not files.exists(store.spark, checkpoint):
+            raise FileNotFoundError(f"without {checkpoint}, there is no telling which files the store already holds")
 
         def merge_batch(batch: DataFrame, number: int) -> None:
             name = f"micro-batch-{number}"
@@ -55,7 +58,7 @@ class StreamJob:
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{store.path}/_stream")
+            .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(merge_batch)
             .start()

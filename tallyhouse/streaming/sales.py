@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.merges import add_totals, cached, keep_latest, unseen
+from tallyhouse.operators.merges import add_totals, cached, unseen
+from tallyhouse.operators.versions import latest_version
 from tallyhouse.sales.lines import discount_amount, with_subcategory
 from tallyhouse.sales.statuses import PENDING
 from tallyhouse.sources.store import Store, StoredTable, id_bucket
@@ -43,10 +44,10 @@ MATCHED_LINES = StoredTable(
     partition_by=HEADERS.partition_by,
 )
 
-ORDER_STATES = StoredTable(
-    name="order_states",
+REVISIONS = StoredTable(
+    name="revisions",
     schema="purchaseorderid bigint, revisionnumber bigint, vendorid bigint, status bigint, totaldue decimal(18,4)",
-    key=("purchaseorderid",),
+    key=("purchaseorderid", "revisionnumber"),
     partition_by=id_bucket("purchaseorderid"),
 )
 
@@ -106,23 +107,26 @@ LINE_MATCH_JOB = StreamJob(
 
 
 def merge_purchase_revisions(store: Store, revisions: DataFrame) -> None:
-    """Advance each order to its highest revision, and move the vendors' totals by the difference that makes."""
-    buckets = ORDER_STATES.partitions_of(revisions)
-    orders = revisions.select("purchaseorderid").distinct()
-
-    def contribution(sign: int) -> DataFrame:
-        pending = store.read(ORDER_STATES, buckets).where(F.col("status") == PENDING)
-        return pending.join(orders, "purchaseorderid", "left_semi").select(
-            "vendorid",
-            F.lit(sign).alias("order_cnt"),
-            F.when(F.col("totaldue").isNotNull(), sign).alias("priced_cnt"),
-            (sign * F.col("totaldue")).alias("value"),
-        )
+    """Advance each order to its highest revision, and move the vendors' totals by the difference that makes.
+
+    Revisions are only ever appended, so a batch writes in proportion to its own size.
+    """
+    known = store.read(REVISIONS, REVISIONS.partitions_of(revisions))
+    new, _ = store.append(REVISIONS, _states(revisions))
+    earlier = known.join(new, "purchaseorderid", "left_semi")
+    with cached(_backlog_share(earlier, -1).union(_backlog_share(earlier.union(new), +1))) as changes:
+        add_totals(store, VENDOR_BACKLOG, changes, VENDOR_BACKLOG.partitions_of(changes), keep=F.col("order_cnt") > 0)
+
+
+def _states(revisions: DataFrame) -> DataFrame:
+    return latest_version(revisions, ["purchaseorderid"], "revisionnumber")
+
 
-    withdrawn = contribution(-1)
-    keep_latest(store, ORDER_STATES, revisions, buckets, "revisionnumber")
-    changes = withdrawn.union(contribution(+1))
-    add_totals(store, VENDOR_BACKLOG, changes, VENDOR_BACKLOG.partitions_of(changes), keep=F.col("order_cnt") > 0)
+def _backlog_share(revisions: DataFrame, sign: int) -> DataFrame:
+    """What these orders add to their vendors' totals or, with a negative sign, what takes that back."""
+    pending = _states(revisions).where(F.col("status") == PENDING)
+    totals = {"order_cnt": F.count("*"), "priced_cnt": F.count("totaldue"), "value": F.sum("totaldue")}
+    return pending.groupBy("vendorid").agg(*((sign * total).alias(name) for name, total in totals.items()))
 
 
 def vendor_backlog(store: Store) -> DataFrame:

@@ -124,6 +124,14 @@ def test_a_running_stream_keeps_its_result_current(spark, rough, tmp_path):
         query.stop()
 
 
+def test_a_stream_refuses_a_store_that_it_has_no_checkpoint_for(spark, tmp_path):
+    store = Store(spark)
+    with store.transaction("by another job"):
+        pass
+    with pytest.raises(FileNotFoundError, match="_stream"):
+        web.DAILY_TRAFFIC_JOB.start({"sessions": Feed(str(tmp_path))}, store)
+
+
 def test_summary_leaves_months_without_new_lines_untouched(spark):
     def lines(*rows):
         columns = "salesorderdetailid salesorderid productid orderqty modifieddate"

@@ -1,5 +1,6 @@
 """Schemas, shards, text files, scratch folders and the incremental store."""
 
+import dataclasses
 import json
 from datetime import date
 from pathlib import Path
@@ -156,6 +157,14 @@ def test_store_refuses_rows_outside_the_replaced_partitions(spark):
         store.replace(NUMBERS, ["0"], frame(spark, "n", [(1,), (11,)]))
 
 
+def test_store_refuses_a_changed_layout(spark):
+    store = Store(spark)
+    with store.transaction("first"):
+        store.append(NUMBERS, frame(spark, "n", [(1,)]))
+    with pytest.raises(ValueError, match="new layout"):
+        Store(spark, store.path).read(dataclasses.replace(NUMBERS, partition_by="n DIV 5"))
+
+
 def test_store_refuses_a_writer_that_missed_a_change(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.transaction("one"):
