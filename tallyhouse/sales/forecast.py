@@ -8,8 +8,10 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.sales.lines import with_subcategory
 from tallyhouse.sources.scratch import materialize
 
-# Past units at which a subcategory's own pattern counts as much as the company's.
+# Past units at which a subcategory's own seasons count as much as the company's.
 _UNITS_TO_TRUST_SEASON = 5_000
+
+# Past units at which a fitted trend counts as much as the plain average of the years.
 _UNITS_TO_TRUST_TREND = 20_000
 
 
@@ -56,15 +58,15 @@ def demand_forecast(order_detail: DataFrame, product: DataFrame, subcategory: Da
 def _yearly_forecast(history: DataFrame) -> DataFrame:
     """Each subcategory's ``past_units`` and its expected ``year_units`` when ``years_on`` is 0."""
 
-    def trend(value: str, trust: Column) -> Column:
+    def trend(value: str, units: str) -> Column:
+        trust = F.sum(units) / (F.sum(units) + _UNITS_TO_TRUST_TREND)
         fitted = F.coalesce(F.regr_intercept(value, "years_on"), F.avg(value))
         return F.greatest(F.avg(value) + trust * (fitted - F.avg(value)), F.lit(0.0))
 
     company = history.groupBy("years_on").agg(
         F.sum("units").alias("company_units"), (F.sum("units") * 12 / F.count_distinct("month")).alias("full_year")
     )
-    company_forecast = company.agg(trend("full_year", F.lit(1.0))).scalar()
-    trust = F.sum("units") / (F.sum("units") + _UNITS_TO_TRUST_TREND)
+    company_forecast = company.agg(trend("full_year", "company_units")).scalar()
 
     yearly = history.groupBy("productsubcategoryid", "years_on").agg(F.sum("units").alias("units"))
     since_launch = yearly.groupBy("productsubcategoryid").agg(F.sequence(F.min("years_on"), F.lit(-1)).alias("years"))
@@ -74,6 +76,6 @@ def _yearly_forecast(history: DataFrame) -> DataFrame:
         .join(company, "years_on")
         .withColumn("share", ratio(F.zeroifnull("units"), "company_units"))
         .groupBy("productsubcategoryid")
-        .agg(F.sum("units").alias("past_units"), trend("share", trust).alias("share"))
+        .agg(F.sum("units").alias("past_units"), trend("share", "units").alias("share"))
         .withColumn("year_units", F.col("share") * company_forecast)
     )

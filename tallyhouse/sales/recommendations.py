@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
-from tallyhouse.operators.joins import salted_join, splittable_join
+from tallyhouse.operators.joins import salted_join, splittable_join, with_group_size
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.pairs import both_directions, frequent_pairs
 from tallyhouse.operators.running import position, with_running
@@ -12,6 +12,8 @@ from tallyhouse.sources.scratch import materialize
 
 # Imagined baskets without the suggested product, which keep a rule seen in few baskets from looking certain.
 _DOUBT = 10
+
+_OWNED_PER_TASK = 1000
 _RUN_OF_RANKS = 4096
 _ORDER = ["customerid", "salesorderid"]
 
@@ -34,7 +36,7 @@ def product_recommendations(
     orders = order_header.where(F.col("customerid").isNotNull() & (F.col("orderdate") < midnight(train_before)))
     lines = salted_join(order_detail.where(F.col("orderqty") > 0), orders.select(_ORDER), "salesorderid")
     purchases = materialize(lines.select(*_ORDER, "productid").distinct())
-    owned = purchases.select("customerid", "productid").distinct()
+    owned = materialize(with_group_size(purchases.select("customerid", "productid").distinct(), "customerid", "owns"))
 
     buyers = owned.groupBy("productid").count()
     ranked = with_running(buyers, [], [-F.col("count"), "productid"], popularity=position())
@@ -43,16 +45,27 @@ def product_recommendations(
 
     rules = _rules(purchases, min_baskets, min_confidence).join(candidates, "productid")
     by_rule = splittable_join(owned.withColumnRenamed("productid", "given"), rules, "given").drop("given")
-    by_popularity = _most_popular(owned, candidates, k)
-    scored = (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .groupBy("customerid", "productid")
-        .agg(F.sum("confidence").alias("score"), F.min("popularity").alias("popularity"))
-        .join(owned, ["customerid", "productid"], "left_anti")
-    )
+    scored = _score(by_rule.unionByName(_most_popular(owned, candidates, k), allowMissingColumns=True), owned)
     return top_rows(scored, [F.desc("score"), "popularity"], k, ["customerid"]).select("customerid", "rk", "productid")
 
 
+def _score(votes: DataFrame, owned: DataFrame) -> DataFrame:
+    """Add up the votes per customer and product, leaving out what the customer owns.
+
+    An ordinary customer's votes meet in one task, so all but the best are dropped before they are shuffled again. A
+    large account is split by product.
+    """
+    lane = F.pmod(F.hash("productid"), F.ceil(F.col("owns") / _OWNED_PER_TASK))
+    return (
+        votes.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .withColumn("lane", lane)
+        .repartition("customerid", "lane")
+        .groupBy("customerid", "lane", "productid")
+        .agg(F.sum("confidence").alias("score"), *(F.max(name).alias(name) for name in ("popularity", "is_owned")))
+        .where(F.col("is_owned").isNull())
+    )
+
+
 def _rules(purchases: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Rules from a ``given`` product to another. Confidence is in whole millionths, so sums are reproducible."""
     pairs = frequent_pairs(purchases.select("salesorderid", "productid").toDF("group", "item"), min_baskets)
@@ -63,11 +76,11 @@ def _rules(purchases: DataFrame, min_baskets: int, min_confidence: float) -> Dat
 
 def _most_popular(owned: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Enough of the most popular candidates per customer to leave ``k``, even if all they own is among them."""
-    needed = owned.groupBy("customerid").agg((F.count("*") + k).alias("needed"))
+    needed = owned.select("customerid", "owns").distinct().withColumn("needed", F.col("owns") + k)
     # Two levels, so that a very large account doesn't need one huge array.
     runs = needed.withColumn("first", F.explode(F.sequence(F.lit(1), "needed", F.lit(_RUN_OF_RANKS))))
     last = F.least("needed", F.col("first") + _RUN_OF_RANKS - 1)
-    ranks = runs.select("customerid", F.explode(F.sequence("first", last)).alias("popularity"))
+    ranks = runs.select("customerid", "owns", F.explode(F.sequence("first", last)).alias("popularity"))
 
     # Every customer needs the first ranks, so that bounded run is broadcast instead of shuffled on.
     in_first_run = F.col("popularity") <= _RUN_OF_RANKS
