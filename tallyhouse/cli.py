@@ -5,9 +5,12 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.catalog import JOBS
+from tallyhouse.plans.runner import RunMismatchError
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import publish
+from tallyhouse.sources.tables import SchemaError, publish
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,11 +33,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, spark = JOBS[arguments.job], build_session(f"tallyhouse {arguments.job}")
+    try:
+        _run(arguments.job, arguments.input, arguments.output, arguments.options).show(truncate=40)
+    except (FileExistsError, RunMismatchError, SchemaError) as refusal:
+        raise SystemExit(f"tallyhouse: {refusal}") from None
+
+
+def _run(name: str, folder: str, output: str | None, options: dict) -> DataFrame:
+    job, spark = JOBS[name], build_session(f"tallyhouse {name}")
     if "output" in inspect.signature(job).parameters:
-        result = job(spark, arguments.input, output=arguments.output, **arguments.options)
-    else:
-        result = job(spark, arguments.input, **arguments.options)
-        if arguments.output:
-            result = publish(result, arguments.output)
-    result.show(truncate=40)
+        return job(spark, folder, output=output, **options)
+    result = job(spark, folder, **options)
+    return publish(result, output) if output else result

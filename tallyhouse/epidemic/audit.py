@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.epidemic.reports import DAY_KEY
-from tallyhouse.epidemic.series import by_day
+from tallyhouse.epidemic.series import DAY_KEY, by_day
 from tallyhouse.functions.dates import days_apart
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.epidemic.reports import DAY_KEY, infected_percentage, without_rollups
-from tallyhouse.epidemic.series import by_day
+from tallyhouse.epidemic.reports import infected_percentage
+from tallyhouse.epidemic.series import DAY_KEY, by_day, without_rollups
 from tallyhouse.functions.numbers import percentage
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.tables import read_table, read_tables

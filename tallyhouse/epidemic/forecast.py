@@ -5,8 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.epidemic.reports import without_rollups
-from tallyhouse.epidemic.series import current_days
+from tallyhouse.epidemic.series import current_days, without_rollups
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import clamp
 from tallyhouse.sources.scratch import materialize

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.epidemic.reports import DAY_KEY, without_rollups
-from tallyhouse.epidemic.series import by_day, current_days
+from tallyhouse.epidemic.series import DAY_KEY, by_day, current_days, without_rollups
 from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.functions.numbers import as_double, ratio
 from tallyhouse.operators.ordering import top_ranks

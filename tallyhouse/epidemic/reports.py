@@ -4,20 +4,14 @@ They take every published row as it stands, so copies and superseded revisions c
 roll-ups such as ``World``; the first four reports treat them as locations and the others leave them out.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.epidemic.series import DAY_KEY, by_day, without_rollups
 from tallyhouse.functions.numbers import ratio, round_half_away
 from tallyhouse.operators.joins import hot_keys, salted_join, splittable_join
 from tallyhouse.operators.ordering import sort_spreading_ties
 
-DAY_KEY = ["location", "date"]
-
-
-def without_rollups(cases: DataFrame) -> DataFrame:
-    """The rows that have a continent."""
-    return cases.where(F.col("continent").isNotNull())
-
 
 def infected_percentage() -> Column:
     """Total cases as a percentage of the population, uncapped."""
@@ -88,7 +82,7 @@ def vaccination_progress(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     is_hot = F.hash("location").isin(*hot)
 
     pairs = cases.where(~is_hot).join(vaccinations.where(~is_hot), DAY_KEY)
-    pairs = pairs.withColumn("people_vac", _total_so_far("new_vaccinations"))
+    pairs = pairs.withColumn("people_vac", F.sum("new_vaccinations").over(by_day()))
     if hot:
         pairs = pairs.unionByName(_pairs_of_hot_locations(cases.where(is_hot), vaccinations.where(is_hot)))
     share = ratio("people_vac", "population") * 100
@@ -102,10 +96,6 @@ def _pairs_of_hot_locations(cases: DataFrame, vaccinations: DataFrame) -> DataFr
         cases.unionByName(vaccinations, allowMissingColumns=True)
         .groupBy(*DAY_KEY)
         .agg((case_reports * F.sum("new_vaccinations")).alias("doses"))
-        .select(*DAY_KEY, _total_so_far("doses").alias("people_vac"))
+        .select(*DAY_KEY, F.sum("doses").over(by_day()).alias("people_vac"))
     )
     return splittable_join(salted_join(cases, vaccinations, DAY_KEY), days, DAY_KEY)
-
-
-def _total_so_far(column: str) -> Column:
-    return F.sum(column).over(Window.partitionBy("location").orderBy("date"))

@@ -6,9 +6,15 @@ That leaves one row per location and day, so the calendar bounds every window ov
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.epidemic.reports import DAY_KEY
 from tallyhouse.operators.versions import latest_version
 
+DAY_KEY = ["location", "date"]
+
+
+def without_rollups(cases: DataFrame) -> DataFrame:
+    """The rows that have a continent. The others are roll-ups such as ``World``."""
+    return cases.where(F.col("continent").isNotNull())
+
 
 def current_days(reports: DataFrame) -> DataFrame:
     """The latest case or vaccination report of each location and day."""

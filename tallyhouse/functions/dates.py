@@ -71,7 +71,7 @@ def year_week_label(moment: Column | str) -> Column:
 
 
 def in_year(column: str, year: int) -> Column:
-    """Whether a timestamp lies in a year, written as a range because ``year(column) = n`` can't be pushed down."""
+    """Whether a timestamp lies in a year, as a range, which unlike ``year(column) = n`` is handed to the source."""
     return (F.col(column) >= midnight(f"{year:04d}-01-01")) & (F.col(column) < midnight(f"{year + 1:04d}-01-01"))
 
 

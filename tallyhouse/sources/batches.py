@@ -1,7 +1,6 @@
 """Reading a stored table as a sequence of batches, to backfill an incremental job from its history."""
 
 import hashlib
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +16,15 @@ def read_batches(spark: SparkSession, folder: str, table: str, arrived: str, cou
     """
     rows = read_table(spark, folder, table)
     ends = F.percentile_approx(arrived, [number / count for number in range(1, count + 1)], 100)
-    ends, *contents = rows.agg(
-        ends.cast("array<string>"), F.count("*"), F.unix_micros(F.max("_metadata.file_modification_time"))
-    ).first()
+    newest_file = F.unix_micros(F.max("_metadata.file_modification_time"))
+    ends, *contents = rows.agg(ends.cast("array<string>"), F.count("*"), newest_file).first()
+    identity = hashlib.sha256(repr([table_path(folder, table), ends, contents]).encode()).hexdigest()[:16]
 
-    batches = {}
-    for after, through in pairwise([None, *dict.fromkeys((ends or [])[:-1]), None]):
-        batch = rows
-        if after:
-            batch = batch.where(F.col(arrived) > F.lit(after).cast("timestamp_ntz"))
-        if through:
-            batch = batch.where(F.col(arrived) <= F.lit(through).cast("timestamp_ntz"))
-        identity = repr([table_path(folder, table), *contents, after, through])
-        batches[f"{table}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"] = batch
-    return batches
+    # Spark's Parquet reader can't skip data by a timestamp without a zone, but it can skip whole files by name.
+    batch = sum(((F.col(arrived) > F.lit(end).cast("timestamp_ntz")).cast("int") for end in ends or []), F.lit(0))
+    file = F.col("_metadata.file_path")
+    spans = rows.groupBy(batch.alias("batch")).agg(F.min(file), F.max(file)).collect()
+    return {
+        f"{table}-{identity}-{number}": rows.where(file.between(first, last) & (batch == number))
+        for number, first, last in sorted(spans)
+    }

@@ -48,7 +48,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def creating(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a hidden sibling of a free ``path`` to write to, and rename it to ``path`` if the block succeeds."""
     if exists(spark, path):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")
     parent, name = posixpath.split(path.rstrip("/"))
     staged = posixpath.join(parent, f"_staging-{name}-{uuid.uuid4().hex}")
     yield staged
@@ -59,7 +59,7 @@ def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
     """Rename a finished file or folder to its final name, which must be free."""
     system, target = _resolve(spark, path)
     if system.exists(target):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")
     if not system.rename(_resolve(spark, staged)[1], target):
         raise OSError(f"could not rename {staged} to {path}")
 

@@ -79,8 +79,10 @@ def test_command_line_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
-def test_command_line_stores_a_result(spark, rough_folder, tmp_path):
+def test_command_line_stores_a_result_once(spark, rough_folder, tmp_path):
     output = str(tmp_path / "pending")
     job = ["run", "pending_purchase_orders", "--options", '{"year": 2011}']
     cli.main([*job, "--input", rough_folder, "--output", output])
     assert_rows(spark.read.parquet(output).select("year", "status"), [(2011, 1)])
+    with pytest.raises(SystemExit, match="already exists"):
+        cli.main([*job, "--input", rough_folder, "--output", output])

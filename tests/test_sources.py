@@ -10,12 +10,13 @@ import pytest
 
 from tallyhouse.epidemic.queries import load_case_csv
 from tallyhouse.sources import shards, text_files
+from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.schemas import SCHEMAS, schema_of
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.sources.tables import SchemaError, check_table, publish, read_table
 from tallyhouse.web.queries import load_session_json
-from tests.builders import frame, session, table
+from tests.builders import deliver, frame, session, table
 from tests.comparison import assert_rows, rows_of
 
 NUMBERS = StoredTable("numbers", "n bigint", key=("n",), partition_by="n DIV 10")
@@ -62,6 +63,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster, "step")
 
 
+def test_batches_hold_every_row_once_and_in_order_of_arrival(spark, rough, tmp_path):
+    folder = tmp_path / "a folder with spaces, é and 100%"
+    reports = sorted(rough["vaccinations"], key=lambda report: report["reportedat"])
+    for start in range(0, len(reports), 250):
+        deliver(folder, "vaccinations", reports[start : start + 250])
+    batches = read_batches(spark, str(folder), "vaccinations", "reportedat", 3)
+    times = [sorted(rows_of(batch.select("reportedat"))) for batch in batches.values()]
+    assert len(times) == 3 and sum(times, []) == [(report["reportedat"],) for report in reports]
+
+
 def test_only_chosen_shards_are_opened(spark, tmp_path):
     path = str(tmp_path / "shards")
     dates = ["20161231", "20170101", "20170101", "20170331", "20170401"]
