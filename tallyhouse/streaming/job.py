@@ -84,8 +84,11 @@ def _feed_of(store: Store, folder: str, table: str, columns: Sequence[str], batc
     """A table's own folder or, for a table in a single file, a copy in the store cut into consecutive files."""
     spark, path = store.spark, table_path(folder, table)
     if files.is_file(spark, path):
-        copy = f"{store.path}/_feeds/{table}"
+        copies = f"{store.path}/_feeds/{table}"
+        copy = f"{copies}/{files.size_in_bytes(spark, path)}-bytes"
         if not files.exists(spark, copy):
+            if any(name.endswith("-bytes") for name in files.list_names(spark, copies)):
+                raise FileExistsError(f"{store.path} holds an earlier {path}; to add rows, deliver files to a folder")
             rows = read_table(spark, folder, table, columns)
             with files.creating(spark, copy) as staged:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(staged)

@@ -132,6 +132,15 @@ def test_a_stream_refuses_a_store_that_it_has_no_checkpoint_for(spark, tmp_path)
         web.DAILY_TRAFFIC_JOB.start({"sessions": Feed(str(tmp_path))}, store)
 
 
+def test_a_stream_notices_that_its_single_input_file_was_replaced(spark, rough, tmp_path):
+    job, output = JOBS["stream_vaccination_totals"], str(tmp_path / "out")
+    folder = write_folder(tmp_path, vaccinations=rough["vaccinations"][:1])
+    assert [job(spark, folder, output).count() for _ in range(2)] == [1, 1]
+    write_folder(tmp_path, vaccinations=rough["vaccinations"])
+    with pytest.raises(FileExistsError, match="deliver files to a folder"):
+        job(spark, folder, output)
+
+
 def test_summary_leaves_months_without_new_lines_untouched(spark):
     def lines(*rows):
         columns = "salesorderdetailid salesorderid productid orderqty modifieddate"

@@ -1,15 +1,38 @@
 """Relations that must hold within and between results, whatever the data."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.plans.queries import EPIDEMIC_REPORTS, SALES_REPORTS, WEB_REPORTS
+from tallyhouse.sources.tables import publish
 from tests.builders import deliver
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.rough_data import rough_tables
 
+# Sort keys of the sorted reports. A minus means descending, and null is always the lowest value.
+ORDERS = {
+    "sales_by_subcategory_month": "-period name",
+    "top_yoy_growth": "-qty_diff",
+    "top_territories_by_year": "-year",
+    "cohort_retention": "month_join month_diff",
+    "stock_mom_change": "name -month",
+    "stock_to_sales_ratio": "-month -ratio",
+    "monthly_traffic": "month",
+    "bounce_rate_by_source": "-total_visits",
+    "pageviews_by_purchaser_type": "month",
+    "also_purchased": "-quantity",
+    "product_funnel": "month",
+    "case_timeline": "location date",
+    "case_fatality_rate": "location date",
+    "infection_rate": "location date",
+    "peak_infection_rate": "-population_infected_perc",
+    "peak_deaths_by_location": "-highest_count",
+    "peak_deaths_by_continent": "-highest_count",
+}
+
 
 @pytest.fixture
 def run(spark, rough_folder):
@@ -27,6 +50,18 @@ def test_reports_do_not_depend_on_file_layout_join_strategy_or_ansi_mode(spark,
     assert all(run_concurrently(spark, lambda job: assert_matches_sql(job(spark, folder), job, folder), jobs))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("name", "order"), ORDERS.items())
+def test_a_sorted_report_stays_sorted_across_its_stored_files(run, tmp_path, name, order):
+    publish(run(name), str(tmp_path / name))
+    stored = [row for file in sorted(tmp_path.glob("*/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    expected = list(stored)
+    for key in reversed(order.split()):
+        column = key.lstrip("-")
+        expected.sort(key=lambda row: (row[column] is not None, row[column]), reverse=key.startswith("-"))
+    assert len(stored) > 1 and stored == expected
+
+
 def test_each_sources_weeks_add_up_to_its_month(run):
     totals = run("revenue_by_source_period").groupBy("type_time", "source").sum("revenue")
     weeks, months = (totals.where(F.col("type_time") == grain).drop("type_time") for grain in ("Week", "Month"))
