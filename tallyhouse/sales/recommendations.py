@@ -13,8 +13,12 @@ from tallyhouse.sources.scratch import materialize
 # Imagined baskets without the suggested product, which keep a rule seen in few baskets from looking certain.
 _DOUBT = 10
 
+# An account that owns more products than this is scored in several tasks.
 _OWNED_PER_TASK = 1000
+
+# Popularity ranks are handed out in runs of this length.
 _RUN_OF_RANKS = 4096
+
 _ORDER = ["customerid", "salesorderid"]
 
 

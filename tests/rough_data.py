@@ -10,7 +10,8 @@ from decimal import Decimal
 
 from tallyhouse.web.reports import BEST_SELLER
 
-ODD_TEXT = ["a", "A", "a ", "", "café", "café", "～", "\U0001f6b2", 'x, "y"\\', None]
+ACCENTED = ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
+ODD_TEXT = ["a", "A", "a ", "", *ACCENTED, "\N{FULLWIDTH TILDE}", "\U0001f6b2", 'x, "y"\\', None]
 AMOUNTS = [Decimal(text) for text in ("0", "-4.5", "1.0001", "10", "19.99", "250.1234")] + [None]
 COUNTERS = ("visits", "pageviews", "transactions", "bounces")
 DAY = 86_400
