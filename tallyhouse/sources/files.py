@@ -18,6 +18,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark would assume for it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at this path."""
     system, location = _resolve(spark, path)
@@ -64,16 +70,26 @@ def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
         raise OSError(f"could not rename {staged} to {path}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a small JSON document, so that readers see all of it or none."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, so that readers see all of it or none."""
     with creating(spark, path) as staged:
         system, location = _resolve(spark, staged)
         with closing(system.create(location, False)) as stream:
-            stream.write(json.dumps(document, indent=1, sort_keys=True).encode())
+            stream.write(content)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Create a small JSON document, so that readers see all of it or none."""
+    write_bytes(spark, path, json.dumps(document, indent=1, sort_keys=True).encode())
