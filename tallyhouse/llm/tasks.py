@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.columns import free_name
 from tallyhouse.llm.texts import Texts, slices
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
@@ -63,14 +64,6 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield batch[rows], Texts.of(batch["text"][rows])
 
 
-def free_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def supply_package(spark: SparkSession) -> None:
     """Send this library's modules to the executors through the shared folder, once per application."""
     if spark.sparkContext in _SUPPLIED_CONTEXTS:

@@ -98,11 +98,11 @@ class Words:
         """The words as indexes into the distinct ones, which keep their trailing space."""
         return pack(np.frombuffer(self.spaced, np.uint8), self.offsets).dictionary_encode()
 
-    def names(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        distinct = self.encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[self.encoded.indices.to_numpy()]
+    def names(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each word, or of the chosen ones, that is the same in every task."""
+        encoded = cut_out(self.texts.data, self.starts[chosen], self.ends[chosen]).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` words of one text start."""
@@ -116,6 +116,12 @@ def slices(column: pa.Array) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def cut_out(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column of these half-open ranges, which must be in order and must not overlap."""
+    cuts = np.append(np.stack([starts, ends], axis=1), len(data))
+    return pack(np.frombuffer(data, np.uint8), cuts).take(np.arange(0, 2 * len(starts), 2))
+
+
 def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A 64-bit name for each ordered pair of names, mixed with the constants of SplitMix64."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
