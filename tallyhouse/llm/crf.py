@@ -5,11 +5,17 @@ and *skip* edges join distant mentions of the same thing. Together they form loo
 passing messages for a fixed number of sweeps. A document's result therefore doesn't depend on the rest of its batch.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-FEATURE_SLOTS = 1 << 18
+Edges = Sequence[tuple[np.ndarray, np.ndarray]]
+"""For each kind of edge, the earlier and the later nodes. Neither array may name a node twice."""
+
+# Training examples are short, so evidence has less far to travel in them.
+_TRAINING_SWEEPS = 7
 
 
 @dataclass(frozen=True)
@@ -17,68 +23,89 @@ class Graph:
     """The tokens of any number of documents."""
 
     features: np.ndarray
-    """For each feature template and node, a slot below ``FEATURE_SLOTS``."""
-    edges: tuple[tuple[np.ndarray, np.ndarray], ...]
-    """For each kind of edge, the earlier and the later nodes. Neither array may name a node twice."""
+    """For each feature template and node, a 64-bit name."""
+    edges: Edges
 
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log-potentials by label and feature slot, and by kind of edge and the labels at its two ends."""
+    """A trained field."""
 
+    features: pd.Index
     node_weights: np.ndarray
+    """By label and feature. A last column of zeros serves all unknown features."""
     edge_weights: np.ndarray
-    sweeps: int = 10
+    """By kind of edge and the labels at its two ends."""
+    sweeps: int = 20
     """Evidence travels one edge per sweep."""
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, epochs: int = 50, l2: float = 0.3) -> "SkipChainCrf":
-        """Maximise the penalised likelihood of the nodes' labels by AdaGrad, with beliefs standing in for marginals."""
-        slots, features = np.unique(graph.features, return_inverse=True)
-        compact = Graph(features.reshape(graph.features.shape), graph.edges)
-        shapes = (n_labels, len(slots)), (len(graph.edges), n_labels, n_labels)
-        model = cls(*(np.zeros(shape, np.float32) for shape in shapes))
-        squares = [np.ones(shape) for shape in shapes]
+    def fit(
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, epochs: int = 80, l2: float = 0.1, min_count: int = 10
+    ) -> "SkipChainCrf":
+        """Maximise the penalised likelihood of the nodes' labels, with beliefs standing in for marginals.
+
+        Features of fewer than ``min_count`` nodes are left out, since they would only memorise their examples.
+        """
+        names, counts = np.unique(graph.features, return_counts=True)
+        features = pd.Index(names[counts >= min_count])
+        columns, width = _columns(features, graph), len(features) + 1
+        nodes, edges = _Adam((n_labels, width)), _Adam((len(graph.edges), n_labels, n_labels))
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         observed = np.array([truth[:, earlier] @ truth[:, later].T for earlier, later in graph.edges])
-        for _ in range(epochs):
-            beliefs, expected = model._propagate(compact)
-            errors = np.tile(truth - beliefs, len(compact.features))
-            gradients = [np.bincount(features.ravel(), error, len(slots)) for error in errors], observed - expected
-            for weights, gradient, square in zip((model.node_weights, model.edge_weights), gradients, squares):
-                step = gradient - l2 * weights
-                square += step**2
-                weights += step / np.sqrt(square)
-        node_weights = np.zeros((n_labels, FEATURE_SLOTS), np.float32)
-        node_weights[:, slots] = model.node_weights
-        return cls(node_weights, model.edge_weights)
+        for rate in np.linspace(0.6, 0.02, epochs):
+            beliefs, expected = _propagate(nodes.weights, edges.weights, columns, graph.edges, _TRAINING_SWEEPS)
+            gradient = [np.bincount(columns.ravel(), error, width) for error in np.tile(truth - beliefs, len(columns))]
+            nodes.climb((gradient - l2 * nodes.weights) * (np.arange(width) < len(features)), rate)
+            # Agreement across an edge earns nothing. Otherwise mere repetition would be evidence for a label.
+            edges.climb((observed - expected - l2 * edges.weights) * (1 - np.eye(n_labels)), rate)
+        return cls(features, nodes.weights, edges.weights)
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The chance of each label at each node."""
-        return self._propagate(graph)[0]
-
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes' beliefs, and for each kind of edge the expected count of each pair of labels."""
-        own = sum(self.node_weights.take(slots, axis=1) for slots in graph.features)
-        potentials = np.exp(self.edge_weights)
-        beliefs, messages, senders = own, [(0, 0)] * len(graph.edges), []
-        for _ in range(self.sweeps):
-            # A node tells each neighbour what it believes without that neighbour's last message.
-            senders = [
-                (_softmax(beliefs.take(earlier, axis=1) - backward), _softmax(beliefs.take(later, axis=1) - forward))
-                for (earlier, later), (forward, backward) in zip(graph.edges, messages)
-            ]
-            messages = [(np.log(table.T @ left), np.log(table @ right)) for table, (left, right) in zip(potentials, senders)]
-            beliefs = own.copy()
-            for (earlier, later), (forward, backward) in zip(graph.edges, messages):
-                for label, belief in enumerate(beliefs):
-                    belief[later] += forward[label]
-                    belief[earlier] += backward[label]
-        expected = [
-            table * (left / (left * (table @ right)).sum(axis=0) @ right.T)
-            for table, (left, right) in zip(potentials, senders)
+        columns = _columns(self.features, graph)
+        return _propagate(self.node_weights, self.edge_weights, columns, graph.edges, self.sweeps)[0]
+
+
+class _Adam:
+    """Weights with the running moments of their gradients (Kingma and Ba, 2015)."""
+
+    def __init__(self, shape: tuple[int, ...]):
+        self.weights, self._mean, self._square, self._steps = np.zeros(shape, np.float32), 0.0, 0.0, 0
+
+    def climb(self, gradient: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        self._mean += (gradient - self._mean) * max(0.2, 1 / self._steps)
+        self._square += (gradient**2 - self._square) * max(0.1, 1 / self._steps)
+        self.weights += rate * self._mean / (np.sqrt(self._square) + 1)
+
+
+def _columns(features: pd.Index, graph: Graph) -> np.ndarray:
+    return features.get_indexer(graph.features.ravel()).reshape(graph.features.shape) % (len(features) + 1)
+
+
+def _propagate(
+    node_weights: np.ndarray, edge_weights: np.ndarray, columns: np.ndarray, edges: Edges, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes' beliefs, and for each kind of edge the expected count of each pair of labels."""
+    own, tables = sum(node_weights.take(template, axis=1) for template in columns), np.exp(edge_weights)
+    beliefs, messages, senders = own, [(0, 0)] * len(edges), []
+    for _ in range(sweeps):
+        # A node tells each neighbour what it believes without that neighbour's last message.
+        senders = [
+            (_softmax(beliefs.take(earlier, axis=1) - backward), _softmax(beliefs.take(later, axis=1) - forward))
+            for (earlier, later), (forward, backward) in zip(edges, messages)
         ]
-        return _softmax(beliefs), np.array(expected)
+        messages = [(np.log(table.T @ left), np.log(table @ right)) for table, (left, right) in zip(tables, senders)]
+        beliefs = own.copy()
+        for (earlier, later), (forward, backward) in zip(edges, messages):
+            for label, belief in enumerate(beliefs):
+                belief[later] += forward[label]
+                belief[earlier] += backward[label]
+    expected = [
+        table * (left / (left * (table @ right)).sum(axis=0) @ right.T) for table, (left, right) in zip(tables, senders)
+    ]
+    return _softmax(beliefs), np.array(expected)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

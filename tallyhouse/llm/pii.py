@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import free_name
-from tallyhouse.llm.crf import FEATURE_SLOTS, Graph, SkipChainCrf
+from tallyhouse.llm.crf import Graph, SkipChainCrf
 from tallyhouse.llm.pii_examples import Example, make_example
 from tallyhouse.llm.pii_patterns import KINDS, Span, validated_spans
 from tallyhouse.llm.sampling import sample_passages
@@ -41,7 +41,7 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
     return SkipChainCrf.fit(tokens.graph(), tokens.labels(_table(texts, [spans for _, spans in examples])), _LABELS)
 
 
-def fit_tagger_to_corpus(docs: DataFrame, passages: int = 1500, seed: int = 0) -> SkipChainCrf:
+def fit_tagger_to_corpus(docs: DataFrame, passages: int = 2000, seed: int = 0) -> SkipChainCrf:
     """Train the field without annotations, on at most so many passages of up to 400 characters from ``docs``."""
     chance = random.Random(seed)
     sample = sample_passages(docs, passages, _PASSAGE_CHARS).select(F.col("text").cast("binary")).collect()
@@ -158,8 +158,9 @@ class _Tokens:
 
     def graph(self) -> Graph:
         """The nodes' features, the chain edges and the skip edges."""
-        later = np.flatnonzero(self.continues)
-        return Graph(self._features(), ((later - 1, later), self._skip_edges()))
+        later, skips = np.flatnonzero(self.continues), self._skip_edges()
+        is_repeat = np.bincount(skips[1], minlength=len(self.starts))
+        return Graph(self._features(is_repeat.astype(np.uint64)), ((later - 1, later), skips))
 
     def _count(self, values: bytes) -> np.ndarray:
         found = np.flatnonzero(self._texts.among(values) & self._words.inside)
@@ -170,7 +171,7 @@ class _Tokens:
         spare_bits = (64 - 8 * np.clip(ends - starts, 1, 8)).astype(np.uint64)
         return self._octets[starts] << spare_bits >> spare_bits
 
-    def _features(self) -> np.ndarray:
+    def _features(self, is_repeat: np.ndarray) -> np.ndarray:
         words, nodes = self._words, self._nodes
         place = nodes - words.bounds[words.owners[nodes]]
 
@@ -184,20 +185,21 @@ class _Tokens:
         kind = np.select(kinds, range(1, len(kinds) + 1)).astype(np.uint64)
         evidence, before = self.evidence.astype(np.uint64), word(1)
         templates = [
-            (kind,),
+            # This lets the first mention alone bear the odds against an entity being personal.
+            (kind, is_repeat, self.continues),
             (kind, evidence),
-            (kind, np.minimum(length, 24).astype(np.uint64), evidence),
+            (kind, is_repeat, np.minimum(length, 24).astype(np.uint64) * (kind > 0)),
             (kind, gap),
             (word(0),),
             (kind, before),
             (kind, before, gap),
             (kind, before, word(2)),
         ]
-        slots = np.zeros((len(templates), len(nodes)), np.uint64)
+        names = np.zeros((len(templates), len(nodes)), np.uint64)
         for number, parts in enumerate(templates):
             for part in (number + 1, *parts):
-                slots[number] = combine(slots[number], part)
-        return (slots % FEATURE_SLOTS).astype(np.int64)
+                names[number] = combine(names[number], part)
+        return names
 
     def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Link each token to the next similar one in its document, so that n mentions need n - 1 edges.
@@ -210,5 +212,5 @@ class _Tokens:
         keys = pc.replace_substring_regex(keys, "^[0-9]+([0-9]{7})$", r"\1")
         mentions = self._words.owners[self._nodes] << 32 | keys.dictionary_encode().indices.to_numpy()
         order = np.argsort(mentions, kind="stable")
-        same = np.flatnonzero(np.diff(mentions[order]) == 0)
+        same = np.flatnonzero((np.diff(mentions[order]) == 0) & (np.diff(self._nodes[order]) > 1))
         return order[same], order[same + 1]

@@ -62,19 +62,28 @@ def _moved(spans: list[Span], start: int, end: int, new_start: int) -> list[Span
 
 def _mentions(chance: random.Random) -> list[tuple[str, str, str, str]]:
     """The text before, in and after each mention of one entity, and its kind, which is empty for a look-alike."""
-    kind, is_personal = chance.choice(["name", *_CUES]), chance.random() < 0.5
+    kind, is_personal = chance.choice(["name", *_CUES]), chance.random() < 0.4
     value, *variants = _spellings(kind, chance)
     before, after = chance.choice((_CUES if is_personal else _DECOY_CUES)[kind].split("|")).split("{}")
     if kind == "phone" and is_personal and len(value) > 10 and chance.random() < 0.3:
         before, value = "", f"+{chance.randint(1, 99)} {value}"
+    if kind == "name" and not is_personal and chance.random() < 0.2:
+        heading = " ".join(_made_up_word(chance) for _ in range(chance.randint(3, 9)))
+        value = chance.choice([heading, heading.upper()])
     label = kind if is_personal else ""
-    return [(before, value, after, label), *(("", again, "", label) for again in chance.choices(variants, k=chance.randrange(3)))]
+    # Look-alikes recur a little more, so that the tagger never takes frequent mention for a sign of personal data.
+    repeats = chance.choices(variants, k=chance.choice([0, 0, 1, 1, 2, 3 if is_personal else 5]))
+    return [(before, value, after, label), *(("", again, "", label) for again in repeats)]
+
+
+def _made_up_word(chance: random.Random) -> str:
+    return "".join(chance.choices(string.ascii_lowercase + "éü", k=chance.randint(3, 11))).title()
 
 
 def _spellings(kind: str, chance: random.Random) -> list[str]:
     """A made-up value, and then the ways in which a document may repeat it."""
     if kind == "name":
-        parts = ["".join(chance.choices(string.ascii_lowercase + "éü", k=chance.randint(3, 11))).title() for _ in range(2)]
+        parts = [_made_up_word(chance), _made_up_word(chance)]
         full = " ".join(parts[chance.random() < 0.4 :])
         return [full, full, parts[-1], parts[-1], parts[-1].upper()]
     if kind == "secret":
