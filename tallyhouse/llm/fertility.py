@@ -70,9 +70,9 @@ class QualityRules:
     max_repeat_percent: int = 30
     spread: float = 3.0
     """A band reaches so many interquartile ranges to either side..."""
-    least_reach: Mapping[str, float] = field(default_factory=lambda: dict(zip(_MEASURES, (0.3, 0.3, 0.05, 0.05))))
+    least_reach: Mapping[str, float] = field(default_factory=lambda: dict(zip(_MEASURES, (0.25, 0.25, 0.05, 0.04))))
     """...and at least this far, so that a uniform group doesn't reject harmless differences."""
-    short_text: float = 100.0
+    short_text: float = 50.0
     """Measures of short texts are noisy. At so many words the band is twice as wide."""
     small_group: float = 5.0
     """So are the medians of small groups. At so many texts the band is twice as wide."""
