@@ -164,8 +164,9 @@ class _Matcher:
         hit = np.flatnonzero(covered(firsts[whole], ends[whole], len(words)))
         passages = group_bounds(hit - np.arange(len(hit)), words.owners[hit])
         first, last = hit[passages[:-1]], hit[passages[1:] - 1]
-        places = [first, last + 1, texts.code_points(words.starts[first]), texts.code_points(words.ends[last])]
-        hits = pa.StructArray.from_arrays(places, ["first_word", "end_word", "start", "end"])
+        numbers = np.stack([first, last + 1]) - words.bounds[words.owners[first]]
+        code_points = texts.code_points(np.stack([words.starts[first], words.ends[last]]))
+        hits = pa.StructArray.from_arrays([*numbers, *code_points], ["first_word", "end_word", "start", "end"])
         return {
             "n_words": words.counts,
             "new_hits": lists(hits, words.owners[first], len(texts)),

@@ -14,13 +14,18 @@ WITH docs AS MATERIALIZED (
         least(len(words), 13) AS width
     FROM benchmark
 ), item_windows AS (
-    SELECT item_id, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
+    SELECT item_id, width,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM items
     WHERE len(words) > 0
+), doc_words AS (
+    SELECT doc, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM docs
 ), doc_windows AS (
-    SELECT doc, width, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM docs JOIN (SELECT DISTINCT width FROM item_windows) ON len(words) >= width
+    SELECT doc, width, start, string_agg(word, ' ') OVER (
+        PARTITION BY doc, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    ) AS passage
+    FROM doc_words JOIN (SELECT DISTINCT width FROM item_windows) ON n_words >= width
 ), hit_words AS (
     SELECT doc, item_id, unnest(range(start, start + width)) AS word
     FROM doc_windows JOIN item_windows USING (width, passage)
