@@ -83,7 +83,8 @@ def fingerprint_links(distinct: DataFrame, radius: int, bucket_limit: int = 4096
     def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for fingerprints, bounds in _whole_buckets(batches):
             least = _least_connected(len(fingerprints), close_pairs(fingerprints.view(np.uint64), bounds, radius))
-            linked = least != np.arange(len(least))
+            # Two crowded buckets can divide into the same finer one, which then lists a fingerprint twice.
+            linked = fingerprints[least] != fingerprints
             yield {"low": fingerprints[least[linked]], "high": fingerprints[linked]}
 
     members = _bounded_buckets(distinct, radius, bucket_limit).select(*_BUCKET, "fingerprint")
