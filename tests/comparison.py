@@ -3,15 +3,13 @@
 import contextlib
 import io
 import math
-import os
 from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import plain_sql
-from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.tables import table_path
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -19,11 +17,9 @@ SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each table of an input folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = table_path(folder, table)
-        if os.path.exists(path):
-            pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+    for path in Path(folder).glob("*.parquet"):
+        pattern = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
