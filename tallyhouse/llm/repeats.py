@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import Columns, map_batches, text_slices
-from tallyhouse.llm.texts import Texts, group_bounds, pack, unpack
+from tallyhouse.llm.texts import Texts, combine, group_bounds, pack, ranges, unpack
 
-PLACE = np.dtype([("name", "<u8"), ("check", "<u4"), ("count", "<i4"), ("doc", "<i8"), ("tag", "<i8"), ("start", ">i4")])
-"""``count`` positions from ``start`` in the document ``doc`` and ``tag``, under the name ``name`` and ``check``.
+PLACE = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("tag", "i8"), ("start", "i4"), ("count", "i4")])
+"""``count`` positions from ``start`` in the document ``doc`` and ``tag``, under the name ``name`` and ``check``."""
 
-The bytes that neighbours in a block have in common lie side by side, where shuffle compression finds them.
-"""
-
-SPAN = np.dtype([("start", "<i4"), ("count", "<i4")])
+SPAN = np.dtype([("start", "i4"), ("count", "i4")])
 
 _PLACES_AT_ONCE = 1 << 20
 
@@ -43,12 +40,13 @@ def repeated_places(
         for named, unnamed in _gathered(places_of(rows, texts) for rows, texts in text_slices(batches)):
             earliest, repeated = _resolve(named, with_earliest)
             settled = _merged(np.concatenate([repeated, unnamed], dtype=PLACE))
-            yield _blocks(earliest, (earliest["name"] % buckets).astype(np.int32), settled=False)
-            yield _blocks(settled, (settled["tag"] % buckets).astype(np.int32), settled=True)
+            yield _blocks(earliest, earliest["name"] % buckets, settled=False)
+            documents = combine(settled["doc"].astype(np.uint64), settled["tag"].astype(np.uint64))
+            yield _blocks(settled, documents % buckets, settled=True)
 
     def compare_places(blocks: pa.Table) -> pa.Table:
-        places, bounds = unpack(blocks["places"].combine_chunks(), PLACE)
-        settled = np.repeat(blocks["settled"].to_numpy(), np.diff(bounds))
+        places, sizes = _places_in(blocks["places"].combine_chunks())
+        settled = np.repeat(blocks["settled"].to_numpy(), sizes)
         found = _merged(np.concatenate([_resolve(places[~settled], with_earliest)[1], places[settled]], dtype=PLACE))
         bounds = group_bounds(found["doc"], found["tag"])
         spans = pack(found[list(SPAN.names)].astype(SPAN), bounds).cast(pa.binary())
@@ -105,10 +103,34 @@ def _merged(places: np.ndarray) -> np.ndarray:
 
 def _blocks(places: np.ndarray, buckets: np.ndarray, settled: bool) -> Columns:
     """One row per bucket, with its places in the order of their documents."""
-    order = np.argsort(buckets.astype(np.int64) << 32 | places["tag"] & 0xFFFFFFFF)
+    order = np.argsort(buckets.astype(np.int64) << 32 | places["doc"] & 0xFFFFFFFF)
     bounds = group_bounds(buckets[order])
+    by_place, by_plane = places.take(order).view(np.uint8), np.empty(places.nbytes, np.uint8)
+    for byte, positions in enumerate(_plane_positions(bounds)):
+        by_plane[positions] = by_place[byte :: PLACE.itemsize]
     return {
         "bucket": buckets[order[bounds[:-1]]],
         "settled": np.full(len(bounds) - 1, settled),
-        "places": pack(places.take(order), bounds),
+        "places": pack(by_plane, bounds * PLACE.itemsize),
     }
+
+
+def _places_in(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places that :func:`_blocks` packed, and how many each block has."""
+    by_plane, bounds = unpack(blocks, np.uint8)
+    by_place = np.empty_like(by_plane)
+    for byte, positions in enumerate(_plane_positions(bounds // PLACE.itemsize)):
+        by_place[byte :: PLACE.itemsize] = by_plane[positions]
+    return by_place.view(PLACE), np.diff(bounds) // PLACE.itemsize
+
+
+def _plane_positions(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each byte of every place lies in blocks that hold all first bytes, then all second bytes, and so on.
+
+    Most of these planes are constant, so the shuffle's compression all but removes them.
+    """
+    sizes = np.diff(bounds)
+    positions, stride = ranges(bounds[:-1] * PLACE.itemsize, sizes), np.repeat(sizes, sizes)
+    for _ in range(PLACE.itemsize):
+        yield positions
+        positions = positions + stride

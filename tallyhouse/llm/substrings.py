@@ -44,13 +44,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shorte
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("doc"),
-        F.xxhash64("doc_id", "text").alias("tag"),
-        "doc_id",
-        "text",
-    )
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows"))
+    text_bytes, has_shared_ids = sizes.agg(F.zeroifnull(F.sum("bytes")), F.max("rows") > 1).first()
+    # Every shuffled place names its document, so the hash that tells texts apart is left out if the ids already do.
+    tag = F.when(F.lit(bool(has_shared_ids)) | F.col("doc_id").isNull(), F.xxhash64("doc_id", "text")).otherwise(0)
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
+    keyed = docs.select(doc.alias("doc"), tag.alias("tag"), "doc_id", "text")
     # Buckets land on tasks by hash. Several small ones per task even out better than one each.
     buckets = max(2 * shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
 
@@ -60,14 +59,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shorte
     def cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_cut(rows, texts, window) for rows, texts in text_slices(batches))
 
-    anchors = functools.partial(_anchor_places, window=window, shortest=shortest_anchor)
+    # Anchors that share a shortened name by chance only cost a needless verification.
+    name_bits = min(text_bytes.bit_length() + 2, 64)
+    anchors = functools.partial(_anchor_places, window=window, shortest=shortest_anchor, name_bits=name_bits)
     suspects = repeated_places(keyed, anchors, buckets, with_earliest=True)
     windows = functools.partial(_window_places, window=window)
     repeats = repeated_places(with_spans(suspects, "inner"), windows, buckets, with_earliest=False)
     return map_batches(with_spans(repeats, "left"), cut_repeats, "doc_id long, n_words long, n_removed long, text string")
 
 
-def _anchor_places(rows: pa.RecordBatch, texts: Texts, window: int, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_places(
+    rows: pa.RecordBatch, texts: Texts, window: int, shortest: int, name_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The stretches of windows that share an anchor, named after it, and the stretches that have none."""
     words = texts.words()
     starts = words.window_starts(window)
@@ -77,7 +80,7 @@ def _anchor_places(rows: pa.RecordBatch, texts: Texts, window: int, shortest: in
     bounds = group_bounds(anchors[starts], words.owners[starts])
     firsts = starts[bounds[:-1]]
     places, anchored = _places(rows, words, firsts, np.diff(bounds)), anchors[firsts] >= 0
-    places["name"][anchored] = names[anchors[firsts[anchored]]]
+    places["name"][anchored] = names[anchors[firsts[anchored]]] >> 64 - name_bits
     return places[anchored], places[~anchored]
 
 
