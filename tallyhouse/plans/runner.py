@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import check_table, publish, read_table, table_path
+from tallyhouse.sources.tables import check_table, publish, read_table
 
 Parameters = Mapping[str, Mapping[str, Any]]
 """Arguments by report name, such as ``{"cohort_retention": {"year": 2013}}``."""
@@ -62,8 +62,8 @@ class ReportRun:
         for report in reports:
             for table, columns in report.inputs.items():
                 needed.setdefault(table, set()).update(columns)
-        run_concurrently(spark, lambda table: check_table(spark, folder, table, needed[table]), needed)
-        self._claim_output(sorted(needed))
+        checked = run_concurrently(spark, lambda table: check_table(spark, folder, table, needed[table]), needed)
+        self._claim_output(dict(zip(needed, checked)))
 
     def finish(self, read: Reader | None = None) -> DataFrame:
         """Store the results that are still missing. Returns each ``analysis`` with the ``row_cnt`` of its table."""
@@ -80,11 +80,9 @@ class ReportRun:
 
         return reduce(DataFrame.union, run_concurrently(self.spark, stored_count, self.reports))
 
-    def _claim_output(self, tables: Sequence[str]) -> None:
+    def _claim_output(self, fingerprints: Mapping[str, str]) -> None:
         """Record what the run is, so that a restart can't mix results of different inputs or parameters."""
-        paths = [table_path(self.folder, table) for table in tables]
-        sizes = {path: files.size_in_bytes(self.spark, path) for path in paths}
-        run = {"input_bytes": sizes, "reports": self.arguments}
+        run = {"inputs": fingerprints, "reports": self.arguments}
         record = f"{self.output}/_run.json"
         if not files.exists(self.spark, record):
             files.write_json(self.spark, record, run)

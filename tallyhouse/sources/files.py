@@ -3,51 +3,74 @@
 Nothing here deletes or overwrites: new content is written under a fresh name and then renamed into place.
 """
 
+import hashlib
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
-def _resolve(spark: SparkSession, path: str):
+class DataFile(NamedTuple):
+    """What tells one version of a file from another."""
+
+    path: str
+    length: int
+    modified_ms: int
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme and authority that Spark would assume for it."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at this path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a file and not a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total length of the files at or below a path."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The files at or below a path that Spark would read, in order. None of them is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    described = listed.select("path", "length", F.unix_millis("modificationTime"))
+    return sorted(DataFile(*row) for row in described.coalesce(spark.sparkContext.defaultParallelism).collect())
+
+
+def fingerprint(document: Any) -> str:
+    """A short name for anything that JSON can hold, such as a list of data files."""
+    return hashlib.sha256(json.dumps(document).encode()).hexdigest()[:32]
+
+
+def literal_pattern(path: str) -> str:
+    """A path that Spark's readers take as it is, and not as a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
 
 
 @contextmanager
@@ -63,16 +86,16 @@ def creating(spark: SparkSession, path: str) -> Iterator[str]:
 
 def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
     """Rename a finished file or folder to its final name, which must be free."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     if system.exists(target):
         raise FileExistsError(f"{path} already exists")
-    if not system.rename(_resolve(spark, staged)[1], target):
+    if not system.rename(resolve(spark, staged)[1], target):
         raise OSError(f"could not rename {staged} to {path}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 
@@ -80,7 +103,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, so that readers see all of it or none."""
     with creating(spark, path) as staged:
-        system, location = _resolve(spark, staged)
+        system, location = resolve(spark, staged)
         with closing(system.create(location, False)) as stream:
             stream.write(content)
 

@@ -1,8 +1,14 @@
 """Parquet tables. An input folder holds each table as a file or folder called ``<table>.parquet``."""
 
+import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
@@ -40,24 +46,58 @@ def read_folders(spark: SparkSession, schema: StructType | str, folders: Sequenc
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
-def check_table(spark: SparkSession, folder: str, table: str, columns: Iterable[str] | None = None) -> None:
-    """Raise :class:`SchemaError` unless the stored files hold these columns with their declared types.
+def read_table_files(spark: SparkSession, folder: str, table: str, chosen: Sequence[files.DataFile]) -> DataFrame:
+    """Read some of a table's files under its declared schema, with the columns that its folder names hold."""
+    path = table_path(folder, table)
+    options = {} if files.is_file(spark, path) else {"basePath": path}
+    return read_folders(spark, schema_of(table), [files.literal_pattern(file.path) for file in chosen], **options)
+
+
+def check_table(spark: SparkSession, folder: str, table: str, columns: Iterable[str] | None = None) -> str:
+    """Raise :class:`SchemaError` unless every stored file holds these columns with their declared types.
 
-    A declared schema alone would read a missing column as nulls. Only file footers are opened.
+    A declared schema alone would read a missing column as nulls. Only file footers are opened. Returns a fingerprint
+    of the paths, lengths and modification times of the files that passed.
     """
     path = table_path(folder, table)
     if not files.exists(spark, path):
         raise SchemaError(f"{table}: nothing at {path}")
-    stored = dict(leaves(spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path).schema))
-    in_folder_names = partition_columns(spark, path)
-    problems = []
-    for name, kind in leaves(schema_of(table, columns)):
-        if name in stored and stored[name] != kind:
-            problems.append(f"{name} is {stored[name].simpleString()}, not {kind.simpleString()}")
-        elif name not in stored and name not in in_folder_names:
-            problems.append(f"{name} is missing")
-    if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+    present, in_folder_names, faults = files.data_files(spark, path), partition_columns(spark, path), []
+    if not present:
+        raise SchemaError(f"{table}: no data files at {path}")
+    needed = list(leaves(schema_of(table, columns)))
+    for example, count in _layouts(spark, [file.path for file in present]):
+        stored, problems = dict(leaves(spark.read.parquet(files.literal_pattern(example)).schema)), []
+        for name, kind in needed:
+            if name in stored and stored[name] != kind:
+                problems.append(f"{name} is {stored[name].simpleString()}, not {kind.simpleString()}")
+            elif name not in stored and name not in in_folder_names:
+                problems.append(f"{name} is missing")
+        if problems:
+            faults.append(f"{'; '.join(problems)} in {example}" + f" and {count - 1} more like it" * (count > 1))
+    if faults:
+        raise SchemaError(f"{table}: {'. '.join(faults)}")
+    return files.fingerprint(present)
+
+
+def _layouts(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:
+    """For each distinct schema among these files, one that has it and how many do. Executors read the footers."""
+
+    # A closure is shipped with the job, so the executors don't need this package installed.
+    def layout(path: str) -> str:
+        try:
+            system, inner_path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+            footer = pq.read_metadata(inner_path, filesystem=system)
+        except (OSError, pa.ArrowException):
+            # A file that PyArrow can't open is a layout of its own, so Spark's reader gets to see it.
+            return path
+        return repr([footer.schema.column(number) for number in range(footer.num_columns)])
+
+    if len(paths) == 1:
+        return [(paths[0], 1)]
+    layouts = F.arrow_udf(lambda names: pa.array(map(layout, names.to_pylist()), pa.string()), "string")
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    return sorted(row[1:] for row in listed.groupBy(layouts("path")).agg(F.min("path"), F.count("*")).collect())
 
 
 def partition_columns(spark: SparkSession, path: str) -> set[str]:

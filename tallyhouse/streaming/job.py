@@ -85,9 +85,9 @@ def _feed_of(store: Store, folder: str, table: str, columns: Sequence[str], batc
     spark, path = store.spark, table_path(folder, table)
     if files.is_file(spark, path):
         copies = f"{store.path}/_feeds/{table}"
-        copy = f"{copies}/{files.size_in_bytes(spark, path)}-bytes"
+        copy = f"{copies}/version-{files.fingerprint([file[1:] for file in files.data_files(spark, path)])}"
         if not files.exists(spark, copy):
-            if any(name.endswith("-bytes") for name in files.list_names(spark, copies)):
+            if any(name.startswith("version-") for name in files.list_names(spark, copies)):
                 raise FileExistsError(f"{store.path} holds an earlier {path}; to add rows, deliver files to a folder")
             rows = read_table(spark, folder, table, columns)
             with files.creating(spark, copy) as staged:

@@ -1,14 +1,16 @@
 """The restartable report runs and the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans import queries
-from tallyhouse.plans.runner import RunMismatchError
+from tallyhouse.plans.runner import ReportRun, RunMismatchError
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import SchemaError, read_table
+from tests.builders import deliver, to_arrow, write_folder
 from tests.comparison import assert_matches_sql, assert_rows
 
 RUNS = [queries.sales_report_run, queries.web_report_run, queries.epidemic_report_run]
@@ -74,6 +76,34 @@ def test_a_mistyped_nested_column_fails_before_any_write(spark, rough_folder, tm
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("run", "table", "column"),
+    list(zip(RUNS, ["order_detail", "sessions", "cases"], ["linetotal", "totals", "new_cases"])),
+)
+def test_one_file_without_a_needed_column_fails_before_any_write(spark, rough, tmp_path, run, table, column):
+    folder = write_folder(tmp_path, **{name: rows for name, rows in rough.items() if name != table})
+    for half in (0, 1):
+        deliver(tmp_path, table, rough[table][half::2])
+    lacking = to_arrow(table, rough[table][:1]).drop_columns(column)
+    pq.write_table(lacking, tmp_path / f"{table}.parquet/lacking.parquet")
+    with pytest.raises(SchemaError, match=rf"{column}\S* is missing in \S+/lacking.parquet$"):
+        run(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_changed_input_of_the_same_size_is_refused(spark, rough, tmp_path):
+    def start_run(new_cases):
+        folder = write_folder(tmp_path, cases=[rough["cases"][0] | {"new_cases": new_cases}])
+        sizes.add((tmp_path / "cases.parquet").stat().st_size)
+        return ReportRun(spark, queries.EPIDEMIC_REPORTS[:1], folder, str(tmp_path / "out"), {})
+
+    sizes = set()
+    start_run(5).finish()
+    with pytest.raises(RunMismatchError):
+        start_run(7)
+    assert len(sizes) == 1
+
+
 def test_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
