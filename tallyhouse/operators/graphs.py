@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import splittable_join, with_group_size
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import Steps, materialize, scratch_folder
 
 
 def hops_from(members: DataFrame, origin: object) -> DataFrame:
@@ -35,8 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014). The number of links never
     grows, and a chain needs about log2 of its length in steps.
     """
+    steps = Steps()
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = steps.store(_small_star(steps.store(_large_star(links))))
     roots = links.select("low", "low").distinct()
     return links.select("high", "low").union(roots).toDF("node", "component")
 
@@ -89,13 +90,13 @@ def shared_group_pagerank(
             "direction": F.lit(0.0),
         }
     )
-    previous_norm = float("inf")
+    steps, previous_norm = Steps(), float("inf")
     for _ in range(max_steps):
         norm, worst = state.agg(F.sum(residual * residual / strength), F.max(F.abs(residual))).first()
         if worst <= tolerance * restart:
             return state.select("item", "strength", (F.col("flow") * strength).alias("score"))
         state = state.withColumn("direction", residual / strength + norm / previous_norm * direction)
-        state = materialize(_with_response(state, members, damping))
+        state = steps.store(_with_response(state, members, damping))
         length = norm / state.agg(F.sum(direction * F.col("response"))).first()[0]
         state = state.withColumns(
             {"flow": F.col("flow") + length * direction, "residual": residual - length * F.col("response")}

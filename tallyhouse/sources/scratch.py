@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +23,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and cuts the lineage. As Parquet it also has a known size, which Spark checks
     before it broadcasts the rows.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    return _write(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Steps:
+    """The successive states of one loop, of which only the latest takes up space."""
+
+    def __init__(self):
+        self._latest = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and then remove the state that this object stored before."""
+        path = scratch_folder(rows.sparkSession, "step")
+        stored = _write(rows, path)
+        if self._latest:
+            system, superseded = files.resolve(rows.sparkSession, self._latest)
+            system.delete(superseded, True)
+        self._latest = path
+        return stored
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,9 +3,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources import scratch
 from tallyhouse.sources.schemas import SCHEMAS
 from tests.builders import write_folder
 from tests.rough_data import rough_tables
@@ -47,6 +49,26 @@ def like_a_cluster(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def scratch_rows(spark, monkeypatch):
+    """Counts the rows of the intermediate tables that a function stores, including those that it removes again."""
+
+    def count(job):
+        write, sizes = scratch._write, []
+
+        def measured(rows, path):
+            stored = write(rows, path)
+            sizes.extend(pq.read_metadata(file).num_rows for file in Path(path).glob("*.parquet"))
+            return stored
+
+        with monkeypatch.context() as patch:
+            patch.setattr(scratch, "_write", measured)
+            job()
+        return sum(sizes)
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
