@@ -1,21 +1,21 @@
 """Purchase orders over time. The higher revision number is the newer state, whatever the timestamps say."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_apart, month_start
 from tallyhouse.functions.numbers import as_double
 from tallyhouse.operators.calendar import every_month
 from tallyhouse.operators.running import following, with_running
-from tallyhouse.sales.statuses import PENDING
-from tallyhouse.sources.store import Store, StoredTable, id_bucket
+from tallyhouse.sales.statuses import COMPLETE, PENDING, REJECTED
+from tallyhouse.sources.store import Store, StoredTable, id_range
 
 HISTORY = StoredTable(
     name="purchase_order_history",
     schema="purchaseorderid bigint, revisionnumber bigint, vendorid bigint, status bigint, totaldue decimal(18,4),"
     " valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
     key=("purchaseorderid", "revisionnumber"),
-    partition_by=id_bucket("purchaseorderid"),
+    partition_by=id_range("purchaseorderid"),
 )
 
 
@@ -84,3 +84,46 @@ def pending_backlog_by_month(purchase_order: DataFrame) -> DataFrame:
             days_apart(F.last_day("month"), "opened").alias("oldest_days"),
         )
     )
+
+
+def vendor_lead_times(purchase_order: DataFrame) -> DataFrame:
+    """Each vendor's orders by their latest status, and the median and 90th percentile of the days to complete one.
+
+    An order is timed from when it was first pending until it was next complete, if that is still its status. The
+    percentiles are exact lead times, read off a histogram of days, so a vendor's orders never meet in one task.
+    """
+    status, changed = F.col("status"), F.col("modifieddate")
+    orders = purchase_order.groupBy("purchaseorderid").agg(
+        *(F.max_by(name, "revisionnumber").alias(name) for name in ("vendorid", "status")),
+        F.min(F.when(status == PENDING, changed)).alias("opened"),
+    )
+    # A day's last completion tells whether any of that day's came after the opening, so the calendar bounds the list.
+    completions = purchase_order.where(status == COMPLETE).groupBy("purchaseorderid", F.to_date(changed))
+    completions = completions.agg(F.max(changed).alias("moment")).groupBy("purchaseorderid")
+    completions = completions.agg(F.collect_list("moment").alias("moments"))
+    completed = F.array_min(F.filter("moments", lambda moment: moment >= F.col("opened")))
+    histogram = (
+        orders.join(completions, "purchaseorderid", "left")
+        .groupBy("vendorid", "status", F.when(status == COMPLETE, days_apart(completed, "opened")).alias("days"))
+        .count()
+    )
+
+    def orders_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("no_slower") >= percent * F.col("timed"), F.col("days")))
+
+    vendor, timed = Window.partitionBy("vendorid"), orders_with(F.col("days").isNotNull())
+    return (
+        histogram.withColumns({"no_slower": timed.over(vendor.orderBy("days")), "timed": timed.over(vendor)})
+        .groupBy("vendorid")
+        .agg(
+            F.sum("count").alias("order_cnt"),
+            orders_with(status == COMPLETE).alias("completed_cnt"),
+            orders_with(status == REJECTED).alias("rejected_cnt"),
+            timed.alias("timed_cnt"),
+            percentile(50).alias("median_days"),
+            percentile(90).alias("p90_days"),
+        )
+    )

@@ -5,3 +5,9 @@ SHIPPED = 5
 
 PENDING = 1
 """``purchase_order.status`` of an order that awaits approval."""
+
+REJECTED = 3
+"""``purchase_order.status`` of an order that was turned down."""
+
+COMPLETE = 4
+"""``purchase_order.status`` of an order that has been fulfilled."""

@@ -29,12 +29,12 @@ MAX_FOLDERS_PER_PARTITION = 32
 """A partition that has been appended to more often than this is compacted."""
 
 
-def id_bucket(column: str, run_length: int = 2**16, buckets: int = 256) -> str:
-    """A ``partition_by`` that keeps runs of consecutive ids together, so a batch of recent ids touches few buckets.
+def id_range(column: str, length: int = 2**16) -> str:
+    """A ``partition_by`` for ids that are issued in sequence: new ids open new partitions, and old ones stop growing.
 
-    It works best when ``run_length`` is at least the number of new ids in a usual batch.
+    It works best when ``length`` is at least the number of new ids in a usual batch.
     """
-    return f"pmod({column} DIV {run_length}, {buckets})"
+    return f"{column} DIV {length}"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class StoredTable:
     key: tuple[str, ...]
     """The columns that identify a row. All versions of a row must fall in the same partition."""
     partition_by: str
-    """A SQL expression giving a non-null date or integer with few values, such as a month or a bucket."""
+    """A SQL expression giving a short, non-null name with few values, such as a month or a range of ids."""
 
     @property
     def partition(self) -> Column:

@@ -1,52 +1,48 @@
 """Running vaccination totals kept right as daily reports arrive late or revised."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.epidemic.series import by_day, current_days
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import add_known
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.streaming.job import StreamJob
 
-VACCINATION_TOTALS = StoredTable(
-    name="vaccination_totals",
-    schema="location string, date date, new_vaccinations bigint, reportedat timestamp_ntz, people_vac bigint",
-    key=("location", "date"),
-    partition_by="trunc(date, 'month')",
-)
-
-
-def merge_vaccinations(store: Store, reports: DataFrame) -> None:
-    """Merge reports and redo their locations' totals from the earliest month among them. Earlier months stay."""
-    months = VACCINATION_TOTALS.partitions_of(reports)
-    if not months:
-        return
-    since = min(map(date.fromisoformat, months))
-    stored_months = store.partitions(VACCINATION_TOTALS)
-    settled = [month for month in stored_months if date.fromisoformat(month) < since]
-    reopened = {*months, *stored_months}.difference(settled)
-
-    locations = reports.select("location").distinct()
-    opening = (
-        store.read(VACCINATION_TOTALS, settled)
-        .join(locations, "location", "left_semi")
-        .groupBy("location")
-        .agg(F.sum("new_vaccinations").alias("opening"))
-    )
-    stored = store.read(VACCINATION_TOTALS, reopened)
-    redone = (
-        current_days(stored.join(locations, "location", "left_semi").drop("people_vac").unionByName(reports))
-        .join(opening, "location", "left")
-        .withColumn("people_vac", add_known(F.col("opening"), F.sum("new_vaccinations").over(by_day())))
-        .drop("opening")
+LOCATION_BUCKETS = 16
+
+
+def vaccination_totals_job(buckets: int = LOCATION_BUCKETS) -> StreamJob:
+    """Each location's current daily reports with their running total, stored by bucket of locations and month.
+
+    A report rewrites only its own bucket, from its month on. Earlier months are not even read, since a small table
+    holds their sums. Many locations call for more ``buckets``, whose number is fixed once a store exists.
+    """
+    bucket = f"pmod(hash(location), {buckets})"
+    days = StoredTable(
+        name="vaccination_totals",
+        schema="location string, date date, new_vaccinations bigint, reportedat timestamp_ntz, people_vac bigint",
+        key=("location", "date"),
+        partition_by=f"concat({bucket}, '_', trunc(date, 'month'))",
     )
-    store.replace(VACCINATION_TOTALS, reopened, stored.join(locations, "location", "left_anti").unionByName(redone))
+    months = StoredTable("monthly_doses", "location string, date date, doses bigint", days.key, partition_by=bucket)
+
+    def merge(store: Store, reports: DataFrame) -> None:
+        touched = days.partitions_of(reports)
+        since = dict(name.split("_") for name in reversed(touched))
+        places = (name.split("_") for name in {*touched, *store.partitions(days)})
+        reopened = [f"{own}_{month}" for own, month in places if own in since and month >= since[own]]
+
+        settled = store.read(months, since).where(~days.partition.isin(reopened))
+        opening = settled.groupBy("location").agg(F.sum("doses").alias("opening"))
+        redone = current_days(store.read(days, reopened).drop("people_vac").unionByName(reports))
+        total = add_known(F.col("opening"), F.sum("new_vaccinations").over(by_day()))
+        store.replace(days, reopened, redone.join(opening, "location", "left").withColumn("people_vac", total))
+        monthly = redone.groupBy("location", month_start("date")).agg(F.sum("new_vaccinations"))
+        store.replace(months, since, settled.union(monthly))
+
+    inputs = {"vaccinations": ["location", "date", "new_vaccinations", "reportedat"]}
+    return StreamJob(inputs, merge, result=lambda store: store.read(days).drop("reportedat"))
 
 
-VACCINATION_TOTALS_JOB = StreamJob(
-    inputs={"vaccinations": ["location", "date", "new_vaccinations", "reportedat"]},
-    merge=merge_vaccinations,
-    result=lambda store: store.read(VACCINATION_TOTALS).drop("reportedat"),
-)
+VACCINATION_TOTALS_JOB = vaccination_totals_job()

@@ -40,6 +40,8 @@ def stream_pending_purchases(spark: SparkSession, folder: str, output: str | Non
     return sales.PENDING_PURCHASES_JOB.catch_up(spark, folder, output, **options)
 
 
-def stream_vaccination_totals(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+def stream_vaccination_totals(
+    spark: SparkSession, folder: str, output: str | None = None, buckets: int = epidemic.LOCATION_BUCKETS, **options
+) -> DataFrame:
     """Running vaccination totals per location, corrected for late and revised days."""
-    return epidemic.VACCINATION_TOTALS_JOB.catch_up(spark, folder, output, **options)
+    return epidemic.vaccination_totals_job(buckets).catch_up(spark, folder, output, **options)

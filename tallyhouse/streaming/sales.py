@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.merges import add_totals, cached, unseen
 from tallyhouse.operators.versions import latest_version
 from tallyhouse.sales.lines import discount_amount, with_subcategory
 from tallyhouse.sales.statuses import PENDING
-from tallyhouse.sources.store import Store, StoredTable, id_bucket
+from tallyhouse.sources.store import Store, StoredTable, id_range
 from tallyhouse.streaming.job import StreamJob
 
 DAILY_SALES = StoredTable(
@@ -26,7 +26,7 @@ HEADERS = StoredTable(
     name="headers",
     schema="salesorderid bigint, customerid bigint, territoryid bigint, status bigint",
     key=("salesorderid",),
-    partition_by=id_bucket("salesorderid"),
+    partition_by=id_range("salesorderid"),
 )
 
 WAITING_LINES = StoredTable(
@@ -48,14 +48,14 @@ REVISIONS = StoredTable(
     name="revisions",
     schema="purchaseorderid bigint, revisionnumber bigint, vendorid bigint, status bigint, totaldue decimal(18,4)",
     key=("purchaseorderid", "revisionnumber"),
-    partition_by=id_bucket("purchaseorderid"),
+    partition_by=id_range("purchaseorderid"),
 )
 
 VENDOR_BACKLOG = StoredTable(
     name="vendor_backlog",
     schema="vendorid bigint, order_cnt bigint, priced_cnt bigint, value decimal(38,4)",
     key=("vendorid",),
-    partition_by=id_bucket("coalesce(vendorid, 0)"),
+    partition_by=id_range("coalesce(vendorid, 0)"),
 )
 
 
@@ -86,16 +86,24 @@ def lines_and_headers(order_detail: DataFrame, order_header: DataFrame) -> DataF
 
 
 def match_lines(store: Store, arrivals: DataFrame) -> None:
-    """Match new and waiting lines to all headers known so far. Lines without one wait, for as long as it takes."""
-    buckets = HEADERS.partitions_of(arrivals)
-    headers = arrivals.where("is_header").select(_HEADER_COLUMNS)
-    store.append(HEADERS, unseen(headers, store.read(HEADERS, buckets), HEADERS.key))
+    """Match new and waiting lines to their headers. Lines without one wait, for as long as it takes.
+
+    Only an order that occurs in the batch can get a new match, so no other stored header or match is shuffled.
+    """
+    ranges, orders = HEADERS.partitions_of(arrivals), arrivals.select("salesorderid").distinct()
+    # As literals, these bounds let Parquet statistics skip most of a range.
+    near = F.col("salesorderid").between(*arrivals.agg(F.min("salesorderid"), F.max("salesorderid")).first())
 
-    lines = arrivals.where(~F.col("is_header")).select(_LINE_COLUMNS).union(store.read(WAITING_LINES, buckets))
-    known = store.read(HEADERS, buckets).withColumn("found", F.lit(True))
-    with cached(salted_join(lines, known, "salesorderid", "left")) as tried:
-        store.append(MATCHED_LINES, unseen(tried.where("found"), store.read(MATCHED_LINES, buckets), MATCHED_LINES.key))
-        store.replace(WAITING_LINES, buckets, tried.where(F.col("found").isNull()).select(_LINE_COLUMNS).distinct())
+    headers = arrivals.where("is_header").select(_HEADER_COLUMNS)
+    store.append(HEADERS, unseen(headers, store.read(HEADERS, ranges).where(near), HEADERS.key))
+
+    waiting = store.read(WAITING_LINES, ranges)
+    lines = arrivals.where(~F.col("is_header")).select(_LINE_COLUMNS).union(waiting).distinct()
+    known = store.read(HEADERS, ranges).where(near).join(orders, "salesorderid", "left_semi")
+    with cached(splittable_join(lines, known.withColumn("found", F.lit(True)), "salesorderid", "left")) as tried:
+        matched = store.read(MATCHED_LINES, ranges).where(near)
+        store.append(MATCHED_LINES, unseen(tried.where("found"), matched, MATCHED_LINES.key))
+        store.replace(WAITING_LINES, ranges, tried.where(F.col("found").isNull()))
 
 
 LINE_MATCH_JOB = StreamJob(

@@ -1,6 +1,6 @@
 """Traffic, revenue and visits kept current from a stream of sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import SECONDS_PER_DAY, from_compact
@@ -37,12 +37,16 @@ WINDOW_REVENUE = StoredTable(
     partition_by="trunc(window_start, 'month')",
 )
 
-VISITS = StoredTable(
-    name="visits",
-    schema="fullvisitorid string, start_ms bigint, end_ms bigint, hit_cnt bigint, pageviews bigint",
-    key=("fullvisitorid", "start_ms"),
-    partition_by=f"start_ms DIV {7 * SECONDS_PER_DAY * 1000}",
+VISIT_CHANGES = StoredTable(
+    name="visit_changes",
+    schema="fullvisitorid string, start_ms bigint, end_ms bigint, hit_cnt bigint, pageviews bigint, week bigint,"
+    " sign int",
+    key=("fullvisitorid", "start_ms", "hit_cnt", "week", "sign"),
+    partition_by="week",
 )
+"""Visits that came about (``sign`` 1) or were merged away (-1), under every week that they reach into."""
+
+_VISIT = ["fullvisitorid", "start_ms", "end_ms", "hit_cnt", "pageviews"]
 
 
 def _with_day(sessions: DataFrame) -> DataFrame:
@@ -99,17 +103,43 @@ WINDOW_REVENUE_JOB = StreamJob(
 def merge_visits(store: Store, sessions: DataFrame) -> None:
     """Fold the hits of the sessions not seen before into visits, which end after thirty idle minutes.
 
-    A late hit can extend a stored visit or join two, so the visits within reach are merged again with the hits.
+    A late hit can extend a stored visit or join two. So the batch's hits are reduced to spans, and the stored visits
+    within their reach are merged with them again. Only the weeks of those spans are read, and only the visits that
+    change are written.
     """
-    with cached(_new_sessions(store, _with_day(sessions))) as new:
+    with cached(_new_sessions(store, _with_day(sessions))) as new, cached(_merged(_hits_as_visits(new))) as spans:
         store.append(SEEN_SESSIONS, new)
-        hits = _hits_as_visits(new)
-        with cached(_within_reach(store.read(VISITS), hits)) as reopened:
-            spans = reopened.unionByName(hits)
-            merged = merge_spans(spans, "fullvisitorid", "start_ms", "end_ms", VISIT_GAP_MS, ["hit_cnt", "pageviews"])
-            touched = VISITS.partitions_of(spans)
-            others = store.read(VISITS, touched).join(reopened, list(VISITS.key), "left_anti")
-            store.replace(VISITS, touched, others.unionByName(merged))
+        reach = (
+            spans.withColumn("week", _weeks(VISIT_GAP_MS))
+            .groupBy("fullvisitorid", "week")
+            .agg((F.min("start_ms") - VISIT_GAP_MS).alias("since"), (F.max("end_ms") + VISIT_GAP_MS).alias("until"))
+        )
+        stored = store.read(VISIT_CHANGES, VISIT_CHANGES.partitions_of(reach))
+        near = (F.col("end_ms") >= F.col("since")) & (F.col("start_ms") <= F.col("until"))
+        with cached(_standing(splittable_join(stored, reach, ["fullvisitorid", "week"]).where(near))) as reopened:
+            gained = _merged(reopened.union(spans)).withColumn("sign", F.lit(1))
+            changes = gained.union(reopened.withColumn("sign", F.lit(-1))).groupBy(_VISIT)
+            changes = changes.agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)
+            store.append(VISIT_CHANGES, changes.withColumn("week", _weeks()))
+
+
+def stored_visits(store: Store) -> DataFrame:
+    """Every visit that stands, with its first and last moment, hits and pageviews."""
+    return _standing(store.read(VISIT_CHANGES))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(_VISIT).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0).drop("sign")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, "fullvisitorid", "start_ms", "end_ms", VISIT_GAP_MS, ["hit_cnt", "pageviews"])
+
+
+def _weeks(margin_ms: int = 0) -> Column:
+    """A row for each week that a span, widened by a margin, reaches into."""
+    ends = F.col("start_ms") - margin_ms, F.col("end_ms") + margin_ms
+    return F.explode(F.sequence(*(F.floor(end / (7 * SECONDS_PER_DAY * 1000)) for end in ends)))
 
 
 def _hits_as_visits(sessions: DataFrame) -> DataFrame:
@@ -127,19 +157,8 @@ def _hits_as_visits(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(visits: DataFrame, hits: DataFrame) -> DataFrame:
-    reach = hits.groupBy("fullvisitorid").agg(
-        (F.min("start_ms") - VISIT_GAP_MS).alias("since"), (F.max("end_ms") + VISIT_GAP_MS).alias("until")
-    )
-    # As a literal, this bound lets Parquet statistics skip the visits that ended long ago.
-    (earliest,) = hits.agg(F.min("start_ms") - VISIT_GAP_MS).first()
-    recent = visits.where(F.col("end_ms") >= F.lit(earliest))
-    near = (F.col("end_ms") >= F.col("since")) & (F.col("start_ms") <= F.col("until"))
-    return splittable_join(recent, reach, "fullvisitorid").where(near).select(visits.columns)
-
-
 VISITS_JOB = StreamJob(
     inputs={"sessions": [*SESSION_KEY, "date", HIT_TIME, HIT_TYPE]},
     merge=merge_visits,
-    result=lambda store: store.read(VISITS),
+    result=stored_visits,
 )
