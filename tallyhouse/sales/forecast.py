@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight, month_number
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.sales.lines import with_subcategory
+from tallyhouse.sales.lines import subcategory_sums
 from tallyhouse.sources.scratch import materialize
 
 # Past units at which a subcategory's own seasons count as much as the company's.
@@ -23,13 +23,10 @@ def demand_forecast(order_detail: DataFrame, product: DataFrame, subcategory: Da
     and keeps its average share; a large one follows its own seasons and trend.
     """
     lines = order_detail.where(F.col("modifieddate") < midnight(f"{year + 1}-01-01"))
-    sold = materialize(
-        with_subcategory(lines, product, subcategory)
-        .where(F.col("productsubcategoryid").isNotNull())
-        .withColumns({"years_on": F.year("modifieddate") - year, "month": month_number("modifieddate")})
-        .groupBy("productsubcategoryid", "years_on", "month")
-        .agg(F.sum("orderqty").alias("units"))
-    )
+    lines = lines.withColumns({"years_on": F.year("modifieddate") - year, "month": month_number("modifieddate")})
+    by = ["productsubcategoryid", "years_on", "month"]
+    sold = subcategory_sums(lines, product, subcategory, by, units=F.col("orderqty"))
+    sold = materialize(sold.where(F.col("productsubcategoryid").isNotNull()))
     history = sold.where(F.col("years_on") < 0).withColumn("units", F.greatest("units", F.lit(0)))
 
     def units_in(years_on: int) -> Column:

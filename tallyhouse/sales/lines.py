@@ -4,11 +4,13 @@ Products and orders grow with the business, so nothing forces them to be broadca
 small, and beyond that the lines of a best seller or a huge order are salted.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import fits_broadcast, salted_join
 
 SEASONAL = "Seasonal Discount"
 
@@ -20,20 +22,41 @@ def subcategory_number(text: str) -> Column:
     return F.when(number == whole, whole)
 
 
-def with_subcategory(rows: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
-    """Add ``product_name`` and the subcategory's columns by ``productid``. Rows that match nothing get nulls."""
+def with_subcategory(
+    rows: DataFrame, product: DataFrame, subcategory: DataFrame, join: Callable[..., DataFrame] = salted_join
+) -> DataFrame:
+    """Add ``product_name`` and the subcategory's columns by ``productid``. Rows that match nothing get nulls.
+
+    Rows that are already summed per product have no hot key, and can name a ``join`` that doesn't look for one.
+    """
     products = product.select(
         "productid",
         F.col("name").alias("product_name"),
         subcategory_number("productsubcategoryid").alias("_subcategory"),
     )
     return (
-        salted_join(rows, products, "productid", "left")
+        join(rows, products, "productid", "left")
         .join(subcategory, F.col("_subcategory") == F.col("productsubcategoryid"), "left")
         .drop("_subcategory")
     )
 
 
+def subcategory_sums(
+    lines: DataFrame, product: DataFrame, subcategory: DataFrame, by: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """The sums of some amounts, ``by`` columns of the lines and of their subcategory.
+
+    If the catalogue is too large to broadcast, lines are summed per product first. Only those sums are shuffled, and a
+    best seller has no more of them than any other product.
+    """
+    own = [name for name in by if name in lines.columns]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    rows = lines.withColumns(amounts)
+    if not fits_broadcast(product):
+        rows = rows.groupBy("productid", *own).agg(*sums)
+    return with_subcategory(rows, product, subcategory, DataFrame.join).groupBy(*by).agg(*sums)
+
+
 def under_offer_type(order_detail: DataFrame, special_offer: DataFrame, offer_type: str) -> DataFrame:
     """The lines whose offer's type contains the text, exact in case and spacing, with the offer's columns."""
     return order_detail.join(special_offer.where(F.col("type").contains(offer_type)), "specialofferid")

@@ -11,7 +11,7 @@ from tallyhouse.functions.bitsets import count_ids, id_bits, id_block
 from tallyhouse.functions.dates import in_year, month_label, month_number, month_start, year_label, year_number
 from tallyhouse.functions.numbers import as_double, percentage, ratio, round_half_away
 from tallyhouse.operators.ordering import sort_spreading_ties, top_ranks
-from tallyhouse.sales.lines import SEASONAL, discount_amount, under_offer_type, with_subcategory
+from tallyhouse.sales.lines import SEASONAL, discount_amount, subcategory_sums, under_offer_type, with_subcategory
 from tallyhouse.sales.statuses import PENDING, SHIPPED
 
 COHORT_LABEL = "M - "
@@ -39,11 +39,8 @@ def sales_by_subcategory_month(order_detail: DataFrame, product: DataFrame, subc
 
 def yearly_subcategory_units(order_detail: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
     """Units sold (``qty_item``) per year and subcategory name."""
-    return (
-        with_subcategory(order_detail, product, subcategory)
-        .groupBy(year_number("modifieddate").alias("year"), "name")
-        .agg(F.sum("orderqty").alias("qty_item"))
-    )
+    lines = order_detail.withColumn("year", year_number("modifieddate"))
+    return subcategory_sums(lines, product, subcategory, ["year", "name"], qty_item=F.col("orderqty"))
 
 
 def yearly_growth(order_detail: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
@@ -91,11 +88,10 @@ def discount_cost(
     offer_type: str = SEASONAL,
 ) -> DataFrame:
     """What offers of one type cost per year and subcategory name, whatever the offers' dates."""
-    return (
-        with_subcategory(under_offer_type(order_detail, special_offer, offer_type), product, subcategory)
-        .groupBy(year_label("modifieddate").alias("year"), "name")
-        .agg(as_double(F.sum(discount_amount())).alias("total_cost"))
-    )
+    lines = under_offer_type(order_detail, special_offer, offer_type)
+    lines = lines.withColumn("year", F.trunc("modifieddate", "year"))
+    costs = subcategory_sums(lines, product, subcategory, ["year", "name"], total_cost=discount_amount())
+    return costs.withColumns({"year": year_label("year"), "total_cost": as_double("total_cost")})
 
 
 def active_customer_months(order_header: DataFrame, year: int = 2014, status: int = SHIPPED) -> DataFrame:

@@ -113,15 +113,19 @@ def also_purchased(
     sessions: DataFrame, anchor: str = BEST_SELLER, start: str = "20170701", end: str = "20170731"
 ) -> DataFrame:
     """Units of every other product that the buyers of ``anchor`` paid for, in any of their sessions in range."""
-    sessions = dated(sessions, start, end)
-    name = F.col("item.v2productname")
+    name, is_buyer = F.col("item.v2productname"), F.col("is_buyer")
     per_visitor = (
-        paid_rows(sessions)
-        .where(name != anchor)
+        paid_rows(dated(sessions, start, end))
+        .where((name != anchor) | (name == anchor) & (F.col("totals.transactions") >= 1))
         .groupBy("fullvisitorid", name.alias("other_purchased_products"))
-        .agg(F.sum("item.productquantity").alias("quantity"))
+        .agg(
+            F.sum(F.when(name != anchor, F.col("item.productquantity"))).alias("quantity"),
+            F.bool_or(name == anchor).alias("is_buyer"),
+        )
     )
-    of_buyers = splittable_join(per_visitor, buyers_of(sessions, anchor), "fullvisitorid", "left_semi")
+    # Both sides use both aggregates, so Spark shares one scan and one shuffle between them.
+    buyers = per_visitor.where(is_buyer & F.col("quantity").isNull()).select("fullvisitorid")
+    of_buyers = splittable_join(per_visitor.where(~is_buyer), buyers, "fullvisitorid")
     others = of_buyers.groupBy("other_purchased_products").agg(F.sum("quantity").alias("quantity"))
     return sort_spreading_ties(others, F.desc("quantity"))
 
