@@ -12,12 +12,12 @@ from tallyhouse.epidemic import (
     ingest,
     mortality,
     reports,
+    revisions,
     series,
     vaccination,
     vaccine_effect,
 )
-from tallyhouse.operators.merges import merge_batches
-from tallyhouse.sources.batches import read_batches
+from tallyhouse.operators.merges import refresh
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import publish, read_table, read_tables
 from tallyhouse.sources.text_files import load_csv
@@ -118,15 +118,20 @@ def vaccination_effect_on_deaths(spark: SparkSession, folder: str, **options) ->
     return vaccine_effect.vaccination_effect_on_deaths(*read_tables(spark, folder, "cases", "vaccinations"), **options)
 
 
+def published_totals_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each continent's totals as they were known on every publication day, beside what hindsight gives."""
+    return revisions.published_totals_history(read_table(spark, folder, "cases"))
+
+
 def case_series_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the gaps, revisions and inconsistencies of each location's series."""
     return publish(audit.case_series_audit(*read_tables(spark, folder, "cases", "vaccinations")), output)
 
 
 def case_revision_upsert(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the case reports into the stored table of current figures, and return that table."""
-    arrivals = read_batches(spark, folder, "cases", "reportedat", batches)
-    return merge_batches(Store(spark, output), ingest.merge_reports, arrivals).read(ingest.CURRENT_CASES)
+    """Merge the new files of case reports into the stored table of current figures, and return that table."""
+    store = refresh(Store(spark, output), ingest.merge_reports, folder, "cases", "reportedat", batches)
+    return store.read(ingest.CURRENT_CASES)
 
 
 def load_case_csv(spark: SparkSession, export: str, output: str | None = None, **options) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.versions import latest_version
+from tallyhouse.sources.batches import new_batches
 from tallyhouse.sources.store import Store, StoredTable
 
 Merge = Callable[[Store, DataFrame], None]
@@ -61,3 +62,9 @@ def merge_batches(store: Store, merge: Merge, batches: Mapping[str, DataFrame])
             with store.transaction(name):
                 merge(store, batch)
     return store
+
+
+def refresh(store: Store, merge: Merge, folder: str, table: str, arrived: str, batches: int) -> Store:
+    """Apply the files of a table that the store hasn't seen yet, in up to so many batches in order of ``arrived``."""
+    with new_batches(store.spark, folder, table, arrived, batches, store.path) as arrivals:
+        return merge_batches(store, merge, arrivals)

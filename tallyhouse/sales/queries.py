@@ -5,7 +5,7 @@ Further keywords go to the analysis. Jobs with an ``output`` store their result
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.merges import merge_batches
+from tallyhouse.operators.merges import refresh
 from tallyhouse.sales import (
     audit,
     baskets,
@@ -22,7 +22,6 @@ from tallyhouse.sales import (
     trends,
     uplift,
 )
-from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import publish, read_table, read_tables
 
@@ -146,6 +145,16 @@ def product_recommendations(spark: SparkSession, folder: str, **options) -> Data
     return recommendations.product_recommendations(*tables, **options)
 
 
+def sales_growth_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subcategory's yearly change in sales value, by lost products, volume, price, discounts and new products."""
+    return trends.sales_growth_bridge(*read_tables(spark, folder, *LINES_AND_CATALOGUE))
+
+
+def vendor_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each vendor takes to complete a pending order, and how many of its orders end rejected."""
+    return purchasing.vendor_lead_times(read_table(spark, folder, "purchase_order"))
+
+
 def demand_forecast(spark: SparkSession, folder: str, **options) -> DataFrame:
     """A year's monthly units per subcategory, forecast from the earlier years."""
     return forecast.demand_forecast(*read_tables(spark, folder, *LINES_AND_CATALOGUE), **options)
@@ -172,12 +181,12 @@ def sales_integrity_audit(spark: SparkSession, folder: str, output: str | None =
 
 
 def sales_summary_refresh(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the order lines into the stored monthly summary per product, and return the summary."""
-    arrivals = read_batches(spark, folder, "order_detail", "modifieddate", batches)
-    return summary.stored_summary(merge_batches(Store(spark, output), summary.merge_lines, arrivals))
+    """Merge the new files of order lines into the stored monthly summary per product, and return the summary."""
+    store = refresh(Store(spark, output), summary.merge_lines, folder, "order_detail", "modifieddate", batches)
+    return summary.stored_summary(store)
 
 
 def purchase_order_history(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the purchase order revisions into the stored history, and return the history."""
-    arrivals = read_batches(spark, folder, "purchase_order", "modifieddate", batches)
-    return purchasing.stored_history(merge_batches(Store(spark, output), purchasing.merge_revisions, arrivals))
+    """Merge the new files of purchase order revisions into the stored history, and return the history."""
+    store = refresh(Store(spark, output), purchasing.merge_revisions, folder, "purchase_order", "modifieddate", batches)
+    return purchasing.stored_history(store)

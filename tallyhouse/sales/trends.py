@@ -7,8 +7,9 @@ from tallyhouse.functions.bitsets import count_ids, id_bits, id_block
 from tallyhouse.functions.dates import month_start, months_apart, year_number
 from tallyhouse.functions.numbers import as_double, ratio
 from tallyhouse.operators.running import group_sum, position, running_sum, with_running
-from tallyhouse.sales.lines import with_subcategory
+from tallyhouse.sales.lines import list_value, with_subcategory
 from tallyhouse.sales.statuses import SHIPPED
+from tallyhouse.sources.scratch import materialize
 
 
 def sales_trailing_months(
@@ -117,3 +118,34 @@ def order_value_quantiles(order_header: DataFrame, accuracy: int = 2_000) -> Dat
         .groupBy(year_number("modifieddate").alias("year"), "territoryid")
         .agg(F.count("*").alias("order_cnt"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
     )
+
+
+def sales_growth_bridge(order_detail: DataFrame, product: DataFrame, subcategory: DataFrame) -> DataFrame:
+    """From each subcategory's sales value in one year to that in the next, one cause at a time.
+
+    ``after_lost`` leaves out the products that stopped selling. Those that sold in both years then get this year's
+    units (``after_volume``), list prices (``after_price``) and discounts (``after_discount``); new products make up the
+    rest of ``sales_value``. Only lines with units, a price and a total count, and repeated lines count again.
+    """
+    priced = order_detail.where((F.col("orderqty") > 0) & (F.col("unitprice") > 0) & F.col("linetotal").isNotNull())
+    sums = F.sum("orderqty").alias("units"), F.sum(list_value()).alias("gross"), F.sum("linetotal").alias("net")
+    by_year = priced.groupBy("productid", year_number("modifieddate").alias("year"))
+    sold, year = materialize(by_year.agg(F.struct(*sums).alias("now"))), F.col("year")
+    earlier = sold.select("productid", year + 1, "now").toDF("productid", "year", "before")
+    compared = sold.join(earlier, ["productid", "year"], "full")
+    first, last = sold.agg(F.min(year), F.max(year)).first()
+
+    now, before = F.col("now"), F.col("before")
+    stages = {
+        "prev_value": before.net,
+        "after_lost": F.when(now.isNotNull(), before.net),
+        "after_volume": before.net * ratio(now.units, before.units),
+        "after_price": before.net * ratio(now.gross, before.gross),
+        "after_discount": F.when(before.isNotNull(), now.net),
+        "sales_value": now.net,
+    }
+    return (
+        with_subcategory(compared.where((year > first) & (year <= last)), product, subcategory, DataFrame.join)
+        .groupBy("productsubcategoryid", "year")
+        .agg(*(as_double(F.zeroifnull(F.sum(value))).alias(name) for name, value in stages.items()))
+    )

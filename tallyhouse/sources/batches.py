@@ -1,30 +1,64 @@
-"""Reading a stored table as a sequence of batches, to backfill an incremental job from its history."""
+"""Reading the new files of a stored table as a sequence of batches for an incremental job."""
 
-import hashlib
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources import files
+from tallyhouse.sources.tables import read_table_files, table_path
 
 
-def read_batches(spark: SparkSession, folder: str, table: str, arrived: str, count: int) -> dict[str, DataFrame]:
-    """Cut a table into up to ``count`` consecutive batches of similar size, by a timestamp that is never null.
+@contextmanager
+def new_batches(
+    spark: SparkSession, folder: str, table: str, arrived: str, count: int, output: str
+) -> Iterator[dict[str, DataFrame]]:
+    """The batches of the table's files that the job writing to ``output`` hasn't finished with yet.
 
-    Every row lies in exactly one batch. A batch keeps its name for as long as the table's files stay the same, so
-    a restarted job can skip the batches that it has finished.
+    If the block succeeds, a receipt records the files, and later runs don't open them again unless they change. If it
+    fails, the next run gets the same files. Its batches then keep their names only if no more files have come, so
+    applying a row twice must be harmless.
     """
-    rows = read_table(spark, folder, table)
-    ends = F.percentile_approx(arrived, [number / count for number in range(1, count + 1)], 100)
-    newest_file = F.unix_micros(F.max("_metadata.file_modification_time"))
-    ends, *contents = rows.agg(ends.cast("array<string>"), F.count("*"), newest_file).first()
-    identity = hashlib.sha256(repr([table_path(folder, table), ends, contents]).encode()).hexdigest()[:16]
-
-    # Spark's Parquet reader can't skip data by a timestamp without a zone, but it can skip whole files by name.
-    batch = sum(((F.col(arrived) > F.lit(end).cast("timestamp_ntz")).cast("int") for end in ends or []), F.lit(0))
-    file = F.col("_metadata.file_path")
-    spans = rows.groupBy(batch.alias("batch")).agg(F.min(file), F.max(file)).collect()
-    return {
-        f"{table}-{identity}-{number}": rows.where(file.between(first, last) & (batch == number))
-        for number, first, last in sorted(spans)
-    }
+    receipts = f"{output}/_inputs/{table}"
+    earlier = [name for name in files.list_names(spark, receipts) if name[0].isdigit()]
+    finished = set(map(tuple, files.read_json(spark, f"{receipts}/{earlier[-1]}") if earlier else []))
+    present = files.data_files(spark, table_path(folder, table))
+    new = [file for file in present if file not in finished]
+    yield read_batches(spark, folder, table, arrived, count, new)
+    if new:
+        files.write_json(spark, f"{receipts}/{len(earlier):012d}.json", present)
+
+
+def read_batches(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    arrived: str,
+    count: int,
+    chosen: Sequence[files.DataFile] | None = None,
+) -> dict[str, DataFrame]:
+    """Cut a table's ``chosen`` files, or all, into up to ``count`` similar batches by a timestamp that is never null.
+
+    Every row lies in exactly one batch. A batch keeps its name for as long as these files stay the same, so a
+    restarted job can skip the batches that it has finished.
+    """
+    chosen = files.data_files(spark, table_path(folder, table)) if chosen is None else chosen
+    if not chosen:
+        return {}
+    rows, file = read_table_files(spark, folder, table, chosen), F.col("_metadata.file_path")
+    # Such timestamps sort the same way as text. The row without a file describes them all.
+    span = [bound(arrived).cast("string") for bound in (F.min, F.max)]
+    cuts = F.percentile_approx(arrived, [number / count for number in range(1, count + 1)], 100).cast("array<string>")
+    spans = {name: rest for name, *rest in rows.rollup(file).agg(*span, cuts).collect()}
+    _, newest, cuts = spans.pop(None, (None, None, None))
+    ends = sorted({*cuts[:-1], newest}) if spans else []
+
+    batches, identity = {}, files.fingerprint([chosen, ends])
+    for number, (after, end) in enumerate(zip(["", *ends], ends)):
+        # Spark's Parquet reader can't skip data by a timestamp without a zone, but it can skip whole files by name.
+        names = [name for name, (first, last, _) in spans.items() if first <= end and last > after]
+        batch = rows.where(file.between(min(names), max(names)) & (F.col(arrived) <= F.to_timestamp_ntz(F.lit(end))))
+        later = F.col(arrived) > F.to_timestamp_ntz(F.lit(after))
+        batches[f"{table}-{identity}-{number}"] = batch.where(later) if after else batch
+    return batches

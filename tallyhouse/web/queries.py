@@ -6,7 +6,7 @@ Further keywords go to the analysis. Jobs with an ``output`` store their result
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.batches import read_batches
+from tallyhouse.sources.batches import new_batches
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.shards import ensure_shards, read_shard_family, read_shards
 from tallyhouse.sources.tables import publish
@@ -174,9 +174,10 @@ def approx_visitors_by_source(spark: SparkSession, folder: str, output: str | No
 
 
 def session_shard_load(spark: SparkSession, folder: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Load the sessions into daily shards in order of export, each once, and tally what the shards then hold."""
+    """Load new files of sessions into daily shards in order of export, each session once, and tally the shards."""
     shards = output or scratch_folder(spark, "shards")
-    ingest.load_exports(spark, read_batches(spark, folder, "sessions", "exportedat", batches), shards)
+    with new_batches(spark, folder, "sessions", "exportedat", batches, shards) as exports:
+        ingest.load_exports(spark, exports, shards)
     return ingest.shard_tally(read_shards(spark, shards, columns=["exportedat", REVENUE]))
 
 

@@ -5,10 +5,15 @@ The awkward tables are in random order, so cutting them in two puts late rows, o
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.operators.merges import merge_batches
@@ -55,31 +60,91 @@ class Deliveries:
         assert assert_matches_sql(result, JOBS[self.name], str(self.folder)) > 0
 
 
-@pytest.mark.parametrize("name", ARRIVING)
-def test_the_stored_result_is_right_after_each_delivery(spark, rough, tmp_path, name):
-    job = Deliveries(spark, name, rough, tmp_path)
-    for half in (0, 1):
-        job.deliver_half(half)
+@pytest.fixture(scope="module")
+def trials(request, spark, rough, tmp_path_factory):
+    """The selected jobs over two deliveries, of which the first may be stopped. A few run at a time."""
+    commit, stops = files.write_json, {}
+
+    def commit_or_stop(session, path, document):
+        stop = stops.pop(path.partition("/out/")[0], None)
+        if stop != "before":
+            commit(session, path, document)
+        if stop:
+            raise InterruptedError("stopped")
+
+    def trial(root, name, stop=None):
+        job, stops[str(root)] = Deliveries(spark, name, rough, root), stop
+        job.deliver_half(0)
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped") if stop else nullcontext():
+            job.run_and_check()
+        job.deliver_half(1)
         job.run_and_check()
 
+    selected = [test for test in request.session.items if "trials" in test.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(files, "write_json", commit_or_stop)
+        return {test: pool.submit(trial, tmp_path_factory.mktemp("trial"), **test.callspec.params) for test in selected}
 
-@pytest.mark.parametrize("committed", [False, True])
-@pytest.mark.parametrize("name", ["stream_subcategory_sales", "stream_revenue_by_source", "sales_summary_refresh"])
-def test_a_stop_at_the_commit_neither_loses_nor_doubles_a_batch(spark, rough, tmp_path, monkeypatch, name, committed):
-    commit = files.write_json
 
-    def stop(*arguments):
-        if committed:
-            commit(*arguments)
-        raise InterruptedError("stopped")
+@pytest.mark.parametrize("name", ARRIVING)
+def test_the_stored_result_is_right_after_each_delivery(request, trials, name):
+    trials[request.node].result()
 
-    job = Deliveries(spark, name, rough, tmp_path)
-    job.deliver_half(0)
-    with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException), match="stopped"):
-        patch.setattr(files, "write_json", stop)
-        job.run_and_check()
-    job.deliver_half(1)
-    job.run_and_check()
+
+@pytest.mark.parametrize("stop", ["before", "after"])
+@pytest.mark.parametrize("name", ARRIVING)
+def test_a_stop_at_the_commit_neither_loses_nor_doubles_a_batch(request, trials, name, stop):
+    trials[request.node].result()
+
+
+def stored_rows(*folders):
+    paths = [Path(str(folder).removeprefix("file:")) for folder in folders]
+    found = {file for path in paths for file in ([path] if path.is_file() else path.rglob("*.parquet"))}
+    return sum(pq.read_metadata(file).num_rows for file in found)
+
+
+def long_history(table, count, version=0):
+    """Rows over ten months, ten ranges of ids and forty locations or visitors."""
+    rows = []
+    for number in range(count):
+        key, day = number % 10 * 2**16 + number, datetime(2021, 10 - number % 10, 1 + number // 400)
+        ids = dict.fromkeys(["salesorderid", "purchaseorderid", "productid"], key)
+        times = dict.fromkeys(["modifieddate", "orderdate", "reportedat"], day + timedelta(version))
+        row = {"location": f"P{number // 10 % 40}", "date": day.date(), "new_vaccinations": version, "orderqty": 1}
+        visit = session(row["location"], f"{day:%Y%m%d}", hit("0"), start=day.toordinal() * 86_400 + version)
+        row |= {**ids, **times, "revisionnumber": version, "salesorderdetailid": 2 * key + version}
+        rows.append(visit if table == "sessions" else row)
+    return rows
+
+
+@pytest.mark.parametrize(
+    "name", [*list(ARRIVING)[:4], "stream_visits_from_hits", "stream_order_line_match", "stream_vaccination_totals"]
+)
+def test_one_late_row_costs_a_small_part_of_the_history(spark, tmp_path, monkeypatch, name):
+    folder, output, history = tmp_path / "in", tmp_path / "out", 4000
+    for arriving in ARRIVING[name]:
+        deliver(folder, arriving, long_history(arriving, history))
+    JOBS[name](spark, str(folder), str(output), batches=1)
+    deliver(folder, ARRIVING[name][0], long_history(ARRIVING[name][0], 1, version=1))
+
+    before, opened, read = stored_rows(output), [], DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.append(paths) or read(reader, *paths))
+        result = JOBS[name](spark, str(folder), str(output), batches=1)
+    # The last read is that of the whole result. A stream's own log, and not this reader, chooses its input files.
+    paths = {path for paths in opened[:-1] for path in paths}
+    assert name.startswith("stream") or stored_rows(*(path for path in paths if str(folder) in path)) == 1
+    assert stored_rows(*(path for path in paths if str(output) in path)) <= 0.11 * before
+    assert 0 < stored_rows(output) - before <= 0.11 * history
+    assert assert_matches_sql(result, JOBS[name], str(folder))
+
+
+def test_a_refresh_without_new_files_changes_nothing(spark, rough_folder, tmp_path):
+    listings = []
+    for _ in range(2):
+        JOBS["case_revision_upsert"](spark, rough_folder, str(tmp_path), batches=1)
+        listings.append(sorted(tmp_path.rglob("*")))
+    assert listings[0] == listings[1]
 
 
 def test_a_restarted_backfill_merges_only_its_unfinished_batches(spark, rough, rough_folder, tmp_path):
@@ -182,9 +247,9 @@ def test_a_late_hit_joins_two_stored_visits(spark):
 
     week = 7 * 86_400
     store = merge_batches(Store(spark), web.merge_visits, {"early": batch(week - 1_800, week + 1_800, week + 3_601)})
-    assert store.read(web.VISITS).count() == 3
+    assert web.stored_visits(store).count() == 3
     merge_batches(store, web.merge_visits, {"late": batch(week)})
-    visits = store.read(web.VISITS).selectExpr(f"start_ms DIV 1000 - {week}", f"end_ms DIV 1000 - {week}", "hit_cnt")
+    visits = web.stored_visits(store).selectExpr(f"start_ms DIV 1000 - {week}", f"end_ms DIV 1000 - {week}", "hit_cnt")
     assert_rows(visits, [(-1_800, 1_800, 3), (3_601, 3_601, 1)])
 
 
@@ -199,16 +264,18 @@ def test_orders_leave_the_backlog_when_they_stop_pending(spark):
     assert_rows(sales.vendor_backlog(store), [(20, 1, None), (30, 1, 8.0)])
 
 
-def test_a_revised_day_corrects_later_totals_and_leaves_earlier_months(spark):
+def test_a_revised_day_corrects_later_totals_and_leaves_earlier_months_and_other_locations(spark):
     def batch(*rows):
         columns = "location date new_vaccinations reportedat"
         return table(spark, "vaccinations", records("vaccinations", columns, *rows))
 
     reports = [("Isle", f"2021-0{month}-10", 10, "2021-04-01") for month in (1, 2, 3)]
-    store = merge_batches(Store(spark), epidemic.merge_vaccinations, {"first": batch(*reports)})
-    before = set(store.read(epidemic.VACCINATION_TOTALS).inputFiles())
-    merge_batches(store, epidemic.merge_vaccinations, {"revision": batch(("Isle", "2021-02-10", None, "2021-04-02"))})
-
-    totals = store.read(epidemic.VACCINATION_TOTALS)
-    assert_rows(totals.selectExpr("month(date)", "people_vac"), [(1, 10), (2, 10), (3, 20)])
-    assert [Path(file).parent.name for file in before & set(totals.inputFiles())] == ["part=2021-01-01"]
+    job = epidemic.VACCINATION_TOTALS_JOB
+    store = merge_batches(Store(spark), job.merge, {"first": batch(*reports, ("Cape", "2021-03-10", 1, "2021-04-01"))})
+    before = set(job.result(store).inputFiles())
+    merge_batches(store, job.merge, {"revision": batch(("Isle", "2021-02-10", None, "2021-04-02"))})
+
+    totals = job.result(store)
+    assert_rows(totals.selectExpr("month(date)", "people_vac"), [(1, 10), (2, 10), (3, 20), (3, 1)])
+    untouched = spark.read.parquet(*before & set(totals.inputFiles()))
+    assert_rows(untouched.selectExpr("location", "month(date)"), [("Isle", 1), ("Cape", 3)])

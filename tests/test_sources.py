@@ -9,10 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.epidemic.queries import load_case_csv
-from tallyhouse.sources import shards, text_files
+from tallyhouse.sources import files, shards, text_files
 from tallyhouse.sources.batches import read_batches
 from tallyhouse.sources.schemas import SCHEMAS, schema_of
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import Steps, materialize, scratch_folder
 from tallyhouse.sources.store import Store, StoredTable
 from tallyhouse.sources.tables import SchemaError, check_table, publish, read_table
 from tallyhouse.web.queries import load_session_json
@@ -57,6 +57,22 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    steps, given = Steps(), materialize(spark.range(3))
+    first = steps.store(given)
+    second = steps.store(first.selectExpr("id + 1 AS id"))
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (given, first, second)] == [True, False, True]
+    assert_rows(second, [(1,), (2,), (3,)])
+
+
+def test_batches_take_columns_from_folder_names_and_file_names_literally(spark, rough, tmp_path):
+    shards.write_shards(table(spark, "sessions", [session("a", "20170101")]), str(tmp_path / "sessions.parquet"))
+    (file,) = tmp_path.rglob("part-*.parquet")
+    file.with_name("[copy]{1}.parquet").write_bytes(file.read_bytes())
+    (batch,) = read_batches(spark, str(tmp_path), "sessions", "exportedat", 3).values()
+    assert_rows(batch.select("date"), [("20170101",)] * 2)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
