@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.epidemic.reports import infected_percentage
+from tallyhouse.epidemic.reports import counted_report_pairs, infected_percentage
 from tallyhouse.epidemic.series import DAY_KEY, by_day, without_rollups
 from tallyhouse.functions.numbers import percentage
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import expand_copies, salted_join
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -52,9 +52,7 @@ def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def paired_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a case and a vaccination report for the same location and day, without roll-ups."""
-    cases, vaccinations = read_tables(spark, folder, "cases", "vaccinations")
-    pairs = salted_join(without_rollups(cases), vaccinations, DAY_KEY)
-    return pairs.select("continent", *DAY_KEY, "population", "new_vaccinations")
+    return expand_copies(counted_report_pairs(*read_tables(spark, folder, "cases", "vaccinations")))
 
 
 def running_doses(spark: SparkSession, folder: str) -> DataFrame:

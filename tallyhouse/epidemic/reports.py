@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.epidemic.series import DAY_KEY, by_day, without_rollups
 from tallyhouse.functions.numbers import ratio, round_half_away
-from tallyhouse.operators.joins import hot_keys, salted_join, splittable_join
+from tallyhouse.operators.joins import counted_join, expand_copies
 from tallyhouse.operators.ordering import sort_spreading_ties
 
 
@@ -74,28 +74,16 @@ def vaccination_progress(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     """Every pair of case and vaccination reports of one location and day, with the running total of doses.
 
     The total runs over these pairs, so days missing from either table add nothing and repeated reports multiply.
-    All pairs of a day share it.
+    All pairs of a day share it. Equal pairs pass through the join and the window as one counted row, so a task sees a
+    location's distinct figures and not its reports.
     """
+    pairs = counted_report_pairs(cases, vaccinations)
+    pairs = pairs.withColumn("people_vac", F.sum(F.col("new_vaccinations") * F.col("copies")).over(by_day()))
+    return expand_copies(pairs).withColumn("people_vac_perc", ratio("people_vac", "population") * 100)
+
+
+def counted_report_pairs(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The distinct pairs of a case and a vaccination report of one location and day, with their ``copies``."""
     cases = without_rollups(cases).select("continent", *DAY_KEY, "population")
-    vaccinations = vaccinations.select(*DAY_KEY, "new_vaccinations")
-    hot = hot_keys(cases.select("location").union(vaccinations.select("location")), ["location"])
-    is_hot = F.hash("location").isin(*hot)
-
-    pairs = cases.where(~is_hot).join(vaccinations.where(~is_hot), DAY_KEY)
-    pairs = pairs.withColumn("people_vac", F.sum("new_vaccinations").over(by_day()))
-    if hot:
-        pairs = pairs.unionByName(_pairs_of_hot_locations(cases.where(is_hot), vaccinations.where(is_hot)))
-    share = ratio("people_vac", "population") * 100
-    return pairs.select(*cases.columns, "new_vaccinations", "people_vac", share.alias("people_vac_perc"))
-
-
-def _pairs_of_hot_locations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """For locations with too many reports for one window, the total is worked out per day and joined back."""
-    case_reports = F.nullifzero(F.count("continent"))
-    days = (
-        cases.unionByName(vaccinations, allowMissingColumns=True)
-        .groupBy(*DAY_KEY)
-        .agg((case_reports * F.sum("new_vaccinations")).alias("doses"))
-        .select(*DAY_KEY, F.sum("doses").over(by_day()).alias("people_vac"))
-    )
-    return splittable_join(salted_join(cases, vaccinations, DAY_KEY), days, DAY_KEY)
+    pairs = counted_join(cases, vaccinations.select(*DAY_KEY, "new_vaccinations"), DAY_KEY)
+    return pairs.select(*cases.columns, "new_vaccinations", "copies")

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Both give the result of ``left.join(right, on, how)`` for inner, left, semi and anti joins on keys of equal type.
-:func:`salted_join` is for rows read straight from a table, which are cheap to sample. :func:`splittable_join` is for
-derived rows, which it doesn't compute twice.
+Two give the result of ``left.join(right, on, how)`` for inner, left, semi and anti joins on keys of equal type.
+:func:`salted_join` is for lookups from rows read straight from a table, which are cheap to sample.
+:func:`splittable_join` is for derived rows, which it doesn't compute twice. Where both sides repeat their keys,
+:func:`counted_join` and :func:`expand_copies` put off the multiplication until it can be spread evenly.
 """
 
 import math
@@ -12,7 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.02
-_MAX_HOT_KEYS = 100
+
+# The most keys that Spark's frequency sketch can track.
+_SKETCH_LIMIT = 1_000_000
+
+_COPIES_PER_ARRAY = 1 << 16
 
 # Lanes land on tasks by hash. Several small ones per task even out better than one each.
 _LANES_PER_TASK = 4
@@ -34,9 +39,12 @@ def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
 
     The shares are estimated, so they may decide how work is divided but never what it returns.
     """
-    leaders = F.call_function("approx_top_k", F.hash(*keys), F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
+    # Fewer keys than there are tasks can each have more than a task's share.
+    tasks = shuffle_tasks(rows.sparkSession)
+    sizes = (F.lit(min(size, _SKETCH_LIMIT)) for size in (tasks, 1000 + 10 * tasks))
+    leaders = F.call_function("approx_top_k", F.hash(*keys), *sizes)
     sampled, leaders = rows.select(keys).sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), leaders).first()
-    per_task = sampled / shuffle_tasks(rows.sparkSession)
+    per_task = sampled / tasks
     return {key_hash: math.ceil(_LANES_PER_TASK * count / per_task) for key_hash, count in leaders if count > per_task}
 
 
@@ -74,6 +82,22 @@ def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return _join_on_lane(left, right, keys, how, F.hash(*keys))
 
 
+def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct rows of an inner join with their number of ``copies``. Repeats shrink before they are shuffled."""
+    left, right = (rows.groupBy(rows.columns).count() for rows in (left, right))
+    pairs = splittable_join(left, right.withColumnRenamed("count", "copies"), on)
+    return pairs.withColumn("copies", F.col("count") * F.col("copies")).drop("count")
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, with the copies of one row dealt evenly over all tasks."""
+    tasks, copies, share = shuffle_tasks(rows.sparkSession), F.col("copies"), F.col("_share")
+    shares = F.greatest(F.least(copies, F.lit(tasks)), F.ceil(copies / _COPIES_PER_ARRAY))
+    dealt = rows.withColumn("_share", F.explode(F.sequence(F.lit(1), shares)))
+    dealt = dealt.repartitionById(tasks, F.pmod(F.hash(*rows.columns) + share, F.lit(tasks)).cast("int"))
+    return dealt.withColumn("_share", F.explode(F.sequence(share, copies, shares))).drop("copies", "_share")
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's non-null key, without gathering them as a window would."""
     return splittable_join(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key)
