@@ -1,40 +1,53 @@
-"""Absorbing Markov chains with any number of states.
+"""Absorbing Markov chains with any number of states, by sparse block elimination.
 
-Matrices are DataFrames of ``row``, ``col`` and ``value``, with states as non-null strings. The busiest states, the
-*core*, are few and densely connected; the long *tail* is sparse. Spark folds every path through the tail into moves
-between core states (a Schur complement), so that only a matrix of bounded size is ever inverted in memory.
+Matrices are DataFrames of ``row``, ``col`` and ``value``, with states as non-null strings. Each pass takes the least
+connected states out of the chain and replaces the paths through them by direct moves. Going back through the passes
+then gives the inverse of ``I - moves`` only where a move runs the other way (Takahashi's equations), which is all that
+its diagonal needs. So the rows stored follow the moves and their fill-in, and not the pairs of states.
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.running import position, with_running
+from tallyhouse.sources.scratch import Steps, materialize
 
-CORE_STATES = 1024
+BLOCK_STATES = 1024
+"""The most states that one task eliminates at once."""
 
-# Chances below this vanish beside 1 in a double.
-_NEGLIGIBLE = 1e-16
+_MATRIX = ["row", "col", "value"]
 
 
-def expected_visits(moves: DataFrame, states: DataFrame, goal: str, core_size: int = CORE_STATES) -> DataFrame:
+def expected_visits(moves: DataFrame, states: DataFrame, goal: str, block_size: int = BLOCK_STATES) -> DataFrame:
     """For a walk from each ``state``: ``visits``, how often it expects to be there, and its ``goal_chance``.
 
-    ``moves`` holds the chance of each step; a state's missing chance ends the walk, as does ``goal``. ``states``
-    lists every ``state`` other than the goal with a ``weight`` that says how busy it is.
+    ``moves`` holds the chance of each step; a state's missing chance ends the walk, as does ``goal``. ``states`` lists
+    every ``state`` other than the goal.
     """
-    busiest = [row.state for row in states.orderBy(F.desc("weight"), "state").limit(core_size + 1).collect()]
-    core = [goal, *busiest[:core_size]]
-    if len(busiest) > core_size:
-        entries = _through_tail(moves, states, core, goal)
-    else:
-        entries = _invert(moves, core)
+    chains, passes = Steps(), []
+    # An impossible move from the goal to every state asks for the goal's column of the inverse.
+    chain = chains.store(moves.select(_MATRIX).union(states.select(F.lit(goal), "state", F.lit(0.0))))
+    while not chain.where(F.col("col") != goal).isEmpty():
+        blocks = materialize(_independent_blocks(chain, goal, block_size))
+        for end in ("row", "col"):
+            chain = splittable_join(chain, blocks.toDF(end, f"{end}_block"), end, "left")
+        chain = chain.select(*_MATRIX, "row_block", "col_block", F.coalesce("row_block", "col_block").alias("block"))
+        solved = materialize(_solve_blocks(chain.where(F.col("block").isNotNull())))
+        passes.append(solved)
+        into_blocks = chain.where(F.col("row_block").isNull() & F.col("col_block").isNotNull()).select(_MATRIX)
+        through = splittable_join(_first_leg(into_blocks), _second_leg(_part(solved, "leaving")), "via")
+        chain = chains.store(_sum(chain.where(F.col("block").isNull()).select(_MATRIX).union(_products(through))))
+
+    inverses = Steps()
+    inverse = moves.sparkSession.range(1).select(F.lit(goal), F.lit(goal), F.lit(1.0)).toDF(*_MATRIX)
+    for solved in reversed(passes):
+        inverse = inverses.store(_substitute_back(inverse, solved))
     value = F.col("value")
     return (
-        entries.where(F.col("row") != goal)
+        inverse.where(F.col("row") != goal)
         .groupBy(F.col("row").alias("state"))
         .agg(
             F.sum(F.when(F.col("col") == F.col("row"), value)).alias("visits"),
@@ -43,53 +56,82 @@ def expected_visits(moves: DataFrame, states: DataFrame, goal: str, core_size: i
     )
 
 
-def _through_tail(moves: DataFrame, states: DataFrame, core: list[str], goal: str) -> DataFrame:
-    """Terms that add up to the diagonal and the goal's column of the inverse of ``I - moves``."""
-    from_core, to_core = F.col("row").isin(core), F.col("col").isin(core)
-    tail = states.where(~F.col("state").isin(core)).select("state", "state", F.lit(1.0)).toDF("row", "col", "value")
-    within_tail = _sum_of_powers(tail, moves.where(~from_core & ~to_core))
-    leaving = moves.where(from_core & ~to_core)
-    returning = materialize(_times(within_tail, moves.where(~from_core & to_core)))
-    within_core = _invert(_plus(moves.where(from_core & to_core), _times(leaving, returning)), core)
-
-    # A path from a tail state enters the core at ``row``, leaves it at ``col`` and ends at the state or the goal.
-    to_itself = _times(leaving, within_tail).select("col", "col", "row", "value")
-    to_goal = tail.select("row", F.lit(goal), F.lit(goal), "value")
-    last_legs = to_itself.union(to_goal).toDF("start", "end", "col", "last")
-    outer_legs = returning.toDF("start", "row", "first").join(last_legs, "start")
-    paths = splittable_join(outer_legs, within_core, ["row", "col"])
-    via_core = paths.select("start", "end", F.col("first") * F.col("value") * F.col("last"))
-    return within_core.union(within_tail).union(via_core)
-
-
-def _sum_of_powers(identity: DataFrame, matrix: DataFrame) -> DataFrame:
-    """``I + M + M² + ...``, doubling the number of terms with each step."""
-    total, power = identity, matrix
-    while True:
-        power = materialize(power.where(F.col("value") > _NEGLIGIBLE))
-        if power.isEmpty():
-            return total
-        total = materialize(_plus(total, _times(total, power)))
-        power = _times(power, power)
-
-
-def _invert(moves: DataFrame, core: list[str]) -> DataFrame:
-    """The inverse of ``I - moves`` for moves between core states only."""
-    names = pa.array(core)
-    known = moves.toArrow()
-    rows, cols = (pc.index_in(known[side], names).to_numpy() for side in ("row", "col"))
-    matrix = np.eye(len(core))
-    matrix[rows, cols] -= known["value"].to_numpy()
-    inverse = np.linalg.inv(matrix)
-    rows, cols = np.nonzero(inverse)
-    entries = pa.table({"row": names.take(rows), "col": names.take(cols), "value": inverse[rows, cols]})
-    return moves.sparkSession.createDataFrame(entries)
-
-
-def _times(left: DataFrame, right: DataFrame) -> DataFrame:
-    paths = splittable_join(left.toDF("row", "via", "first"), right.toDF("via", "col", "second"), "via")
-    return paths.groupBy("row", "col").agg(F.sum(F.col("first") * F.col("second")).alias("value"))
-
-
-def _plus(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.union(right).groupBy("row", "col").agg(F.sum("value").alias("value"))
+def _independent_blocks(chain: DataFrame, goal: str, block_size: int) -> DataFrame:
+    """Each ``state`` to eliminate next and its ``block``, such that no move joins two blocks.
+
+    States are dealt into blocks from the least connected up, and those with a neighbour in an earlier block wait.
+    """
+    ends = chain.select(F.explode(F.array("row", "col")).alias("state")).where(F.col("state") != goal)
+    ranked = with_running(ends.groupBy("state").count(), [], ["count", F.xxhash64("state"), "state"], rank=position())
+    blocks = ranked.select("state", F.ceil(F.col("rank") / block_size).alias("block"))
+    for end in ("row", "col"):
+        chain = splittable_join(chain, blocks.toDF(end, f"{end}_block"), end)
+    later = F.when(F.col("row_block") > F.col("col_block"), F.col("row")).otherwise(F.col("col"))
+    waiting = chain.where(F.col("row_block") != F.col("col_block")).select(later.alias("state")).distinct()
+    return blocks.join(waiting, "state", "left_anti")
+
+
+def _solve_blocks(moves: DataFrame) -> DataFrame:
+    """Three sparse matrices, told apart by ``part``, for walks that stop when they leave their block.
+
+    ``leaving`` says where a walk from a state comes out. ``entering`` holds the visits that follow a move from outside.
+    ``within`` holds the visits from each state to itself and to the states that move to it.
+    """
+
+    # A closure is shipped with the job, so the executors don't need this package installed.
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        from_inside, to_inside = block["row_block"].notna(), block["col_block"].notna()
+        names = pd.Index(block["col"][to_inside].unique())
+        rows, cols = (names.get_indexer(block[end][from_inside & to_inside]) for end in ("row", "col"))
+        matrix, wanted = np.eye(len(names)), np.eye(len(names), dtype=bool)
+        matrix[rows, cols] -= block["value"][from_inside & to_inside].to_numpy()
+        wanted[cols, rows] = True
+        visits = np.linalg.inv(matrix)
+        rows, cols = np.nonzero(wanted)
+        parts = [pd.DataFrame({"part": "within", "row": names[rows], "col": names[cols], "value": visits[rows, cols]})]
+
+        for part, crossing, inner, outer, spread in (
+            ("leaving", block[~to_inside], "row", "col", visits),
+            ("entering", block[~from_inside], "col", "row", visits.T),
+        ):
+            places, chances = names.get_indexer(crossing[inner]), crossing["value"].to_numpy()
+            for neighbour, own in crossing.groupby(outer).indices.items():
+                reach = spread[:, places[own]]
+                linked = reach.any(axis=1)
+                entries = {"part": part, inner: names[linked], outer: neighbour, "value": reach[linked] @ chances[own]}
+                parts.append(pd.DataFrame(entries))
+        return pd.concat(parts)
+
+    return moves.groupBy("block").applyInPandas(solve, "part string, row string, col string, value double")
+
+
+def _substitute_back(inverse: DataFrame, solved: DataFrame) -> DataFrame:
+    """Extend the known entries of the inverse to the states that one pass eliminated."""
+    within, leaving, entering = (_part(solved, name) for name in ("within", "leaving", "entering"))
+    # A way through an eliminated state, and the known visits from its exit back to its origin.
+    legs = entering.toDF("origin", "state", "entering"), leaving.toDF("state", "exit", "leaving")
+    ways = splittable_join(splittable_join(*legs, "state"), inverse.toDF("exit", "origin", "value"), ["exit", "origin"])
+    outwards = materialize(_sum(ways.select("state", "origin", F.col("leaving") * F.col("value"))))
+    inwards = _sum(ways.select("exit", "state", F.col("value") * F.col("entering")))
+    returns = within.drop("value").join(_second_leg(entering), "col").join(_first_leg(outwards), ["row", "via"])
+    return inverse.union(outwards).union(inwards).union(_sum(within.union(_products(returns))))
+
+
+def _part(solved: DataFrame, name: str) -> DataFrame:
+    return solved.where(F.col("part") == name).select(_MATRIX)
+
+
+def _first_leg(matrix: DataFrame) -> DataFrame:
+    return matrix.toDF("row", "via", "first")
+
+
+def _second_leg(matrix: DataFrame) -> DataFrame:
+    return matrix.toDF("via", "col", "second")
+
+
+def _products(paths: DataFrame) -> DataFrame:
+    return paths.select("row", "col", F.col("first") * F.col("second"))
+
+
+def _sum(terms: DataFrame) -> DataFrame:
+    return terms.toDF(*_MATRIX).groupBy("row", "col").agg(F.sum("value").alias("value"))

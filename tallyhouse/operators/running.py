@@ -41,6 +41,16 @@ def running_sum(value: Column) -> Measure:
     )
 
 
+def running_max(value: Column) -> Measure:
+    """The greatest value up to and including this row; null until the first value."""
+    return Measure(
+        in_block=lambda rows: F.max(value).over(_so_far(rows)),
+        summary=lambda place: F.max(value),
+        carried=lambda summary, blocks: F.max(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=F.greatest,
+    )
+
+
 def position() -> Measure:
     """The row's place in its group, from 1."""
     return running_sum(F.lit(1))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import SECONDS_PER_DAY
 from tallyhouse.functions.numbers import from_micros, sum_micros
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.operators.markov import CORE_STATES, expected_visits
-from tallyhouse.operators.running import following, running_sum, with_running
+from tallyhouse.operators.markov import BLOCK_STATES, expected_visits
+from tallyhouse.operators.running import following, running_max, running_sum, with_running
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.web.sessions import DIRECT_SOURCE, SESSION_KEY, has_transaction, session_revenue
 
@@ -43,65 +43,56 @@ def revenue_attribution(sessions: DataFrame, lookback_days: int = 30) -> DataFra
 
 
 def _timeline(sessions: DataFrame, lookback: int) -> DataFrame:
-    """Sessions as touches, and for each sale a marker at the start of its lookback, in overlapping periods.
-
-    A period is as long as the lookback and also holds the touches of the one before, so it has all that its sales
-    need. A visitor starts at most one session per second, which bounds a period however busy the visitor is.
-    """
-    start, micros = F.col("visitstarttime"), F.col("micros")
-    period = F.floor(start / max(lookback, 1))
-
-    def event(in_period: Column, time: Column, is_touch: bool, revenue: Column) -> Column:
-        fields = {"period": in_period, "time": time, "is_touch": F.lit(is_touch), "micros": revenue}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    events = F.array(
-        event(period, start, True, micros),
-        event(period + 1, start, True, F.lit(None)),
-        event(period, start - lookback, False, micros),
+    """Sessions as touches, and for each sale a marker at the start of its lookback."""
+    start = F.col("visitstarttime")
+    touch, marker = (
+        F.struct(time.alias("time"), F.lit(is_touch).alias("is_touch"))
+        for time, is_touch in ((start, True), (start - lookback, False))
     )
     distinct = sessions.select(*SESSION_KEY, "trafficsource.source", session_revenue().alias("micros")).distinct()
-    return distinct.select(*SESSION_KEY, "source", F.inline(events)).where(F.col("is_touch") | micros.isNotNull())
+    return distinct.select("*", F.inline(F.array(touch, marker))).where(F.col("is_touch") | F.col("micros").isNotNull())
 
 
 def _credited_touches(sessions: DataFrame, lookback: int) -> DataFrame:
     """Every touch with its ``first_touch`` and ``linear`` credit and, on a sale, the ``closing_source``.
 
-    Sales are never paired with their touches. A sale's share opens at its marker and closes after the sale itself,
-    and each touch earns the shares that are open at its time.
+    Sales are never paired with their touches. A sale's share opens at the first touch after its marker and closes after
+    the sale itself, and each touch earns the shares that are open. Both running totals split a busy visitor over tasks.
     """
-    is_touch, micros = F.col("is_touch"), F.col("micros")
-    in_time = Window.partitionBy("fullvisitorid", "period").orderBy("time", "is_touch")
-    same_sale = Window.partitionBy("fullvisitorid", "period", "visitstarttime")
-
-    def while_open(amount: Column) -> Column:
-        return F.sum(F.when(is_touch, -amount).otherwise(amount)).over(in_time) + F.zeroifnull(amount)
-
-    touch_cnt = F.max("touches_so_far").over(same_sale) - F.min("touches_so_far").over(same_sale)
+    is_touch, micros, visitor = F.col("is_touch"), F.col("micros"), ["fullvisitorid"]
     referral = F.when(is_touch & ~F.col("source").eqNullSafe(DIRECT_SOURCE), F.struct("time", "source"))
-    touches = (
-        _timeline(sessions, lookback)
-        .withColumn("touches_so_far", F.count_if(is_touch).over(in_time))
-        # As decimals, opened and closed shares cancel exactly.
-        .withColumn("share", F.try_divide(micros.cast("decimal(19,0)"), touch_cnt).cast("decimal(33,14)"))
-        .withColumns(
-            {
-                "open_sales": while_open(micros.isNotNull().cast("int")),
-                "linear": while_open(F.col("share")),
-                "opened": sum_micros(F.when(~is_touch, micros)).over(in_time),
-                "referral": F.max(referral).over(in_time),
-            }
-        )
-        .where(is_touch & (F.col("open_sales") > 0))
-    )
+    so_far = {"touches": running_sum(is_touch.cast("int")), "referral": running_max(referral)}
+    events = with_running(_timeline(sessions, lookback), visitor, ["time", "is_touch"], **so_far)
+
+    same_sale = Window.partitionBy(*SESSION_KEY)
+    touch_cnt = F.max("touches").over(same_sale) - F.min("touches").over(same_sale)
     referred = F.col("referral.time") >= F.col("time") - lookback
-    return touches.withColumns(
+    events = events.withColumns(
         {
-            "first_touch": F.col("opened") - F.lag("opened", default=0).over(in_time),
+            "sales": micros.isNotNull().cast("int"),
+            # As decimals, opened and closed shares cancel exactly.
+            "share": F.try_divide(micros.cast("decimal(19,0)"), touch_cnt).cast("decimal(32,13)"),
             "closing_source": F.when(referred, F.col("referral.source")).otherwise(DIRECT_SOURCE),
         }
     )
 
+    def net_opened(amount: str) -> Column:
+        return F.sum(F.when(is_touch, -F.col(amount)).otherwise(F.col(amount))).alias(f"net_{amount}")
+
+    own = ["source", "micros", "sales", "share", "closing_source"]
+    touches = events.groupBy(*visitor, (F.col("touches") + (~is_touch).cast("int")).alias("number")).agg(
+        *(F.max(F.when(is_touch, F.col(name))).alias(name) for name in own),
+        F.zeroifnull(sum_micros(F.when(~is_touch, micros))).alias("first_touch"),
+        net_opened("sales"),
+        net_opened("share"),
+    )
+    still_open = {f"open_{amount}": running_sum(F.col(f"net_{amount}")) for amount in ("sales", "share")}
+    return (
+        with_running(touches, visitor, ["number"], **still_open)
+        .where(F.col("open_sales") + F.col("sales") > 0)
+        .withColumn("linear", F.col("open_share") + F.zeroifnull("share"))
+    )
+
 
 def journey_moves(sessions: DataFrame) -> DataFrame:
     """How often journeys move from each ``source`` (as the state ``row``) to the state ``col``.
@@ -118,7 +109,7 @@ def journey_moves(sessions: DataFrame) -> DataFrame:
     return steps.where(F.col("wins") == won).groupBy("source", "row", target.alias("col")).count()
 
 
-def source_removal_effect(sessions: DataFrame, core_size: int = CORE_STATES) -> DataFrame:
+def source_removal_effect(sessions: DataFrame, block_size: int = BLOCK_STATES) -> DataFrame:
     """The chance that a journey is won, and that it is won without each source, as a first-order Markov chain.
 
     The chain is solved once, not once per source. The wins that pass through a source are the chance of ever
@@ -141,7 +132,7 @@ def source_removal_effect(sessions: DataFrame, core_size: int = CORE_STATES) ->
     states = sources.withColumnRenamed("row", "state")
 
     remaining = base_chance - F.col("weight") / journeys / F.col("visits") * F.col("goal_chance")
-    return states.join(expected_visits(chances, states, _WON, core_size), "state").select(
+    return states.join(expected_visits(chances, states, _WON, block_size), "state").select(
         "source",
         "touch_cnt",
         F.lit(base_chance).alias("base_chance"),

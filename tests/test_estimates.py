@@ -97,9 +97,10 @@ def removal_effects(sessions):
     return [(source[0], leaving[source], chance_of_winning(None), chance_of_winning(source)) for source in sources]
 
 
-@pytest.mark.parametrize("core_size", [1024, 6])
-def test_removal_effect_is_exact_with_and_without_a_tail(spark, rough, rough_folder, core_size):
-    assert_rows(web.source_removal_effect(spark, rough_folder, core_size=core_size), removal_effects(rough["sessions"]))
+@pytest.mark.parametrize("block_size", [1024, 6])
+def test_removal_effect_is_exact_in_one_pass_and_in_several(spark, rough, rough_folder, block_size):
+    effects = web.source_removal_effect(spark, rough_folder, block_size=block_size)
+    assert_rows(effects, removal_effects(rough["sessions"]))
 
 
 def test_removing_the_only_way_to_a_purchase_leaves_no_chance(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Relations that must hold within and between results, whatever the data."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from tallyhouse.catalog import JOBS
 from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.plans.queries import EPIDEMIC_REPORTS, SALES_REPORTS, WEB_REPORTS
 from tallyhouse.sources.tables import publish
-from tests.builders import deliver
+from tests.builders import deliver, hit, item, session, write_folder
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.rough_data import rough_tables
 
@@ -62,6 +64,39 @@ def test_a_sorted_report_stays_sorted_across_its_stored_files(run, tmp_path, nam
     assert len(stored) > 1 and stored == expected
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_lines_come_newest_first_and_then_by_id(run, rough):
+    lines = sorted(rough["order_detail"], key=lambda line: (line["modifieddate"], -line["salesorderdetailid"]))
+    expected = [line["salesorderdetailid"] for line in reversed(lines)]
+    assert [row[0] for row in rows_of(run("lines_newest_first"))] == expected
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("hot_table", ["cases", "vaccinations"])
+@pytest.mark.parametrize("name", ["vaccination_progress", "paired_reports"])
+def test_a_hot_day_in_either_table_is_spread_over_tasks(spark, configure, tmp_path, name, hot_table):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    figures = {"continent": "North", "population": 100, "new_vaccinations": 3}
+    days = [{"location": f"P{n // 20}", "date": date(2021, 1, 1 + n % 20), **figures} for n in range(2000)]
+    folder = write_folder(tmp_path, **{"cases": days, "vaccinations": days, hot_table: days + days[5:6] * 1000})
+    pairs = JOBS[name](spark, folder)
+    assert assert_matches_sql(pairs, JOBS[name], folder) == 3000
+    assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.5 * 3000 / 16
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_attribution_splits_a_busy_visitor_over_tasks(spark, tmp_path):
+    def visit(number):
+        hits = [hit("6", item("A", 1_000_000 + number))] * (number % 7 == 0)
+        source = ["(direct)", "search", None, "mail", "(direct)"][number % 5]
+        return session(str(number % 3 and number), "20170101", *hits, start=2_000 * number, source=source)
+
+    job, folder = JOBS["revenue_attribution"], write_folder(tmp_path, sessions=list(map(visit, range(2400))))
+    credits = job(spark, folder)
+    assert_matches_sql(credits, job, folder)
+    assert max(pq.read_metadata(block).num_rows for block in credits.inputFiles()) < 1.5 * 2400 / 8
+
+
 def test_each_sources_weeks_add_up_to_its_month(run):
     totals = run("revenue_by_source_period").groupBy("type_time", "source").sum("revenue")
     weeks, months = (totals.where(F.col("type_time") == grain).drop("type_time") for grain in ("Week", "Month"))

@@ -15,7 +15,6 @@ OVER_RANGES = [
     "cohort_retention_rates",
     "offer_uptake",
     "pending_backlog_by_month",
-    "revenue_attribution",
     "rolling_active_visitors",
     "sales_trailing_twelve_months",
     "stock_fifo_age",
@@ -32,6 +31,26 @@ def test_no_python_no_nested_loop_and_no_forced_broadcast(plan, name):
     assert not re.search("EvalPython|InPandas|CartesianProduct|Broadcast", plan(name))
 
 
+def test_attribution_broadcasts_only_what_its_blocks_carry_over(plan):
+    text = plan("revenue_attribution")
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", text)
+    assert all("_block" in keys for keys in re.findall(r"BroadcastHashJoin\nLeft keys (.*)", text))
+
+
+@pytest.mark.parametrize("name", ["top_yoy_growth", "discount_cost"])
+def test_lines_are_summed_per_product_before_a_shuffled_join(plan, name):
+    text = plan(name)
+    assert re.search(r"Keys \[2\]: \[productid#\d+L, year#.*\nFunctions \[1\]: \[partial_sum", text)
+    assert "_lane" not in text
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_both_sides_of_also_purchased_share_one_scan(spark, sample_folder):
+    result = JOBS["also_purchased"](spark, sample_folder)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["revenue_by_source_period", "pageviews_by_purchaser_type", "product_funnel"])
 def test_sessions_are_scanned_once_narrowly_and_by_date(plan, name):
     text = plan(name)
@@ -42,8 +61,9 @@ def test_sessions_are_scanned_once_narrowly_and_by_date(plan, name):
 
 def test_salting_keeps_the_scan_narrow(plan, configure):
     configure({"spark.sql.shuffle.partitions": "64"})
-    text = plan("top_yoy_growth")
-    assert "_salt" in text and "ReadSchema: struct<productid:bigint,orderqty:bigint,modifieddate:timestamp_ntz>" in text
+    text = plan("sales_by_subcategory_month")
+    columns = "salesorderid:bigint,productid:bigint,orderqty:bigint,linetotal:decimal(18,4),modifieddate:timestamp_ntz"
+    assert "_salt" in text and f"ReadSchema: struct<{columns}>" in text
 
 
 @pytest.mark.parametrize("name", ["cohort_retention", "stock_mom_change", "pending_purchase_orders"])
