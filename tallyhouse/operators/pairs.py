@@ -4,12 +4,11 @@ Input is one row per distinct ``group`` and ``item``, such as an order and a pro
 items gives each row a bounded number of partners. Wider groups take a separate, exact route.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import shuffle_tasks, splittable_join, with_group_size
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.operators.running import position, with_running
 from tallyhouse.sources.scratch import materialize
 
 WIDE_GROUP = 256
@@ -30,10 +29,76 @@ def frequent_pairs(members: DataFrame, min_shared: int, min_jaccard: float = 0.0
     groups, the smallest of them can't be among either item's n - 1 largest. So each item sits out those groups while
     pairs are formed, and they are looked up afterwards only for the pairs that turned up elsewhere.
     """
-    frequent = with_group_size(members, "item", "item_cnt").where(F.col("item_cnt") >= min_shared)
-    members = materialize(with_group_size(frequent, "group", "size").where(F.col("size") > 1))
+    return _strong_pairs(_sized(_frequent_members(members, min_shared)), min_shared, min_jaccard, wide)
 
-    if _widest(members) <= wide:
+
+def strong_links(
+    members: DataFrame, min_shared: int, min_jaccard: float, wide: int = WIDE_GROUP
+) -> tuple[DataFrame, DataFrame]:
+    """What the pairs of :func:`frequent_pairs` connect, without spelling out those that wide groups alone make.
+
+    Returns links ``low < high`` that connect the same items as the pairs do, and each paired ``item`` with its number
+    of ``partners``. Items that lie in the same wide groups, and in equally many groups overall, are *twins*: whatever
+    wide groups alone do for one of them, they do for all. So one twin stands for the rest there.
+    """
+    members, is_strong = _sized(_frequent_members(members, min_shared)), _is_strong(min_shared, min_jaccard)
+    in_wide = members.where(F.col("size") > wide).drop("size")
+    kind = ["item_cnt", "shared", "groups"]
+    items = in_wide.groupBy("item", "item_cnt").agg(F.count("*").alias("shared"), group_set().alias("groups"))
+    kinds = items.groupBy(kind).agg(F.min("item").alias("first"), F.count("*").alias("twins"))
+    items = materialize(splittable_join(items, kinds, kind))
+    firsts = items.where(F.col("item") == F.col("first"))
+
+    standing_in = _sized(splittable_join(in_wide, firsts.select("item"), "item"))
+    across = both_directions(_strong_pairs(standing_in, min_shared, min_jaccard, wide)).select("item", "other")
+    within = firsts.withColumn("other_cnt", F.col("item_cnt")).where(is_strong & (F.col("twins") > 1))
+    between_kinds = materialize(across.union(within.select("item", "item")).toDF("first", "other"))
+    met = F.col("twins") - (F.col("first") == F.col("other")).cast("int")
+    reached = between_kinds.join(firsts.select(F.col("item").alias("other"), "twins"), "other")
+    through_wide = splittable_join(items, reached.groupBy("first").agg(F.sum(met).alias("partners")), "first")
+
+    # The remaining pairs need a narrow group, in which they are few.
+    narrow = materialize(_count_pairs(members.where(F.col("size") <= wide), min_jaccard, wide))
+    holding = in_wide.select("group", "item")
+    helped = in_shared_groups(narrow, holding, holding.toDF("group", "other")).groupBy(*_PAIR)
+    helped = helped.agg(F.count("*").alias("shared")).select(*_PAIR, "shared", is_strong.alias("counted"))
+    pairs = narrow.withColumn("counted", F.lit(False)).unionByName(helped).groupBy(*_PAIR)
+    pairs = pairs.agg(F.sum("shared").alias("shared"), F.bool_or("counted").alias("counted"))
+    pairs = materialize(pairs.where(is_strong & ~F.col("counted")))
+
+    links = pairs.select("item", "other").union(between_kinds).union(through_wide.select("first", "item"))
+    counts = through_wide.select("item", "partners").union(both_directions(pairs).select("item", F.lit(1)))
+    return (
+        materialize(links.toDF("low", "high").where(F.col("low") < F.col("high")).distinct()),
+        counts.groupBy("item").agg(F.sum("partners").alias("partners")),
+    )
+
+
+def group_set() -> Column:
+    """Aggregates distinct ``group`` values into a 128-bit name for their set."""
+    return F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)))
+
+
+def in_shared_groups(pairs: DataFrame, items: DataFrame, others: DataFrame) -> DataFrame:
+    """Each pair once for every ``group`` that ``items`` lists for its ``item`` and ``others`` for its ``other``."""
+    return splittable_join(splittable_join(pairs, items, "item"), others, ["group", "other"])
+
+
+def _frequent_members(members: DataFrame, min_shared: int) -> DataFrame:
+    return with_group_size(members, "item", "item_cnt").where(F.col("item_cnt") >= min_shared)
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    return materialize(with_group_size(members, "group", "size").where(F.col("size") > 1))
+
+
+def _is_strong(min_shared: int, min_jaccard: float) -> Column:
+    either = F.col("item_cnt") + F.col("other_cnt") - F.col("shared")
+    return (F.col("shared") >= min_shared) & (F.col("shared") / either >= min_jaccard)
+
+
+def _strong_pairs(members: DataFrame, min_shared: int, min_jaccard: float, wide: int) -> DataFrame:
+    if widest_group(members) <= wide:
         pairs = _count_pairs(members, min_jaccard, wide)
     else:
         in_wide = members.where(F.col("size") > wide)
@@ -43,9 +108,7 @@ def frequent_pairs(members: DataFrame, min_shared: int, min_jaccard: float = 0.0
         playing = members.drop("size").join(sitting_out, ["group", "item"], "left_anti")
         found = materialize(_count_pairs(with_group_size(playing, "group", "size"), min_jaccard, wide))
         pairs = _add_skipped_groups(found, sitting_out, in_wide.select("group", "item"))
-
-    either = F.col("item_cnt") + F.col("other_cnt") - F.col("shared")
-    return pairs.where((F.col("shared") >= min_shared) & (F.col("shared") / either >= min_jaccard))
+    return pairs.where(_is_strong(min_shared, min_jaccard))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -55,11 +118,12 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), mirror)), "shared")
 
 
-def _widest(members: DataFrame) -> int:
+def widest_group(members: DataFrame) -> int:
+    """The greatest ``size`` among these rows, or 0."""
     return members.agg(F.max("size")).first()[0] or 0
 
 
-def _partners(items: DataFrame, others: DataFrame, wide: int) -> DataFrame:
+def pair_up(items: DataFrame, others: DataFrame, wide: int) -> DataFrame:
     """Join ``item`` to ``other`` within groups, in tiles of about ``wide`` items that separate tasks can take."""
     tiles = F.ceil(F.col("size") / wide)
     items = items.withColumn("tile", F.pmod(F.xxhash64("item"), tiles)).drop("size")
@@ -73,7 +137,7 @@ def _count_pairs(members: DataFrame, min_jaccard: float, wide: int) -> DataFrame
     others = members.withColumnsRenamed({"item": "other", "item_cnt": "other_cnt"})
     best_possible_jaccard = F.least("item_cnt", "other_cnt") / F.greatest("item_cnt", "other_cnt")
     return (
-        _partners(members, others, wide)
+        pair_up(members, others, wide)
         .where((F.col("item") < F.col("other")) & (best_possible_jaccard >= min_jaccard))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
@@ -91,64 +155,3 @@ def _add_skipped_groups(pairs: DataFrame, sitting_out: DataFrame, in_wide: DataF
     skipped = skipped_by("item", "other").union(skipped_by("other", "item")).distinct()
     extra = skipped.select(*_PAIR, F.lit(1).alias("shared"))
     return pairs.unionByName(extra).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-
-
-def top_partners(members: DataFrame, k: int, wide: int = WIDE_GROUP) -> DataFrame:
-    """For each ``item``, the ``k`` ``other`` items with the most weight in the groups where it ``is_anchor``.
-
-    ``members`` also has a ``weight``, which may be null or negative. The result has the summed ``weight``, the number
-    of ``shared`` groups and the position ``rk``; null weights come last and ties go to the lesser item.
-
-    The very largest groups are not expanded. Anchors that lie in the same ones get the same weights from them, so
-    these are summed and ranked once per combination. An anchor's leaders are then either partners from its ordinary
-    groups or at the head of that shared ranking.
-    """
-    members = materialize(with_group_size(materialize(members), "group", "size").where(F.col("size") > 1))
-    widest = _widest(members)
-    if widest <= wide:
-        pairs = _weigh_partners(members, wide)
-    else:
-        # A group of a sixteenth of the size has too few pairs to matter beside the widest. Each giant takes a bit.
-        large = members.where(F.col("size") > max(wide, widest // 16)).select("group", "size").distinct()
-        giants = [row.group for row in large.orderBy(F.desc("size"), "group").limit(63).collect()]
-        members = members.withColumn("giant", F.array_position(F.lit(giants), F.col("group")))
-        ordinary = materialize(_weigh_partners(members.where(F.col("giant") == 0), wide))
-        pairs = _add_giant_groups(ordinary, members.where(F.col("giant") > 0), k)
-    return top_rows(pairs, [F.desc("weight"), "other"], k, by=["item"])
-
-
-def _weigh_partners(members: DataFrame, wide: int) -> DataFrame:
-    anchors = members.where("is_anchor").select("group", "size", "item")
-    others = members.select("group", "size", F.col("item").alias("other"), "weight")
-    return (
-        _partners(anchors, others, wide)
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shared"))
-    )
-
-
-def _add_giant_groups(ordinary: DataFrame, in_giants: DataFrame, k: int) -> DataFrame:
-    """The full weight of every pair that can be among its anchor's first ``k``."""
-    in_giants = in_giants.withColumn("bit", F.expr("shiftleft(1L, int(giant) - 1)"))
-    anchors = in_giants.where("is_anchor").groupBy("item").agg(F.bit_or("bit").alias("combination"))
-    groups = in_giants.where("is_anchor").join(anchors, "item").select("combination", "group").distinct()
-    shared_weights = materialize(
-        splittable_join(in_giants, groups, "group")
-        .groupBy("combination", F.col("item").alias("other"))
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shared"))
-    )
-
-    # The head must outlast the anchor itself and every partner that a negative weight pulls down.
-    demoted = ordinary.where(F.col("weight") < 0).groupBy("item").count()
-    depth = k + 1 + F.zeroifnull("count")
-    places = anchors.join(demoted, "item", "left").withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-    order = [F.col("weight").isNull(), -F.col("weight"), "other"]
-    ranking = with_running(shared_weights, ["combination"], order, place=position())
-    heads = places.join(ranking, ["combination", "place"]).where(F.col("item") != F.col("other"))
-
-    candidate = ["combination", "item", "other"]
-    candidates = heads.select(candidate).union(splittable_join(ordinary, anchors, "item").select(candidate)).distinct()
-    from_giants = candidates.join(shared_weights, ["combination", "other"]).drop("combination")
-    both = ordinary.unionByName(from_giants)
-    return both.groupBy("item", "other").agg(F.sum("weight").alias("weight"), F.sum("shared").alias("shared"))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import connected_components, shared_group_pagerank
 from tallyhouse.operators.joins import with_group_size
-from tallyhouse.operators.pairs import both_directions, frequent_pairs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.pairs import both_directions, frequent_pairs, strong_links
 
 
 def _basket_members(order_detail: DataFrame) -> DataFrame:
@@ -36,10 +35,9 @@ def product_bundle_groups(order_detail: DataFrame, min_baskets: int = 3, min_sha
     Two products are linked if they share ``min_baskets`` and these are ``min_share`` of the baskets holding either.
     A group is named after its least product id.
     """
-    pairs = frequent_pairs(_basket_members(order_detail), min_baskets, min_share)
-    links = materialize(pairs.select(F.col("item").alias("low"), F.col("other").alias("high")))
-    degrees = links.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
-    linked = with_group_size(connected_components(links), "component", "size").join(degrees, "node")
+    links, degrees = strong_links(_basket_members(order_detail), min_baskets, min_share)
+    components = with_group_size(connected_components(links), "component", "size")
+    linked = components.join(degrees.toDF("node", "count"), "node")
     return (
         order_detail.select("productid")
         .distinct()

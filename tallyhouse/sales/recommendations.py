@@ -1,17 +1,22 @@
 """Product suggestions per customer, from association rules backed by popularity."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.joins import salted_join, splittable_join, with_group_size
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.operators.pairs import both_directions, frequent_pairs
+from tallyhouse.operators.pairs import in_shared_groups, pair_up
 from tallyhouse.operators.running import position, with_running
 from tallyhouse.sources.scratch import materialize
 
 # Imagined baskets without the suggested product, which keep a rule seen in few baskets from looking certain.
-_DOUBT = 10
+_DOUBT = 3
+
+# One order's vote in whole units, which add up the same way in any order.
+_VOTE = 10**7
 
 # An account that owns more products than this is scored in several tasks.
 _OWNED_PER_TASK = 1000
@@ -29,7 +34,7 @@ def product_recommendations(
     k: int = 10,
     best_sellers: int = 10,
     min_baskets: int = 2,
-    min_confidence: float = 0.05,
+    min_confidence: float = 0.005,
 ) -> DataFrame:
     """``k`` products for each customer who ordered before ``train_before``, best first.
 
@@ -71,10 +76,29 @@ def _score(votes: DataFrame, owned: DataFrame) -> DataFrame:
 
 
 def _rules(purchases: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
-    """Rules from a ``given`` product to another. Confidence is in whole millionths, so sums are reproducible."""
-    pairs = frequent_pairs(purchases.select("salesorderid", "productid").toDF("group", "item"), min_baskets)
-    confidence = F.col("shared") / (F.col("item_cnt") + _DOUBT)
-    rules = both_directions(pairs).where(confidence >= min_confidence)
+    """Rules from a ``given`` product to another. Confidence is in whole millionths, so sums are reproducible.
+
+    An order shares one vote among the given product's companions, and a rule's confidence is its votes per order. In an
+    order of more than ``2 / min_confidence`` companions each gets under half of that, so a rule needs the other half
+    from smaller orders. Pairs are formed only in those, and wider orders then vote on the few that remain possible.
+    """
+    members = with_group_size(purchases.select("salesorderid", "productid").toDF("group", "item"), "item", "item_cnt")
+    members = materialize(with_group_size(members, "group", "size").where(F.col("size") > 1))
+    members = members.where(F.col("item_cnt") >= min_baskets).withColumn("vote", F.floor(_VOTE / (F.col("size") - 1)))
+    wide = math.ceil(2 / min_confidence) + 1
+    narrow, in_wide = members.where(F.col("size") <= wide), members.where(F.col("size") > wide)
+
+    rule, confidence = ["item", "other", "item_cnt"], F.col("votes") / _VOTE / (F.col("item_cnt") + _DOUBT)
+
+    def tally(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(rule).agg(F.sum("vote").alias("votes"), F.count("*").alias("shared"))
+
+    pairs = pair_up(narrow, narrow.select("group", "size", F.col("item").alias("other")), wide)
+    possible = materialize(tally(pairs.where(F.col("item") != F.col("other"))).where(confidence >= min_confidence / 2))
+    companions = in_wide.select("group", F.col("item").alias("other"))
+    later = tally(in_shared_groups(possible, in_wide.drop("item_cnt"), companions))
+    rules = possible.union(later).groupBy(rule).agg(F.sum("votes").alias("votes"), F.sum("shared").alias("shared"))
+    rules = rules.where((confidence >= min_confidence) & (F.col("shared") >= min_baskets))
     return rules.select("item", "other", F.floor(confidence * 1_000_000)).toDF("given", "productid", "confidence")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import hops_from
-from tallyhouse.operators.pairs import top_partners
+from tallyhouse.operators.partners import top_partners
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.web.reports import BEST_SELLER
 from tallyhouse.web.sessions import has_transaction, paid_rows

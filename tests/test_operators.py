@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import graphs, pairs, running
 from tallyhouse.operators.intervals import merge_spans
 from tallyhouse.operators.joins import salted_join, with_group_size
+from tallyhouse.operators.markov import expected_visits
 from tallyhouse.operators.ordering import sort_spreading_ties
+from tallyhouse.operators.partners import top_partners
 from tests.builders import frame
 from tests.comparison import assert_rows, plan_of, rows_of
 
@@ -40,6 +42,7 @@ def test_running_measures_equal_a_plain_window(spark, by):
     measures = {
         "place": (running.position(), F.count("*").over(window)),
         "so_far": (running.running_sum(value), F.sum(value).over(window)),
+        "record": (running.running_max(value), F.max(value).over(window)),
         "total": (running.group_sum(value), F.sum(value).over(Window.partitionBy(*by))),
         "opening": (running.first(value), F.first(value).over(window)),
         "before": (running.previous(value), F.lag(value).over(window)),
@@ -125,17 +128,64 @@ def test_top_partners_are_exact_with_null_and_negative_weights(spark, wide):
         sums = {other: None if set(each) == {None} else sum(filter(None, each)) for other, each in partners.items()}
         best = sorted(sums, key=lambda other: (sums[other] is None, -(sums[other] or 0), other))[:3]
         expected += [(item, other, sums[other], len(partners[other]), rank) for rank, other in enumerate(best, 1)]
-    assert_rows(pairs.top_partners(frame(spark, "group item weight is_anchor", rows), 3, wide), expected)
+    assert_rows(top_partners(frame(spark, "group item weight is_anchor", rows), 3, wide), expected)
 
 
 def test_a_group_with_billions_of_pairs_is_never_expanded(spark):
     giant = spark.range(100_000).select(F.lit(-1).cast("long").alias("group"), F.col("id").alias("item"))
     members = as_frame(spark, {1: {1, 2}, 2: {1, 2, 3}}).union(giant)
     assert_rows(pairs.frequent_pairs(members, 3), [(1, 2, 3, 3, 3)])
-    best = pairs.top_partners(members.withColumns({"weight": F.lit(1), "is_anchor": F.lit(True)}), 1)
+    best = top_partners(members.withColumns({"weight": F.lit(1), "is_anchor": F.lit(True)}), 1)
     assert_rows(best.groupBy("other").count(), [(0, 99_996), (1, 3), (2, 1)])
 
 
+def test_wide_groups_that_overlap_differently_store_no_pairs(spark, scratch_rows):
+    holds = np.random.default_rng(0).random((20, 1200)) < 0.5
+    members = frame(spark, "group item weight is_anchor", [(*cell, 1, True) for cell in np.argwhere(holds).tolist()])
+    shared = holds.T.astype(int) @ holds * (1 - np.eye(1200, dtype=int))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(a, b, *[int(shared[a, b])] * 2, rank) for a in range(1200) for rank, b in enumerate(best[a], 1)]
+    assert scratch_rows(lambda: assert_rows(top_partners(members, 5), expected)) < 5 * holds.sum()
+
+
+@pytest.mark.parametrize(("wide", "min_shared", "min_jaccard"), [(5, 3, 0.3), (5, 2, 0.45)])
+def test_strong_links_connect_and_count_like_all_pairs(spark, wide, min_shared, min_jaccard):
+    groups = memberships(seed=5, small_groups=50)
+    holding = Counter(item for items in groups.values() for item in items)
+    shared = Counter(pair for items in groups.values() for pair in itertools.combinations(sorted(items), 2))
+    jaccard = {(a, b): count / (holding[a] + holding[b] - count) for (a, b), count in shared.items()}
+    strong = [pair for pair, count in shared.items() if count >= min_shared and jaccard[pair] >= min_jaccard]
+
+    def reach(links):
+        steps = np.eye(40)
+        steps[tuple(np.transpose(links))] = 1
+        return np.linalg.matrix_power(steps + steps.T, 40) > 0
+
+    links, partners = pairs.strong_links(as_frame(spark, groups), min_shared, min_jaccard, wide)
+    assert_rows(partners, Counter(item for pair in strong for item in pair).items())
+    assert (reach(rows_of(links)) == reach(strong)).all()
+
+
+def test_twins_in_wide_groups_store_no_pairs(spark, scratch_rows):
+    members = as_frame(spark, dict.fromkeys(range(3), range(1200)) | {3 + item: {item} for item in range(1200)})
+    expected = [(item, 1199) for item in range(1200)]
+    assert scratch_rows(lambda: assert_rows(pairs.strong_links(members, 3, 0.2)[1], expected)) < 2 * members.count()
+
+
+def test_a_long_chain_of_states_stores_rows_in_proportion_to_its_moves(spark, scratch_rows):
+    size, forth, back, win = 5000, 0.5, 0.4, 0.05
+    moves = [(str(n), str((n + step) % size), chance) for n in range(size) for step, chance in ((1, forth), (-1, back))]
+    moves += [(str(n), "goal", win) for n in range(size)]
+    states = frame(spark, "state", zip(map(str, range(size))))
+    # On a long ring the expected visits are those of a walk on an endless line.
+    expected = [(str(n), (1 - 4 * forth * back) ** -0.5, win / (1 - forth - back)) for n in range(size)]
+
+    def solve():
+        assert_rows(expected_visits(frame(spark, "row col value", moves), states, "goal"), expected)
+
+    assert scratch_rows(solve) < 15 * len(moves)
+
+
 def test_a_required_share_lets_items_sit_out_more_wide_groups(spark):
     wide = {group: {1, 2, 3, 4} for group in range(4)}
     alone = {100 * item + n: {item} for item, count in [(1, 8), (2, 8), (3, 9), (4, 30)] for n in range(count)}
