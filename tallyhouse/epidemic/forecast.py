@@ -1,7 +1,6 @@
 """Next week's deaths per location."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +11,9 @@ from tallyhouse.sources.scratch import materialize
 
 _CASE_WEEKS = 4
 _DEATH_WEEKS = 2
-_MIN_TRAINING_WEEKS = 50
+
+# The penalty weighs as much as one week that follows a week without deaths.
+_RIDGE = 1.0
 
 
 def weekly_death_forecast(cases: DataFrame, train_before: str = "2021-04-05") -> DataFrame:
@@ -20,25 +21,22 @@ def weekly_death_forecast(cases: DataFrame, train_before: str = "2021-04-05") ->
 
     Deaths follow cases, so a regression shared by all locations predicts the change on last week's deaths from the
     recent changes in cases and deaths. Working in ratios lets small and large locations learn from each other. Only
-    weeks that have all seven death counts, and follow such a week, are used. With too little history to learn from,
-    the forecast is last week's deaths.
+    weeks that have all seven death counts, and follow such a week, are used. A ridge penalty pulls the model towards
+    "no change", so the thinner the history, the closer the forecast stays to last week's deaths.
     """
     cutoff = F.lit(train_before).cast("date")
-    training = F.date_add("week_start", 7) <= cutoff
     weeks = materialize(_weeks_with_changes(cases))
-
     last_week = F.greatest("previous_deaths", F.lit(0))
-    change = F.lit(0.0)
-    if weeks.where(training).count() >= _MIN_TRAINING_WEEKS:
-        examples = weeks.where(training).select(
-            array_to_vector("changes").alias("features"),
-            _log_change(F.col("actual_deaths"), F.col("previous_deaths")).alias("label"),
-            F.sqrt(last_week + 1).alias("weight"),
-        )
-        model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(examples)
-        terms = (F.col("changes")[index] * float(weight) for index, weight in enumerate(model.coefficients))
-        change = clamp(sum(terms, F.lit(model.intercept)), -1, 1)
+    features = [F.lit(1.0), *(F.col("changes")[index] for index in range(_CASE_WEEKS + _DEATH_WEEKS))]
+    label = _log_change(F.col("actual_deaths"), F.col("previous_deaths"))
+    # Large counts are less noisy, and a huge jump is more often a backlog reported at once than a change in deaths.
+    weight = F.sqrt(last_week + 1) / (1 + label * label)
+
+    moments = [F.zeroifnull(F.sum(weight * one * other)) for one in features for other in (*features, label)]
+    moments = np.reshape(weeks.where(F.date_add("week_start", 7) <= cutoff).agg(*moments).first(), (len(features), -1))
+    model = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(features)), moments[:, -1])
 
+    change = sum(feature * coefficient for feature, coefficient in zip(features, model.tolist()))
     forecast = F.greatest((last_week + 1) * F.exp(change) - 1, F.lit(0.0))
     return weeks.where(F.col("week_start") >= cutoff).withColumn("forecast_deaths", forecast).drop("changes")
 
@@ -49,8 +47,9 @@ def _weeks_with_changes(cases: DataFrame) -> DataFrame:
     def weeks_ago(column: str, count: int) -> Column:
         return F.max(column).over(by_week.rangeBetween(-7 * count, -7 * count))
 
+    # The curve leaves ordinary changes nearly as they are and damps the jumps that backlogs cause.
     changes = [
-        F.zeroifnull(_log_change(weeks_ago(column, count), weeks_ago(column, count + 1)))
+        F.zeroifnull(F.asinh(2 * _log_change(weeks_ago(column, count), weeks_ago(column, count + 1))) / 2)
         for column, depth in (("cases", _CASE_WEEKS), ("deaths", _DEATH_WEEKS))
         for count in range(1, depth + 1)
     ]
@@ -74,6 +73,6 @@ def _weeks_with_changes(cases: DataFrame) -> DataFrame:
 
 
 def _log_change(now: Column, before: Column) -> Column:
-    """The log of a week's ratio to the one before, limited so that a backlog reported at once can't dominate."""
+    """The log of a week's ratio to the one before, with one added to each and a negative week counted as none."""
     unbounded = float("inf")
-    return clamp(F.log1p(clamp(now, 0, unbounded)) - F.log1p(clamp(before, 0, unbounded)), -1, 1)
+    return F.log1p(clamp(now, 0, unbounded)) - F.log1p(clamp(before, 0, unbounded))

@@ -1,87 +1,121 @@
 """Deaths averted by vaccination."""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.epidemic.series import without_rollups
 from tallyhouse.epidemic.vaccination import cases_with_outcome
 from tallyhouse.functions.dates import week_start
-from tallyhouse.functions.numbers import clamp, ratio
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.sources.scratch import materialize
 
 _NORMAL_95 = 1.96
-_MAX_STEPS = 25
+_DOSES_PER_COURSE = 2
+
+# A very weak prior on every effect, which keeps that of a week without deaths finite.
+_PRIOR_VARIANCE = 100.0
 
 
 class Protection(NamedTuple):
-    """Deaths per case fall by the factor ``exp(-strength * doses per person)``."""
+    """Deaths per case fall by the factor ``exp(-strength * coverage)``."""
 
     strength: float
     standard_error: float
 
 
-def vaccination_effect_on_deaths(cases: DataFrame, vaccinations: DataFrame, lag_days: int = 14) -> DataFrame:
+def vaccination_effect_on_deaths(
+    cases: DataFrame, vaccinations: DataFrame, lag_days: int = 14, max_steps: int = 100
+) -> DataFrame:
     """Per location, the further deaths to be expected had the same cases met no vaccination, with a 95% interval.
 
-    Each location has its own fatality rate, and vaccination lowers all of them by a common factor. That factor is
-    learned from how fatality changed within locations as coverage rose. This is an observational estimate: it leaves
-    out infections that were prevented, and it credits vaccination with anything else that improved alongside. The
-    estimates are null if the data can't identify the factor.
+    Each location has its own fatality rate, each week moves all of them alike, and vaccination lowers them by a common
+    factor. So whatever improves everywhere at once, such as treatment, is not credited to vaccination: the factor is
+    learned from locations that vaccinate at different speeds. It leaves out infections that were prevented.
+
+    Every location with a continent has a row. Its estimates are null if it has no day with cases, later deaths and a
+    population. All are null if the data can't tell vaccination from the passing of time. A fit that hasn't converged
+    after ``max_steps`` raises ``ArithmeticError``.
     """
+    # Coverage rises with the doses, and levels off as they near a full course for everyone.
+    courses = F.greatest(ratio("doses", "population"), F.lit(0.0)) / _DOSES_PER_COURSE
     weeks = materialize(
         cases_with_outcome(cases, vaccinations, lag_days)
-        .where((F.col("new_cases") >= 0) & (F.col("later_deaths") >= 0))
-        .groupBy("location", week_start("date").alias("week"))
+        .groupBy("location", F.unix_date(week_start("date")).alias("week"))
         .agg(
             F.sum("new_cases").alias("cases"),
             F.sum("later_deaths").alias("deaths"),
-            # Beyond one dose per person, doses are repeats and the curve would be extrapolated.
-            F.avg(clamp(ratio("doses", "population"), 0, 1)).alias("coverage"),
+            F.avg(courses / (1 + courses**4) ** 0.25).alias("coverage"),
         )
-        .where(F.col("cases") > 0)
     )
-    protection = fit_protection(weeks)
+    protection = fit_protection(weeks, max_steps)
 
     def averted(deviations: float) -> Column:
         strength = protection and protection.strength + deviations * protection.standard_error
         return F.sum(F.col("deaths") * F.expm1(F.col("coverage") * F.lit(strength)))
 
-    return weeks.groupBy("location").agg(
+    bounds = averted(-_NORMAL_95), averted(_NORMAL_95)
+    estimates = weeks.groupBy("location").agg(
         F.sum("cases").alias("case_cnt"),
         F.sum("deaths").alias("death_cnt"),
         F.max("coverage").alias("peak_coverage"),
         averted(0).alias("averted_deaths"),
-        averted(-_NORMAL_95).alias("averted_low"),
-        averted(_NORMAL_95).alias("averted_high"),
+        F.least(*bounds).alias("averted_low"),
+        F.greatest(*bounds).alias("averted_high"),
     )
+    return without_rollups(cases).select("location").distinct().join(estimates, "location", "left")
 
 
-def fit_protection(weeks: DataFrame) -> Protection | None:
-    """Fit a Poisson regression of ``deaths`` per ``cases`` on ``coverage``, with a fixed effect per ``location``.
+def fit_protection(weeks: DataFrame, max_steps: int = 100) -> Protection | None:
+    """Fit a Poisson regression of ``deaths`` per ``cases`` on ``coverage``, with effects of ``location`` and ``week``.
 
-    The fixed effects have a closed form, so each Newton step is a single aggregate over any number of locations. The
-    error treats whole locations as the independent units, which takes at least two whose coverage changed.
+    The location effects have a closed form, so each Newton step is one pass over any number of locations, and a system
+    as large as the calendar. A week whose corrections outweigh its cases exposes nobody, and one whose corrections
+    outweigh its deaths has none. The error treats whole locations as the independent units.
     """
-    coverage, deaths = F.col("coverage"), F.col("deaths")
-    strength = 0.0
-    for _ in range(_MAX_STEPS):
-        risk = F.col("cases") * F.exp(-strength * coverage)
-        mean, square = (F.sum(risk * coverage**power) / F.sum(risk) for power in (1, 2))
-        locations = weeks.groupBy("location").agg(
-            (F.sum(deaths) * mean - F.sum(deaths * coverage)).alias("slope"),
-            (F.sum(deaths) * (square - mean * mean)).alias("curvature"),
-        )
-        count, slope, curvature, scatter = (
-            locations.where(F.col("curvature") > 1e-9)
-            .agg(F.count("*"), F.sum("slope"), F.sum("curvature"), F.sum(F.col("slope") ** 2))
-            .first()
-        )
-        if count < 2:
-            return None
-        step = slope / curvature
-        strength += max(-2.0, min(step, 2.0))
-        if abs(step) < 1e-3:
-            return Protection(strength, math.sqrt(max(scatter * count / (count - 1), curvature)) / curvature)
-    return None
+    week = F.struct("week", "cases", F.greatest("deaths", F.lit(0)).alias("deaths"), "coverage")
+    series = materialize(weeks.where(F.col("cases") > 0).groupBy("location").agg(F.collect_list(week).alias("weeks")))
+    calendar = np.array(weeks.agg(F.array_sort(F.collect_set("week"))).first()[0])
+    effects = np.zeros(len(calendar) + 1)
+    for _ in range(max_steps):
+        slope, curvature, scatter = _derivatives(series, calendar, effects)
+        covariance = np.linalg.inv(curvature + np.eye(len(effects)) / _PRIOR_VARIANCE)
+        step = covariance @ (slope - effects / _PRIOR_VARIANCE)
+        effects += step / max(np.abs(step).max(), 1.0)
+        if np.abs(step).max() < 1e-3:
+            variance = max(covariance[-1] @ scatter @ covariance[-1], covariance[-1, -1])
+            return Protection(effects[-1], math.sqrt(variance)) if variance < _PRIOR_VARIANCE / 10 else None
+    raise ArithmeticError(f"the effect of vaccination did not converge in {max_steps} steps")
+
+
+def _derivatives(series: DataFrame, calendar: np.ndarray, effects: np.ndarray) -> list[np.ndarray]:
+    """The likelihood's slope and curvature in the week effects and strength, and the scatter of locations' slopes."""
+    size = len(effects)
+
+    # A closure is shipped with the job, so the executors don't need this package installed.
+    def sum_locations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 * size + 1, size))
+        for batch in batches:
+            week, cases, deaths, coverage = (field.to_numpy() for field in batch["weeks"].flatten().flatten())
+            cells = batch["weeks"].value_parent_indices().to_numpy(), np.searchsorted(calendar, week)
+            risk, observed, covered = np.zeros((3, len(batch), size - 1))
+            risk[cells] = cases * np.exp(effects[cells[1]] - effects[-1] * coverage)
+            observed[cells], covered[cells] = deaths, coverage
+            shares, totals = risk / risk.sum(axis=1, keepdims=True), observed.sum(axis=1, keepdims=True)
+            slopes, means, coverage_moments = (
+                np.column_stack([weekly, -(weekly * covered).sum(axis=1)])
+                for weekly in (observed - totals * shares, shares, -totals * shares * covered)
+            )
+            moments = np.diag((totals * means).sum(axis=0))
+            moments[-1] = moments[:, -1] = coverage_moments.sum(axis=0)
+            total += np.vstack([slopes.sum(axis=0), moments - means.T @ (totals * means), slopes.T @ slopes])
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    sums = series.mapInArrow(sum_locations, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    total = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), (2 * size + 1) * size).reshape(-1, size)
+    return [total[0], *np.split(total[1:], 2)]

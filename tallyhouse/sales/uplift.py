@@ -10,6 +10,8 @@ from tallyhouse.sales.lines import SEASONAL, list_value, with_subcategory
 from tallyhouse.sales.offers import offer_days
 from tallyhouse.sources.scratch import materialize
 
+_NORMAL_95 = 1.96
+
 _EFFECTS = (
     "productsubcategoryid bigint, specialofferid bigint, offer_days bigint, actual_units bigint,"
     " extra_units double, extra_units_se double"
@@ -22,12 +24,14 @@ def discount_sales_uplift(
     subcategory: DataFrame,
     special_offer: DataFrame,
     offer_type: str = SEASONAL,
+    max_steps: int = 200,
 ) -> DataFrame:
-    """The extra units that each offer of a type caused per subcategory, with a standard error and the offer's cost.
+    """The extra units that each offer of a type caused per subcategory, with a 95% interval and the offer's cost.
 
     Lines that carry an offer are no measure of this, since most would have sold anyway. Instead each subcategory's
-    daily units get a Poisson regression on trend, season, weekday and which time-limited offers were running, so
-    overlapping offers of any type are told apart. ``cost_per_extra_unit`` is null unless units were gained.
+    daily units get a Poisson regression on trend, season, weekday and which offers were running, so overlapping
+    offers of any type are told apart. ``cost_per_extra_unit`` is null unless the whole interval lies above zero. A fit
+    that hasn't converged after ``max_steps`` fails the job.
     """
     sales = materialize(
         with_subcategory(order_detail, product, subcategory)
@@ -35,8 +39,7 @@ def discount_sales_uplift(
         .groupBy("productsubcategoryid", F.to_date("modifieddate").alias("day"), "specialofferid")
         .agg(F.sum("orderqty").alias("units"), F.sum(list_value()).alias("list_value"))
     )
-    campaigns = special_offer.where(F.col("enddate").isNotNull() | F.col("type").contains(offer_type))
-    running = offer_days(campaigns, sales).groupBy("day").agg(F.collect_list("specialofferid").alias("offers"))
+    running = offer_days(special_offer, sales).groupBy("day").agg(F.collect_list("specialofferid").alias("offers"))
     spans = sales.groupBy("productsubcategoryid").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
     days = (
         spans.select("productsubcategoryid", F.explode("days").alias("day"))
@@ -48,8 +51,9 @@ def discount_sales_uplift(
     )
     discounted = sales.groupBy("productsubcategoryid", "specialofferid").agg(F.sum("list_value").alias("list_value"))
     cost = as_double(F.zeroifnull("list_value")) * as_double("discountpct")
+    low, high = (F.col("extra_units") + side * _NORMAL_95 * F.col("extra_units_se") for side in (-1, 1))
     return (
-        _offer_effects(days)
+        _offer_effects(days, max_steps)
         .join(special_offer.where(F.col("type").contains(offer_type)), "specialofferid")
         .join(subcategory, "productsubcategoryid")
         .join(discounted, ["productsubcategoryid", "specialofferid"], "left")
@@ -61,13 +65,15 @@ def discount_sales_uplift(
             "actual_units",
             "extra_units",
             "extra_units_se",
+            low.alias("extra_units_low"),
+            high.alias("extra_units_high"),
             cost.alias("discount_cost"),
-            F.when(F.col("extra_units") > 0, ratio(cost, "extra_units")).alias("cost_per_extra_unit"),
+            F.when(low > 0, ratio(cost, "extra_units")).alias("cost_per_extra_unit"),
         )
     )
 
 
-def _offer_effects(days: DataFrame) -> DataFrame:
+def _offer_effects(days: DataFrame, max_steps: int) -> DataFrame:
     """Fit each subcategory, which has one row per calendar day, in its own task."""
 
     # A closure is shipped with the job, so the executors don't need this package installed.
@@ -87,7 +93,7 @@ def _offer_effects(days: DataFrame) -> DataFrame:
 
         # Newton steps on the quasi-likelihood. A weak prior keeps an offer without sales finite.
         weights = np.zeros(design.shape[1])
-        for _ in range(50):
+        for _ in range(max_steps):
             expected = units.mean() * np.exp(design @ weights)
             dispersion = max(np.mean((units - expected) ** 2 / expected), 1.0)
             precision = (design.T * expected) @ design / dispersion + np.eye(len(weights))
@@ -95,6 +101,9 @@ def _offer_effects(days: DataFrame) -> DataFrame:
             weights += step / max(np.abs(step).max(), 1.0)
             if np.abs(step).max() < 1e-8:
                 break
+        else:
+            subcategory = series["productsubcategoryid"].iloc[0]
+            raise ArithmeticError(f"the fit for subcategory {subcategory} did not converge in {max_steps} steps")
 
         with_offer, caused = expected @ active, -np.expm1(-weights[-len(offers) :])
         # The delta method: how each offer's extra units move with every weight.

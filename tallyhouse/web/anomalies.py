@@ -24,6 +24,8 @@ def traffic_anomaly_alerts(
     and from earlier weeks' rhythm, so an alert can be raised on the day. A day without sessions counts as zero, which
     is how an outage shows. The ``score`` is positive for an excess. It allows for the chance variation of small
     counts and, where the source is noisier than that, for its usual scatter.
+
+    A source's first ``min_history_days`` days only teach what is normal, so they never raise an alert.
     """
     in_time = Window.partitionBy("source", "metric").orderBy("day").rowsBetween(-history_days, -1)
     scatter = F.percentile(F.abs("surprise"), 0.5).over(in_time) / _NORMAL_MEDIAN_DEVIATION

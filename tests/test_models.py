@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS
@@ -132,6 +133,24 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(run, rough_fo
         assert own.productid.is_unique and set(own.productid) <= candidates
 
 
+def test_wide_orders_vote_on_rules_without_forming_their_pairs(run, scratch_rows, tmp_path):
+    # Product 999 goes with 998 in one small order, and only the wide ones make that enough orders for a rule.
+    baskets = {1: range(1000), 2: range(1000), 3: [998, 999], 4: [998], **{order: [5] for order in range(5, 9)}}
+    lines = [(order, product, 1) for order, products in baskets.items() for product in products]
+    orders = [(order, order, "2014-01-01") for order in baskets]
+    folder = write_folder(
+        tmp_path,
+        order_detail=records("order_detail", "salesorderid productid orderqty", *lines),
+        order_header=records("order_header", "salesorderid customerid orderdate", *orders),
+    )
+
+    def recommend():
+        suggested = run("product_recommendations", folder, k=2, best_sellers=0, min_baskets=2)
+        assert list(suggested[suggested.customerid == 4].sort_values("rk").productid) == [999, 5]
+
+    assert scratch_rows(recommend) < 5 * len(lines)
+
+
 @pytest.mark.parametrize("folder", ["sample_folder", "large_folder"])
 def test_demand_forecast_beats_last_year(request, run, folder):
     months = run("demand_forecast", request.getfixturevalue(folder))
@@ -182,16 +201,25 @@ def test_death_forecast_covers_complete_weeks_and_ignores_the_week_itself(spark,
     assert_rows(surprised.where(first_week).select(columns), rows_of(forecast.where(first_week).select(columns)))
 
 
-def test_uplift_finds_a_planted_effect_and_not_the_season(run, tmp_path):
+def test_death_forecast_learns_from_a_few_weeks_and_follows_a_steep_wave(run, tmp_path):
+    days = [(date(2021, 2, 15) + timedelta(number), 4 ** (number // 7)) for number in range(56)]
+    cases = [("Isle", "North", day, day, 50 * deaths, deaths) for day, deaths in days]
+    cases = records("cases", "location continent date reportedat new_cases new_deaths", *cases)
+    (week,) = run("weekly_death_forecast", write_folder(tmp_path, cases=cases)).itertuples()
+    assert week.actual_deaths == 4 * week.previous_deaths == pytest.approx(week.forecast_deaths, rel=0.1)
+
+
+def test_uplift_finds_a_planted_effect_and_not_the_season_or_an_open_ended_offer(run, tmp_path):
     chance, lines, planted = np.random.default_rng(0), [], 0.0
     for number in range(3 * 365):
         day = date(2011, 1, 1) + timedelta(number)
         usual = 200 * math.exp(number / 3_000 + 0.4 * math.sin(2 * math.pi * number / 365.25))
+        usual *= 1.4 if day >= date(2013, 3, 1) else 1
         on_offer = (day.year, day.month) == (2012, 10)
         planted += 0.5 * usual * on_offer
         lines.append((1, 1 if on_offer else None, chance.poisson(usual * (1 + 0.5 * on_offer)), 10, day))
     periods = [(1, "2012-10-01", "2012-10-31"), (2, "2013-03-15", "2013-04-15"), (3, "2012-10-20", "2012-11-20")]
-    offers = [(*period, "Seasonal Discount", 0.1) for period in periods]
+    offers = [(*period, "Seasonal Discount", 0.1) for period in periods] + [(4, "2013-03-01", None, "Rebate", 0.1)]
     folder = write_folder(
         tmp_path,
         order_detail=records("order_detail", "productid specialofferid orderqty unitprice modifieddate", *lines),
@@ -203,24 +231,45 @@ def test_uplift_finds_a_planted_effect_and_not_the_season(run, tmp_path):
     assert abs(effective.extra_units - planted) < 3 * effective.extra_units_se < 0.25 * planted
     assert effective.discount_cost == pytest.approx(effective.actual_units)
     assert len(idle) == 2 and all(abs(offer.extra_units) < 3 * offer.extra_units_se for offer in idle)
+    assert effective.cost_per_extra_unit == pytest.approx(effective.discount_cost / effective.extra_units)
+    assert all(offer.extra_units_low < 0 and math.isnan(offer.cost_per_extra_unit) for offer in idle)
 
 
-@pytest.mark.parametrize("strength", [0.0, 1.5])
-def test_averted_deaths_recover_a_planted_protection(run, tmp_path, strength):
+def vaccination_trial(folder, strength, yearly_improvement=0.0, speeds=range(1, 21)):
+    """Locations that vaccinate at these speeds, and the deaths that this averted."""
     chance, cases, vaccinations, planted = np.random.default_rng(1), [], [], 0.0
-    for place in range(1, 21):
-        fatality, daily_doses = 0.002 * place, 300 * place
+    for place, speed in enumerate(speeds, 1):
         for number in range(140):
-            coverage = daily_doses * max(number - 13, 0) / 1e6
-            deaths = 5_000 * fatality * math.exp(-strength * coverage)
-            planted += 5_000 * fatality - deaths
+            unvaccinated = 50 * place * math.exp(-yearly_improvement * number / 365)
+            deaths = unvaccinated * math.exp(-strength * 300 * speed * max(number - 13, 0) / 1e6)
+            planted += unvaccinated - deaths
             day = {"location": f"P{place}", "date": date(2021, 1, 1) + timedelta(number), "reportedat": datetime.max}
-            counts = {"new_cases": 5_000, "new_deaths": chance.poisson(deaths)}
+            counts = {"new_cases": 25_000, "new_deaths": chance.poisson(deaths)}
             cases.append({**day, **counts, "continent": "North", "population": 10**6})
-            vaccinations.append({**day, "new_vaccinations": daily_doses})
-    total = run("vaccination_effect_on_deaths", write_folder(tmp_path, cases=cases, vaccinations=vaccinations)).sum()
+            vaccinations.append({**day, "new_vaccinations": 300 * speed})
+    silent = cases[0] | {"location": "Silent", "new_deaths": None}
+    return write_folder(folder, cases=[*cases, silent], vaccinations=vaccinations), planted
+
+
+@pytest.mark.parametrize(("strength", "yearly_improvement"), [(0.0, 0.0), (1.5, 0.0), (0.0, 1.1), (1.5, 1.1)])
+def test_averted_deaths_recover_a_planted_protection_and_not_the_trend(run, tmp_path, strength, yearly_improvement):
+    folder, planted = vaccination_trial(tmp_path, strength, yearly_improvement)
+    locations = run("vaccination_effect_on_deaths", folder).set_index("location")
+    total = locations.sum()
     assert total.averted_low < planted < total.averted_high
     assert total.averted_high - total.averted_low < 0.05 * total.death_cnt
+    assert len(locations) == 21 and locations.loc["Silent"].isna().all()
+
+
+def test_no_deaths_are_credited_when_all_locations_vaccinate_alike(run, tmp_path):
+    locations = run("vaccination_effect_on_deaths", vaccination_trial(tmp_path, 1.5, speeds=[10] * 3)[0])
+    assert len(locations) == 4 and locations.averted_deaths.isna().all()
+
+
+@pytest.mark.parametrize("name", ["vaccination_effect_on_deaths", "discount_sales_uplift"])
+def test_a_fit_that_has_not_converged_fails(run, sample_folder, name):
+    with pytest.raises((ArithmeticError, PythonException), match="did not converge in 1 steps"):
+        run(name, sample_folder, max_steps=1)
 
 
 def test_alerts_flag_planted_incidents_and_not_the_weekend(run, tmp_path):
