@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,17 @@ from tallyhouse.streaming import queries as streaming
 from tallyhouse.web import extracts as web_extracts
 from tallyhouse.web import queries as web
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (plans, sales, web, epidemic, streaming, sales_extracts, web_extracts, epidemic_extracts)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(plans, sales, web, epidemic, streaming, sales_extracts, web_extracts, epidemic_extracts)

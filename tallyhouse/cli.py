@@ -3,44 +3,44 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.catalog import JOBS
+from tallyhouse.catalog import JOBS, Jobs
 from tallyhouse.plans.runner import RunMismatchError
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import SchemaError, publish
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Sales, web shop and epidemic analytics on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Spark jobs over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder that holds the <table>.parquet files or folders")
     run.add_argument("--output", help="where to store the result, or the job's tables if it keeps any")
     run.add_argument("--options", type=json.loads, default={}, help="""arguments as JSON, like '{"year": 2013}'""")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    """Run the command line for these jobs."""
+    arguments = _parser(jobs).parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
         return
 
     try:
-        _run(arguments.job, arguments.input, arguments.output, arguments.options).show(truncate=40)
+        _run(jobs[arguments.job], arguments.input, arguments.output, arguments.options).show(truncate=40)
     except (FileExistsError, RunMismatchError, SchemaError) as refusal:
         raise SystemExit(f"tallyhouse: {refusal}") from None
 
 
-def _run(name: str, folder: str, output: str | None, options: dict) -> DataFrame:
-    job, spark = JOBS[name], build_session(f"tallyhouse {name}")
+def _run(job: Callable[..., DataFrame], folder: str, output: str | None, options: dict) -> DataFrame:
+    spark = build_session(f"tallyhouse {job.__name__}")
     if "output" in inspect.signature(job).parameters:
         return job(spark, folder, output=output, **options)
     result = job(spark, folder, **options)

@@ -11,5 +11,7 @@ from importlib import resources
 def plain_sql(query: Callable) -> str | None:
     """The SQL that states a query's result, or ``None`` for estimates and models."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
