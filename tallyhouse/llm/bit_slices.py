@@ -50,7 +50,7 @@ def close_pairs(fingerprints: np.ndarray, bounds: np.ndarray, radius: int) -> It
 def _lanes_within(
     probes: np.ndarray, planes: np.ndarray, blocks: np.ndarray, alive: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each probe with the ``alive`` lanes of its block. Returns the comparisons with matches, and those lanes."""
+    """Compare each probe with the ``alive`` lanes of its block. Returns the probes with matches, and those lanes."""
     width = max(radius.bit_length(), 1)
     head_start = 2**width - 1 - radius
     counters = [np.full(len(probes), _ALL_LANES * (head_start >> place & 1)) for place in range(width)]

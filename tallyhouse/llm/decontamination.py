@@ -88,7 +88,8 @@ def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
         "hits": F.array_sort(F.concat("hits", "new_hits")),
         "item_ids": F.array_sort(F.array_union("item_ids", "new_ids")),
     }
-    return annotate(docs, lambda texts: shared.value.scan(texts), fields).withColumns(merged).drop("new_hits", "new_ids")
+    scanned = annotate(docs, lambda texts: shared.value.scan(texts), fields)
+    return scanned.withColumns(merged).drop("new_hits", "new_ids")
 
 
 def _words_covered(hits: Column) -> Column:

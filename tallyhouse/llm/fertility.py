@@ -99,8 +99,9 @@ def judge_quality(
     several repeated rows gets its verdict. An empty table gives no rows.
     """
     carried = Carried(keep)
-    fields = ", ".join([*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _MEASURES), "script string"])
-    measured = annotate(docs.select(*carried.hidden(), "lang", "text"), functools.partial(_measure, vocabularies), fields)
+    fields = [*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _MEASURES), "script string"]
+    measure = functools.partial(_measure, vocabularies)
+    measured = annotate(docs.select(*carried.hidden(), "lang", "text"), measure, ", ".join(fields))
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     measured = measured.withColumns({"group": F.struct("lang", "script"), "base_failed": base_failed})

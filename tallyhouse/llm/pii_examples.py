@@ -57,7 +57,8 @@ def make_example(passage: bytes, chance: random.Random, entities: int = 2) -> Ex
 
 def _moved(spans: list[Span], start: int, end: int, new_start: int) -> list[Span]:
     shift = new_start - start
-    return [span._replace(start=span.start + shift, end=span.end + shift) for span in spans if start <= span.start < end]
+    within = [span for span in spans if start <= span.start < end]
+    return [span._replace(start=span.start + shift, end=span.end + shift) for span in within]
 
 
 def _mentions(chance: random.Random) -> list[tuple[str, str, str, str]]:

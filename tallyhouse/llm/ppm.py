@@ -1,7 +1,7 @@
 """Scoring documents by prediction by partial matching (PPM; Cleary and Witten, 1984, with Moffat's escape method C).
 
 The model predicts each byte from the longest context of preceding bytes that training has seen. If the byte never
-followed that context, it pays for an *escape* to the next shorter one, where the bytes already ruled out are *excluded*.
+followed that context, it pays for an *escape* to the next shorter one, where bytes already ruled out are *excluded*.
 
 The trie of contexts is a Spark table, so nothing is pruned to fit a machine. An edge of it is a *gram*: a context and
 the byte after it, packed into a number with the latest byte lowest. A byte's code length depends on its gram alone, so
@@ -187,7 +187,7 @@ class _Frequent:
 
 
 def _look_up(docs: DataFrame, grams: DataFrame, words: DataFrame, order: int, broadcast_keys: int) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_bytes`` and its sums over both tables: ``score``, ``word_sum``, ``n_known``."""
+    """Replace ``text`` by its sizes and by its sums over both tables: ``score``, ``word_sum`` and ``n_known``."""
     short_words = words.where(F.length("key") <= _LONGEST_BROADCAST_WORD)
     frequent = _Frequent(grams, broadcast_keys), _Frequent(short_words, broadcast_keys)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)

@@ -104,17 +104,19 @@ def _fingerprints(texts: Texts, shingle: int) -> np.ndarray:
         hashes = np.fromiter((xxh64_intdigest(line[start:stop], _HASH_SEED) for start, stop in cuts), np.uint64)
         heads = group_bounds(owners)[:-1]
         # Four 16-bit tallies share a word, and so few shingles can't overflow one.
-        votes[owners[heads]] += np.add.reduceat(bits_of(hashes).astype(np.uint16).view(np.uint64), heads).view(np.uint16)
+        tallies = bits_of(hashes).astype(np.uint16).view(np.uint64)
+        votes[owners[heads]] += np.add.reduceat(tallies, heads).view(np.uint16)
     return from_bits(2 * votes > counts[:, None]).view(np.int64)
 
 
 def _bounded_buckets(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
-    """Put each fingerprint in buckets, named by a ``mask`` and the ``masked`` bits, so that all close pairs share one."""
+    """Put each fingerprint in buckets, named by a ``mask`` and the ``masked`` bits, so that close pairs share one."""
     spark, finished = distinct.sparkSession, None
     members, masks = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
     while masks:
         # The masks depend on the radius alone, not on the number of fingerprints.
-        steps = spark.createDataFrame(pa.table({"mask": masks, "finer": [_finer_masks(mask, radius) for mask in masks]}))
+        finer = [_finer_masks(mask, radius) for mask in masks]
+        steps = spark.createDataFrame(pa.table({"mask": masks, "finer": finer}))
         members = members.join(F.broadcast(steps), "mask").select("fingerprint", F.explode("finer").alias("mask"))
         members = members.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         divisible = members.where(64 - F.bit_count("mask") >= radius + 2)

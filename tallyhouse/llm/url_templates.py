@@ -86,7 +86,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def judge_urls(
     pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Add to each page the ``host``, ``path``, ``template``, ``purity``, fitting ``rule`` and ``verdict`` of its ``url``.
+    """Add to each page the ``host``, ``path``, ``template``, ``purity``, ``rule`` and ``verdict`` of its ``url``.
 
     ``is_bad`` labels a page, and is null where nothing is known. A rule overrides the label. ``purity`` is the share of
     bad pages in the template, smoothed towards that of its host, which is smoothed towards a prior. The verdict is the

@@ -62,7 +62,8 @@ def test_bands_agree_with_labels(spark, sample_folder):
 def test_each_language_and_script_has_its_own_band_which_copies_cannot_move(spark):
     # The garbled texts are made up for the test.
     glyphs = random.Random(0).choices([chr(code) for code in range(0x1D400, 0x1D430)], k=60)
-    garbled = {100: prose(100, 300).upper(), 101: prose(101, 300).replace(" ", " | "), 102: " ".join([prose(102, 300), *glyphs])}
+    garbled = {100: prose(100, 300).upper(), 101: prose(101, 300).replace(" ", " | ")}
+    garbled[102] = " ".join([prose(102, 300), *glyphs])
     docs = [(number, prose(number, 300)) for number in range(30)] + [*garbled.items(), *[(100, garbled[100])] * 60]
     docs += [(200 + number, prose(number, 300).lower().translate(CYRILLIC)) for number in range(10)]
     docs += [(300 + number, prose(number, 300).upper()) for number in range(10)]

@@ -1,20 +1,13 @@
 """The corpus pipeline stage by stage, and every query on empty tables. The personal data is made up for the test."""
 
-import inspect
-
 import pytest
 
 import corpus_pipeline
+from tallyhouse.catalog import jobs_in
 from tallyhouse.llm import queries
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import as_frame, ids_crc32, plain_ids, prose, with_odd_rows, write_corpus
 
-QUERIES = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, question = {number: prose(number, 200) for number in range(30)}, prose(100, 30)
@@ -47,6 +40,6 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, number
     assert result.columns == docs.columns or number == 4
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*jobs_in(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path))) == []

@@ -42,7 +42,7 @@ def test_equal_rows_spread_over_tasks_and_shards(spark):
 
 
 def test_odd_sizes_and_clashing_columns(spark):
-    rows = frame(spark, "doc_id size part shard", [(1, None, "a", "x"), (2, 6, "b", "x"), (3, 6, "c", "x"), (4, -5, "d", "x")])
+    rows = frame(spark, "doc_id size part shard", zip([1, 2, 3, 4], [None, 6, 6, -5], "abcd", "xxxx"))
     expected = [(1, None, "a", 0, 0), (2, 6, "b", 0, 1), (3, 6, "c", 1, 0), (4, -5, "d", 1, 1)]
     assert_rows(assign_shards(rows, 2, F.col("size")), expected)
     with pytest.raises(ValueError, match="at least one"):

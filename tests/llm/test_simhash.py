@@ -73,13 +73,13 @@ def test_query_equals_brute_force_on_a_chain_of_edits_and_odd_rows(spark, tmp_pa
     groups = groups_of(range(len(docs)), all_close_pairs(fingerprints, 2))
     firsts = [min({docs[member][0] for member in group} - {None}, default=None) for group in groups.values()]
     assert max(len({fingerprints[member] for member in group}) for group in groups.values()) > 3
-    expected = [(doc_id, f"{fingerprint:016x}", first) for (doc_id, _), fingerprint, first in zip(docs, fingerprints, firsts)]
+    expected = [(doc[0], f"{fingerprint:016x}", first) for doc, fingerprint, first in zip(docs, fingerprints, firsts)]
     assert_rows(simhash_groups(spark, write_corpus(tmp_path, docs)), expected)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third, clashing = prose(1, 50), prose(2, 50), prose(3, 50), "order root fingerprint"
-    docs = [(4, one.upper()), (2, one), (2, one), (None, one), (2, other), (None, third), (None, third), (8, ""), (7, None)]
+    docs = [(4, one.upper()), (2, one), (2, one), (None, one), (2, other), *[(None, third)] * 2, (8, ""), (7, None)]
     kept = drop_near_duplicates(as_frame(spark, docs, clashing))
     assert_rows(kept, [(*doc, *clashing.split()) for doc in [(2, one), (2, other), (None, third), (7, None)]])

@@ -51,7 +51,8 @@ def test_slices_are_bounded_and_keep_texts_whole():
 
 
 def test_annotating_replaces_clashing_columns_and_runs_once(spark):
-    docs = as_frame(spark, [(1, "a b"), (2, None)], "N _measured a.b").withColumn("tags", F.create_map("doc_id", "text"))
+    docs = as_frame(spark, [(1, "a b"), (2, None)], "N _measured a.b")
+    docs = docs.withColumn("tags", F.create_map("doc_id", "text"))
     counted = annotate(docs, lambda texts: {"n": texts.words().counts}, "n long").where("n > 0")
     assert_rows(counted, [(1, "a b", "_measured", "a.b", [(1, "a b")], 2)])
     assert plan_of(counted.select("n")).count(") ArrowEvalPython") == 1

@@ -51,7 +51,8 @@ def test_templates_carry_noisy_labels_to_unlabelled_pages_of_the_same_host(spark
             (f"a.example/out/{token}.html", "/out/{id}.html", True),
             (f"b.example/tag/{slug}/page{number}", "/tag/*/page{n}", False),
         ]:
-            pages.append((f"https://{url}", is_bad != (number % 60 == 0) if number % 3 == 0 else None, template, is_bad))
+            label = is_bad != (number % 60 == 0) if number % 3 == 0 else None
+            pages.append((f"https://{url}", label, template, is_bad))
     judged = judge_urls(frame(spark, "url label wanted is_bad", pages), F.col("label"))
     assert judged.count() == len(pages)
     assert judged.where("template != wanted OR (verdict = 'block') != is_bad").isEmpty()
