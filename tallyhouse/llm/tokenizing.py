@@ -2,8 +2,10 @@
 
 import functools
 import os
+import re
+import string
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,9 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 640_000
 _LONGEST_REMEMBERED = 40
 
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+_PROBES = ["a", "The", "words,", "camelCased.", string.ascii_letters]
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -98,7 +103,21 @@ def _tokenizer(path: str) -> Tokenizer:
 
 @functools.lru_cache(maxsize=1)
 def _word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(functools.partial(_encode, path))
+    """Normalising and splitting a word takes the tokenizer far longer than looking up its pieces.
+
+    So plain words go straight to its model, provided that this gives the same ids for a few probes.
+    """
+    tokenize = _tokenizer(path).model.tokenize
+
+    def with_shortcut(words: list[str]) -> Iterator[list[int]]:
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(_encode(path, [word for word, plain in zip(words, matches) if not plain]))
+        for plain in matches:
+            yield [token.id for token in tokenize(plain[1].lower())] + closings[plain[2]] if plain else next(others)
+
+    closings = {mark: [token.id for token in tokenize(mark)] for mark in ("", ".", ",")}
+    is_same = list(with_shortcut(_PROBES)) == _encode(path, _PROBES)
+    return WordEncoder(with_shortcut if is_same else functools.partial(_encode, path))
 
 
 def _encode(path: str, texts: list[str]) -> list[list[int]]:
