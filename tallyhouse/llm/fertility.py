@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import Carried
-from tallyhouse.llm.tasks import Columns, annotate
+from tallyhouse.llm.tasks import Columns, annotate, resident
 from tallyhouse.llm.texts import Texts, Words, combine, covered, group_bounds, group_sums, ranges, window_names
 from tallyhouse.llm.tokenizing import WordEncoder
 from tallyhouse.operators.joins import splittable_join
@@ -153,7 +153,7 @@ def _measure(vocabularies: Vocabularies, texts: Texts) -> Columns:
     }
 
 
-@functools.lru_cache(maxsize=1)
+@resident
 def _encoders(vocabularies: Vocabularies) -> tuple[WordEncoder, np.ndarray, WordEncoder]:
     """The encoder for pieces, whether each piece is a fallback byte, and the encoder for byte-level ranks."""
     model = sentencepiece.SentencePieceProcessor(model_file=vocabularies.pieces)

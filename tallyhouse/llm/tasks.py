@@ -1,5 +1,6 @@
 """Running Arrow and NumPy code over a text column on the executors."""
 
+import functools
 import io
 import weakref
 import zipfile
@@ -21,6 +22,7 @@ Columns = Mapping[str, object]
 """Equally long Arrow arrays, NumPy arrays or lists, by column name."""
 
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
+_RESIDENT = {}
 
 
 def annotate(docs: DataFrame, measure: Callable[[Texts], Columns], fields: str) -> DataFrame:
@@ -51,7 +53,7 @@ def map_batches(
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, schema) for columns in transform(batches))
+        yield from (_batch(columns, schema) for columns in transform(batches))
 
     batches_of.__name__ = transform.__name__
     return rows.mapInArrow(batches_of, fields)
@@ -64,6 +66,22 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield batch[rows], Texts.of(batch["text"][rows])
 
 
+def resident(load: Callable) -> Callable:
+    """Keep what a function loads in its process from task to task, until any other such load replaces it.
+
+    Spark reuses its Python workers, so with a cache each, a pipeline's stages would pile up their vocabularies.
+    """
+
+    @functools.wraps(load)
+    def cached(*arguments: object) -> object:
+        if (loaded := _RESIDENT.get((load, arguments))) is None:
+            _RESIDENT.clear()
+            loaded = _RESIDENT[load, arguments] = load(*arguments)
+        return loaded
+
+    return cached
+
+
 def supply_package(spark: SparkSession) -> None:
     """Send this library's modules to the executors through the shared folder, once per application."""
     if spark.sparkContext in _SUPPLIED_CONTEXTS:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.tasks import annotate
+from tallyhouse.llm.tasks import annotate, resident
 from tallyhouse.llm.texts import Texts, Words, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
@@ -71,14 +71,14 @@ class Tokenization:
 
     def largest_id(self) -> int:
         """No encoded document holds a larger id."""
-        return max(self.end_id, *_tokenizer(self.path).get_vocab().values())
+        return max(self.end_id, *_load(self.path).get_vocab().values())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, end ids included, and the bounds of each text among them."""
         if self.drops_spacing:
             ids, bounds = _word_encoder(self.path)(texts.words())
         else:
-            encoded = _encode(self.path, [text.decode(errors="replace") for text in texts])
+            encoded = _encode(_tokenizer(self.path), [text.decode(errors="replace") for text in texts])
             ids, bounds = unpack(pa.array([array("I", ids).tobytes() for ids in encoded]), np.uint32)
         return np.insert(ids, bounds[1:], self.end_id).astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
@@ -91,8 +91,7 @@ def with_token_ids(docs: DataFrame, tokenization: Tokenization) -> DataFrame:
     return annotate(docs, lambda texts: {"ids": pack(*tokenization.encode(texts))}, "ids binary")
 
 
-@functools.lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
+def _load(path: str) -> Tokenizer:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
@@ -101,24 +100,28 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-@functools.lru_cache(maxsize=1)
+_tokenizer = resident(_load)
+
+
+@resident
 def _word_encoder(path: str) -> WordEncoder:
     """Normalising and splitting a word takes the tokenizer far longer than looking up its pieces.
 
     So plain words go straight to its model, provided that this gives the same ids for a few probes.
     """
-    tokenize = _tokenizer(path).model.tokenize
+    tokenizer = _load(path)
+    encode, tokenize = functools.partial(_encode, tokenizer), tokenizer.model.tokenize
 
     def with_shortcut(words: list[str]) -> Iterator[list[int]]:
         matches = list(map(_PLAIN_WORD.fullmatch, words))
-        others = iter(_encode(path, [word for word, plain in zip(words, matches) if not plain]))
+        others = iter(encode([word for word, plain in zip(words, matches) if not plain]))
         for plain in matches:
             yield [token.id for token in tokenize(plain[1].lower())] + closings[plain[2]] if plain else next(others)
 
     closings = {mark: [token.id for token in tokenize(mark)] for mark in ("", ".", ",")}
-    is_same = list(with_shortcut(_PROBES)) == _encode(path, _PROBES)
-    return WordEncoder(with_shortcut if is_same else functools.partial(_encode, path))
+    is_same = list(with_shortcut(_PROBES)) == encode(_PROBES)
+    return WordEncoder(with_shortcut if is_same else encode)
 
 
-def _encode(path: str, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in _tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)]
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
