@@ -5,6 +5,7 @@ two close fingerprints agree on two whole parts, so only fingerprints in one suc
 bucket is divided again in the same way on its remaining bits. That loses no pair and bounds every bucket.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator, Sequence
 
@@ -111,21 +112,20 @@ def _fingerprints(texts: Texts, shingle: int) -> np.ndarray:
 
 def _bounded_buckets(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
     """Put each fingerprint in buckets, named by a ``mask`` and the ``masked`` bits, so that close pairs share one."""
-    spark, finished = distinct.sparkSession, None
-    members, masks = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-    while masks:
-        # The masks depend on the radius alone, not on the number of fingerprints.
-        finer = [_finer_masks(mask, radius) for mask in masks]
-        steps = spark.createDataFrame(pa.table({"mask": masks, "finer": finer}))
-        members = members.join(F.broadcast(steps), "mask").select("fingerprint", F.explode("finer").alias("mask"))
+    members, finished = distinct.select("fingerprint", F.lit(np.array(_finer_masks(0, radius))).alias("finer")), []
+    while True:
+        members = members.select("fingerprint", F.explode("finer").alias("mask"))
         members = members.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         divisible = members.where(64 - F.bit_count("mask") >= radius + 2)
         crowded = materialize(divisible.groupBy(*_BUCKET).count().where(F.col("count") > limit))
-        roomy = splittable_join(members, crowded, _BUCKET, "left_anti")
-        finished = roomy if finished is None else finished.unionByName(roomy)
-        members = splittable_join(members, crowded, _BUCKET, "left_semi")
+        # The radius bounds the number of masks, whatever the number of fingerprints.
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    return finished
+        if not masks:
+            return functools.reduce(DataFrame.unionByName, finished, members)
+        finished.append(splittable_join(members, crowded, _BUCKET, "left_anti"))
+        steps = pa.table({"mask": masks, "finer": [_finer_masks(mask, radius) for mask in masks]})
+        members = splittable_join(members, crowded, _BUCKET, "left_semi")
+        members = members.join(F.broadcast(distinct.sparkSession.createDataFrame(steps)), "mask")
 
 
 def _finer_masks(mask: int, radius: int) -> list[int]:
