@@ -37,7 +37,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence of 2,048 tokens; a null or empty text is its end id alone."""
-    return packing.packing_manifest(docs, settings.packing_tokenization())
+    return packing.pack_documents(docs, settings.packing_tokenization())
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the packed pieces.
+    """Apply all stages to the folder's ``documents`` and return the packed pieces with their token ids.
 
     Each stage's result is stored as ``<output>/<stage>``, by default in a fresh scratch folder. An empty table passes
     through every stage.

@@ -51,12 +51,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     empty table gives no sequences.
     """
     carried = Carried(pieces.columns)
-    pieces = materialize(pieces.select(*carried.hidden(), "length", "doc_id", "start"))
+    # Stored right away, the numbers are the same for every reader. Only these narrow rows are ranked.
+    number = F.monotonically_increasing_id().alias("number")
+    pieces = materialize(pieces.select(*carried.hidden(), "length", "doc_id", "start", number))
     plan = plan_bins(dict(pieces.groupBy("length").count().collect()), capacity)
 
-    # The input partition lets a large group of equal pieces be ranked by several tasks.
-    pieces = pieces.withColumn("origin", F.spark_partition_id())
-    ranked = with_running(pieces, ["length"], ["doc_id", "start", "origin"], rank=position())
+    order = ["doc_id", "start", "number"]
+    ranked = with_running(pieces.select("length", *order), ["length"], order, rank=position())
     # The capacity bounds the number of lengths and so of patterns, whatever the number of pieces.
     placed = ranked.join(F.broadcast(_places(pieces.sparkSession, plan)), "length")
     turn = F.col("rank") - F.col("first_rank")
@@ -66,13 +67,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             "offset": F.col("first_offset") + turn % F.col("per_sequence") * F.col("length"),
         }
     )
-    return carried.restore(placed, "sequence_id", "offset")
+    placed = placed.select("number", "sequence_id", "offset")
+    return carried.restore(pieces.join(placed, "number"), "sequence_id", "offset")
 
 
-def packing_manifest(docs: DataFrame, tokenization: Tokenization, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The packed pieces of all documents with the checksum ``ids_crc32`` for their ids, which are never shuffled."""
-    pieces = cut_into_pieces(docs, tokenization, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), capacity)
+def pack_documents(
+    docs: DataFrame, tokenization: Tokenization, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = True
+) -> DataFrame:
+    """The packed pieces of all documents with the checksum ``ids_crc32``. Ids that aren't kept are never shuffled."""
+    pieces = cut_into_pieces(docs, tokenization, capacity)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

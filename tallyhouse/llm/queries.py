@@ -55,7 +55,8 @@ def compressed_token_files(
 
 def packed_sequences(spark: SparkSession, folder: str, vocabulary_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
-    return packing.packing_manifest(_documents(spark, folder), settings.packing_tokenization(vocabulary_folder))
+    tokenization = settings.packing_tokenization(vocabulary_folder)
+    return packing.pack_documents(_documents(spark, folder), tokenization, keep_ids=False)
 
 
 def fertility_quality(spark: SparkSession, folder: str, vocabulary_folder: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[Co
 
     The rows are laid end to end and the total is cut into equal targets. A row goes to the target that holds its
     middle, so no shard misses its target by more than the largest row. One range shuffle sorts the rows; only each
-    partition's totals reach the driver, which turns them into the partitions' starting points.
+    partition's totals are collected, and become the partitions' starting points.
 
     Nulls sort first. Rows that tie, repeated ones included, get different slots in no stated order and may straddle
     shards. A null or negative size counts as 0. With few or very large rows some shards stay empty, and an empty table

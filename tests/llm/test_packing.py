@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,7 +78,7 @@ def test_a_large_group_of_equal_pieces_is_ranked_by_several_tasks(spark):
     pieces = spark.range(0, 8000, numPartitions=8).selectExpr("1L AS doc_id", "0L AS start", "3L AS length")
     packed = pack_pieces(pieces, 10)
     assert sequence_lengths(packed) == [9] * 2666 + [6]
-    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 4000
+    assert max(pq.read_metadata(block).num_rows for block in packed.inputFiles()) <= 2000
 
 
 def test_assembled_sequences_give_the_documents_back(spark):

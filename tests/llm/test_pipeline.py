@@ -29,6 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(stages[-1].select("text", "n_chars"), [(text, len(text)) for text in final.values()])
     checksums = [(doc_id, ids_crc32(plain_ids(text, 1))) for doc_id, text in final.items()]
     assert_rows(packed.select("doc_id", "ids_crc32"), checksums)
+    assert_rows(packed.selectExpr("doc_id", "crc32(ids)"), checksums)
 
 
 @pytest.mark.parametrize(("number", "rows"), list(enumerate([6, 11, 14, 15, 15])))
