@@ -165,6 +165,12 @@ def discount_sales_uplift(spark: SparkSession, folder: str, **options) -> DataFr
     return uplift.discount_sales_uplift(*read_tables(spark, folder, *LINES_AND_CATALOGUE, "special_offer"), **options)
 
 
+def outlet_holdout_uplift(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The extra units that each seasonal offer caused in the outlets, measured against those that never run one."""
+    tables = read_tables(spark, folder, "outlet_order_detail", "product", "subcategory", "special_offer")
+    return uplift.outlet_holdout_uplift(*tables, **options)
+
+
 def approx_order_value_quantiles(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Estimated percentiles of shipped order values per year and territory."""
     return trends.order_value_quantiles(read_table(spark, folder, "order_header"), **options)

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import days_apart
 from tallyhouse.functions.numbers import as_double, ratio
-from tallyhouse.sales.lines import SEASONAL, list_value, with_subcategory
+from tallyhouse.sales.lines import SEASONAL, list_value, subcategory_sums, with_subcategory
 from tallyhouse.sales.offers import offer_days
 from tallyhouse.sources.scratch import materialize
 
@@ -49,12 +50,67 @@ def discount_sales_uplift(
         .join(running, "day", "left")
         .withColumns({"day": F.unix_date("day"), "offers": F.coalesce("offers", F.array())})
     )
+    return _priced(_offer_effects(days, max_steps), sales, subcategory, special_offer, offer_type)
+
+
+def outlet_holdout_uplift(
+    outlet_order_detail: DataFrame,
+    product: DataFrame,
+    subcategory: DataFrame,
+    special_offer: DataFrame,
+    offer_type: str = SEASONAL,
+) -> DataFrame:
+    """The result of :func:`discount_sales_uplift`, measured against ``holdout`` outlets that never run such offers.
+
+    Offers fall in weeks that would have been unusual anyway, which no model of the calendar can know. On days without
+    any offer of the type, the other outlets sell some multiple of what the holdout sells in a subcategory. An offer's
+    extra units are what they sold beyond that multiple while it ran, and offers that overlap share their days equally.
+    The estimates are null where the holdout sold nothing on such days. Repeated lines count once.
+    """
+    lines = outlet_order_detail.distinct().withColumn("day", F.to_date("modifieddate"))
+    amounts = {"units": F.col("orderqty"), "squares": F.col("orderqty") ** 2, "list_value": list_value()}
+    by = ["productsubcategoryid", "day", "holdout", "specialofferid"]
+    sales = materialize(subcategory_sums(lines, product, subcategory, by, **amounts))
+    running = offer_days(special_offer.where(F.col("type").contains(offer_type)), sales).select(
+        "day",
+        "specialofferid",
+        (days_apart("last_day", "first_day") + 1).alias("offer_days"),
+        (1 / F.count("*").over(Window.partitionBy("day"))).alias("share"),
+    )
+
+    def side(is_taken: Column) -> Column:
+        """A side's units, and their variance if lines come independently."""
+        share = F.when(is_taken, F.col("share")).otherwise(0)
+        sums = F.sum(share * F.col("units")).alias("units"), F.sum(share**2 * F.col("squares")).alias("variance")
+        return F.struct(*sums)
+
+    daily = sales.drop("specialofferid")
+    sides = side(~F.col("holdout")).alias("own"), side(F.col("holdout")).alias("held")
+    own, held, multiple = F.col("own"), F.col("held"), F.col("multiple")
+    noise = own.variance + multiple**2 * held.variance
+    quiet = daily.join(running, "day", "left_anti").withColumn("share", F.lit(1.0))
+    usual = quiet.groupBy("productsubcategoryid").agg(*sides).withColumn("multiple", ratio(own.units, held.units))
+    usual = usual.select("productsubcategoryid", "multiple", ratio(noise, held.units**2).alias("multiple_variance"))
+    effects = daily.join(running, "day").groupBy("productsubcategoryid", "specialofferid", "offer_days").agg(*sides)
+    effects = effects.join(usual, "productsubcategoryid", "left").withColumns(
+        {
+            "actual_units": F.round(own.units).cast("long"),
+            "extra_units": own.units - multiple * held.units,
+            "extra_units_se": F.sqrt(noise + held.units**2 * F.col("multiple_variance")),
+        }
+    )
+    return _priced(effects, sales, subcategory, special_offer, offer_type)
+
+
+def _priced(
+    effects: DataFrame, sales: DataFrame, subcategory: DataFrame, special_offer: DataFrame, offer_type: str
+) -> DataFrame:
+    """The effects of offers of one type, with their interval and cost."""
     discounted = sales.groupBy("productsubcategoryid", "specialofferid").agg(F.sum("list_value").alias("list_value"))
     cost = as_double(F.zeroifnull("list_value")) * as_double("discountpct")
     low, high = (F.col("extra_units") + side * _NORMAL_95 * F.col("extra_units_se") for side in (-1, 1))
     return (
-        _offer_effects(days, max_steps)
-        .join(special_offer.where(F.col("type").contains(offer_type)), "specialofferid")
+        effects.join(special_offer.where(F.col("type").contains(offer_type)), "specialofferid")
         .join(subcategory, "productsubcategoryid")
         .join(discounted, ["productsubcategoryid", "specialofferid"], "left")
         .select(

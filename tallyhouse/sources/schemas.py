@@ -1,9 +1,10 @@
-"""Declared schemas of the ten input tables."""
+"""Declared schemas of the twelve input tables."""
 
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -93,7 +94,18 @@ SCHEMAS: dict[str, StructType] = {
         reportedat=TIMESTAMP,
     ),
     "vaccinations": _struct(location=TEXT, date=DATE, new_vaccinations=BIGINT, reportedat=TIMESTAMP),
+    "outlet_order_detail": _struct(
+        outletlineid=BIGINT,
+        outletid=BIGINT,
+        holdout=BooleanType(),
+        productid=BIGINT,
+        specialofferid=BIGINT,
+        orderqty=BIGINT,
+        unitprice=MONEY,
+        modifieddate=TIMESTAMP,
+    ),
 }
+SCHEMAS["campaign_sessions"] = SCHEMAS["sessions"]
 
 
 def leaves(kind: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.batches import new_batches
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.shards import ensure_shards, read_shard_family, read_shards
-from tallyhouse.sources.tables import publish
+from tallyhouse.sources.tables import publish, read_table
 from tallyhouse.sources.text_files import load_json_lines
 from tallyhouse.web import (
     affinity,
@@ -146,9 +146,10 @@ def purchase_propensity(spark: SparkSession, folder: str, **options) -> DataFram
     return propensity.purchase_propensity(read_sessions(spark, folder), **options)
 
 
-def traffic_anomaly_alerts(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Days on which a source's visits, bounce rate or revenue were unusual."""
-    return anomalies.traffic_anomaly_alerts(read_sessions(spark, folder, REVENUE), **options)
+def traffic_anomaly_alerts(spark: SparkSession, folder: str, table: str = "sessions", **options) -> DataFrame:
+    """Days on which a source's visits, bounce rate or revenue were unusual, in the shop or in ``campaign_sessions``."""
+    columns = [*SESSION_KEY, "date", "trafficsource", "totals", REVENUE]
+    return anomalies.traffic_anomaly_alerts(read_table(spark, folder, table, columns), **options)
 
 
 def session_product_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -222,3 +222,22 @@ def test_lead_times_run_from_first_pending_to_the_next_completion(run):
     revisions = ["purchaseorderid revisionnumber vendorid status modifieddate", *revisions, (5, 1, None, 1, january(1))]
     expected = [(7, 4, 3, 1, 2, 2, 10), (None, 1, 0, 0, 0, None, None)]
     assert_rows(run("vendor_lead_times", purchase_order=revisions), expected)
+
+
+def test_holdout_uplift_is_not_fooled_by_a_busy_week(run):
+    # The other outlets usually sell twice as much. Both offers fall on busy days, and only the first adds anything.
+    units = {1: (200, 100), 2: (900, 300), 3: (600, 300)}
+    sold = [(day, held) for day, counts in units.items() for held in (0, 1) for _ in range(counts[held])]
+    lines = [(number, held, 1, None if held else day, 1, 10, january(day)) for number, (day, held) in enumerate(sold)]
+    offers = [(day, "Seasonal Discount", 0.1, january(day), january(day)) for day in (2, 3)]
+    columns = "outletlineid holdout productid specialofferid orderqty unitprice modifieddate"
+    uplift = run(
+        "outlet_holdout_uplift",
+        outlet_order_detail=[columns, *lines, *lines[:50]],
+        product=["productid productsubcategoryid", (1, "1")],
+        subcategory=["productsubcategoryid name", (1, "Frames")],
+        special_offer=["specialofferid type discountpct startdate enddate", *offers],
+    )
+    errors = [(own + 2**2 * 300 + 300**2 * (200 + 2**2 * 100) / 100**2) ** 0.5 for own in (900, 600)]
+    expected = [(2, 1, 900, 300.0, errors[0], 900.0, 3.0), (3, 1, 600, 0.0, errors[1], 600.0, None)]
+    assert_rows(uplift.drop("productsubcategoryid", "name", "extra_units_low", "extra_units_high"), expected)
