@@ -37,6 +37,7 @@ def annotate(docs: DataFrame, measure: Callable[[Texts], Columns], fields: str)
     @F.arrow_udf(kind)
     def measure_texts(column: pa.Array) -> pa.Array:
         parts = [_batch(measure(Texts.of(column[rows])), schema) for rows in slices(column)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Spark would evaluate a deterministic function again for a filter on its result.
@@ -54,6 +55,7 @@ def map_batches(
 
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_batch(columns, schema) for columns in transform(batches))
+        pa.default_memory_pool().release_unused()
 
     batches_of.__name__ = transform.__name__
     return rows.mapInArrow(batches_of, fields)
