@@ -2,7 +2,7 @@
 
 There can be a place for every word, so places travel packed into blocks and not as rows. A task first settles the
 repeats among its own places and sends only the earliest of each name on. A name that fills a third of the corpus
-therefore reaches its bucket once per million places.
+therefore reaches its bucket once per million places. The findings travel back in blocks too, by buckets of documents.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import Columns, map_batches, text_slices
 from tallyhouse.llm.texts import Texts, combine, group_bounds, pack, ranges, unpack
@@ -20,6 +19,7 @@ PLACE = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("tag", "i8"),
 
 SPAN = np.dtype([("start", "i4"), ("count", "i4")])
 
+_BLOCK = "bucket int, settled boolean, places binary"
 _PLACES_AT_ONCE = 1 << 20
 
 
@@ -33,29 +33,32 @@ def repeated_places(
 
     ``places_of`` gives the named places in a slice of ``docs``, and further places to report whatever their name.
     Places are ordered by document, tag and start. ``with_earliest`` also reports the first place of a repeated name.
-    ``spans`` is a list of packed :data:`SPAN` arrays, which may overlap.
+    ``spans`` is a packed :data:`SPAN` array, whose members may overlap.
     """
 
+    def by_document(places: np.ndarray) -> Columns:
+        places = _merged(places)
+        documents = combine(places["doc"].astype(np.uint64), places["tag"].astype(np.uint64))
+        return _blocks(places, documents % buckets, settled=True)
+
     def send_places(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for named, unnamed in _gathered(places_of(rows, texts) for rows, texts in text_slices(batches)):
             earliest, repeated = _resolve(named, with_earliest)
-            settled = _merged(np.concatenate([repeated, unnamed], dtype=PLACE))
             yield _blocks(earliest, earliest["name"] % buckets, settled=False)
-            documents = combine(settled["doc"].astype(np.uint64), settled["tag"].astype(np.uint64))
-            yield _blocks(settled, documents % buckets, settled=True)
+            yield by_document(np.concatenate([repeated, unnamed]))
 
     def compare_places(blocks: pa.Table) -> pa.Table:
-        places, sizes = _places_in(blocks["places"].combine_chunks())
-        settled = np.repeat(blocks["settled"].to_numpy(), sizes)
-        found = _merged(np.concatenate([_resolve(places[~settled], with_earliest)[1], places[settled]], dtype=PLACE))
+        places, settled = _places_in(blocks)
+        return pa.table(by_document(np.concatenate([_resolve(places[~settled], with_earliest)[1], places[settled]])))
+
+    def gather_spans(blocks: pa.Table) -> pa.Table:
+        found = _merged(_places_in(blocks)[0])
         bounds = group_bounds(found["doc"], found["tag"])
         spans = pack(found[list(SPAN.names)].astype(SPAN), bounds).cast(pa.binary())
         return pa.table({"doc": found["doc"][bounds[:-1]], "tag": found["tag"][bounds[:-1]], "spans": spans})
 
-    blocks = map_batches(docs, send_places, "bucket int, settled boolean, places binary")
-    found = blocks.groupBy("bucket").applyInArrow(compare_places, "doc long, tag long, spans binary")
-    # A document's list is bounded by its own length.
-    return found.groupBy("doc", "tag").agg(F.collect_list("spans").alias("spans"))
+    compared = map_batches(docs, send_places, _BLOCK).groupBy("bucket").applyInArrow(compare_places, _BLOCK)
+    return compared.groupBy("bucket").applyInArrow(gather_spans, "doc long, tag long, spans binary")
 
 
 def _gathered(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[list[np.ndarray]]:
@@ -65,10 +68,10 @@ def _gathered(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[list[
         pending.append(pair)
         count += sum(map(len, pair))
         if count >= _PLACES_AT_ONCE:
-            joined, pending, count = [np.concatenate(side, dtype=PLACE) for side in zip(*pending)], [], 0
+            joined, pending, count = [np.concatenate(side) for side in zip(*pending)], [], 0
             yield joined
     if pending:
-        yield [np.concatenate(side, dtype=PLACE) for side in zip(*pending)]
+        yield [np.concatenate(side) for side in zip(*pending)]
 
 
 def _resolve(places: np.ndarray, with_earliest: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +83,7 @@ def _resolve(places: np.ndarray, with_earliest: bool) -> tuple[np.ndarray, np.nd
     bounds = group_bounds(shared["name"], shared["check"])
     reported = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
     reported[bounds[:-1]] &= with_earliest
-    return np.concatenate([places.take(order[alone]), shared.take(bounds[:-1])], dtype=PLACE), shared[reported]
+    return np.concatenate([places.take(order[alone]), shared.take(bounds[:-1])]), shared[reported]
 
 
 def _distinct(places: np.ndarray, *fields: str) -> np.ndarray:
@@ -109,19 +112,19 @@ def _blocks(places: np.ndarray, buckets: np.ndarray, settled: bool) -> Columns:
     for byte, positions in enumerate(_plane_positions(bounds)):
         by_plane[positions] = by_place[byte :: PLACE.itemsize]
     return {
-        "bucket": buckets[order[bounds[:-1]]],
+        "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
         "settled": np.full(len(bounds) - 1, settled),
-        "places": pack(by_plane, bounds * PLACE.itemsize),
+        "places": pack(by_plane, bounds * PLACE.itemsize).cast(pa.binary()),
     }
 
 
-def _places_in(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The places that :func:`_blocks` packed, and how many each block has."""
-    by_plane, bounds = unpack(blocks, np.uint8)
+def _places_in(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places that :func:`_blocks` packed, and whether each is settled."""
+    by_plane, bounds = unpack(blocks["places"].combine_chunks(), np.uint8)
     by_place = np.empty_like(by_plane)
     for byte, positions in enumerate(_plane_positions(bounds // PLACE.itemsize)):
         by_place[byte :: PLACE.itemsize] = by_plane[positions]
-    return by_place.view(PLACE), np.diff(bounds) // PLACE.itemsize
+    return by_place.view(PLACE), np.repeat(blocks["settled"].to_numpy(), np.diff(bounds) // PLACE.itemsize)
 
 
 def _plane_positions(bounds: np.ndarray) -> Iterator[np.ndarray]:

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shorte
     tag = F.when(F.lit(bool(has_shared_ids)) | F.col("doc_id").isNull(), F.xxhash64("doc_id", "text")).otherwise(0)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
     keyed = docs.select(doc.alias("doc"), tag.alias("tag"), "doc_id", "text")
-    # Buckets land on tasks by hash. Several small ones per task even out better than one each.
-    buckets = max(2 * shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
+    buckets = max(shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
 
     def with_spans(spans: DataFrame, how: str) -> DataFrame:
         return splittable_join(keyed, spans, ["doc", "tag"], how)
@@ -65,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shorte
     suspects = repeated_places(keyed, anchors, buckets, with_earliest=True)
     windows = functools.partial(_window_places, window=window)
     repeats = repeated_places(with_spans(suspects, "inner"), windows, buckets, with_earliest=False)
-    return map_batches(with_spans(repeats, "left"), cut_repeats, "doc_id long, n_words long, n_removed long, text string")
+    fields = "doc_id long, n_words long, n_removed long, text string"
+    return map_batches(with_spans(repeats, "left"), cut_repeats, fields)
 
 
 def _anchor_places(
@@ -122,7 +121,6 @@ def _places(rows: pa.RecordBatch, words: Words, firsts: np.ndarray, counts: np.n
 
 def _spans(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The rows' spans as half-open ranges of the batch's words."""
-    spans, bounds = unpack(rows["spans"].flatten(), SPAN)
-    blocks_per_row = pc.list_value_length(rows["spans"]).fill_null(0).to_numpy()
-    firsts = np.repeat(np.repeat(words.bounds[:-1], blocks_per_row), np.diff(bounds)) + spans["start"]
+    spans, bounds = unpack(rows["spans"].fill_null(b""), SPAN)
+    firsts = np.repeat(words.bounds[:-1], np.diff(bounds)) + spans["start"]
     return firsts, firsts + spans["count"]
