@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")).alias("order")
     groups = near_duplicate_groups(docs.select("doc_id", "text", order), shingle, radius, keep=["order"])
     firsts = groups.groupBy("root").agg(F.min("order").alias("order"))
-    # Repeated rows shrink to one per task before the shuffle, which the join then reuses.
+    # Repeated rows shrink to one per task before they are shuffled.
     unique = docs.select(*carried.hidden(), order).dropDuplicates(["order"])
     return carried.restore(unique.join(firsts, "order", "left_semi"))
 
