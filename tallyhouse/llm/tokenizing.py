@@ -36,25 +36,31 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids, so that the tokenizer sees only the words that are new."""
+    """Encodes texts word by word and remembers the ids, so that the tokenizer sees only the words that are new.
+
+    Whenever it holds more than ``capacity`` words, it forgets those that haven't occurred since it last did so.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int = _REMEMBERED_WORDS):
         self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the bounds of each text among them."""
         distinct = words.encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        new = [index for index, ids in enumerate(found) if ids is None]
+        found, new = list(map(self._recent.get, distinct)), []
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            if (ids := self._older.pop(distinct[index], None)) is None:
+                new.append(index)
+            else:
+                found[index] = self._recent[distinct[index]] = ids
         for index, ids in zip(new, self._encode([distinct[index][:-1].decode(errors="replace") for index in new])):
             found[index] = array("I", ids).tobytes()
             if len(distinct[index]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[index]] = found[index]
-        if len(self._known) > self._capacity:
-            # Frequent words turn up early, so the latest ones are the least worth keeping.
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
+                self._recent[distinct[index]] = found[index]
+        if len(self._recent) + len(self._older) > self._capacity:
+            self._recent, self._older = {}, self._recent
         ids, bounds = unpack(pa.array(found, pa.large_binary()).take(words.encoded.indices), np.uint32)
         return ids, bounds[words.bounds]
 

@@ -37,12 +37,12 @@ def test_encoding_by_word_equals_encoding_whole_texts(strings):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [plain_ids(text, 2) for text in strings]
 
 
-def test_a_full_word_cache_forgets_its_latest_words():
+def test_a_full_word_cache_forgets_the_words_that_did_not_recur():
     asked = []
-    encoder = WordEncoder(lambda words: asked.append(words) or [[len(word)] for word in words], capacity=4)
-    for _ in range(2):
-        assert encoder(Texts.of(pa.array(["a bb a ccc dddd eeeee"])).words())[0].tolist() == [1, 2, 1, 3, 4, 5]
-    assert asked == [["a", "bb", "ccc", "dddd", "eeeee"], ["dddd", "eeeee"]]
+    encoder = WordEncoder(lambda words: asked.extend(words) or [[ord(word)] for word in words], capacity=3)
+    for text in ["a b a c d", "a e", "a b e"]:
+        assert encoder(Texts.of(pa.array([text])).words())[0].tolist() == list(map(ord, text.split()))
+    assert asked == list("abcdeb")
 
 
 def test_slices_are_bounded_and_keep_texts_whole():
