@@ -6,8 +6,7 @@ digits becomes one space. The documents are scanned where they lie, without a sh
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -44,8 +43,8 @@ def find_contamination(
     - ``contaminated``, whether some words and at least ``max_percent`` of all words are hit.
 
     An automaton takes about a hundred times its items' bytes in each Python worker. A benchmark that measures more
-    than ``automaton_bytes`` is therefore divided between several, each with a scan of its own; only then may ``hits``
-    overlap.
+    than ``automaton_bytes`` is therefore divided between several. Each has a scan of its own, of which only the hits
+    are stored; only then may ``hits`` overlap.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed. Every
     document row is judged by itself, so repeated rows and null ids pass through. An empty benchmark hits nothing.
@@ -63,33 +62,37 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _judge(docs: DataFrame, benchmark: DataFrame, window: int, max_percent: float, automaton_bytes: int) -> DataFrame:
-    docs = docs.withColumns({"hits": F.array().cast(_HITS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_divide(benchmark, automaton_bytes)):
-        # Storing the earlier scans keeps a task from holding more than one automaton.
-        docs = _scan(materialize(docs) if number else docs, _Matcher(items, window))
+    parts = _divide(benchmark, automaton_bytes)
+    docs = _scan(docs, parts[0], window) if len(parts) == 1 else _scan_in_turn(docs, parts, window)
     n_hit = F.col("n_hit")
     docs = docs.withColumn("n_hit", _words_covered(F.col("hits")))
     return docs.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= max_percent * F.col("n_words")))
 
 
-def _divide(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in one or more tables of about so many bytes."""
+def _divide(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items in one or more parts of about so many bytes."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
     parts = math.ceil((size or 1) / part_bytes)
-    for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
 
 
-def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
-    fields = f"n_words long, new_hits {_HITS}, new_ids array<string>"
-    merged = {
-        "hits": F.array_sort(F.concat("hits", "new_hits")),
-        "item_ids": F.array_sort(F.array_union("item_ids", "new_ids")),
-    }
-    scanned = annotate(docs, lambda texts: shared.value.scan(texts), fields)
-    return scanned.withColumns(merged).drop("new_hits", "new_ids")
+def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add ``n_words``, and the ``hits`` and ``item_ids`` of one part of the benchmark."""
+    shared = docs.sparkSession.sparkContext.broadcast(_Matcher(items.toArrow(), window))
+    return annotate(docs, lambda texts: shared.value.scan(texts), f"n_words long, hits {_HITS}, item_ids array<string>")
+
+
+def _scan_in_turn(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """Like :func:`_scan`, with a job for each of several parts, so that no task holds more than one automaton."""
+    # Stored right away, the row numbers are the same for every scan.
+    docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+    findings = ["hits", "item_ids"]
+    scans = (_scan(docs, items, window).where(F.size("hits") > 0).select("row", *findings) for items in parts[1:])
+    gathered = (F.flatten(F.collect_list(name)).alias(f"other_{name}") for name in findings)
+    others = reduce(DataFrame.union, map(materialize, scans)).groupBy("row").agg(*gathered)
+    merged = {name: F.array_sort(F.array_union(name, F.coalesce(f"other_{name}", name))) for name in findings}
+    return _scan(docs, parts[0], window).join(others, "row", "left").withColumns(merged)
 
 
 def _words_covered(hits: Column) -> Column:
@@ -170,6 +173,6 @@ class _Matcher:
         hits = pa.StructArray.from_arrays([*numbers, *code_points], ["first_word", "end_word", "start", "end"])
         return {
             "n_words": words.counts,
-            "new_hits": lists(hits, words.owners[first], len(texts)),
-            "new_ids": [list(ids - {None}) for ids in item_ids],
+            "hits": lists(hits, words.owners[first], len(texts)),
+            "item_ids": [sorted(ids - {None}) for ids in item_ids],
         }

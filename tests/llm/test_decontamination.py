@@ -56,6 +56,12 @@ def test_a_divided_benchmark_counts_overlapping_hits_once(spark, automaton_bytes
     )
 
 
+def test_a_divided_benchmark_stores_the_corpus_only_once(spark, scratch_rows):
+    benchmark = as_frame(spark, [(first, passage(first, first + 15)) for first in range(0, 25, 4)], key="item_id")
+    docs = as_frame(spark, [(0, passage(0, 40)), *((number, prose(number, 20)) for number in range(1, 100))])
+    assert scratch_rows(lambda: find_contamination(docs, benchmark, automaton_bytes=100).collect()) < 110
+
+
 def test_five_percent_is_contaminated_and_other_columns_stay(spark):
     filler, clashing = words_of(prose(0, 300)), "hits contaminated n_words new_ids"
     texts = [" ".join([*QUESTION[:13], *filler[:count]]) for count in (247, 248)]
