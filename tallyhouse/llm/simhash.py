@@ -54,10 +54,7 @@ def near_duplicate_groups(
     empty table gives no rows.
     """
     carried = Carried(keep)
-    marked = materialize(with_fingerprints(docs.select(*carried.hidden(), "doc_id", "text"), shingle).drop("text"))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct, radius)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    marked, rooted = _rooted_fingerprints(docs.select(*carried.hidden(), "doc_id", "text"), shingle, radius)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = splittable_join(marked, splittable_join(rooted, names, "root"), "fingerprint")
     return carried.restore(named, "fingerprint", "component_id", "root")
@@ -70,12 +67,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     any one stays.
     """
     carried = Carried(docs.columns)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")).alias("order")
-    groups = near_duplicate_groups(docs.select("doc_id", "text", order), shingle, radius, keep=["order"])
-    firsts = groups.groupBy("root").agg(F.min("order").alias("order"))
+    # Spark would cast a struct key for the join, and then shuffle the texts a second time.
+    order = {"no_id": F.col("doc_id").isNull(), "id": F.zeroifnull("doc_id"), "hash": F.xxhash64("text")}
+    keyed, keys = docs.select(*carried.hidden(), "doc_id", "text").withColumns(order), list(order)
+    marked, rooted = _rooted_fingerprints(keyed.select(*keys, "doc_id", "text"), shingle, radius)
+    groups = splittable_join(marked, rooted, "fingerprint")
+    firsts = groups.groupBy("root").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
     # Repeated rows shrink to one per task before they are shuffled.
-    unique = docs.select(*carried.hidden(), order).dropDuplicates(["order"])
-    return carried.restore(unique.join(firsts, "order", "left_semi"))
+    unique = keyed.drop("doc_id", "text").dropDuplicates(keys)
+    return carried.restore(unique.join(firsts, keys, "left_semi"))
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, bucket_limit: int = 4096) -> DataFrame:
@@ -93,6 +93,14 @@ def fingerprint_links(distinct: DataFrame, radius: int, bucket_limit: int = 4096
     return materialize(map_batches(ordered, compare_buckets, "low long, high long").distinct())
 
 
+def _rooted_fingerprints(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``fingerprint`` for their text, and each distinct one with its ``first_id`` and ``root``."""
+    marked = materialize(with_fingerprints(docs, shingle).drop("text"))
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(fingerprint_links(distinct, radius)).toDF("fingerprint", "root")
+    return marked, distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _fingerprints(texts: Texts, shingle: int) -> np.ndarray:
     words = texts.lower().words()
     line, counts = words.spaced, np.maximum(words.counts - shingle + 1, words.counts > 0)

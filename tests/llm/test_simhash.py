@@ -83,3 +83,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = [(4, one.upper()), (2, one), (2, one), (None, one), (2, other), *[(None, third)] * 2, (8, ""), (7, None)]
     kept = drop_near_duplicates(as_frame(spark, docs, clashing))
     assert_rows(kept, [(*doc, *clashing.split()) for doc in [(2, one), (2, other), (None, third), (7, None)]])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_dropping_shuffles_the_texts_once(spark, configure, tmp_path):
+    def text_shuffles(node):
+        below = sum(text_shuffles(node.children().apply(child)) for child in range(node.children().size()))
+        return below + (node.nodeName() == "Exchange" and "string" in node.schema().simpleString())
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    docs = spark.read.parquet(write_corpus(tmp_path, [(1, "a b"), (2, "A B"), (3, "c")]) + "/documents.parquet")
+    assert text_shuffles(drop_near_duplicates(docs)._jdf.queryExecution().executedPlan()) == 1
