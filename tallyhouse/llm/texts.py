@@ -101,8 +101,7 @@ class Words:
     def names(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A 64-bit hash of each word, or of the chosen ones, that is the same in every task."""
         encoded = cut_out(self.texts.data, self.starts[chosen], self.ends[chosen]).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+        return names_of(encoded.dictionary)[encoded.indices.to_numpy()]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` words of one text start."""
@@ -122,6 +121,11 @@ def cut_out(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pack(np.frombuffer(data, np.uint8), cuts).take(np.arange(0, 2 * len(starts), 2))
 
 
+def names_of(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each row of a binary column."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, column.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A 64-bit name for each ordered pair of names, mixed with the constants of SplitMix64."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right

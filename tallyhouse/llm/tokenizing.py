@@ -1,30 +1,33 @@
 """Token ids from public vocabularies. A vocabulary's file must lie at the same path on every machine."""
 
 import functools
+import itertools
 import os
 import re
 import string
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.tasks import annotate, resident
-from tallyhouse.llm.texts import Texts, Words, pack, unpack
+from tallyhouse.llm.texts import Texts, Words, bounds_of, names_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 """The layout of every ``ids`` column."""
 
-# A remembered word takes about 150 bytes of a worker's memory.
 _REMEMBERED_WORDS = 640_000
+_BYTES_PER_WORD = 80
 _LONGEST_REMEMBERED = 40
 
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
-_PROBES = ["a", "The", "words,", "camelCased.", string.ascii_letters]
+# The letters of ASCII and Latin-1, whose lower case and normal form don't depend on their neighbours.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([{re.escape(string.punctuation)}]{{0,4}})")
+_PROBES = ["a", "The", "words,", "camelCased.", "Été,", "größer?!", "it'", _PLAIN_LETTERS]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,32 +41,55 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids, so that the tokenizer sees only the words that are new.
 
-    Whenever it holds more than ``capacity`` words, it forgets those that haven't occurred since it last did so.
+    A batch looks all its words up at once, by their hashes, and then compares the bytes. Whenever the encoder holds
+    more than ``capacity`` words, or more bytes than so many should take, it forgets the very long ones and those that
+    haven't occurred since it last did so.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int = _REMEMBERED_WORDS):
         self._encode, self._capacity = encode, capacity
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        # Row 0 is no word. It has the greatest hash, so that every search ends at some row.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._is_recent = np.zeros(1, bool)
+        self._sorted_names, self._sorted_rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the bounds of each text among them."""
-        distinct = words.encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found, new = list(map(self._recent.get, distinct)), []
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            if (ids := self._older.pop(distinct[index], None)) is None:
-                new.append(index)
-            else:
-                found[index] = self._recent[distinct[index]] = ids
-        for index, ids in zip(new, self._encode([distinct[index][:-1].decode(errors="replace") for index in new])):
-            found[index] = array("I", ids).tobytes()
-            if len(distinct[index]) <= _LONGEST_REMEMBERED:
-                self._recent[distinct[index]] = found[index]
-        if len(self._recent) + len(self._older) > self._capacity:
-            self._recent, self._older = {}, self._recent
-        ids, bounds = unpack(pa.array(found, pa.large_binary()).take(words.encoded.indices), np.uint32)
+        rows = self._rows_of(words.encoded.dictionary)
+        self._is_recent[rows] = True
+        ids, bounds = unpack(self._ids.take(rows).take(words.encoded.indices), np.uint32)
+        size = self._words.nbytes + self._ids.nbytes
+        if max(len(self._words) - 1, size // _BYTES_PER_WORD) > self._capacity:
+            self._forget()
         return ids, bounds[words.bounds]
 
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """The row of each word, once the new ones have been encoded and added."""
+        names, rows = names_of(distinct), np.empty(len(distinct), np.int32)
+        order = np.argsort(names)
+        places = np.searchsorted(self._sorted_names, names[order])
+        rows[order] = self._sorted_rows[places]
+        is_new = pc.not_equal(self._words.take(rows), distinct).to_numpy(zero_copy_only=False)
+
+        added = distinct.filter(is_new)
+        rows[is_new] = len(self._words) + np.arange(len(added))
+        spelled = unpack(added, np.uint8)[0].tobytes().decode(errors="replace").split(" ")[:-1]
+        self._ids = pa.concat_arrays([self._ids, pack(*_flatten(self._encode(spelled)))])
+        self._words = pa.concat_arrays([self._words, added])
+        self._is_recent = np.pad(self._is_recent, (0, len(added)))
+        places, new = places[is_new[order]], order[is_new[order]]
+        self._sorted_names = np.insert(self._sorted_names, places, names[new])
+        self._sorted_rows = np.insert(self._sorted_rows, places, rows[new])
+        return rows
+
+    def _forget(self) -> None:
+        kept = self._is_recent & (pc.binary_length(self._words).to_numpy() <= _LONGEST_REMEMBERED)
+        kept[0] = True
+        listed, renumbered = kept[self._sorted_rows], np.cumsum(kept, dtype=np.int32) - 1
+        self._sorted_names, self._sorted_rows = self._sorted_names[listed], renumbered[self._sorted_rows[listed]]
+        self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+        self._is_recent = np.zeros(len(self._words), bool)
+
 
 @dataclass(frozen=True)
 class Tokenization:
@@ -84,8 +110,7 @@ class Tokenization:
         if self.drops_spacing:
             ids, bounds = _word_encoder(self.path)(texts.words())
         else:
-            encoded = _encode(_tokenizer(self.path), [text.decode(errors="replace") for text in texts])
-            ids, bounds = unpack(pa.array([array("I", ids).tobytes() for ids in encoded]), np.uint32)
+            ids, bounds = _flatten(_encode(_tokenizer(self.path), [text.decode(errors="replace") for text in texts]))
         return np.insert(ids, bounds[1:], self.end_id).astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
 
@@ -113,21 +138,43 @@ _tokenizer = resident(_load)
 def _word_encoder(path: str) -> WordEncoder:
     """Normalising and splitting a word takes the tokenizer far longer than looking up its pieces.
 
-    So plain words go straight to its model, provided that this gives the same ids for a few probes.
+    So plain words are respelled letter by letter and go straight to its model, provided that this gives the same ids
+    for a few probes.
     """
     tokenizer = _load(path)
     encode, tokenize = functools.partial(_encode, tokenizer), tokenizer.model.tokenize
+    spelling = {ord(letter): _as_the_model_reads(tokenizer, letter) for letter in _PLAIN_LETTERS}
+
+    @functools.lru_cache(1024)
+    def closing(marks: str) -> list[int]:
+        return encode([marks])[0]
 
     def with_shortcut(words: list[str]) -> Iterator[list[int]]:
         matches = list(map(_PLAIN_WORD.fullmatch, words))
         others = iter(encode([word for word, plain in zip(words, matches) if not plain]))
         for plain in matches:
-            yield [token.id for token in tokenize(plain[1].lower())] + closings[plain[2]] if plain else next(others)
+            if plain:
+                yield [token.id for token in tokenize(plain[1].translate(spelling))] + closing(plain[2])
+            else:
+                yield next(others)
 
-    closings = {mark: [token.id for token in tokenize(mark)] for mark in ("", ".", ",")}
     is_same = list(with_shortcut(_PROBES)) == encode(_PROBES)
     return WordEncoder(with_shortcut if is_same else encode)
 
 
+def _as_the_model_reads(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
+def _flatten(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids back to back, and their bounds."""
+    lists = list(encoded)
+    return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -2,14 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import tokenizing
 from tallyhouse.llm.sampling import sample_passages
 from tallyhouse.llm.settings import storage_tokenization
 from tallyhouse.llm.tasks import annotate
-from tallyhouse.llm.texts import SLICE_BYTES, Texts, slices
+from tallyhouse.llm.texts import SLICE_BYTES, Texts, names_of, slices
 from tallyhouse.llm.tokenizing import WordEncoder
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, as_frame, plain_ids, prose, words_of
@@ -37,6 +39,21 @@ def test_encoding_by_word_equals_encoding_whole_texts(strings):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [plain_ids(text, 2) for text in strings]
 
 
+def test_every_pair_of_latin_characters_is_encoded_as_the_tokenizer_does():
+    characters = [chr(code) for code in (*range(0x21, 0x7F), *range(0xA0, 0x100))]
+    text = " ".join(first + second for first in characters for second in characters)
+    assert storage_tokenization().encode(Texts.of(pa.array([text])))[0].tolist() == plain_ids(text, 2)
+
+
+@pytest.mark.parametrize("hashes", [3, 2**63])
+def test_neither_equal_hashes_nor_forgetting_change_any_id(monkeypatch, hashes):
+    monkeypatch.setattr(tokenizing, "names_of", lambda column: names_of(column) % hashes)
+    encoder = WordEncoder(lambda words: [list(map(ord, word)) for word in words], capacity=50)
+    for text in [*(prose(seed % 7, 40) for seed in range(30)), *ODD_TEXTS, *ODD_TEXTS]:
+        ids, _ = encoder(Texts.of(pa.array([text], pa.string())).words())
+        assert ids.tolist() == list(map(ord, "".join(words_of(text))))
+
+
 def test_a_full_word_cache_forgets_the_words_that_did_not_recur():
     asked = []
     encoder = WordEncoder(lambda words: asked.extend(words) or [[ord(word)] for word in words], capacity=3)
