@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.llm.tasks import Columns, map_batches, text_slices
 from tallyhouse.llm.texts import Texts, combine, group_bounds, pack, ranges, unpack
+from tallyhouse.operators.joins import shuffle_tasks
 
 PLACE = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("tag", "i8"), ("start", "i4"), ("count", "i4")])
 """``count`` positions from ``start`` in the document ``doc`` and ``tag``, under the name ``name`` and ``check``."""
@@ -57,8 +58,13 @@ def repeated_places(
         spans = pack(found[list(SPAN.names)].astype(SPAN), bounds).cast(pa.binary())
         return pa.table({"doc": found["doc"][bounds[:-1]], "tag": found["tag"][bounds[:-1]], "spans": spans})
 
-    compared = map_batches(docs, send_places, _BLOCK).groupBy("bucket").applyInArrow(compare_places, _BLOCK)
-    return compared.groupBy("bucket").applyInArrow(gather_spans, "doc long, tag long, spans binary")
+    compared = _by_bucket(map_batches(docs, send_places, _BLOCK)).applyInArrow(compare_places, _BLOCK)
+    return _by_bucket(compared).applyInArrow(gather_spans, "doc long, tag long, spans binary")
+
+
+def _by_bucket(blocks: DataFrame) -> GroupedData:
+    """Deal the buckets to the tasks in turn. Hashing their numbers would give some tasks several and others none."""
+    return blocks.repartitionById(shuffle_tasks(blocks.sparkSession), blocks["bucket"]).groupBy("bucket")
 
 
 def _gathered(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[list[np.ndarray]]:

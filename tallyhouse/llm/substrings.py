@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shorte
     tag = F.when(F.lit(bool(has_shared_ids)) | F.col("doc_id").isNull(), F.xxhash64("doc_id", "text")).otherwise(0)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
     keyed = docs.select(doc.alias("doc"), tag.alias("tag"), "doc_id", "text")
-    buckets = max(shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
+    tasks = shuffle_tasks(docs.sparkSession)
+    buckets = tasks * max(1, math.ceil(text_bytes / _BUCKET_TEXT_BYTES / tasks))
 
     def with_spans(spans: DataFrame, how: str) -> DataFrame:
         return splittable_join(keyed, spans, ["doc", "tag"], how)
