@@ -55,6 +55,27 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, tolerance: float = 1e
     return plan
 
 
+def filled(pattern: Pattern) -> int:
+    """The sum of a pattern's items."""
+    return sum(length * count for length, count in pattern)
+
+
+def loose_bins(plan: Counter, capacity: int, max_excess: float) -> Counter:
+    """The fewest bins, emptiest first, that must be laid end to end and cut anew for the plan to be short enough.
+
+    That is when it exceeds the bins that its items would fill without any gap by at most the share ``max_excess``.
+    """
+    least = -(-sum(filled(pattern) * times for pattern, times in plan.items()) // capacity)
+    loose, surplus = Counter(), (plan.total() - least - int(max_excess * least)) * capacity
+    for pattern in sorted(plan, key=filled):
+        if surplus <= 0:
+            break
+        gap = capacity - filled(pattern)
+        loose[pattern] = min(plan[pattern], -(-surplus // gap))
+        surplus -= loose[pattern] * gap
+    return loose
+
+
 class _Program:
     """The revised simplex method for: fewest bins whose patterns add up to the demand."""
 

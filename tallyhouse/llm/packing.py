@@ -1,8 +1,11 @@
 """Packing tokenized documents into training sequences with few cuts and little padding.
 
-A document is cut only where it is longer than a sequence. Spark reduces the pieces to a histogram of lengths,
+A document is cut where it is longer than a sequence. Spark reduces the pieces to a histogram of lengths,
 :mod:`tallyhouse.llm.cutting_stock` chooses patterns for it, and the n-th piece of each length takes the n-th place that
 the patterns have for that length.
+
+Some lengths have no good patterns: copies of a text just over half a sequence leave the other half empty. The emptiest
+patterns then follow one another without padding, and the pieces that run over the end of a sequence are cut there.
 """
 
 from collections import Counter
@@ -13,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import Carried
-from tallyhouse.llm.cutting_stock import plan_bins
+from tallyhouse.llm.cutting_stock import filled, loose_bins, plan_bins
 from tallyhouse.llm.tokenizing import ID_TYPE, Tokenization, with_token_ids
 from tallyhouse.operators.running import position, with_running
 from tallyhouse.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
-_PLACE = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
+_PLACE = ["length", "first_rank", "end_rank", "per_use", "first_token", "stride"]
 
 
 def cut_into_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -44,40 +47,39 @@ def cut_into_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int =
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add to each piece its ``sequence_id`` and its ``offset`` there. Both are gapless from 0.
+    """Add to each piece, without cutting any, its ``sequence_id`` and its ``offset`` there. Both are gapless from 0.
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns are carried along,
     unless the two results replace them. Pieces that tie on all three get different places in no stated order. An
     empty table gives no sequences.
     """
     carried = Carried(pieces.columns)
-    # Stored right away, the numbers are the same for every reader. Only these narrow rows are ranked.
-    number = F.monotonically_increasing_id().alias("number")
-    pieces = materialize(pieces.select(*carried.hidden(), "length", "doc_id", "start", number))
-    plan = plan_bins(dict(pieces.groupBy("length").count().collect()), capacity)
-
-    order = ["doc_id", "start", "number"]
-    ranked = with_running(pieces.select("length", *order), ["length"], order, rank=position())
-    # The capacity bounds the number of lengths and so of patterns, whatever the number of pieces.
-    placed = ranked.join(F.broadcast(_places(pieces.sparkSession, plan)), "length")
-    turn = F.col("rank") - F.col("first_rank")
-    placed = placed.where((turn >= 0) & (F.col("rank") < F.col("end_rank"))).withColumns(
-        {
-            "sequence_id": F.col("first_sequence") + F.floor(turn / F.col("per_sequence")),
-            "offset": F.col("first_offset") + turn % F.col("per_sequence") * F.col("length"),
-        }
-    )
-    placed = placed.select("number", "sequence_id", "offset")
-    return carried.restore(pieces.join(placed, "number"), "sequence_id", "offset")
+    pieces = _numbered(pieces.select(*carried.hidden(), "length", "doc_id", "start"))
+    return carried.restore(_placed(pieces, _plan(pieces, capacity), Counter(), capacity), "sequence_id", "offset")
 
 
 def pack_documents(
-    docs: DataFrame, tokenization: Tokenization, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = True
+    docs: DataFrame,
+    tokenization: Tokenization,
+    capacity: int = SEQUENCE_TOKENS,
+    keep_ids: bool = True,
+    max_excess: float = 0.01,
 ) -> DataFrame:
-    """The packed pieces of all documents with the checksum ``ids_crc32``. Ids that aren't kept are never shuffled."""
+    """The pieces of :func:`cut_into_pieces` with the checksum ``ids_crc32``, placed as by :func:`pack_pieces`.
+
+    Whatever the lengths, the sequences exceed the fewest that could hold all ids by at most the share ``max_excess``.
+    Pieces are cut in two only as far as that requires. Ids that aren't kept are neither stored nor shuffled, unless
+    such cuts need them; the texts are then encoded a second time.
+    """
     pieces = cut_into_pieces(docs, tokenization, capacity)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
-    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity)
+    unwanted = [] if keep_ids else ["ids"]
+    stored = _numbered(pieces.drop(*unwanted))
+    plan = _plan(stored, capacity)
+    if not (loose := loose_bins(plan, capacity, max_excess)):
+        return _placed(stored, plan, loose, capacity)
+    placed = _placed(stored if keep_ids else _numbered(pieces), plan - loose, loose, capacity)
+    return _cut_overhangs(placed, capacity).drop(*unwanted)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -91,15 +93,59 @@ def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = SEQUE
     )
 
 
-def _places(spark: SparkSession, plan: Counter) -> DataFrame:
-    """For each length of each pattern, the ranks that it takes and where the first of them goes."""
-    places, taken, sequence = [], Counter(), 0
-    for pattern, times in plan.items():
-        offset = 0
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Give each piece a ``number``. Stored right away, the numbers are the same for every reader."""
+    return materialize(pieces.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _plan(pieces: DataFrame, capacity: int) -> Counter:
+    return plan_bins(dict(pieces.groupBy("length").count().collect()), capacity)
+
+
+def _placed(numbered: DataFrame, padded: Counter, loose: Counter, capacity: int) -> DataFrame:
+    """Replace each piece's ``number`` by the ``sequence_id`` and ``offset`` at which it starts."""
+    # Only these narrow rows are ranked.
+    order = ["doc_id", "start", "number"]
+    ranked = with_running(numbered.select("length", *order), ["length"], order, rank=position())
+    # The capacity bounds the number of lengths and so of patterns, whatever the number of pieces.
+    placed = ranked.join(F.broadcast(_places(numbered.sparkSession, padded, loose, capacity)), "length")
+    turn, per_use = F.col("rank") - F.col("first_rank"), F.col("per_use")
+    token = F.col("first_token") + F.floor(turn / per_use) * F.col("stride") + turn % per_use * F.col("length")
+    placed = placed.where((turn >= 0) & (F.col("rank") < F.col("end_rank"))).select(
+        "number", F.floor(token / capacity).alias("sequence_id"), (token % capacity).alias("offset")
+    )
+    return numbered.join(placed, "number").drop("number")
+
+
+def _places(spark: SparkSession, padded: Counter, loose: Counter, capacity: int) -> DataFrame:
+    """For each length of each pattern, the ranks that it takes and where they go in all sequences laid end to end."""
+    uses = [(pattern, times, capacity) for pattern, times in padded.items()]
+    uses += [(pattern, times, filled(pattern)) for pattern, times in loose.items()]
+    places, taken, origin = [], Counter(), 0
+    for pattern, times, stride in uses:
+        token = origin
         for length, count in pattern:
-            places.append((length, taken[length] + 1, taken[length] + 1 + count * times, count, sequence, offset))
+            places.append((length, taken[length] + 1, taken[length] + 1 + count * times, count, token, stride))
             taken[length] += count * times
-            offset += count * length
-        sequence += times
+            token += count * length
+        origin += times * stride
     columns = np.array(places, np.int64).reshape(-1, len(_PLACE)).T
     return spark.createDataFrame(pa.table(dict(zip(_PLACE, columns))))
+
+
+def _cut_overhangs(placed: DataFrame, capacity: int) -> DataFrame:
+    """Turn the part of a piece that runs over the end of its sequence into the first piece of the next."""
+    length, skipped = F.col("length"), F.col("skipped")
+    room, is_head = capacity - F.col("offset"), skipped == 0
+    parts = placed.withColumn("skipped", F.explode(F.array(F.lit(0), room))).where(skipped < length)
+    kept = F.when(is_head, F.least(length, room)).otherwise(length - skipped)
+    ids = F.substring("ids", (skipped * ID_TYPE.itemsize + 1).cast("int"), (kept * ID_TYPE.itemsize).cast("int"))
+    moved = {
+        "start": F.col("start") + skipped,
+        "length": kept,
+        "ids": ids,
+        "ids_crc32": F.crc32(ids),
+        "sequence_id": F.col("sequence_id") + (~is_head).cast("long"),
+        "offset": F.when(is_head, F.col("offset")).otherwise(0),
+    }
+    return parts.withColumns(moved).drop("skipped")

@@ -1,6 +1,7 @@
 """Column generation against known optima, and packing as an exact round trip."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -11,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.cutting_stock import plan_bins
-from tallyhouse.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tallyhouse.llm.cutting_stock import filled, loose_bins, plan_bins
+from tallyhouse.llm.packing import assemble_sequences, cut_into_pieces, pack_documents, pack_pieces
 from tallyhouse.llm.queries import packed_sequences
 from tallyhouse.llm.settings import packing_tokenization
 from tests.comparison import assert_rows, rows_of
@@ -21,12 +22,12 @@ from tests.llm.corpus import as_frame, ids_crc32, plain_ids, prose, with_odd_row
 
 def sequence_lengths(packed):
     """Assert that sequences and the pieces in them are gapless from 0, and return how full each is."""
-    filled = []
+    used = []
     for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
-        filled += [0] * (offset == 0)
-        assert (sequence, offset) == (len(filled) - 1, filled[-1])
-        filled[-1] += length
-    return filled
+        used += [0] * (offset == 0)
+        assert (sequence, offset) == (len(used) - 1, used[-1])
+        used[-1] += length
+    return used
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -53,6 +54,18 @@ def test_a_hidden_perfect_packing_is_nearly_recovered():
     assert plan_bins(histogram, 256).total() <= 20_020 < 21_000 < plan_bins(histogram, 256, pricings=0).total()
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.dictionaries(st.integers(1, 60), st.integers(1, 5) | st.integers(1, 10**9)), st.sampled_from([0, 0.01, 0.2]))
+def test_just_enough_bins_are_loosened(histogram, max_excess):
+    def without_gaps(bins):
+        return math.ceil(sum(filled(pattern) * times for pattern, times in bins.items()) / 60)
+
+    plan = plan_bins(histogram, 60)
+    loose, allowed = loose_bins(plan, 60, max_excess), without_gaps(plan) + int(max_excess * without_gaps(plan))
+    assert loose <= plan and bool(loose) == (plan.total() > allowed)
+    assert (plan - loose).total() + without_gaps(loose) == min(plan.total(), allowed)
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="between 1 and 10"):
         plan_bins({11: 1}, 10)
@@ -69,8 +82,28 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, tmp_path):
         for start, piece in ((start, ids[start : start + 2048]) for start in range(0, len(ids), 2048))
     ]
     assert_rows(packed.drop("sequence_id", "offset"), expected)
-    filled = sequence_lengths(packed)
-    assert max(filled) == 2048 and len(filled) <= sum(filled) // 2048 + 2
+    used = sequence_lengths(packed)
+    assert max(used) == 2048 and len(used) <= sum(used) // 2048 + 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("keep_ids", [True, False])
+def test_copies_just_over_half_a_sequence_are_cut_to_leave_little_padding(spark, keep_ids):
+    awkward = " ".join("abcdefghijk" * 3)
+    texts = {number: awkward if number % 10 else prose(number, 1 + number // 5) for number in range(300)}
+    docs = [*texts.items(), (1, awkward), (None, None)]
+    packed = pack_documents(as_frame(spark, docs, "skipped offset"), packing_tokenization(), 64, keep_ids)
+    assert ("ids" in packed.columns) == keep_ids
+    used = sequence_lengths(packed)
+    assert max(used) == 64 and len(used) <= 1.01 * math.ceil(sum(used) / 64)
+
+    ids, seen = {doc_id: plain_ids(text, 1) for doc_id, text in docs}, Counter()
+    for piece in packed.collect():
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert own and (piece.ids_crc32, piece.doc_tokens) == (ids_crc32(own), len(ids[piece.doc_id]))
+        assert not keep_ids or np.frombuffer(piece.ids, "<u4").tolist() == own
+        seen.update((piece.doc_id, piece.start + place) for place in range(piece.length))
+    assert seen == Counter((doc_id, place) for doc_id, _ in docs for place in range(len(ids[doc_id])))
 
 
 @pytest.mark.usefixtures("like_a_cluster")
