@@ -32,6 +32,7 @@ _LABELS = len(KINDS) + 1
 _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _JOINERS = b"._%+-@"
 _PASSAGE_CHARS = 400
+_LONG_RUN = 5
 
 
 def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
@@ -159,8 +160,7 @@ class _Tokens:
     def graph(self) -> Graph:
         """The nodes' features, the chain edges and the skip edges."""
         later, skips = np.flatnonzero(self.continues), self._skip_edges()
-        is_repeat = np.bincount(skips[1], minlength=len(self.starts))
-        return Graph(self._features(is_repeat.astype(np.uint64)), ((later - 1, later), skips))
+        return Graph(self._features(*skips), ((later - 1, later), skips))
 
     def _count(self, values: bytes) -> np.ndarray:
         found = np.flatnonzero(self._texts.among(values) & self._words.inside)
@@ -171,7 +171,7 @@ class _Tokens:
         spare_bits = (64 - 8 * np.clip(ends - starts, 1, 8)).astype(np.uint64)
         return self._octets[starts] << spare_bits >> spare_bits
 
-    def _features(self, is_repeat: np.ndarray) -> np.ndarray:
+    def _features(self, mentions: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         words, nodes = self._words, self._nodes
         place = nodes - words.bounds[words.owners[nodes]]
 
@@ -184,10 +184,17 @@ class _Tokens:
         kinds = [self._at_signs[nodes] > 0, 4 * digits > 3 * length, (digits > 0) & (length >= 12), digits > 0]
         kind = np.select(kinds, range(1, len(kinds) + 1)).astype(np.uint64)
         evidence, before = self.evidence.astype(np.uint64), word(1)
+        is_repeat, is_echo = np.zeros((2, len(nodes)), np.uint64)
+        is_repeat[repeats] = 1
+        is_echo[repeats] = (before[repeats] == before[mentions]) & (gap[repeats] == gap[mentions])
+        run = np.cumsum(~self.continues)
+        run_length = np.minimum(np.bincount(run)[run], _LONG_RUN).astype(np.uint64)
         templates = [
             # This lets the first mention alone bear the odds against an entity being personal.
             (kind, is_repeat, self.continues),
             (kind, evidence),
+            # These tell headings and repeated lines from names.
+            (kind, is_echo, run_length),
             (kind, is_repeat, np.minimum(length, 24).astype(np.uint64) * (kind > 0)),
             (kind, gap),
             (word(0),),

@@ -68,15 +68,25 @@ def _mentions(chance: random.Random) -> list[tuple[str, str, str, str]]:
     before, after = chance.choice((_CUES if is_personal else _DECOY_CUES)[kind].split("|")).split("{}")
     if kind == "phone" and is_personal and len(value) > 10 and chance.random() < 0.3:
         before, value = "", f"+{chance.randint(1, 99)} {value}"
-    if kind == "name" and not is_personal and chance.random() < 0.2:
-        heading = " ".join(_made_up_word(chance) for _ in range(chance.randint(3, 9)))
-        value = chance.choice([heading, heading.upper()])
+    if kind == "name" and not is_personal and chance.random() < 0.3:
+        value = _boilerplate(value, chance)
     label = kind if is_personal else ""
     # Look-alikes recur a little more, so that the tagger never takes frequent mention for a sign of personal data.
     repeats = chance.choices(variants, k=chance.choice([0, 0, 1, 1, 2, 3 if is_personal else 5]))
     return [(before, value, after, label), *(("", again, "", label) for again in repeats)]
 
 
+def _boilerplate(words: str, chance: random.Random) -> str:
+    """Capitalised words as headings, menus and repeated lines have them.
+
+    Edges add up the evidence of all mentions. Without such long runs to learn from, a slight lean of each repeat
+    towards a name would outweigh the missing cue.
+    """
+    heading = " ".join(_made_up_word(chance) for _ in range(chance.randint(3, 9)))
+    line, most = chance.choice([(words, 20), (heading, 3), (heading.upper(), 3)])
+    return chance.choice([" ", ", ", " | ", "\n", ".\n"]).join([line] * chance.randint(1, most))
+
+
 def _made_up_word(chance: random.Random) -> str:
     return "".join(chance.choices(string.ascii_lowercase + "éü", k=chance.randint(3, 11))).title()
 
@@ -84,8 +94,8 @@ def _made_up_word(chance: random.Random) -> str:
 def _spellings(kind: str, chance: random.Random) -> list[str]:
     """A made-up value, and then the ways in which a document may repeat it."""
     if kind == "name":
-        parts = [_made_up_word(chance), _made_up_word(chance)]
-        full = " ".join(parts[chance.random() < 0.4 :])
+        parts = [_made_up_word(chance) for _ in range(*chance.choices([1, 2, 3, 4], [8, 9, 2, 1]))]
+        full = " ".join(parts)
         return [full, full, parts[-1], parts[-1], parts[-1].upper()]
     if kind == "secret":
         alphabet = chance.choice(["0123456789abcdef", string.ascii_letters + string.digits])

@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -128,6 +129,31 @@ def test_clean_documents_are_left_alone(tag):
     assert not any(tag([prose(2000 + number, 500) for number in range(200)]))
 
 
+def test_stutters_and_repeated_lines_are_not_names(tag):
+    lines = ["Home", "Read More", "Next Page", "Weiter", "FREE SHIPPING ON ALL ORDERS"]
+    texts = [f"{prose(3, 30)}. {gap.join([line] * 15)} {prose(4, 9)}" for line in lines for gap in (" ", ".\n", " | ")]
+    assert not any(tag(texts))
+
+
+def test_accuracy_on_sentences_that_the_training_examples_were_not_made_from(tag):
+    marked = [
+        "Dear <Marisol Quintero>, thank you for your letter. We told the Berlin office that <Quintero> is welcome.",
+        "The lease was signed by <Tobias Lindqvist> on Monday. In March, <Lindqvist> moved to Oslo.",
+        "Please ask Dr. <Achebe> about the results. Nobody knows the Atlantic survey better than <Achebe> does.",
+        "Hello, my name is <Priya> and I work in Toronto. You can call me at <416-555-0182> after lunch.",
+        "Gestern kam Frau <Brandner> nach Hamburg. Danach fuhr <Brandner> mit dem Zug weiter.",
+        "Nous avons vu Madame <Lefort> à Lyon, puis <Lefort> est partie.",
+        "Hola, me llamo <Joaquín Ferrer> y vivo en Valencia.",
+        "Log in with password: <hT4k9Qw2Lm8Zx7Vb31Rc> and check out commit 9fceb02d0ae598e95dc970b74767f193.",
+        "The Danube flows through Vienna and Budapest. In 1998 the Danube froze near Vienna.",
+        "Your order 402-555-0199 left the Leeds warehouse on Friday and weighs 12 kg.",
+    ]
+    texts = [re.sub("[<>]", "", text) for text in marked]
+    truth = Counter(value for text in marked for value in re.findall("<(.*?)>", text))
+    found = Counter(text[start:end] for text, spans in zip(texts, tag(texts)) for _, start, end in spans)
+    assert (found & truth).total() >= 0.8 * max(found.total(), truth.total()), (found - truth, truth - found)
+
+
 def test_redaction_replaces_spans_and_keeps_nulls_and_other_columns(spark, tagger):
     texts = {
         'é a@b.example has token = "0b96a8c8d79c4a5085c919698889f59b" ok': 'é [EMAIL] has token = "[SECRET]" ok',
