@@ -2,7 +2,8 @@
 
 Nodes are tokens. Each kind of edge has one table of potentials that all its edges share: *chain* edges join neighbours,
 and *skip* edges join distant mentions of the same thing. Together they form loops, so marginals are approximated by
-passing messages for a fixed number of sweeps. A document's result therefore doesn't depend on the rest of its batch.
+passing messages until they settle, however far the evidence has to travel. Each message settles by itself, so a
+document's result doesn't depend on the rest of its batch.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,12 @@ import pandas as pd
 Edges = Sequence[tuple[np.ndarray, np.ndarray]]
 """For each kind of edge, the earlier and the later nodes. Neither array may name a node twice."""
 
-# Training examples are short, so evidence has less far to travel in them.
-_TRAINING_SWEEPS = 7
+# A message has settled when no logarithm in it would move by more than this. A gradient step needs less precision.
+_TOLERANCE = 1e-5
+_TRAINING_TOLERANCE = 1e-2
+
+# Around a loop, messages can swing for ever. Their steps shrink by a factor of e whenever they have moved this far.
+_DAMPING_DISTANCE = 100.0
 
 
 @dataclass(frozen=True)
@@ -36,8 +41,6 @@ class SkipChainCrf:
     """By label and feature. A last column of zeros serves all unknown features."""
     edge_weights: np.ndarray
     """By kind of edge and the labels at its two ends."""
-    sweeps: int = 20
-    """Evidence travels one edge per sweep."""
 
     @classmethod
     def fit(
@@ -54,17 +57,22 @@ class SkipChainCrf:
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         observed = np.array([truth[:, earlier] @ truth[:, later].T for earlier, later in graph.edges])
         for rate in np.linspace(0.6, 0.02, epochs):
-            beliefs, expected = _propagate(nodes.weights, edges.weights, columns, graph.edges, _TRAINING_SWEEPS)
+            own = _scores(nodes.weights, columns)
+            beliefs, expected = _propagate(own, edges.weights, graph.edges, _TRAINING_TOLERANCE)
             gradient = [np.bincount(columns.ravel(), error, width) for error in np.tile(truth - beliefs, len(columns))]
             nodes.climb((gradient - l2 * nodes.weights) * (np.arange(width) < len(features)), rate)
             # Agreement across an edge earns nothing. Otherwise mere repetition would be evidence for a label.
             edges.climb((observed - expected - l2 * edges.weights) * (1 - np.eye(n_labels)), rate)
         return cls(features, nodes.weights, edges.weights)
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The chance of each label at each node."""
-        columns = _columns(self.features, graph)
-        return _propagate(self.node_weights, self.edge_weights, columns, graph.edges, self.sweeps)[0]
+    def marginals(self, graph: Graph, passive: np.ndarray | slice = slice(0)) -> np.ndarray:
+        """The chance of each label at each node.
+
+        ``passive`` nodes can take a label from their neighbours, but by themselves prefer none to label 0.
+        """
+        own = _scores(self.node_weights, _columns(self.features, graph)).astype(np.float64)
+        own[:, passive] = np.minimum(own[:, passive], own[0, passive])
+        return _propagate(own, self.edge_weights, graph.edges, _TOLERANCE)[0]
 
 
 class _Adam:
@@ -80,31 +88,65 @@ class _Adam:
         self.weights += rate * self._mean / (np.sqrt(self._square) + 1)
 
 
+class _Messages:
+    """The messages that run in one direction along one kind of edge."""
+
+    def __init__(self, senders: np.ndarray, receivers: np.ndarray, table: np.ndarray, n_nodes: int, tolerance: float):
+        self._senders, self._receivers, self._table, self._tolerance = senders, receivers, table, tolerance
+        self._logs, self._moved = np.zeros((len(table), len(senders)), table.dtype), np.zeros(len(senders))
+        self._edge_from = np.full(n_nodes, -1)
+        self._edge_from[senders] = np.arange(len(senders))
+
+    def opinions(self, beliefs: np.ndarray, replies: "_Messages", edges: np.ndarray) -> np.ndarray:
+        """What the sender of each of these edges believes without its receiver's last message."""
+        return _softmax(beliefs.take(self._senders[edges], axis=1) - replies._logs.take(edges, axis=1))
+
+    def send(self, beliefs: np.ndarray, replies: "_Messages", nodes: np.ndarray) -> np.ndarray:
+        """Renew the messages from ``nodes`` and the beliefs that they reach. Returns both ends of those that moved."""
+        edges = self._edge_from[nodes]
+        edges = edges[edges >= 0]
+        if not edges.size:
+            return edges
+        steps = np.log(self._table @ self.opinions(beliefs, replies, edges)) - self._logs.take(edges, axis=1)
+        steps *= np.exp(-self._moved[edges] / _DAMPING_DISTANCE)
+        sizes = np.abs(steps).max(axis=0)
+        unsettled = np.flatnonzero(sizes > self._tolerance)
+        edges = edges[unsettled]
+        receivers = self._receivers[edges]
+        self._moved[edges] += sizes[unsettled]
+        for logs, belief, step in zip(self._logs, beliefs, steps.take(unsettled, axis=1)):
+            np.add.at(logs, edges, step)
+            np.add.at(belief, receivers, step)
+        return np.concatenate([self._senders[edges], receivers])
+
+
 def _columns(features: pd.Index, graph: Graph) -> np.ndarray:
     return features.get_indexer(graph.features.ravel()).reshape(graph.features.shape) % (len(features) + 1)
 
 
+def _scores(node_weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return sum(node_weights.take(template, axis=1) for template in columns)
+
+
 def _propagate(
-    node_weights: np.ndarray, edge_weights: np.ndarray, columns: np.ndarray, edges: Edges, sweeps: int
+    own: np.ndarray, edge_weights: np.ndarray, edges: Edges, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nodes' beliefs, and for each kind of edge the expected count of each pair of labels."""
-    own, tables = sum(node_weights.take(template, axis=1) for template in columns), np.exp(edge_weights)
-    beliefs, messages, senders = own, [(0, 0)] * len(edges), []
-    for _ in range(sweeps):
-        # A node tells each neighbour what it believes without that neighbour's last message.
-        senders = [
-            (_softmax(beliefs.take(earlier, axis=1) - backward), _softmax(beliefs.take(later, axis=1) - forward))
-            for (earlier, later), (forward, backward) in zip(edges, messages)
-        ]
-        messages = [(np.log(table.T @ left), np.log(table @ right)) for table, (left, right) in zip(tables, senders)]
-        beliefs = own.copy()
-        for (earlier, later), (forward, backward) in zip(edges, messages):
-            for label, belief in enumerate(beliefs):
-                belief[later] += forward[label]
-                belief[earlier] += backward[label]
-    expected = [
-        table * (left / (left * (table @ right)).sum(axis=0) @ right.T) for table, (left, right) in zip(tables, senders)
+    beliefs, tables, n_nodes = own.copy(), np.exp(edge_weights.astype(own.dtype)), own.shape[1]
+    messages = [
+        (_Messages(earlier, later, table.T, n_nodes, tolerance), _Messages(later, earlier, table, n_nodes, tolerance))
+        for table, (earlier, later) in zip(tables, edges)
     ]
+    directions = [direction for pair in messages for direction in (pair, pair[::-1])]
+    unsettled = np.arange(n_nodes)
+    while unsettled.size:
+        unsettled = pd.unique(np.concatenate([sent.send(beliefs, replies, unsettled) for sent, replies in directions]))
+
+    expected = []
+    for table, (earlier, _), (forward, backward) in zip(tables, edges, messages):
+        every = np.arange(len(earlier))
+        left, right = forward.opinions(beliefs, backward, every), backward.opinions(beliefs, forward, every)
+        expected.append(table * (left / (left * (table @ right)).sum(axis=0) @ right.T))
     return _softmax(beliefs), np.array(expected)
 
 

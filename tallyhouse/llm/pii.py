@@ -11,6 +11,7 @@ reach the field as features of their neighbours.
 import random
 import string
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode() + bytes(ra
 _JOINERS = b"._%+-@"
 _PASSAGE_CHARS = 400
 _LONG_RUN = 5
+_WHOLE_NUMBER_BYTES = 7
 
 
 def fit_tagger(examples: Sequence[Example]) -> SkipChainCrf:
@@ -55,7 +57,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, min_chance: float
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether a pattern ``validated``
     it. Those spans always stay, and may overlap if their kinds differ. The field adds the other tokens to which it
-    gives a label with at least ``min_chance``.
+    gives a label with at least ``min_chance``, and their other mentions in the text, however many there are.
 
     Null and empty texts have no spans. Every row is tagged by itself, so repeated rows, null ids and other columns pass
     through; only a column called ``spans`` is replaced. An empty table gives no rows.
@@ -104,8 +106,7 @@ def _redacted(text: bytes, spans: Sequence[Span]) -> bytes:
 def _find(texts: Texts, tagger: SkipChainCrf, min_chance: float) -> np.ndarray:
     """All spans in order, as rows with the fields of :class:`Span` and offsets into the batch's data."""
     tokens = _Tokens(texts)
-    chances = tagger.marginals(tokens.graph())
-    labels = chances.argmax(axis=0) * (chances.max(axis=0) >= min_chance) * (tokens.evidence == 0)
+    labels = _decide(tokens, tagger, min_chance) * (tokens.evidence == 0)
     bounds = group_bounds(labels, np.cumsum(~tokens.continues))
     first, last = bounds[:-1], bounds[1:] - 1
     added = np.stack([tokens.starts[first], labels[first] - 1, tokens.ends[last], np.zeros_like(first)], axis=1)
@@ -113,6 +114,29 @@ def _find(texts: Texts, tagger: SkipChainCrf, min_chance: float) -> np.ndarray:
     return spans[np.lexsort([spans[:, 1], spans[:, 0]])]
 
 
+def _decide(tokens: "_Tokens", tagger: SkipChainCrf, min_chance: float) -> np.ndarray:
+    """Each node's label: that of the surest personal mention of the same thing, or else its own.
+
+    The field adds up the slight leanings of bare mentions, so enough of them would outvote a cue or stand in for one.
+    Each mention is therefore first judged as if it were the only one. Repeats that are harmless then are no evidence
+    for a label, and the surest mention by either judgement reaches all the others as if over a single skip edge.
+    """
+    alone, graph = tagger.marginals(tokens.graph(linked=False)), tokens.graph()
+    _, (_, repeats) = graph.edges
+    chances = tagger.marginals(graph, passive=repeats[alone.argmax(axis=0)[repeats] == 0])
+    own = chances.argmax(axis=0) * (chances.max(axis=0) >= min_chance)
+
+    personal = np.maximum(*(judged[1:] * (judged[1:] > judged[0]) for judged in (chances, alone)))
+    label, chance, things = personal.argmax(axis=0) + 1, personal.max(axis=0), tokens.things()
+    order = np.lexsort([-chance, things])
+    surest = order[np.searchsorted(things[order], things)]
+
+    _, skip_weights = tagger.edge_weights
+    holds = 1 / (1 + np.exp(skip_weights[:, 0] - skip_weights.diagonal()))
+    carries = (chance > 0) & (chance * holds[label] >= min_chance)
+    return np.where(carries[surest], label[surest], own)
+
+
 def _table(texts: Texts, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     """Each text's spans as rows of one array, with offsets into the batch's data."""
     rows = [
@@ -157,11 +181,22 @@ class _Tokens:
         labels[ranges(first, end - first)] = np.repeat(spans[:, 1] + 1, end - first)
         return labels
 
-    def graph(self) -> Graph:
-        """The nodes' features, the chain edges and the skip edges."""
-        later, skips = np.flatnonzero(self.continues), self._skip_edges()
+    def graph(self, linked: bool = True) -> Graph:
+        """The nodes' features, the chain edges and, if mentions are to be ``linked``, the skip edges."""
+        later = np.flatnonzero(self.continues)
+        skips = self._skip_edges() if linked else (later[:0], later[:0])
         return Graph(self._features(*skips), ((later - 1, later), skips))
 
+    def things(self) -> np.ndarray:
+        """For each node, a 64-bit name of what it mentions in its document.
+
+        A short group of digits is known together with the group beside it, so not every 1 is part of "+1 555 0100".
+        """
+        names, is_number = self._mentions.astype(np.uint64) + 1, self._digits[self._nodes] > 0
+        follows = self.continues & is_number & np.roll(is_number, 1)
+        beside = np.where(np.roll(follows, -1), np.roll(names, -1), np.roll(names, 1) * follows)
+        return combine(names, beside * (self.ends - self.starts < _WHOLE_NUMBER_BYTES))
+
     def _count(self, values: bytes) -> np.ndarray:
         found = np.flatnonzero(self._texts.among(values) & self._words.inside)
         return np.bincount(np.searchsorted(self._words.ends, found, "right"), minlength=len(self._words))
@@ -208,8 +243,9 @@ class _Tokens:
                 names[number] = combine(names[number], part)
         return names
 
-    def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Link each token to the next similar one in its document, so that n mentions need n - 1 edges.
+    @cached_property
+    def _mentions(self) -> np.ndarray:
+        """A number that the similar nodes of one document share.
 
         Tokens are similar if they differ only in the case of A-Z and in inner punctuation, or are numbers that end in
         the same seven digits.
@@ -217,7 +253,10 @@ class _Tokens:
         keys = cut_out(self._texts.data.lower(), self.starts, self.ends)
         keys = pc.replace_substring_regex(keys, "[._%+-]", "")
         keys = pc.replace_substring_regex(keys, "^[0-9]+([0-9]{7})$", r"\1")
-        mentions = self._words.owners[self._nodes] << 32 | keys.dictionary_encode().indices.to_numpy()
-        order = np.argsort(mentions, kind="stable")
-        same = np.flatnonzero((np.diff(mentions[order]) == 0) & (np.diff(self._nodes[order]) > 1))
+        return self._words.owners[self._nodes] << 32 | keys.dictionary_encode().indices.to_numpy()
+
+    def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Link each token to the next similar one in its document, so that n mentions need n - 1 edges."""
+        order = np.argsort(self._mentions, kind="stable")
+        same = np.flatnonzero((np.diff(self._mentions[order]) == 0) & (np.diff(self._nodes[order]) > 1))
         return order[same], order[same + 1]

@@ -109,6 +109,44 @@ def test_a_label_reaches_distant_similar_mentions_in_its_own_document_only(tag):
     assert uncued == []
 
 
+@pytest.mark.parametrize("cued", [0, 499])
+def test_evidence_travels_the_whole_of_a_long_chain(cued):
+    nodes = np.arange(500)
+    model = SkipChainCrf(pd.Index([cued]), np.array([[0.0, 0], [9, 0]]), np.array([[[0.0, -9], [-9, 0]]]))
+    exact = (1 + np.tanh(4.5) ** (1 + abs(nodes - cued))) / 2
+    assert model.marginals(Graph(nodes[None], [(nodes[:-1], nodes[1:])]))[1] == pytest.approx(exact, abs=1e-3)
+
+
+def test_contradictory_loops_settle_whatever_else_is_in_the_batch():
+    chance = np.random.default_rng(0)
+    model = SkipChainCrf(pd.Index(np.arange(24)), chance.normal(size=(3, 25)), chance.normal(0, 6, (2, 3, 3)))
+
+    def first_of(documents):
+        nodes = np.arange(12 * documents)
+        edges = [(nodes[nodes % 12 >= step] - step, nodes[nodes % 12 >= step]) for step in (1, 2)]
+        return model.marginals(Graph(nodes[None], edges))[:, :12]
+
+    assert first_of(1) == pytest.approx(first_of(2), abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("cue", "kind", "mention"),
+    [
+        ("Dear Mr. Okafor,", "name", "Okafor"),
+        ("Dear Marisol Quintero,", "name", "Quintero"),
+        ("call +1 (974) 555-3436", "phone", "555-3436"),
+    ],
+)
+def test_one_cue_labels_hundreds_of_mentions(spark, tag, tagger, cue, kind, mention):
+    rest = " ".join(f"{prose(number, 8).lower()} {mention} took 1 day," for number in range(400))
+    texts = [f"{cue} {rest}", f"{rest} {cue}", rest]
+    *cued, uncued = tag(texts)
+    for text, spans in zip(texts, cued):
+        assert [(found, end) for found, _, end in spans] == [(kind, at.end()) for at in re.finditer(mention, text)]
+    assert uncued == []
+    assert mention not in redact_personal_data(as_frame(spark, [(1, texts[0])]), tagger).first().text
+
+
 def test_skip_edges_raise_the_accuracy_on_unseen_examples(tag, tagger):
     chance = random.Random(1)
     examples = [make_example(prose(1000 + number, 60).encode(), chance) for number in range(400)]
