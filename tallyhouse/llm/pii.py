@@ -4,8 +4,8 @@ The patterns find what is certain. The field takes their findings as evidence, a
 cue gives away, and carries each label to the other mentions in the same document: after "Dear Ms. Okafor", a bare
 "OKAFOR" pages later is a name too. Documents are tagged where they lie, without a shuffle.
 
-Only tokens that start with a capital or hold a digit or ``@`` can be personal. The others are fixed as harmless and
-reach the field as features of their neighbours.
+A token can be personal if it starts with a capital of any script, holds a digit or ``@``, or follows a cue somewhere in
+its document. The others are fixed as harmless and reach the field as features of their neighbours.
 """
 
 import random
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import free_name
 from tallyhouse.llm.crf import Graph, SkipChainCrf
-from tallyhouse.llm.pii_examples import Example, make_example
+from tallyhouse.llm.pii_examples import Example, cue_endings, make_example
 from tallyhouse.llm.pii_patterns import KINDS, Span, validated_spans
 from tallyhouse.llm.sampling import sample_passages
 from tallyhouse.llm.tasks import Columns, annotate
@@ -147,32 +147,43 @@ def _table(texts: Texts, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     return np.array(rows, np.int64).reshape(-1, len(Span._fields))
 
 
+def _folded(token: bytes) -> bytes:
+    """The token without case. The dotted and the dotless i of Turkish count as one letter."""
+    letters = token.decode(errors="surrogateescape").upper().replace("İ", "I")
+    return letters.casefold().encode(errors="surrogateescape")
+
+
 class _Tokens:
     """The tokens of a batch that could be personal, which are the nodes of its graph."""
 
     def __init__(self, texts: Texts):
         self._texts = texts
         codes, solid = texts.codes, texts.among(_LETTERS_AND_DIGITS).copy()
-        # Latin-1 signs and the block of dashes, curly quotes and the like separate tokens too.
+        # Latin-1 signs and the block of dashes, curly quotes and the like separate tokens too, but not the letters
+        # U+2C00 to U+2DFF that share its lead byte.
         for lead_byte, length in ((0xC2, 2), (0xE2, 3)):
-            solid.put(np.flatnonzero(codes == lead_byte)[:, None] + np.arange(length), False, mode="clip")
+            signs = np.flatnonzero(codes == lead_byte)
+            signs = signs[(lead_byte == 0xC2) | (codes[signs + 1] & 0xF8 != 0xB0)]
+            solid.put(signs[:, None] + np.arange(length), False, mode="clip")
         solid[1:-1] |= texts.among(_JOINERS)[1:-1] & solid[:-2] & solid[2:]
         self._words = words = Words(texts, solid)
 
-        first, second = codes[words.starts], codes[words.starts + 1]
-        self._capital = (first >= ord("A")) & (first <= ord("Z")) | (first == 0xC3) & (second <= 0x9E)
+        self._octets = np.ndarray(len(codes), "<u8", texts.data.lower() + bytes(7), strides=(1,))
+        capital, caseless = self._initials()
         self._digits, self._at_signs = self._count(string.digits.encode()), self._count(b"@")
-        self._nodes = np.flatnonzero(self._capital | (self._digits + self._at_signs > 0))
+        marked = capital | (self._digits + self._at_signs > 0)
+        self._nodes = np.flatnonzero(marked | self._cued(~marked))
+        self._plain = ~(marked | caseless)[self._nodes]
         self.starts, self.ends = words.starts[self._nodes], words.ends[self._nodes]
 
         searched = group_sums(self._digits + self._at_signs, words.bounds) > 0
         self.validated = _table(texts, [validated_spans(text) if worth else () for text, worth in zip(texts, searched)])
         self.evidence = self.labels(self.validated)
 
-        self._octets = np.ndarray(len(codes), "<u8", texts.data.lower() + bytes(7), strides=(1,))
         gaps = self._head(np.append(0, self.ends)[:-1], self.starts)
         self.continues = np.isin(gaps, [int.from_bytes(gap, "little") for gap in (b" ", b") ", b" (", b"'")])
         self.continues[:1] = False
+        self.continues[1:] &= self._plain[1:] == self._plain[:-1]
 
     def labels(self, spans: np.ndarray) -> np.ndarray:
         """For each node, the label of a span that touches it, or 0."""
@@ -197,6 +208,31 @@ class _Tokens:
         beside = np.where(np.roll(follows, -1), np.roll(names, -1), np.roll(names, 1) * follows)
         return combine(names, beside * (self.ends - self.starts < _WHOLE_NUMBER_BYTES))
 
+    def _initials(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word starts with a capital, and whether with a letter that has none."""
+        starts, first = self._words.starts, self._texts.codes[self._words.starts]
+        capital, caseless = (first >= ord("A")) & (first <= ord("Z")), np.zeros(len(first), bool)
+        wide = np.flatnonzero(first >= 0x80)
+        ends = np.minimum(starts[wide] + 4, self._words.ends[wide])
+        heads = cut_out(self._texts.data, starts[wide], ends).dictionary_encode()
+        letters = [head.decode(errors="replace")[0] for head in heads.dictionary.to_pylist()]
+        cases = [(letter.istitle(), letter.isalpha() and letter.title() == letter.lower()) for letter in letters]
+        capital[wide], caseless[wide] = np.array(cases, bool).reshape(-1, 2)[heads.indices.to_numpy()].T
+        return capital, caseless
+
+    def _cued(self, among: np.ndarray) -> np.ndarray:
+        """Whether each word has the head and length of one ``among`` these that follows a cue in its document."""
+        words = self._words
+        heads = self._head(words.starts, words.ends)
+        followers = []
+        for ending in cue_endings():
+            *earlier, last = (int.from_bytes(word.encode()[:8], "little") for word in ending)
+            found = np.flatnonzero(heads[:-1] == last) + 1
+            found = found[among[found] & (found - len(ending) >= words.bounds[words.owners[found]])]
+            followers.append(found[heads[found - 2] == earlier[0]] if earlier else found)
+        names = combine(heads, (words.owners << 32 | words.ends - words.starts).astype(np.uint64))
+        return pc.is_in(names, pa.array(names[np.concatenate(followers)])).to_numpy(zero_copy_only=False)
+
     def _count(self, values: bytes) -> np.ndarray:
         found = np.flatnonzero(self._texts.among(values) & self._words.inside)
         return np.bincount(np.searchsorted(self._words.ends, found, "right"), minlength=len(self._words))
@@ -217,6 +253,8 @@ class _Tokens:
         gap = self._head(words.ends[nodes - 1], self.starts) * (place > 0)
         length, digits = self.ends - self.starts, self._digits[nodes]
         kinds = [self._at_signs[nodes] > 0, 4 * digits > 3 * length, (digits > 0) & (length >= 12), digits > 0]
+        # Lower-case words are learned apart, so that "Dear friend" is not taken for "Dear Ana".
+        kinds.append(self._plain)
         kind = np.select(kinds, range(1, len(kinds) + 1)).astype(np.uint64)
         evidence, before = self.evidence.astype(np.uint64), word(1)
         is_repeat, is_echo = np.zeros((2, len(nodes)), np.uint64)
@@ -247,13 +285,15 @@ class _Tokens:
     def _mentions(self) -> np.ndarray:
         """A number that the similar nodes of one document share.
 
-        Tokens are similar if they differ only in the case of A-Z and in inner punctuation, or are numbers that end in
-        the same seven digits.
+        Tokens are similar if they differ only in inner punctuation and in the case of later letters, or are numbers
+        that end in the same seven digits.
         """
         keys = cut_out(self._texts.data.lower(), self.starts, self.ends)
         keys = pc.replace_substring_regex(keys, "[._%+-]", "")
-        keys = pc.replace_substring_regex(keys, "^[0-9]+([0-9]{7})$", r"\1")
-        return self._words.owners[self._nodes] << 32 | keys.dictionary_encode().indices.to_numpy()
+        keys = pc.replace_substring_regex(keys, "^[0-9]+([0-9]{7})$", r"\1").dictionary_encode()
+        folded = pa.array([key if key.isascii() else _folded(key) for key in keys.dictionary.to_pylist()], pa.binary())
+        spellings = folded.dictionary_encode().indices.take(keys.indices).to_numpy()
+        return (self._words.owners[self._nodes] << 32 | spellings) << 1 | self._plain
 
     def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Link each token to the next similar one in its document, so that n mentions need n - 1 edges."""

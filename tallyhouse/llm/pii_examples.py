@@ -38,6 +38,12 @@ _CARD_FORMATS = ["################", "#### #### #### ####", "####-####-####-####
 _ASSIGNED_SECRET = re.compile(rb"""(?i)(?:token|secret|password|api_key) ?[=:] ?["']?([A-Za-z0-9]{16,})""")
 
 
+def cue_endings() -> set[tuple[str, ...]]:
+    """The last two words, or the only one, of each phrase that announces personal data, in lower case."""
+    phrases = (phrase.split("{}")[0] for cues in _CUES.values() for phrase in cues.split("|"))
+    return {tuple(re.findall(r"\w+", phrase.lower())[-2:]) for phrase in phrases}
+
+
 def make_example(passage: bytes, chance: random.Random, entities: int = 2) -> Example:
     """A passage with its validated spans, and so many planted entities or look-alikes."""
     known = sorted(validated_spans(passage))

@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm.crf import Graph, SkipChainCrf
 from tallyhouse.llm.pii import find_personal_data, fit_tagger, fit_tagger_to_corpus, redact_personal_data
 from tallyhouse.llm.pii_examples import make_example
-from tallyhouse.llm.pii_patterns import KINDS, validated_spans
+from tallyhouse.llm.pii_patterns import KINDS, Span, validated_spans
 from tallyhouse.llm.queries import personal_data_spans
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import as_frame, prose, with_odd_rows, write_corpus
@@ -147,6 +147,21 @@ def test_one_cue_labels_hundreds_of_mentions(spark, tag, tagger, cue, kind, ment
     assert mention not in redact_personal_data(as_frame(spark, [(1, texts[0])]), tagger).first().text
 
 
+def test_names_of_any_script_are_found_after_a_cue_and_again_in_capitals(tag):
+    names = ["Łukasz", "Şahin", "Yılmaz", "Müller", "Ωνάσης", "Иванов", "ǅamonja", "Ⱨasan", "田中", "محمد", "ნინო"]
+    rests = [f"{prose(500, 30)} and {name.upper()} went home" for name in names]
+    texts = [f"Dear Mr. {name}, hello. {rest}" for name, rest in zip(names, rests)]
+    found = [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in zip(texts, tag(texts))]
+    assert found == [[("name", name), ("name", name.upper())] for name in names]
+    assert not any(tag([*rests, "Dear friend, call me later", "Dear 😀, hello", "Dear ×, hello"]))
+
+
+def test_annotations_can_teach_lower_case_names_after_a_cue(tag):
+    names = [prose(number, 1).lower().strip(".,") for number in range(100)]
+    examples = [(f"dear {name}, hello".encode(), [Span(5, KINDS.index("name"), 5 + len(name))]) for name in names]
+    assert tag(["dear okafor, hello"], fit_tagger(examples)) == [[("name", 5, 11)]]
+
+
 def test_skip_edges_raise_the_accuracy_on_unseen_examples(tag, tagger):
     chance = random.Random(1)
     examples = [make_example(prose(1000 + number, 60).encode(), chance) for number in range(400)]
