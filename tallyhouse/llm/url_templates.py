@@ -4,9 +4,11 @@ The paths of a host form a tree of segments. Numbers and hexadecimal ids become
 Then the tree is generalised from the root down, one level at a time:
 
 - many rare segments under one parent, such as article names, become ``*``;
-- branches whose labels can't be told from those of their best-labelled sibling merge with it, as ``~sibling``.
+- branches whose labels can't be told from those of their best-labelled sibling merge with it, as ``~sibling``. The
+  best-labelled of the rest leads the next group, and so on until none is left.
 
-Every step is an aggregate or a join that Spark can split, so no task needs a whole host.
+Every step is an aggregate or a join that Spark can split, so no task needs a whole host. Of a parent's branches, only
+their distinct counts of labels meet in one row.
 """
 
 import string
@@ -131,28 +133,52 @@ def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``branch`` that each ``segment`` under a ``host`` and ``template`` belongs to."""
-    is_rare = F.col("pages") <= settings.rare_pages
-    children = _summed(shapes, "host", "template", "segment")
-    parents = children.groupBy("host", "template").agg(
-        F.count("*").alias("children"),
-        F.count_if(is_rare).alias("rare_children"),
-        F.max(F.struct("labelled", "segment", "bad")).alias("leader"),
+    parent = ["host", "template"]
+    children = _summed(shapes, *parent, "segment").withColumn("rare", F.col("pages") <= settings.rare_pages)
+
+    # Branches with equal counts fare alike, so one stands in for them all.
+    tallies = children.groupBy(*parent, "labelled", "bad", "rare").agg(
+        F.max("segment").alias("segment"), F.count("*").alias("branches")
+    )
+    tally = F.when(F.col("labelled") >= settings.min_labels, F.struct("labelled", "segment", "bad", "rare", "branches"))
+    parents = tallies.groupBy(*parent).agg(
+        F.sum("branches").alias("children"),
+        (F.sum(F.col("branches") * F.col("rare").cast("int")) >= settings.min_fanout).alias("wild"),
+        F.sort_array(F.collect_list(tally), asc=False).alias("tallies"),
     )
 
-    # A pooled two-proportion test.
-    own, others = F.col("labelled"), F.col("leader.labelled")
-    pooled = F.try_divide(F.col("bad") + F.col("leader.bad"), own + others)
-    error = F.sqrt(pooled * (1 - pooled) * F.try_divide(own + others, own.cast("double") * others))
-    difference = F.abs(F.try_divide("bad", own) - F.try_divide("leader.bad", others))
-    is_similar = (own >= settings.min_labels) & (difference <= settings.max_z * error)
+    def leader_of(branch: Column, leaders: Column | str = "leaders") -> Column:
+        return F.get(F.filter(leaders, lambda leader: _is_similar(branch, leader, settings)), 0)["segment"]
+
+    def elect(leaders: Column, branch: Column) -> Column:
+        return F.when(leader_of(branch, leaders).isNull(), F.array_append(leaders, branch)).otherwise(leaders)
+
+    def joined(branch: Column) -> Column:
+        return F.when((branch["branches"] > 1) | ~F.array_contains("leaders", branch), leader_of(branch))
 
+    ranked = F.filter("tallies", lambda branch: ~(branch["rare"] & F.col("wild")))
+    parents = parents.withColumn("leaders", F.aggregate(ranked, F.slice("tallies", 1, 0), elect))
+    # The first leader names a group if it has any sibling, and a later one only if a sibling joins it.
+    first = F.when(F.col("children") > 1, F.get("leaders", 0)["segment"])
+    groups = F.array_compact(F.array_union(F.array(first), F.transform(ranked, joined)))
+    parents = parents.select(*parent, "wild", "leaders", groups.alias("groups"))
+
+    named = splittable_join(children, parents, parent).withColumn("leader", leader_of(F.struct("labelled", "bad")))
     branch = (
-        F.when(is_rare & (F.col("rare_children") >= settings.min_fanout), "*")
-        .when(is_similar & (F.col("children") > 1), F.concat(F.lit("~"), "leader.segment"))
+        F.when(F.col("rare") & F.col("wild"), "*")
+        .when(F.array_contains("groups", F.col("leader")), F.concat(F.lit("~"), "leader"))
         .otherwise(F.col("segment"))
     )
-    named = splittable_join(children, parents, ["host", "template"])
-    return named.select("host", "template", "segment", branch.alias("branch"))
+    return named.select(*parent, "segment", branch.alias("branch"))
+
+
+def _is_similar(branch: Column, leader: Column, settings: TreeSettings) -> Column:
+    """Whether a branch has enough labels, and a pooled two-proportion test can't tell them from the leader's."""
+    own, others = branch["labelled"], leader["labelled"]
+    pooled = F.try_divide(branch["bad"] + leader["bad"], own + others)
+    error = F.sqrt(pooled * (1 - pooled) * F.try_divide(own + others, own.cast("double") * others))
+    difference = F.abs(F.try_divide(branch["bad"], own) - F.try_divide(leader["bad"], others))
+    return (own >= settings.min_labels) & (difference <= settings.max_z * error)
 
 
 def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

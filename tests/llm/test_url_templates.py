@@ -47,8 +47,8 @@ def test_templates_carry_noisy_labels_to_unlabelled_pages_of_the_same_host(spark
             (f"a.example/news/{slug}", "/~news/*", False),
             (f"a.example/news/{slug}x", "/~news/*", False),
             (f"a.example/sport/{slug}y", "/~news/*", False),
-            (f"a.example/tag/{slug}/page{number}", "/tag/*/page{n}", True),
-            (f"a.example/out/{token}.html", "/out/{id}.html", True),
+            (f"a.example/tag/{slug}/page{number}", "/~tag/*/page{n}", True),
+            (f"a.example/out/{token}.html", "/~tag/~{id}.html", True),
             (f"b.example/tag/{slug}/page{number}", "/tag/*/page{n}", False),
         ]:
             label = is_bad != (number % 60 == 0) if number % 3 == 0 else None
@@ -58,6 +58,26 @@ def test_templates_carry_noisy_labels_to_unlabelled_pages_of_the_same_host(spark
     assert judged.where("template != wanted OR (verdict = 'block') != is_bad").isEmpty()
 
 
+def test_siblings_unlike_the_best_labelled_one_merge_with_each_other(spark):
+    branches = [
+        ("news", 900, 0, "/~news", "allow"),
+        ("forum", 60, 12, "/~forum", "allow"),
+        ("talk", 50, 11, "/~forum", "allow"),
+        ("win", 4, 4, "/~win", "block"),
+        ("spin", 3, 3, "/~win", "block"),
+        ("loot", 3, 3, "/~win", "block"),
+        ("tiny", 2, 2, "/tiny", "allow"),
+    ]
+    pages = [
+        (f"https://a.example/{name}/{number}", number < bad, name)
+        for name, size, bad, *_ in branches
+        for number in range(size)
+    ]
+    judged = judge_urls(frame(spark, "url label name", pages), F.col("label"))
+    expected = [(name, template + "/{n}", verdict) for name, _, _, template, verdict in branches]
+    assert_rows(judged.select("name", "template", "verdict").distinct(), expected)
+
+
 def test_purity_is_smoothed_and_other_columns_stay(spark):
     pages = [("x://once/a", True), *[("x://often/a/b/7", True)] * 8, ("x://unknown/a", None)]
     clashing = frame(spark, "url bad shape HOST", [(*page, "mine", "replaced") for page in pages])
