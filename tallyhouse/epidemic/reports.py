@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.epidemic.series import DAY_KEY, by_day, without_rollups
 from tallyhouse.functions.numbers import ratio, round_half_away
-from tallyhouse.operators.joins import counted_join, expand_copies
+from tallyhouse.operators.joins import counted_join, expand_copies, splittable_join
 from tallyhouse.operators.ordering import sort_spreading_ties
 
 
@@ -74,11 +74,13 @@ def vaccination_progress(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     """Every pair of case and vaccination reports of one location and day, with the running total of doses.
 
     The total runs over these pairs, so days missing from either table add nothing and repeated reports multiply.
-    All pairs of a day share it. Equal pairs pass through the join and the window as one counted row, so a task sees a
-    location's distinct figures and not its reports.
+    All pairs of a day share it. The window sees one row per location and day, so the calendar bounds its tasks however
+    many different figures a location reports.
     """
     pairs = counted_report_pairs(cases, vaccinations)
-    pairs = pairs.withColumn("people_vac", F.sum(F.col("new_vaccinations") * F.col("copies")).over(by_day()))
+    days = pairs.groupBy(DAY_KEY).agg(F.sum(F.col("new_vaccinations") * F.col("copies")).alias("doses"))
+    totals = days.select(*DAY_KEY, F.sum("doses").over(by_day()).alias("people_vac"))
+    pairs = splittable_join(pairs, totals, DAY_KEY).select(*pairs.columns, "people_vac")
     return expand_copies(pairs).withColumn("people_vac_perc", ratio("people_vac", "population") * 100)
 
 

@@ -1,5 +1,6 @@
 """Relations that must hold within and between results, whatever the data."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tallyhouse.operators.concurrency import run_concurrently
 from tallyhouse.plans.queries import EPIDEMIC_REPORTS, SALES_REPORTS, WEB_REPORTS
 from tallyhouse.sources.tables import publish
 from tests.builders import deliver, hit, item, session, write_folder
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.rough_data import rough_tables
 
 # Sort keys of the sorted reports. A minus means descending, and null is always the lowest value.
@@ -84,6 +85,18 @@ def test_a_hot_day_in_either_table_is_spread_over_tasks(spark, configure, tmp_pa
     assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1.5 * 3000 / 16
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_location_with_many_different_figures_passes_only_its_days_through_the_window(spark, tmp_path):
+    days = [{"location": f"P{n // 20}", "date": date(2021, 1, 1 + n % 20)} for n in range(200)]
+    cases = [{**day, "continent": "North", "population": 100} for day in days]
+    doses = [{**day, "new_vaccinations": n or None} for n, day in enumerate(days + days[1:11] * 100)]
+    folder = write_folder(tmp_path, cases=cases, vaccinations=doses)
+    progress = JOBS["vaccination_progress"](spark, folder)
+    assert assert_matches_sql(progress, JOBS["vaccination_progress"], folder) == 1200
+    inputs = re.findall(r"\) Window\nInput .*", plan_of(progress))
+    assert inputs and not any(re.search("population|new_vaccinations", columns) for columns in inputs)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_attribution_splits_a_busy_visitor_over_tasks(spark, tmp_path):
     def visit(number):
